@@ -67,23 +67,20 @@ def funding_slice(warehouse: Warehouse, country: str, year: int) -> DataFrame:
 
     The database filters on its indexes, each table is fetched once, and Spark joins.
     """
-    in_year = F.col("year") == year
-    # A database may ignore case or trailing spaces, so Spark compares the bytes as well.
-    in_country = (F.col("country") == country) & (F.col("country").cast("binary") == country.encode())
-    facts, projects, organizations = run_each(
-        warehouse.spark,
-        materialize,
-        [
-            warehouse.read("fact_funding", split_by="org_sk")
-            .where(in_year)
-            .select("project_id", "org_sk", "ec_contribution"),
-            warehouse.read("dim_project", split_by="duration_days")
-            .where(in_year)
-            .select("project_id", "title", "abstract", "start_date"),
-            warehouse.read("dim_organization", split_by="org_sk")
-            .where(in_country)
-            .select("org_sk", "name"),
-        ],
-    )
-    joined = lookup(lookup(facts, organizations, "org_sk"), projects, "project_id")
-    return joined.select(*projects.columns, *organizations.columns, "ec_contribution")
+    in_year, in_country = F.col("year") == year, F.col("country") == country
+    slices = [
+        warehouse.read("fact_funding", split_by="org_sk")
+        .where(in_year)
+        .select("project_id", "org_sk", "ec_contribution"),
+        warehouse.read("dim_project", split_by="duration_days")
+        .where(in_year)
+        .select("project_id", "title", "abstract", "start_date"),
+        warehouse.read("dim_organization", split_by="org_sk")
+        .where(in_country)
+        .select("org_sk", "name", "country"),
+    ]
+    facts, projects, organizations = run_each(warehouse.spark, materialize, slices)
+    # A database may ignore case or trailing spaces, so Spark checks the country again.
+    names = organizations.where(in_country).drop("country")
+    joined = lookup(lookup(facts, names, "org_sk"), projects, "project_id")
+    return joined.select(*projects.columns, *names.columns, "ec_contribution")

@@ -19,5 +19,11 @@ WITH cells AS (
 SELECT table_name, column_name, count(*) FILTER (fate = 'missing') AS missing,
     count(*) FILTER (fate = 'parsed') AS parsed, count(*) FILTER (fate = 'lost') AS lost,
     arg_min(cell, line_no) FILTER (fate = 'lost') AS first_lost
-FROM judged
+FROM (
+    SELECT 'raw_project' AS table_name,
+        unnest(['start_date', 'end_date', 'total_cost', 'ec_max_contribution']) AS column_name
+    UNION ALL
+    SELECT 'raw_organization', unnest(['ec_contribution', 'net_ec_contribution', 'total_cost'])
+)
+LEFT JOIN judged USING (table_name, column_name)
 GROUP BY ALL

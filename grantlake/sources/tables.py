@@ -44,15 +44,14 @@ class Table:
 
     def version(self) -> Version:
         """The newest complete version; number 0 if the table was never written."""
-        name = filesystem.last_name(self.spark, f"{self.path}/_versions", ".json")
-        if name is None:
+        if not (number := self._last_number()):
             return Version()
-        text = filesystem.read_text(self.spark, f"{self.path}/_versions/{name}")
+        text = filesystem.read_text(self.spark, f"{self.path}/_versions/{_file_name(number)}")
         return Version(**json.loads(text))
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self.version().number > 0
+        return self._last_number() > 0
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not affect the returned DataFrame."""
@@ -66,7 +65,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Replace all rows and return their number. ``notes`` are saved in the same commit."""
         folder, count = self._write(rows)
-        self._commit(self.version(), rows, (), {folder: count}, notes)
+        self._commit_whole(rows, folder, count, notes or {})
         return count
 
     def replace_unless_empty(self, rows: DataFrame, source: DataFrame | None = None) -> int | None:
@@ -77,7 +76,7 @@ class Table:
         folder, count = self._write(rows)
         if count == 0 and (source is None or source.isEmpty()):
             return None
-        self._commit(self.version(), rows, (), {folder: count}, None)
+        self._commit_whole(rows, folder, count, {})
         return count
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> int:
@@ -85,14 +84,15 @@ class Table:
 
         Only ``rows`` are written, so the cost follows the size of the change. Null keys match.
         """
-        current = self.version()
+        current, schema = self.version(), rows.schema.jsonValue()
         folder, count = self._write(rows)
         folders = current.folders
         if count or not folders:
             folders = {**folders, folder: count}
         if len(folders) > MAX_FOLDERS:
-            folders = self._compact(folders, rows.schema.jsonValue(), key)
-        self._commit(current, rows, key, folders, notes)
+            folders = self._compact(folders, schema, key)
+        notes = {**current.notes, **(notes or {})}
+        self._commit(Version(current.number + 1, schema, key, folders, notes))
         return count
 
     def unused_folders(self) -> list[str]:
@@ -105,17 +105,16 @@ class Table:
         folder = f"data-{uuid.uuid4().hex}"
         return folder, write_counted(rows, f"{self.path}/{folder}")
 
-    def _commit(
-        self,
-        current: Version,
-        rows: DataFrame,
-        key: Sequence[str],
-        folders: dict[str, int],
-        notes: Mapping | None,
-    ) -> None:
-        notes = {**current.notes, **(notes or {})}
-        version = Version(current.number + 1, rows.schema.jsonValue(), key, folders, notes)
-        name, text = f"{version.number:012d}.json", json.dumps(asdict(version))
+    def _last_number(self) -> int:
+        name = filesystem.last_name(self.spark, f"{self.path}/_versions", ".json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _commit_whole(self, rows: DataFrame, folder: str, count: int, notes: Mapping) -> None:
+        schema = rows.schema.jsonValue()
+        self._commit(Version(self._last_number() + 1, schema, (), {folder: count}, dict(notes)))
+
+    def _commit(self, version: Version) -> None:
+        name, text = _file_name(version.number), json.dumps(asdict(version))
         filesystem.publish_text(self.spark, f"{self.path}/_versions", name, text)
 
     def _compact(self, folders: dict[str, int], schema: dict, key: Sequence[str]) -> dict[str, int]:
@@ -141,3 +140,7 @@ class Table:
         if len(later) > 1:
             upserts = upserts.join(newest, ["_key", "_age"], "left_semi")
         return untouched.drop("_key").unionByName(upserts.drop("_key", "_age"))
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
