@@ -15,8 +15,15 @@ from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.lake import FOLDERS, Lake
 from grantlake.plans.lineage import INPUTS
 from grantlake.plans.publish import sync_gold
-from grantlake.plans.refresh import refresh, refresh_gold, refresh_search, refresh_silver
+from grantlake.plans.refresh import (
+    refresh,
+    refresh_gold,
+    refresh_search,
+    refresh_silver,
+    refresh_wide_star,
+)
 from grantlake.plans.uploads import file_listing
+from grantlake.plans.wide import WIDE_TABLES
 from grantlake.search.collection import SearchCollection
 from grantlake.search.requests import DEFAULT_K, MAX_K, REQUEST_SCHEMA
 from grantlake.session import build_session
@@ -37,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("sync needs --warehouse")
     spark = build_session(args.master)
     folders = {name: getattr(args, name) for name in FOLDERS if getattr(args, name)}
-    lake = Lake.at(spark, args.lake, **folders)
+    lake = Lake.at(spark, args.lake, multiline=not args.single_line, **folders)
     login = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
     warehouse = Warehouse(spark, args.warehouse, login) if args.warehouse else None
 
@@ -48,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             _print_records(map(asdict, refresh_silver(lake, args.files or None)))
         case "gold":
             _print_records(map(asdict, refresh_gold(lake, args.tables or None)))
+        case "wide":
+            _print_records(map(asdict, refresh_wide_star(lake)))
         case "sync":
             _print_records(load._asdict() for load in sync_gold(lake, warehouse, args.tables or None))
         case "index":
@@ -66,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             hits = SearchCollection(spark, lake.search).search(requests, args.metric)
             _print_rows(hits.drop("request_id").orderBy("rank"))
         case "sql":
-            lake.create_views(INPUTS)
+            lake.create_views([*INPUTS, *WIDE_TABLES])
             _print_rows(spark.sql(args.statement))
 
 
@@ -76,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in FOLDERS:
         parser.add_argument(f"--{name}", help=f"the {name} folder, if it is not LAKE/{name}")
     parser.add_argument("--warehouse", help=f"a JDBC URL; any password is in ${PASSWORD_VARIABLE}")
+    parser.add_argument("--single-line", action="store_true", help="no cell holds a line break")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -87,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", "carry exports through every layer").add_argument("files", **files)
     command("silver", "clean exports into silver").add_argument("files", **files)
     command("gold", "build gold from silver").add_argument("tables", **tables)
+    command("wide", "build the wide star from silver and gold")
     command("sync", "publish gold to the warehouse").add_argument("tables", **tables)
     command("index", "upsert the gold projects into the search collection")
     command("poll", "refresh what changed since the last poll").add_argument(

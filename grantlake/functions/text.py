@@ -9,8 +9,8 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A word is a longest run of Unicode letters and numbers.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word is a longest run of Unicode letters and numbers. Naming a-z first only makes it faster.
+WORD_PATTERN = r"[a-z\p{L}\p{N}]+"
 
 
 def trim_space(text: Column) -> Column:

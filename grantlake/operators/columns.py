@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.text import empty_to_null
+
 # The column that carries file order, which a DataFrame would otherwise lose.
 LINE_NO = "line_no"
 
@@ -85,6 +87,12 @@ def convert_present(
     )
 
 
+def empty_cells_to_null(rows: DataFrame) -> DataFrame:
+    """Turn empty text into nulls, as reading a CSV file does."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: empty_to_null(exact_column(name)) for name in texts})
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -14,6 +14,9 @@ def run_each[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """The results of ``job`` for each item, in order. A failure is raised once all have ended."""
+    items = list(items)
+    if len(items) == 1:
+        return [job(*items)]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)

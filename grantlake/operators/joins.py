@@ -7,7 +7,9 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructType
+
+from grantlake.operators.concurrency import run_each
 
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_SALT = 50_000
@@ -34,7 +36,7 @@ def lookup(
     """
     sides = [sides] if isinstance(sides, DataFrame) else sides
     keys = [key] if isinstance(key, str) else list(key)
-    if all(map(fits_broadcast, sides)):
+    if all(run_each(rows.sparkSession, fits_broadcast, sides)):
         return reduce(lambda left, side: left.join(F.broadcast(side), keys, how), sides, rows)
     return salted_join(rows, sides, keys, how, spread_by)
 
@@ -92,6 +94,8 @@ def _bytes(value: Column, data_type: DataType) -> Column:
             size = slot + F.octet_length(value)
         case StructType():
             size = reduce(add, (_bytes(value[f.name], f.dataType) for f in data_type), slot)
+        case ArrayType(elementType=NumericType()):
+            size = slot + slot * F.array_size(value)
         case ArrayType(elementType=element):
             size = F.aggregate(value, slot, lambda total, item: total + _bytes(item, element))
         case _:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.matrices import sum_over_batches, to_matrix, to_vectors, unit_rows
@@ -52,9 +52,14 @@ def fit_cells(vectors: DataFrame, count: int, cells: int, tolerance: float = 0.0
 
 
 def seed_centres(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
-    """Starting centres from a bounded sample, by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """Starting centres, fitted to a sample of bounded size."""
     cells = min(cells, MAX_CELLS)
-    drawn = stable_sample(vectors, count, cells * SAMPLE_PER_CELL).select("embedding").toArrow()
+    sample = stable_sample(vectors, count, cells * SAMPLE_PER_CELL)
+    return centres_of(sample.select("embedding").toArrow(), cells)
+
+
+def centres_of(drawn: pa.Table, cells: int) -> np.ndarray:
+    """Up to ``cells`` centres for a small sample, by k-means++ (Arthur and Vassilvitskii, 2007)."""
     sample = _snap(unit_rows(to_matrix(drawn["embedding"])))
     random = np.random.default_rng(0)
     squares = (sample**2).sum(axis=1)
@@ -72,11 +77,15 @@ def seed_centres(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
     return centres
 
 
+def stable_draw() -> Column:
+    """A number from 0 to 1 that looks random but depends on the ``item_id`` alone."""
+    return F.xxhash64("item_id") / 2.0**64 + 0.5
+
+
 def stable_sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
-    """Up to ``size`` of ``count`` rows, chosen and ordered by a hash of their id."""
-    draw = F.xxhash64("item_id") / 2.0**64 + 0.5
-    likely = vectors.where(draw <= (2 * size + 32) / count)
-    return likely.orderBy(draw, "item_id").limit(size)
+    """Up to ``size`` of ``count`` rows, the same ones in the same order in every run."""
+    likely = vectors.where(stable_draw() <= (2 * size + 32) / count)
+    return likely.orderBy(stable_draw(), "item_id").limit(size)
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

@@ -1,13 +1,27 @@
-"""Approximate nearest neighbours of every vector in a table, without comparing all pairs."""
+"""Approximate nearest neighbours of every vector in a table, without comparing all pairs.
+
+Vectors are grouped into cells of about `CELL_ROWS`, and each is compared with its nearest cells
+only. How many cells that takes is measured on a sample, so it adapts to how well the data cluster.
+"""
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
-from grantlake.operators.kmeans import seed_centres, stable_sample, with_nearest_cells
+from grantlake.operators.kmeans import (
+    MAX_CELLS,
+    SAMPLE_PER_CELL,
+    centres_of,
+    seed_centres,
+    stable_draw,
+    stable_sample,
+    with_nearest_cells,
+)
+from grantlake.operators.matrices import to_vectors
 from grantlake.operators.neighbours import Matching, nearest, nearest_in_cells
 from grantlake.operators.ranking import top_k
 from grantlake.sources.scratch import materialize, materialize_counted
@@ -15,18 +29,24 @@ from grantlake.sources.scratch import materialize, materialize_counted
 # Shuffling a vector to a cell costs about as much as comparing it with this many others there.
 CELL_ROWS = 2048
 
-# How many vectors are searched exactly to learn how many cells a search has to visit.
+# How many vectors are searched exactly, and the share of their neighbours that must be found.
 CALIBRATION_SAMPLE = 256
 TARGET_RECALL = 0.97
 
+# Cells that are divided again must lose fewer neighbours, and rank this many of their parts.
+COARSE_RECALL = 0.99
+RANKED_PARTS = 64
+
 
-def all_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+def all_neighbours(
+    vectors: DataFrame, k: int, cell_rows: int = CELL_ROWS, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """The ``k`` other items nearest to each by cosine, of which about `TARGET_RECALL` are exact.
 
     Takes ``item_id`` and a usable ``embedding``; gives ``item_id``, ``rank``, ``neighbour_id`` and
     the true ``similarity``.
     """
-    # Copies of a vector have the same neighbours, and only the first few can be anyone's neighbour.
+    # Copies of a vector have the same neighbours, and only the first few can be a neighbour.
     fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
     copies = materialize(vectors.select("item_id", "embedding", fingerprint.alias("query_id")))
     distinct, count = materialize_counted(top_k(copies, ["query_id"], ["item_id"], k + 1, "copy"))
@@ -34,48 +54,102 @@ def all_neighbours(vectors: DataFrame, k: int) -> DataFrame:
         nobody = F.lit(1).alias("rank"), F.col("item_id").alias("neighbour_id")
         return copies.select("item_id", *nobody, F.lit(0.0).alias("similarity"))
 
-    found = _search_each(distinct, count, min(k + 1, count))
+    routed = _route(distinct, count, k, cell_rows, max_cells)
+    found = _search_each(routed, min(k + 1, count))
     lists = found.select("query_id", F.col("item_id").alias("neighbour_id"), "similarity")
-    others = lookup(copies.select("item_id", "query_id"), lists, "query_id").where(
-        F.col("item_id") != F.col("neighbour_id")
-    )
+    offered = lookup(copies.select("item_id", "query_id"), lists, "query_id")
+    others = offered.where(F.col("item_id") != F.col("neighbour_id"))
     best = top_k(others, ["item_id"], [F.desc("similarity"), "neighbour_id"], k)
     return best.select("item_id", "rank", "neighbour_id", "similarity")
 
 
-def cells_to_probe(vectors: DataFrame, count: int, centres: np.ndarray, k: int) -> int:
-    """How many of a vector's nearest cells hold the share `TARGET_RECALL` of its true neighbours.
-
-    This is measured on a sample, so it adapts to how well the data at hand cluster.
-    """
+def sampled_neighbours(vectors: DataFrame, count: int, k: int) -> DataFrame:
+    """The exact ``k`` neighbours (``item_id``) of `CALIBRATION_SAMPLE` vectors (``query_id``)."""
     items = vectors.select("item_id", "embedding")
-    sample = stable_sample(items, count, CALIBRATION_SAMPLE).withColumnRenamed("item_id", "query_id")
-    ranked_cells = materialize(with_nearest_cells(sample, centres, len(centres)))
-    queries = ranked_cells.drop("cells").withColumn("k", F.lit(k + 1))
-    truth = nearest(items, queries, Matching(k + 1)).where(F.col("query_id") != F.col("item_id"))
-    neighbours = with_nearest_cells(items.join(F.broadcast(truth), "item_id"), centres, 1)
-    positions = (
-        neighbours.select("query_id", F.col("cells")[0].alias("cell_id"))
-        .join(ranked_cells, "query_id")
-        .select(F.array_position("cells", F.col("cell_id")).alias("position"))
+    sample = stable_sample(items, count, CALIBRATION_SAMPLE).toDF("query_id", "embedding")
+    found = nearest(items, materialize(sample).withColumn("k", F.lit(k + 1)), Matching(k + 1))
+    pairs = found.select("query_id", "item_id")
+    return materialize(pairs.where(F.col("query_id") != F.col("item_id")))
+
+
+def cells_to_probe(
+    vectors: DataFrame, truth: DataFrame, centres: np.ndarray, recall: float = TARGET_RECALL
+) -> int:
+    """How many of a vector's nearest cells hold the share ``recall`` of `sampled_neighbours`."""
+    involved = truth.select(F.explode(F.array("query_id", "item_id")).alias("item_id"))
+    few = vectors.join(involved, "item_id", "left_semi")
+    return _depth(truth, materialize(with_nearest_cells(few, centres, len(centres))), recall)
+
+
+def _depth(truth: DataFrame, routed: DataFrame, recall: float) -> int:
+    """How far down a query's ``cells`` the first cell of a true neighbour tends to be."""
+    homes = routed.select("item_id", F.col("cells")[0].alias("home"))
+    routes = routed.select(F.col("item_id").alias("query_id"), "cells")
+    position = F.array_position("cells", F.col("home"))
+    depth = F.percentile(F.when(position > 0, position).otherwise(F.size("cells")), recall)
+    return math.ceil(truth.join(homes, "item_id").join(routes, "query_id").agg(depth).first()[0] or 1)
+
+
+def _route(distinct: DataFrame, count: int, k: int, cell_rows: int, max_cells: int) -> DataFrame:
+    """Add the ``cells`` that each vector has to visit; it belongs to the first."""
+    wanted = max(math.ceil(math.sqrt(count) / 4), count // cell_rows)
+    centres = seed_centres(distinct, count, min(wanted, max_cells))
+    truth = sampled_neighbours(distinct, count, k)
+    is_coarse = wanted > 2 * max_cells
+    probes = cells_to_probe(distinct, truth, centres, COARSE_RECALL if is_coarse else TARGET_RECALL)
+    routed = materialize(with_nearest_cells(distinct, centres, probes))
+    if not is_coarse:
+        return routed
+    routed = materialize(_route_to_parts(routed, _part_centres(routed, cell_rows)))
+    return routed.withColumn("cells", F.slice("cells", 1, _depth(truth, routed, TARGET_RECALL)))
+
+
+def _part_centres(routed: DataFrame, cell_rows: int) -> DataFrame:
+    """Centres that divide each cell further. They are too many to broadcast, so they are a table."""
+    members = _as_items(routed)
+    parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(MAX_CELLS))
+    sizes = materialize(members.groupBy("cell_id").count().withColumn("parts", parts))
+    is_drawn = stable_draw() * F.col("count") <= F.col("parts") * SAMPLE_PER_CELL
+
+    def divide(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
+        centres = centres_of(sample.sort_by("item_id"), sample["parts"][0].as_py())
+        cell = np.full(len(centres), key[0].as_py(), np.int32)
+        numbers = cell * MAX_CELLS + np.arange(len(centres), dtype=np.int32)
+        return pa.table({"cell_id": cell, "item_id": numbers, "embedding": to_vectors(centres)})
+
+    samples = lookup(members, sizes, "cell_id").where(is_drawn).groupBy("cell_id")
+    schema = "cell_id int, item_id int, embedding array<double>"
+    return materialize(samples.applyInArrow(divide, schema))
+
+
+def _route_to_parts(routed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace each vector's ``cells`` by the nearest parts of those cells."""
+    queries = routed.select(
+        F.col("item_id").alias("query_id"), "embedding", "cells", F.lit(RANKED_PARTS).alias("k")
+    )
+    routes = (
+        nearest_in_cells(parts, queries, Matching(RANKED_PARTS))
+        .select("query_id", F.struct("rank", "item_id").alias("part"))
+        .groupBy(F.col("query_id").alias("item_id"))
+        .agg(F.sort_array(F.collect_list("part"))["item_id"].alias("cells"))
     )
-    return math.ceil(positions.agg(F.percentile("position", TARGET_RECALL)).first()[0] or 1)
+    return routed.drop("cells").join(routes, "item_id", "left")
 
 
-def _search_each(distinct: DataFrame, count: int, k: int) -> DataFrame:
+def _search_each(routed: DataFrame, k: int) -> DataFrame:
     """Exactly ``k`` near items, itself included, for the first copy of every vector."""
-    cells = max(math.ceil(math.sqrt(count) / 4), count // CELL_ROWS)
-    centres = seed_centres(distinct, count, cells)
-    probes = cells_to_probe(distinct, count, centres, k - 1)
-    placed = materialize(with_nearest_cells(distinct, centres, probes))
-    items = placed.select("item_id", "embedding", F.col("cells")[0].alias("cell_id"))
-    queries = placed.where(F.col("copy") == 1).select("query_id", "embedding", "cells", F.lit(k).alias("k"))
-    found = materialize(nearest_in_cells(items, queries, Matching(k)))
+    firsts = routed.where(F.col("copy") == 1)
+    queries = firsts.select("query_id", "embedding", "cells", F.lit(k).alias("k"))
+    found = materialize(nearest_in_cells(_as_items(routed), queries, Matching(k)))
 
     # An outlier's cells may hold too few items; it is compared with all of them instead.
-    short = found.groupBy("query_id").count().where(F.col("count") < k)
-    if short.isEmpty():
+    complete = found.where(F.col("rank") == k).select("query_id")
+    outliers = queries.join(complete, "query_id", "left_anti").drop("cells")
+    if outliers.isEmpty():
         return found
-    outliers = queries.join(short, "query_id", "left_semi").drop("cells")
-    completed = nearest(items.drop("cell_id"), outliers, Matching(k))
-    return materialize(found.join(short, "query_id", "left_anti").unionByName(completed))
+    exact = nearest(routed.select("item_id", "embedding"), materialize(outliers), Matching(k))
+    return materialize(found.join(complete, "query_id", "left_semi").unionByName(exact))
+
+
+def _as_items(routed: DataFrame) -> DataFrame:
+    return routed.select("item_id", "embedding", F.col("cells")[0].alias("cell_id"))

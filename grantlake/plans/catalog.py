@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
 from grantlake.plans.lake import Tables
+from grantlake.sources.scratch import materialize
 
 CATALOG_TABLES = (
     "dim_project",
@@ -39,7 +40,7 @@ def project_catalog(
     programs = gold["bridge_project_program"]
     if limit is not None:
         # Every project gives a row, so the first rows belong to the first projects.
-        projects = projects.orderBy(*newest_first).limit(limit)
+        projects = materialize(projects.orderBy(*newest_first).limit(limit))
         facts, programs = (
             rows.join(projects.select("project_id"), "project_id", "left_semi")
             for rows in (facts, programs)

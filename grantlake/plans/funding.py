@@ -10,6 +10,7 @@ from grantlake.operators.ranking import top_k
 from grantlake.plans.gold import PROGRAMS, TOPICS, participations, with_project_year
 from grantlake.plans.lake import Tables
 from grantlake.sources.inline import inline_rows
+from grantlake.sources.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -39,14 +40,14 @@ def shares_by_country(tables: Tables) -> DataFrame:
     """The participations, each with the ``country_key`` of its organisation's first spelling."""
     shares = participations(tables["organizations_project"])
     countries = first_spellings(tables["organizations_info"], LINE_NO)
-    side = countries.select("organisation_id", "country_key")
+    side = materialize(countries.select("organisation_id", "country_key"))
     return lookup(shares, side, "organisation_id", spread_by=shares.columns)
 
 
 def fact_funding_once(tables: Tables) -> DataFrame:
     """The funding fact under each organisation's first key only, which makes it safe to sum."""
     shares = participations(tables["organizations_project"])
-    organizations = first_spellings(tables["dim_organization"], "org_sk")
+    organizations = materialize(first_spellings(tables["dim_organization"], "org_sk"))
     dated = with_project_year(shares, tables["dim_project"], spread_by=shares.columns)
     return lookup(dated, organizations, "organisation_id", spread_by=shares.columns).select(
         "project_id",

@@ -18,10 +18,10 @@ from grantlake.plans.lake import Lake, Tables
 from grantlake.plans.lineage import SEARCH_TABLE, downstream, known_files, layer_of
 from grantlake.plans.publish import sync_gold
 from grantlake.plans.silver import SILVER_TABLES, SOURCE_FILES
+from grantlake.plans.wide import WIDE_TABLES
 from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import stored_documents
 from grantlake.search.encoders import HASHING_ENCODER, Encoder
-from grantlake.sources.bronze import read_csv
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import materialize, scratch_scope
 from grantlake.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[Outco
 
     def clean(file: str) -> list[Outcome]:
         names = [name for name, table in SILVER_TABLES.items() if table.source_file == file]
-        records = read_csv(lake.spark, f"{lake.bronze}/{file}")
+        records = lake.export(file)
         if len(names) > 1 and records.columns:
             records = materialize(records)
         return run_each(lake.spark, lambda name: _store_silver(lake, name, records), names)
@@ -83,9 +83,7 @@ def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[Outco
 
 def silver_report(lake: Lake) -> DataFrame:
     """For each silver table, the records now in its export and the rows that are stored."""
-    counts = run_each(
-        lake.spark, lambda file: read_csv(lake.spark, f"{lake.bronze}/{file}").count(), SOURCE_FILES
-    )
+    counts = run_each(lake.spark, lambda file: lake.export(file).count(), SOURCE_FILES)
     records = dict(zip(SOURCE_FILES, counts))
     sources = inline_rows(
         lake.spark,
@@ -121,6 +119,16 @@ def build_gold(lake: Lake, inputs: Tables, names: Iterable[str]) -> list[Outcome
     return outcomes
 
 
+def refresh_wide_star(lake: Lake) -> list[Outcome]:
+    """Rebuild the six tables of the wide star from stored silver and gold."""
+
+    def store(name: str) -> Outcome:
+        return _replace(lake, name, WIDE_TABLES[name](lake), None)
+
+    with scratch_scope(lake.spark):
+        return run_each(lake.spark, store, WIDE_TABLES)
+
+
 def refresh_search(lake: Lake, encoder: Encoder = HASHING_ENCODER) -> Outcome:
     """Upsert the stored projects into the search collection and its keyword index."""
     try:

@@ -1,4 +1,8 @@
-"""A second star whose fact carries topic, policy priority and programme keys without bridges."""
+"""A second star whose fact carries topic, policy priority and programme keys without bridges.
+
+Every dimension has exactly one row per key, so joining them never multiplies the fact. It is built
+from the silver tables and the first star, and needs them with all their usual columns.
+"""
 
 from functools import reduce
 from operator import mul
@@ -10,7 +14,7 @@ from grantlake.operators.columns import LINE_NO, union_all
 from grantlake.operators.joins import lookup
 from grantlake.operators.ranking import keep_first
 from grantlake.operators.sequences import number_rows
-from grantlake.plans.gold import PROGRAMS, participations, with_project_key
+from grantlake.plans.gold import PROGRAMS, TOPICS, participations, with_project_key
 from grantlake.plans.lake import Tables
 from grantlake.sources.scratch import materialize
 
@@ -44,15 +48,32 @@ def dim_project_keyed(tables: Tables) -> DataFrame:
     )
 
 
-def dim_policy_priority(records: DataFrame) -> DataFrame:
-    """One row and one key per code, by first appearance, with the first label given for it."""
-    labelled_at = F.when(F.col("label").isNotNull(), F.col(LINE_NO))
-    codes = (
-        records.dropna(subset="code")
-        .groupBy("code")
-        .agg(F.min(LINE_NO).alias(LINE_NO), F.min_by("label", labelled_at).alias("label"))
+def dim_organization_keyed(tables: Tables) -> DataFrame:
+    """One row per organisation: its first spelling and the first activity type given for it."""
+    typed = tables["organizations_project"].dropna(subset=["organisation_id", "activity_type"])
+    types = keep_first(typed, ["organisation_id"]).select("organisation_id", "activity_type")
+    identified = tables["dim_organization"].dropna(subset="organisation_id")
+    return (
+        keep_first(identified, ["organisation_id"], ["org_sk"])
+        .join(types, "organisation_id", "left")
+        .select("org_sk", "organisation_id", "name", "activity_type", "country")
     )
-    return number_rows(codes, [LINE_NO], "priority_sk").select("priority_sk", "code", "label")
+
+
+def dim_topic_keyed(tables: Tables) -> DataFrame:
+    """One row per topic code, under the id that the topic bridge uses."""
+    return _one_row_per_code(TOPICS.coded(tables["topics"]), "topic_sk", "topic_code", "topic_name")
+
+
+def dim_legal_basis(tables: Tables) -> DataFrame:
+    """One row per programme code, under the id that the programme bridge uses."""
+    records = PROGRAMS.coded(tables["legalBasis"])
+    return _one_row_per_code(records, "legal_sk", "program_code", "program_name")
+
+
+def dim_policy_priority(tables: Tables) -> DataFrame:
+    """One row and one key per policy priority code."""
+    return _one_row_per_code(tables["policyPriorities"], "priority_sk", "code", "label")
 
 
 def project_web_counts(tables: Tables) -> DataFrame:
@@ -72,7 +93,7 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
     along any dimension. ``fact_id`` is only stable once the fact is stored.
     """
     priorities = with_project_key(tables["policyPriorities"]).select("project_id", "code").distinct()
-    priority_keys = dim_policy_priority(tables["policyPriorities"]).drop("label")
+    priority_keys = dim_policy_priority(tables).drop("label")
     bridges = {
         "topics": tables["bridge_project_topic"].withColumnRenamed("topic_id", "topic_sk"),
         "priorities": lookup(priorities, priority_keys, "code").drop("code"),
@@ -114,6 +135,27 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
     )
 
 
+WIDE_TABLES = {
+    "dim_project_keyed": dim_project_keyed,
+    "dim_organization_keyed": dim_organization_keyed,
+    "dim_topic_keyed": dim_topic_keyed,
+    "dim_legal_basis": dim_legal_basis,
+    "dim_policy_priority": dim_policy_priority,
+    "wide_funding_fact": wide_funding_fact,
+}
+
+
+def _one_row_per_code(records: DataFrame, key: str, code: str, label: str) -> DataFrame:
+    """The codes numbered by first appearance, each with the first label given for it."""
+    labelled_at = F.when(F.col(label).isNotNull(), F.col(LINE_NO))
+    codes = (
+        records.dropna(subset=code)
+        .groupBy(F.col(code).alias("code"))
+        .agg(F.min(LINE_NO).alias(LINE_NO), F.min_by(label, labelled_at).alias("label"))
+    )
+    return number_rows(codes, [LINE_NO], key).select(key, "code", "label")
+
+
 def _rows_per_project(**tables: DataFrame) -> DataFrame:
     """How many rows each project has in each named table, from a single shuffle."""
     tagged = union_all(

@@ -1,11 +1,11 @@
 """A folder of Parquet extracts, and the lake tables that follow from it."""
 
 from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from grantlake.functions.text import empty_to_null
+from grantlake.operators.columns import empty_cells_to_null
 from grantlake.operators.concurrency import run_each
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.lake import Lake
@@ -26,12 +26,6 @@ EXTRACT_OF = {
 }
 
 
-def as_records(cells: DataFrame) -> DataFrame:
-    """Turn empty cells into nulls, as reading the CSV file itself does."""
-    texts = [name for name, kind in cells.dtypes if kind == "string"]
-    return cells.withColumns({name: empty_to_null(F.col(name)) for name in texts})
-
-
 class Extracts:
     """``extracts["dim_project"]`` derives a silver or gold table lazily, unless it was stored."""
 
@@ -49,7 +43,7 @@ class Extracts:
 
     def records(self, name: str) -> DataFrame:
         """An extract with nulls for its empty cells."""
-        return as_records(self.read(name))
+        return empty_cells_to_null(self.read(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
@@ -68,7 +62,7 @@ class Extracts:
         run_each(self.spark, self.store, names)
         return self.lake
 
-    def store_gold(self, names: Iterable[str]) -> "Extracts":
+    def store_gold(self, names: Iterable[str]) -> Self:
         """Write these gold tables to the lake; from then on they are read from there."""
         build_gold(self.lake, self, names)
         return self

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.plans import wide
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.refresh import refresh_gold
 from grantlake.plans.silver import SILVER_TABLES
+from grantlake.plans.wide import WIDE_TABLES
 from grantlake.queries.extracts import Extracts
 from grantlake.sources.inline import inline_rows
 
@@ -86,23 +86,38 @@ def bridge_project_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_project_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide star's projects, with a surrogate key and one programme each."""
-    extracts = Extracts(spark, data_dir)
-    return extracts.store("dim_project_keyed", wide.dim_project_keyed(extracts))
+    return _stored_wide(Extracts(spark, data_dir), "dim_project_keyed")
+
+
+def dim_organization_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide star's organisations, each once and with its activity type."""
+    return _stored_wide(Extracts(spark, data_dir), "dim_organization_keyed")
+
+
+def dim_topic_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide star's topics, with one row and one label per code."""
+    return _stored_wide(Extracts(spark, data_dir), "dim_topic_keyed")
+
+
+def dim_legal_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide star's programmes, with one row and one label per code."""
+    return _stored_wide(Extracts(spark, data_dir), "dim_legal_basis")
 
 
 def dim_policy_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide star's policy priorities, with one row and one key per code."""
-    extracts = Extracts(spark, data_dir)
-    priorities = wide.dim_policy_priority(extracts["policyPriorities"])
-    return extracts.store("dim_policy_priority", priorities)
+    return _stored_wide(Extracts(spark, data_dir), "dim_policy_priority")
 
 
 def wide_funding_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide star's five-key fact, whose amounts add up along every dimension."""
-    extracts = Extracts(spark, data_dir)
-    extracts.store_gold(["dim_organization", "bridge_project_topic", "bridge_project_program"])
-    return extracts.store("wide_funding_fact", wide.wide_funding_fact(extracts))
+    inputs = ["dim_organization", "bridge_project_topic", "bridge_project_program"]
+    return _stored_wide(Extracts(spark, data_dir).store_gold(inputs), "wide_funding_fact")
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Extracts(spark, data_dir).store_gold([name])[name]
+
+
+def _stored_wide(extracts: Extracts, name: str) -> DataFrame:
+    return extracts.store(name, WIDE_TABLES[name](extracts))

@@ -3,7 +3,7 @@
 Training is an aggregation and scoring is a join, so the model is a table of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
@@ -31,16 +31,13 @@ def train(documents: DataFrame) -> DataFrame:
     A label scores its ``prior``, plus ``per_word`` for each known word of a text, plus the
     ``evidence`` of those of the words that were seen with it.
     """
-    labels = documents.select("project_id", "label")
-    seen = materialize(
-        postings_of(documents).join(labels, "project_id").groupBy("term", "label").count()
-    )
+    seen = materialize(postings_of(documents, ["label"]).groupBy("term", "label").count())
     vocabulary = seen.select("term").distinct().count()
     smoothed_total = F.sum("count") + SMOOTHING * vocabulary
     per_label = (
         seen.groupBy("label")
         .agg(_log(SMOOTHING / smoothed_total).alias("per_word"))
-        .join(labels.groupBy("label").agg(_log(F.count("*")).alias("prior")), "label", "right")
+        .join(documents.groupBy("label").agg(_log(F.count("*")).alias("prior")), "label", "right")
     )
     per_label = materialize(per_label)
     evidence = seen.select("term", "label", _log(1 + F.col("count") / SMOOTHING).alias("evidence"))
@@ -50,14 +47,15 @@ def train(documents: DataFrame) -> DataFrame:
 def predict(model: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``predicted``: the best label that shares a word with the text, else the commonest."""
     commonest = model.where(F.col("term").isNull()).orderBy(F.desc("prior"), "label").first()
-    words = postings_of(spread(documents, "project_id")).select("project_id", "term")
-    known = lookup(words, model.select("term").distinct(), "term", "left_semi")
-    lengths = known.groupBy("project_id").agg(F.count("*").alias("known_words"))
+    words = postings_of(spread(documents, "project_id"), ["project_id"]).select("project_id", "term")
+    # Under the null label every known word matches, which counts them in the same pass.
+    weights = model.unionByName(model.select("term").distinct(), allowMissingColumns=True)
+    known_words = F.max(F.count("*")).over(Window.partitionBy("project_id"))
     scores = (
-        lookup(words, model, "term")
+        lookup(words, weights, "term")
         .groupBy("project_id", "label", "prior", "per_word")
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(lengths, "project_id")
+        .agg(F.sum("evidence").alias("evidence"), known_words.alias("known_words"))
+        .dropna(subset="label")
     )
     score = F.col("prior") + F.col("per_word") * F.col("known_words") + F.col("evidence")
     best = keep_first(scores, ["project_id"], [score.desc(), "label"])

@@ -1,12 +1,14 @@
 """An inverted index over titles and abstracts, and BM25 ranking (Robertson and Zaragoza, 2009)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import words
+from grantlake.functions.text import tokens, words
+from grantlake.operators.columns import with_column_once
 from grantlake.operators.joins import lookup
 from grantlake.operators.partitioning import spread
 from grantlake.search.requests import FILTER_COLUMNS, best_hits, passes_filter, query_terms
@@ -21,22 +23,17 @@ SCORE_PLACES = 6
 # Up to this many search terms become a literal filter, which lets Parquet skip most of the index.
 MAX_PUSHED_TERMS = 2000
 
+# What every posting repeats of its document, so that filters need no join.
+IDENTITY = ("project_id", "country", "year")
+
 POSTINGS_SCHEMA = (
     "term string, project_id bigint, country string, year int, doc_length bigint, term_count bigint"
 )
 
 
-def postings_of(documents: DataFrame) -> DataFrame:
-    """One row per term and document. The facets are repeated so that filters need no join."""
-    tokenized = documents.select("id", "project_id", "country", "year", _words().alias("words"))
-    return (
-        tokenized.withColumn("doc_length", F.size("words").cast("bigint"))
-        .withColumn("word", F.explode_outer("words"))
-        .where(F.col("word").isNotNull())
-        .groupBy("id", F.lower("word").alias("term"), "project_id", "country", "year", "doc_length")
-        .agg(F.count("*").alias("term_count"))
-        .drop("id")
-    )
+def postings_of(documents: DataFrame, carried: Sequence[str] = IDENTITY) -> DataFrame:
+    """One row per document and ``term``, with its ``term_count`` and the ``doc_length``."""
+    return _entries(documents, carried).where(F.col("term").isNotNull())
 
 
 def postings_for(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ class KeywordIndex:
     @classmethod
     def of(cls, documents: DataFrame) -> Self:
         """An index that is not stored. Searching it builds only the postings that are asked for."""
-        count, length = documents.agg(F.count("*"), F.sum(F.size(_words()))).first()
+        count, length = documents.agg(F.count("*"), F.sum(F.size(words(_text())))).first()
         return cls(postings_of(documents), count, length or 0)
 
     @property
@@ -106,24 +103,17 @@ class StoredKeywordIndex:
     def update(self, documents: DataFrame) -> KeywordIndex:
         """Index new and changed documents. Postings and statistics change in one commit."""
         before = self.load()
-        markers = documents.select(
-            "project_id", "country", "year", F.size(_words()).cast("bigint").alias("doc_length")
-        )
-        replaced = (
-            self.table.read()
-            .where(F.col("term").isNull())
-            .join(documents.select("project_id"), "project_id", "left_semi")
-        )
-        changes = markers.select(F.lit(1).alias("sign"), "doc_length").union(
-            replaced.select(F.lit(-1), "doc_length")
-        )
-        added, lengthened = changes.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("doc_length"))).first()
+        markers = self.table.read().where(F.col("term").isNull())
+        replaced = markers.join(documents.select("project_id"), "project_id", "left_semi")
+        gained = documents.select(F.lit(1).alias("count"), F.size(words(_text())).alias("length"))
+        changes = gained.union(replaced.select(F.lit(-1), -F.col("doc_length")))
+        count, length = changes.agg(F.sum("count"), F.sum("length")).first()
         notes = {
-            "documents": before.documents + (added or 0),
-            "total_length": before.total_length + (lengthened or 0),
+            "documents": before.documents + (count or 0),
+            "total_length": before.total_length + (length or 0),
         }
-        rows = postings_of(documents).sortWithinPartitions("term")
-        self.table.upsert(rows.unionByName(markers, allowMissingColumns=True), ["project_id"], notes)
+        entries = _entries(documents, IDENTITY).sortWithinPartitions("term")
+        self.table.upsert(entries, ["project_id"], notes)
         return self.load()
 
 
@@ -168,5 +158,23 @@ def term_changes(before: KeywordIndex, after: KeywordIndex) -> DataFrame:
     )
 
 
-def _words() -> Column:
-    return words(F.concat_ws(" ", "title", "abstract"))
+def _entries(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """For each document a row with a null term, and then its postings.
+
+    Counts are the lengths of the runs in a document's sorted tokens, so nothing is shuffled.
+    """
+    ordered, run, end = F.col("tokens"), F.col("run"), F.col("end")
+    positions = F.sequence(F.lit(0), F.size(ordered))
+    ends = F.filter(positions, lambda at: (at == 0) | ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+    tokenized = with_column_once(documents, "tokens", F.sort_array(tokens(_text())))
+    runs = with_column_once(tokenized, "ends", ends).select("*", F.posexplode("ends").alias("run", "end"))
+    return runs.select(
+        F.get(ordered, end - 1).alias("term"),
+        *carried,
+        F.size(ordered).cast("bigint").alias("doc_length"),
+        (end - F.get("ends", run - 1)).cast("bigint").alias("term_count"),
+    )
+
+
+def _text() -> Column:
+    return F.concat_ws(" ", "title", "abstract")

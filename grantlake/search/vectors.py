@@ -14,7 +14,7 @@ from grantlake.operators.kmeans import Cells, fit_cells, with_cell, with_nearest
 from grantlake.operators.matrices import to_matrix
 from grantlake.operators.neighbours import Matching, nearest, nearest_in_cells
 from grantlake.operators.partitioning import spread
-from grantlake.operators.self_join import cells_to_probe
+from grantlake.operators.self_join import cells_to_probe, sampled_neighbours
 from grantlake.search.requests import FILTER_COLUMNS, MAX_K, filter_matrix, passes_filter
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import materialize, materialize_counted
@@ -65,8 +65,8 @@ class CellIndex:
         members = self.build(documents, "project_id")
         count, budget = self.members.version().notes["count"], 0
         if count:
-            centres = self._centres()
-            probes = cells_to_probe(members, count, centres, CALIBRATED_HITS)
+            truth = sampled_neighbours(members, count, CALIBRATED_HITS)
+            probes = cells_to_probe(members, truth, self._centres())
             sizes = members.groupBy("cell_id").count()
             size_around_a_vector = sizes.agg(F.sum(F.pow("count", 2))).first()[0] / count
             budget = math.ceil(probes * size_around_a_vector)

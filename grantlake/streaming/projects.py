@@ -8,12 +8,6 @@ from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import updated_documents
 from grantlake.streaming.batches import for_each_batch
 
-UPDATE_SCHEMA = (
-    "update_id bigint, modified_at timestamp_ntz, id string, acronym string, status string,"
-    " title string, abstract string, country string, start_date string, end_date string,"
-    " total_cost string, ec_max_contribution string, funding_scheme string, keywords string"
-)
-
 
 def index_updates(
     updates: DataFrame, collection: SearchCollection, checkpoint: str, every: str | None = None

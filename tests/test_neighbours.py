@@ -1,5 +1,7 @@
 """Neighbour joins against a full matrix of similarities."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,15 +77,27 @@ def clusters_with_outliers():
     return np.vstack([points, -np.eye(32)[4:8]])
 
 
-@pytest.mark.parametrize(
-    "make", [shapeless, a_third_copies, clusters_with_outliers, lambda: np.eye(3), lambda: np.eye(1)]
-)
-def test_the_self_join_keeps_its_recall_whatever_the_shape(frame, make):
-    points = make().astype(np.float32).astype(float)
-    k = min(5, len(points) - 1)
+def check_self_join(frame, points, **sizes):
+    points, k = points.astype(np.float32).astype(float), min(5, len(points) - 1)
     scores = unit_rows(points) @ unit_rows(points).T - 3 * np.eye(len(points))
-    found = rows(all_neighbours(frame("item_id int, embedding array<float>", *enumerate(points.tolist())), 5))
-    assert [row[:2] for row in found] == [(item, at + 1) for item in range(len(points)) for at in range(k)]
-    assert all(value == pytest.approx(scores[item, other], abs=6e-7) for item, _, other, value in found)
+    vectors = frame("item_id int, embedding array<float>", *enumerate(points.tolist()))
+    found = rows(all_neighbours(vectors, 5, **sizes))
+    assert [row[:2] for row in found] == list(product(range(len(points)), range(1, k + 1)))
+    assert all(abs(value - scores[item, other]) < 6e-7 for item, _, other, value in found)
     exact = sum(value >= np.sort(scores[item])[-k] - 1e-6 for item, _, _, value in found)
     assert exact >= 0.9 * len(found)
+
+
+@pytest.mark.parametrize("make", [shapeless, a_third_copies, clusters_with_outliers])
+def test_the_self_join_keeps_its_recall_whatever_the_shape(frame, make):
+    check_self_join(frame, make())
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_self_join_gives_as_many_neighbours_as_there_are(frame, count):
+    check_self_join(frame, np.eye(count))
+
+
+@pytest.mark.parametrize("make", [shapeless, clusters_with_outliers])
+def test_cells_are_divided_again_when_too_many_are_needed(frame, make):
+    check_self_join(frame, make(), cell_rows=25, max_cells=4)

@@ -12,13 +12,14 @@ from grantlake.operators.ranking import keep_first
 from grantlake.plans.conform import conform_project_files
 from grantlake.plans.funding import fact_funding_once
 from grantlake.plans.uploads import accepted_uploads, watched_uploads
-from grantlake.queries.extracts import Extracts, as_records
+from grantlake.queries.extracts import Extracts
 from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import updated_documents
 from grantlake.search.keywords import postings_of
 from grantlake.sources.tables import Table
+from grantlake.streaming import inputs
 from grantlake.streaming.participations import grow_dim_organization, track_funding_totals
-from grantlake.streaming.projects import UPDATE_SCHEMA, index_updates
+from grantlake.streaming.projects import index_updates
 from grantlake.streaming.uploads import track_file_times, track_project_files
 from tests.support import rows
 
@@ -37,7 +38,7 @@ def table(spark, tmp_path):
 def feed(spark, tmp_path):
     """Deliver rows in three parts, restarting the job for each and making it repeat a batch."""
 
-    def run(job, source, order=None, schema=None):
+    def run(job, source, schema, order=None):
         inbox, checkpoint = tmp_path / "inbox", tmp_path / "checkpoint"
         inbox.mkdir()
         given = source.toArrow()
@@ -51,7 +52,7 @@ def feed(spark, tmp_path):
                 # This is what a stop leaves after a batch was written but before Spark recorded it.
                 for record in (checkpoint / "commits").glob("*1*"):
                     record.unlink()
-            stream = spark.readStream.schema(schema or source.schema).parquet(str(inbox))
+            stream = inputs.read_stream(spark, str(inbox), schema)
             for _ in range(1 + (number == 2)):
                 job(stream, str(checkpoint)).awaitTermination()
 
@@ -60,9 +61,9 @@ def feed(spark, tmp_path):
 
 def test_organisation_keys_are_those_of_a_full_build(extracts, table, feed):
     def job(stream, checkpoint):
-        return grow_dim_organization(as_records(stream), table.path, checkpoint)
+        return grow_dim_organization(stream, table.path, checkpoint)
 
-    feed(job, extracts.read("raw_organization"), ["line_no"])
+    feed(job, extracts.read("raw_organization"), inputs.PARTICIPATION_SCHEMA, ["line_no"])
     expected = extracts["dim_organization"]
     assert rows(table.read(), *expected.columns) == rows(expected)
     assert table.read().agg(F.sum("records")).first()[0] == extracts.read("raw_organization").count()
@@ -70,18 +71,20 @@ def test_organisation_keys_are_those_of_a_full_build(extracts, table, feed):
 
 def test_funding_totals_ignore_repeats_however_late(extracts, table, feed):
     def job(stream, checkpoint):
-        return track_funding_totals(as_records(stream), extracts["dim_project"], table.path, checkpoint)
+        return track_funding_totals(stream, extracts["dim_project"], table.path, checkpoint)
 
     records = extracts.read("raw_organization")
-    feed(job, records.union(records))
+    feed(job, records.union(records), inputs.PARTICIPATION_SCHEMA)
     totals = fact_funding_once(extracts).groupBy("organisation_id", "year")
     assert rows(table.read()) == rows(totals.agg(F.count("*"), F.sum("ec_contribution")))
 
 
 def test_file_times_count_changes_in_order_of_arrival(extracts, table, feed):
-    uploads = extracts.read("bronze_uploads")
-    arrival = ["received_at", "upload_id"]
-    feed(lambda stream, checkpoint: track_file_times(stream, table.path, checkpoint), uploads, arrival)
+    def job(stream, checkpoint):
+        return track_file_times(stream, table.path, checkpoint)
+
+    uploads, arrival = extracts.read("bronze_uploads"), ["received_at", "upload_id"]
+    feed(job, uploads, inputs.UPLOAD_SCHEMA, arrival)
     history = rows(watched_uploads(uploads), "folder_id", "name", *arrival, "modified_at")
     expected = []
     for file, versions in groupby(history, key=lambda row: row[:2]):
@@ -96,8 +99,11 @@ def test_file_times_count_changes_in_order_of_arrival(extracts, table, feed):
 
 
 def test_each_folder_ends_with_its_newest_project_file(extracts, table, feed):
+    def job(stream, checkpoint):
+        return track_project_files(stream, table.path, checkpoint)
+
     uploads = extracts.read("bronze_uploads")
-    feed(lambda stream, checkpoint: track_project_files(stream, table.path, checkpoint), uploads)
+    feed(job, uploads, inputs.UPLOAD_SCHEMA)
     files = accepted_uploads(uploads).where("name = 'project.csv'")
     newest_first = [F.desc("modified_at"), "received_at", "upload_id"]
     newest = keep_first(describe_files(files).where("kept > 0"), ["folder_id"], newest_first)
@@ -111,7 +117,7 @@ def test_late_and_repeated_updates_never_undo_newer_ones(spark, extracts, tmp_pa
     def job(stream, checkpoint):
         return index_updates(stream, collection, checkpoint)
 
-    feed(job, updates, schema=UPDATE_SCHEMA)
+    feed(job, updates, inputs.UPDATE_SCHEMA)
     expected = updated_documents(updates)
     assert rows(collection.documents.read(), *expected.columns) == rows(expected)
     postings = postings_of(expected)
