@@ -71,6 +71,15 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Leave out the rows whose key is not in ``wanted``, if that can be done without a shuffle.
+
+    Before an outer join from a small batch, this spares a large stored table the shuffle.
+    """
+    keys = wanted.select(*key).distinct()
+    return rows.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(rows.sparkSession)

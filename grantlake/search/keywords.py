@@ -121,10 +121,9 @@ def keyword_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
     """Each valid request's ``k`` best documents by BM25. Any of its words may match."""
     terms = request_terms(requests)
     postings = materialize(postings_for(index.postings, terms))
-    weighted = lookup(terms, document_counts(postings), "term")
     # With a document's postings in one task, its scores are summed and cut to the best ones there.
     return best_hits(
-        lookup(spread(postings, "project_id"), weighted, "term")
+        lookup(spread(postings, "project_id"), [document_counts(postings), terms], "term")
         .where(passes_filter())
         .groupBy("request_id", "k", "project_id")
         .agg(F.round(F.sum(index.term_score()), SCORE_PLACES).alias("score"))

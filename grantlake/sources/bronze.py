@@ -93,10 +93,12 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     is_short = exact_column(names[-1]).isNull() & (
         csv_field_count(F.col(MALFORMED), F.lit(delimiter)) <= len(header)
     )
-    line_no = F.shiftleft(F.col("_first_split") + F.col("_split"), ROW_BITS) + F.col("_row")
+    unlisted = F.raise_error(f"{path} has parts in subfolders, or changed while it was read")
+    split = F.coalesce("_first_split", unlisted) + F.col("_split")
+    line_no = F.shiftleft(split, ROW_BITS) + F.col("_row")
     return (
         records.where(F.col(MALFORMED).isNull() | is_short)
-        .join(_part_positions(spark, path), "_part")
+        .join(_part_positions(spark, path), "_part", "left")
         .select(line_no.alias(LINE_NO), *map(exact_column, names))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlake.operators.columns import LINE_NO
+from grantlake.operators.joins import narrow_to
 from grantlake.operators.sequences import number_rows
 from grantlake.plans.gold import with_project_year
 from grantlake.plans.silver import (
@@ -64,11 +65,12 @@ def track_funding_totals(
 def _merge_organizations(batch: DataFrame, stored: DataFrame) -> DataFrame:
     description = F.struct(*ORGANIZATION_ATTRIBUTES).alias("description")
     earlier = stored.select(description, "org_sk", F.col("records").alias("earlier"))
-    seen = materialize(
-        batch.groupBy(*ORGANIZATION_ATTRIBUTES)
-        .agg(description, F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("records"))
-        .join(earlier, "description", "left")
-    )
+    arrived = materialize(
+        batch.groupBy(*ORGANIZATION_ATTRIBUTES).agg(
+            F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("records")
+        )
+    ).select("*", description)
+    seen = materialize(arrived.join(narrow_to(earlier, arrived, "description"), "description", "left"))
     known = seen.dropna(subset="org_sk").withColumn("records", F.col("records") + F.col("earlier"))
     last_key = stored.agg(F.max("org_sk")).first()[0] or 0
     new = number_rows(seen.where(F.col("org_sk").isNull()), [LINE_NO], "org_sk", last_key + 1)
@@ -77,11 +79,11 @@ def _merge_organizations(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _add_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
     key = F.struct(*FUNDING_TOTALS_KEY).alias("key")
-    added = new.groupBy(*FUNDING_TOTALS_KEY).agg(
-        key, F.count("*").alias("more"), F.sum("ec_contribution").alias("extra")
-    )
+    sums = F.count("*").alias("more"), F.sum("ec_contribution").alias("extra")
+    added = materialize(new.groupBy(*FUNDING_TOTALS_KEY).agg(*sums)).select("*", key)
+    earlier = narrow_to(stored.select(key, "participations", "funding"), added, "key")
     funding, extra = F.col("funding"), F.col("extra")
-    return added.join(stored.select(key, "participations", "funding"), "key", "left").select(
+    return added.join(earlier, "key", "left").select(
         *FUNDING_TOTALS_KEY,
         (F.coalesce("participations", F.lit(0)) + F.col("more")).alias("participations"),
         F.coalesce(funding + extra, funding, extra).alias("funding"),

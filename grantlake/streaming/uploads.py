@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlake.operators.csv_files import describe_files
-from grantlake.operators.joins import lookup
+from grantlake.operators.joins import lookup, narrow_to
 from grantlake.operators.ranking import keep_first
 from grantlake.operators.sequences import max_before
 from grantlake.plans.conform import conform_project_files
@@ -77,7 +77,7 @@ def _merge_file_times(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def _merge_project_files(batch: DataFrame, stored: DataFrame) -> DataFrame:
     version = ["folder_id", "upload_id", "modified_at", "received_at"]
     offered = describe_files(batch).where(F.col("kept") > 0).select(*version)
-    held = stored.where(F.col("record_no") == 1).select(*version)
+    held = narrow_to(stored.where(F.col("record_no") == 1), batch, "folder_id").select(*version)
     contenders = offered.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
     order = [F.desc("modified_at"), "received_at", "upload_id", "is_new"]
     winners = materialize(keep_first(contenders, ["folder_id"], order).where("is_new"))
