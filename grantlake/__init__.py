@@ -1,4 +1,4 @@
-"""Spark jobs that turn research-funding exports into a star schema, a warehouse and a search index."""
+"""Spark jobs that clean, model, publish and search research-funding data."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m grantlake --lake FOLDER COMMAND``. Results are printed as JSON lines."""
+"""The command line: ``python -m grantlake --lake FOLDER COMMAND``. It prints JSON lines."""
 
 import argparse
 import json
@@ -28,6 +28,7 @@ from grantlake.search.collection import SearchCollection
 from grantlake.search.requests import DEFAULT_K, MAX_K, REQUEST_SCHEMA
 from grantlake.session import build_session
 from grantlake.sources.inline import inline_rows
+from grantlake.sources.scratch import scratch_scope
 from grantlake.sources.warehouse import Warehouse
 from grantlake.streaming.watcher import BronzeWatcher
 
@@ -47,7 +48,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     lake = Lake.at(spark, args.lake, multiline=not args.single_line, **folders)
     login = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
     warehouse = Warehouse(spark, args.warehouse, login) if args.warehouse else None
+    with scratch_scope(spark):
+        _run(args, lake, warehouse)
 
+
+def _run(args: argparse.Namespace, lake: Lake, warehouse: Warehouse | None) -> None:
+    spark = lake.spark
     match args.command:
         case "refresh":
             _print_records(map(asdict, refresh(lake, args.files or None, warehouse)))
@@ -58,7 +64,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "wide":
             _print_records(map(asdict, refresh_wide_star(lake)))
         case "sync":
-            _print_records(load._asdict() for load in sync_gold(lake, warehouse, args.tables or None))
+            _print_records(
+                load._asdict() for load in sync_gold(lake, warehouse, args.tables or None)
+            )
         case "index":
             _print_records([asdict(refresh_search(lake))])
         case "poll":
@@ -70,7 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "catalog":
             _print_rows(project_catalog(lake, args.country, args.year, args.limit))
         case "search":
-            request = (1, args.q, args.k, args.vector_only, args.country, args.year_min, args.year_max)
+            filters = (args.country, args.year_min, args.year_max)
+            request = (1, args.q, args.k, args.vector_only, *filters)
             requests = inline_rows(spark, [request], REQUEST_SCHEMA)
             hits = SearchCollection(spark, lake.search).search(requests, args.metric)
             _print_rows(hits.drop("request_id").orderBy("rank"))
@@ -93,7 +102,12 @@ def _parser() -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose)
 
     files = {"nargs": "*", "metavar": "FILE", "help": "the exports that changed; default: all"}
-    tables = {"nargs": "*", "metavar": "TABLE", "choices": list(GOLD_TABLES), "help": "default: all"}
+    tables = {
+        "nargs": "*",
+        "metavar": "TABLE",
+        "choices": list(GOLD_TABLES),
+        "help": "default: all",
+    }
     command("refresh", "carry exports through every layer").add_argument("files", **files)
     command("silver", "clean exports into silver").add_argument("files", **files)
     command("gold", "build gold from silver").add_argument("tables", **tables)

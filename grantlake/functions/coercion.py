@@ -1,4 +1,4 @@
-"""Expressions that type dirty cells. A cell that is not valid becomes null and never fails a job."""
+"""Expressions that type dirty cells. An invalid cell becomes null and never fails a job."""
 
 import math
 import re

@@ -20,7 +20,8 @@ RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{QUOTED}|")++'
 
 def csv_records(content: Column) -> Column:
     """The non-empty records of a file, header first. Line breaks inside quotes do not end one."""
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    has_mark = content.startswith(BYTE_ORDER_MARK)
+    text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(RECORD), 0)
 
 
@@ -46,7 +47,7 @@ def _raw_fields(record: Column, delimiter: Column) -> Column:
         around_quotes = F.regexp_extract_all(F.concat(record, F.lit(mark)), field, 1)
         return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, mark))
 
-    return F.when(delimiter == ";", split_at(";")).otherwise(split_at(","))
+    return F.when(delimiter.isin(";"), split_at(";")).otherwise(split_at(","))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not leave executors idle."""
+"""Submitting independent Spark jobs side by side, so that small ones leave no executor idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

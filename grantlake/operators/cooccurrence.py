@@ -34,7 +34,8 @@ def top_partners(memberships: DataFrame, k: int, small_group: int = SMALL_GROUP)
 
 def _closest(memberships: DataFrame, keep: int, limit: int) -> DataFrame:
     """The ``keep`` members that share most groups with each member, itself included."""
-    large_groups = memberships.groupBy("group").count().where(F.col("count") > limit).select("group")
+    sizes = memberships.groupBy("group").count()
+    large_groups = sizes.where(F.col("count") > limit).select("group")
     if large_groups.isEmpty():
         shared = _pair_counts(memberships)
     else:
@@ -45,7 +46,9 @@ def _closest(memberships: DataFrame, keep: int, limit: int) -> DataFrame:
         counted = pairs.unionByName(_large_groups_shared(pairs, large, profiles))
         listed = _closest_in_large_groups(large, profiles, keep, limit)
         shared = (
-            union_all([counted.withColumn("listed", F.lit(0)), listed.withColumn("shared", F.lit(0))])
+            union_all(
+                [counted.withColumn("listed", F.lit(0)), listed.withColumn("shared", F.lit(0))]
+            )
             .groupBy("member", "partner")
             .agg(F.greatest(F.sum("shared"), F.max("listed")).alias("shared"))
         )
@@ -77,8 +80,10 @@ def _profiles(large: DataFrame) -> DataFrame:
     return large.groupBy("member").agg(F.count("*").alias("groups"), signature)
 
 
-def _closest_in_large_groups(large: DataFrame, profiles: DataFrame, keep: int, limit: int) -> DataFrame:
-    """`_closest` over the large groups, solved for stand-ins and handed to all who are like them."""
+def _closest_in_large_groups(
+    large: DataFrame, profiles: DataFrame, keep: int, limit: int
+) -> DataFrame:
+    """`_closest` over the large groups, solved for stand-ins and handed to all like them."""
     stand_ins = materialize(top_k(profiles, ["signature"], ["member"], keep))
     shrunk = materialize(lookup(large, stand_ins.select("member"), "member", "left_semi"))
     lists = materialize(

@@ -1,6 +1,6 @@
 """K-means over the directions of vectors, with the same result however the input is partitioned.
 
-Inputs have an ``item_id`` and a usable ``embedding``. They are read many times, so pass stored rows.
+Inputs have an ``item_id`` and a usable ``embedding``. They are read often, so pass stored rows.
 """
 
 from dataclasses import dataclass
@@ -100,7 +100,7 @@ def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> D
 
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Add each vector's ``cell_id`` and the ``distance`` from its direction to the cell's centre."""
+    """Add each vector's ``cell_id`` and the ``distance`` from its direction to that centre."""
     shared = vectors.sparkSession.sparkContext.broadcast((cells.anchors, cells.centres))
 
     @F.arrow_udf("cell_id int, distance double")
@@ -132,7 +132,7 @@ def _lloyd_pass(
 def _tally(
     directions: np.ndarray, centres: np.ndarray, previous: np.ndarray | None, totals: np.ndarray
 ) -> None:
-    """Add to each cell's row of ``totals`` its vectors, their number and the number that moved in."""
+    """Add to each cell's row of ``totals`` its vectors, their number and how many moved in."""
     cell = _nearest(directions, centres, 1)[:, 0]
     before = cell if previous is None else _nearest(directions, previous, 1)[:, 0]
     order = np.argsort(cell, kind="stable")

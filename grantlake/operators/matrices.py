@@ -1,4 +1,4 @@
-"""Moving vectors between Spark's Arrow batches and NumPy, for the steps that are matrix products."""
+"""Moving vectors between Arrow batches and NumPy, for the steps that are matrix products."""
 
 from collections.abc import Callable, Iterator
 
@@ -50,8 +50,12 @@ def sum_over_batches(
             if slab.any():
                 yield pa.record_batch({"start": [start], "slab": [slab.tobytes()]})
 
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(slab.as_buffer(), dtype) for batch in batches for slab in batch["slab"])
+    def add_up(
+        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        parts = (
+            np.frombuffer(slab.as_buffer(), dtype) for batch in batches for slab in batch["slab"]
+        )
         yield pa.record_batch({"start": [key[0].as_py()], "slab": [sum(parts).tobytes()]})
 
     schema = "start bigint, slab binary"

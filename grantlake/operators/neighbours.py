@@ -1,6 +1,6 @@
 """Nearest-neighbour joins. Tasks multiply blocks of vectors and pass on only their best matches.
 
-Items have an ``item_id`` and an ``embedding``; queries have a ``query_id``, an ``embedding`` and the
+Items have an ``item_id`` and an ``embedding``; queries a ``query_id``, an ``embedding`` and the
 number ``k`` of matches wanted. Results have ``query_id``, ``rank``, ``item_id`` and ``similarity``,
 ranked by similarity and then by id. All vectors must be usable.
 """
@@ -92,7 +92,9 @@ def nearest_in_cells(
         return spread(placed.toDF(*placed.columns), *tile).groupBy(*tile)
 
     def match(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _best_matches(tile_queries, tile_items, matching, np.full(len(tile_queries), -np.inf))
+        return _best_matches(
+            tile_queries, tile_items, matching, np.full(len(tile_queries), -np.inf)
+        )
 
     tiles = tiled(probes, "query", "item").cogroup(tiled(items, "item", "query"))
     return _ranked(tiles.applyInArrow(match, _match_schema(items, queries)), matching)
@@ -109,7 +111,9 @@ def _match_schema(items: DataFrame, queries: DataFrame) -> str:
 
 def _ranked(matches: DataFrame, matching: Matching) -> DataFrame:
     best = top_k(matches, ["query_id"], [F.desc("similarity"), "item_id"], matching.max_k)
-    return best.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "item_id", "similarity")
+    return best.where(F.col("rank") <= F.col("k")).select(
+        "query_id", "rank", "item_id", "similarity"
+    )
 
 
 def _best_matches(

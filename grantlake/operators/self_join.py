@@ -87,7 +87,8 @@ def _depth(truth: DataFrame, routed: DataFrame, recall: float) -> int:
     routes = routed.select(F.col("item_id").alias("query_id"), "cells")
     position = F.array_position("cells", F.col("home"))
     depth = F.percentile(F.when(position > 0, position).otherwise(F.size("cells")), recall)
-    return math.ceil(truth.join(homes, "item_id").join(routes, "query_id").agg(depth).first()[0] or 1)
+    pairs = truth.join(homes, "item_id").join(routes, "query_id")
+    return math.ceil(pairs.agg(depth).first()[0] or 1)
 
 
 def _route(distinct: DataFrame, count: int, k: int, cell_rows: int, max_cells: int) -> DataFrame:
@@ -105,7 +106,7 @@ def _route(distinct: DataFrame, count: int, k: int, cell_rows: int, max_cells: i
 
 
 def _part_centres(routed: DataFrame, cell_rows: int) -> DataFrame:
-    """Centres that divide each cell further. They are too many to broadcast, so they are a table."""
+    """Centres that divide each cell further, as a table since they are too many to broadcast."""
     members = _as_items(routed)
     parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(MAX_CELLS))
     sizes = materialize(members.groupBy("cell_id").count().withColumn("parts", parts))

@@ -79,7 +79,9 @@ def coerce_local_formats(
 
 def _coercion_counts(records: DataFrame) -> DataFrame:
     names = present(records, TYPED_COLUMNS)
-    typed = records.withColumns({f"{name}_typed": TYPED_COLUMNS[name](F.col(name)) for name in names})
+    typed = records.withColumns(
+        {f"{name}_typed": TYPED_COLUMNS[name](F.col(name)) for name in names}
+    )
     summaries = []
     for name in names:
         cell, value = F.col(name), F.col(f"{name}_typed")

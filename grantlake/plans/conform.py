@@ -67,7 +67,7 @@ def conform_project_files(uploads: DataFrame) -> DataFrame:
 def conform_organization_files(uploads: DataFrame) -> DataFrame:
     """The distinct cleaned rows of the two silver tables of each ``organization.csv``.
 
-    As columns differ from file to file, a row holds its ``column_names`` and its ``values`` as text.
+    As columns differ between files, a row holds its ``column_names`` and its ``values`` as text.
     """
     names = F.col("names")
     attributes = [header_of(name) for name in ORGANIZATION_ATTRIBUTES]

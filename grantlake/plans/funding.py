@@ -25,7 +25,10 @@ def first_spellings(organizations: DataFrame, order: str) -> DataFrame:
     return (
         organizations.dropna(subset="organisation_id")
         .groupBy("organisation_id")
-        .agg(F.min(F.struct(order, "name", "country")).alias("first"), F.count("*").alias("spellings"))
+        .agg(
+            F.min(F.struct(order, "name", "country")).alias("first"),
+            F.count("*").alias("spellings"),
+        )
         .select(
             "organisation_id",
             f"first.{order}",

@@ -187,10 +187,8 @@ class Classification:
         """The records cut down to ``line_no``, the project key, the code and any label."""
         keyed = with_project_key(records)
         code = F.col(pick_column(keyed, *self.code_columns)).alias(f"{self.name}_code")
-        labels = present(keyed, self.label_columns)[:1]
-        return keyed.select(
-            LINE_NO, "project_id", code, *(F.col(name).alias(f"{self.name}_name") for name in labels)
-        )
+        labels = [F.col(it).alias(f"{self.name}_name") for it in present(keyed, self.label_columns)]
+        return keyed.select(LINE_NO, "project_id", code, *labels[:1])
 
 
 # The columns in which codes and labels are looked for, best first.
@@ -222,9 +220,13 @@ class GoldTable:
 # Every table comes after its inputs.
 GOLD_TABLES = {
     "dim_project": GoldTable(dim_project, ("project",)),
-    "dim_organization": GoldTable(dim_organization, ("organizations_info", "organizations_project")),
+    "dim_organization": GoldTable(
+        dim_organization, ("organizations_info", "organizations_project")
+    ),
     "fact_funding": GoldTable(
-        fact_funding, ("organizations_project", "dim_organization", "dim_project"), may_be_empty=True
+        fact_funding,
+        ("organizations_project", "dim_organization", "dim_project"),
+        may_be_empty=True,
     ),
     "dim_time": GoldTable(dim_time, ("dim_project",), may_be_empty=True),
     "dim_country": GoldTable(dim_country, ("dim_organization",), may_be_empty=True),

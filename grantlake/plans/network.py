@@ -1,4 +1,4 @@
-"""Who works with whom: the network that shared projects span between organisations and countries."""
+"""Who works with whom: the network of organisations and countries that share projects."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -45,7 +45,9 @@ class Load(NamedTuple):
     status: str
 
 
-def sync_gold(gold: Tables, warehouse: Warehouse, tables: Iterable[str] | None = None) -> list[Load]:
+def sync_gold(
+    gold: Tables, warehouse: Warehouse, tables: Iterable[str] | None = None
+) -> list[Load]:
     """Replace the named gold tables, or all, in the warehouse. Empty ones leave it untouched."""
     stored = {name: gold[name] for name in (GOLD_TABLES if tables is None else tables)}
     empty = run_each(warehouse.spark, lambda rows: rows.isEmpty(), stored.values())

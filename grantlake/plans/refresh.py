@@ -23,7 +23,7 @@ from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import stored_documents
 from grantlake.search.encoders import HASHING_ENCODER, Encoder
 from grantlake.sources.inline import inline_rows
-from grantlake.sources.scratch import materialize, scratch_scope
+from grantlake.sources.scratch import scratch_scope
 from grantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,16 +69,9 @@ def refresh_tables(lake: Lake, files: Iterable[str] | None = None) -> list[Outco
 
 def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[Outcome]:
     """Clean the named exports into silver. An empty or missing one leaves its tables alone."""
-
-    def clean(file: str) -> list[Outcome]:
-        names = [name for name, table in SILVER_TABLES.items() if table.source_file == file]
-        records = lake.export(file)
-        if len(names) > 1 and records.columns:
-            records = materialize(records)
-        return run_each(lake.spark, lambda name: _store_silver(lake, name, records), names)
-
-    with scratch_scope(lake.spark):
-        return list(chain(*run_each(lake.spark, clean, known_files(files))))
+    files = known_files(files)
+    names = [name for name, table in SILVER_TABLES.items() if table.source_file in files]
+    return run_each(lake.spark, lambda name: _store_silver(lake, name), names)
 
 
 def silver_report(lake: Lake) -> DataFrame:
@@ -87,7 +80,10 @@ def silver_report(lake: Lake) -> DataFrame:
     records = dict(zip(SOURCE_FILES, counts))
     sources = inline_rows(
         lake.spark,
-        [(name, table.source_file, records[table.source_file]) for name, table in SILVER_TABLES.items()],
+        [
+            (name, table.source_file, records[table.source_file])
+            for name, table in SILVER_TABLES.items()
+        ],
         "table_name string, source_file string, records_read bigint",
     )
     return sources.join(lake.row_counts(SILVER_TABLES).drop("layer"), "table_name")
@@ -139,9 +135,10 @@ def refresh_search(lake: Lake, encoder: Encoder = HASHING_ENCODER) -> Outcome:
     return Outcome("search", SEARCH_TABLE, report.indexed)
 
 
-def _store_silver(lake: Lake, name: str, records: DataFrame) -> Outcome:
+def _store_silver(lake: Lake, name: str) -> Outcome:
+    table = SILVER_TABLES[name]
     try:
-        rows = SILVER_TABLES[name].build(require(records, LINE_NO))
+        rows = table.build(require(lake.export(table.source_file), LINE_NO))
     except MissingColumn as reason:
         return _skipped(name, reason)
     return _replace(lake, name, rows, None)

@@ -1,7 +1,7 @@
 """Admitting uploaded files to the landing folders of data providers, and tracking their changes.
 
 An upload is a row with ``upload_id``, ``batch_id``, ``folder_id``, ``file_name``, ``size_bytes``,
-``received_at``, ``modified_at`` and ``content``. Contents are only read for the uploads that need it.
+``received_at``, ``modified_at`` and ``content``. Only the jobs that need the content read it.
 """
 
 from collections.abc import Sequence

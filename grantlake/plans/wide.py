@@ -92,7 +92,8 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
     An organisation's grant is divided evenly among its rows in the project, so amounts add up
     along any dimension. ``fact_id`` is only stable once the fact is stored.
     """
-    priorities = with_project_key(tables["policyPriorities"]).select("project_id", "code").distinct()
+    listed = with_project_key(tables["policyPriorities"])
+    priorities = listed.select("project_id", "code").distinct()
     priority_keys = dim_policy_priority(tables).drop("label")
     bridges = {
         "topics": tables["bridge_project_topic"].withColumnRenamed("topic_id", "topic_sk"),
@@ -110,7 +111,8 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
         .drop(*bridges)
     )
 
-    first_keys = tables["dim_organization"].groupBy("organisation_id").agg(F.min("org_sk").alias("org_sk"))
+    spellings = tables["dim_organization"].groupBy("organisation_id")
+    first_keys = spellings.agg(F.min("org_sk").alias("org_sk"))
     grants = (
         participations(tables["organizations_project"])
         .groupBy("project_id", "organisation_id")

@@ -46,8 +46,12 @@ def conform_project_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_organization_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both silver tables of every participation file, and report their columns and rows."""
     extracts = Extracts(spark, data_dir)
-    rows = conform.conform_organization_files(uploads.check_uploads(extracts.read("bronze_uploads")))
-    tables = extracts.store("organization_files", rows).groupBy("upload_id", "table_name", "column_names")
+    rows = conform.conform_organization_files(
+        uploads.check_uploads(extracts.read("bronze_uploads"))
+    )
+    tables = extracts.store("organization_files", rows).groupBy(
+        "upload_id", "table_name", "column_names"
+    )
     return tables.agg(F.count("*").alias("row_count"))
 
 
@@ -57,7 +61,7 @@ def conform_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_unless_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the last snapshot of each export that has records, and report the empty ones skipped."""
+    """Store each export's last snapshot with records, and report the empty ones skipped."""
     extracts = Extracts(spark, data_dir)
     received = extracts.read("bronze_uploads")
     snapshots = materialize(uploads.surviving_snapshots(received))

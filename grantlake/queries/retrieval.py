@@ -115,7 +115,7 @@ def search_mode_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the projects, then answer the requests from their words alone, with no given vectors."""
+    """Index the projects, then answer the requests from their words, with no given vectors."""
     extracts = Extracts(spark, data_dir)
     collection = SearchCollection(spark, extracts.lake.search)
     collection.index(_documents(extracts))

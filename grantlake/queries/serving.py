@@ -71,7 +71,8 @@ def warehouse_scan(
     spark: SparkSession, data_dir: str, country: str = "DE", year: int = 2023
 ) -> DataFrame:
     """Publish the funding tables, then read one country's funding in one year back."""
-    tables, warehouse = ["dim_project", "dim_organization", "fact_funding"], session_warehouse(spark)
+    tables = ["dim_project", "dim_organization", "fact_funding"]
+    warehouse = session_warehouse(spark)
     loads = sync_gold(Extracts(spark, data_dir).store_gold(tables).lake, warehouse, tables)
     if not all(load.row_count for load in loads):
         return inline_rows(spark, [], FUNDING_SLICE_SCHEMA)

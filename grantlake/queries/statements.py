@@ -14,7 +14,8 @@ RULES = {
     "cell": "nullif({0}, '')",
     "trim": r"regexp_replace(nullif({0}, ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')",
     "date": (
-        r"CASE WHEN regexp_full_match({0}, ' *\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')"
+        "CASE WHEN regexp_full_match({0},"
+        r" ' *\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *')"
         " AND NOT starts_with(trim({0}), '0000') THEN try_cast(trim({0}) AS TIMESTAMP) END"
     ),
     "amount": (

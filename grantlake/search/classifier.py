@@ -47,7 +47,8 @@ def train(documents: DataFrame) -> DataFrame:
 def predict(model: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``predicted``: the best label that shares a word with the text, else the commonest."""
     commonest = model.where(F.col("term").isNull()).orderBy(F.desc("prior"), "label").first()
-    words = postings_of(spread(documents, "project_id"), ["project_id"]).select("project_id", "term")
+    postings = postings_of(spread(documents, "project_id"), ["project_id"])
+    words = postings.select("project_id", "term")
     # Under the null label every known word matches, which counts them in the same pass.
     weights = model.unionByName(model.select("term").distinct(), allowMissingColumns=True)
     known_words = F.max(F.count("*")).over(Window.partitionBy("project_id"))

@@ -48,17 +48,19 @@ def index_audit(documents: DataFrame, vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding")
     checked = vectors.select(
         "id",
-        F.struct(vector_problem(embedding).alias("problem"), F.array_size(embedding).alias("dims")).alias("vector"),
+        F.lit(True).alias("is_listed"),
+        vector_problem(embedding).alias("flaw"),
+        F.array_size(embedding).alias("dims"),
     )
     problem = (
         F.when(F.col("project_id").isNull(), "no_document")
-        .when(F.col("vector").isNull(), "no_vector")
-        .otherwise(F.col("vector.problem"))
+        .when(F.col("is_listed").isNull(), "no_vector")
+        .otherwise(F.col("flaw"))
     )
     return (
         documents.select("id", "project_id")
         .join(checked, "id", "full")
-        .select("id", problem.alias("problem"), "vector.dims")
+        .select("id", problem.alias("problem"), "dims")
         .dropna(subset="problem")
     )
 

@@ -15,7 +15,8 @@ ANY_COUNTRY = ""
 def filter_report(documents: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request as sent: whether it is valid, its ``k`` and how many documents pass."""
     valid = valid_requests(requests)
-    passing = _passing(documents, valid).groupBy("request_id").agg(F.sum("matches").alias("candidates"))
+    candidates = F.sum("matches").alias("candidates")
+    passing = _passing(documents, valid).groupBy("request_id").agg(candidates)
     answered = valid.select("request_id", "k").join(passing, "request_id", "left").fillna(0)
     return (
         requests.select("request_id")
@@ -27,7 +28,7 @@ def filter_report(documents: DataFrame, requests: DataFrame) -> DataFrame:
 def facet_counts(documents: DataFrame, postings: DataFrame, requests: DataFrame) -> DataFrame:
     """The matches of each valid request by country and by year.
 
-    A document matches if it passes the filter and, unless the request is vector-only, shares a word.
+    A document matches if it passes the filter and shares a word; vector-only requests need none.
     """
     by_filter = _passing(documents, requests.where("vector_only"))
     by_word = matching_documents(postings, requests.where(~F.col("vector_only")))
@@ -51,7 +52,7 @@ def funding_summary(postings: DataFrame, shares: DataFrame, requests: DataFrame)
         .select("request_id", F.col("project_id").cast("string"))
     )
     projects = matches.groupBy("request_id").agg(F.count("*").alias("projects"))
-    # An organisation has one country, so two plain aggregations give both distinct counts.
+    # An organisation has one country, so the counts per country add up to the distinct count.
     backing = (
         lookup(shares, matches, "project_id")
         .groupBy("request_id", "country_key")

@@ -69,7 +69,9 @@ def search_hits(corpus: Corpus, requests: DataFrame) -> DataFrame:
     candidates = candidate_ranks(corpus, requests, requests.where(~F.col("vector_only")))
     terms = F.when(~F.col("vector_only"), query_terms()).alias("terms")
     hits = materialize(
-        best_hits(candidates, ["similarity"]).join(requests.select("request_id", terms), "request_id")
+        best_hits(candidates, ["similarity"]).join(
+            requests.select("request_id", terms), "request_id"
+        )
     )
     snippets = F.map_from_arrays(
         F.lit(list(HIGHLIGHTED_FIELDS)),
@@ -84,7 +86,9 @@ def search_hits(corpus: Corpus, requests: DataFrame) -> DataFrame:
 def search_highlights(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """One row per hybrid hit and field with a matching word, with its ``snippet``."""
     hits = search_hits(corpus, requests.where(~F.col("vector_only")))
-    return hits.select("request_id", "project_id", F.explode("highlights").alias("field", "snippet"))
+    return hits.select(
+        "request_id", "project_id", F.explode("highlights").alias("field", "snippet")
+    )
 
 
 def mode_overlap(corpus: Corpus, requests: DataFrame) -> DataFrame:
@@ -105,5 +109,7 @@ def mode_overlap(corpus: Corpus, requests: DataFrame) -> DataFrame:
             F.count("keyword_rank").cast("int").alias("hybrid_keyword_hits"),
         )
     )
-    report = requests.select("request_id").join(lists.join(fused, "request_id"), "request_id", "left")
+    report = requests.select("request_id").join(
+        lists.join(fused, "request_id"), "request_id", "left"
+    )
     return report.fillna(0, [name for name in report.columns if name.endswith("_hits")])

@@ -53,7 +53,9 @@ def document_counts(postings: DataFrame) -> DataFrame:
 def request_terms(requests: DataFrame) -> DataFrame:
     """One row per valid request and distinct token, with its filter and its number of ``terms``."""
     counted = requests.withColumn("tokens", query_terms()).withColumn("terms", F.size("tokens"))
-    return counted.select("request_id", "k", *FILTER_COLUMNS, "terms", F.explode("tokens").alias("term"))
+    return counted.select(
+        "request_id", "k", *FILTER_COLUMNS, "terms", F.explode("tokens").alias("term")
+    )
 
 
 @dataclass(frozen=True)
@@ -164,9 +166,13 @@ def _entries(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
     """
     ordered, run, end = F.col("tokens"), F.col("run"), F.col("end")
     positions = F.sequence(F.lit(0), F.size(ordered))
-    ends = F.filter(positions, lambda at: (at == 0) | ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+    ends = F.filter(
+        positions, lambda at: (at == 0) | ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+    )
     tokenized = with_column_once(documents, "tokens", F.sort_array(tokens(_text())))
-    runs = with_column_once(tokenized, "ends", ends).select("*", F.posexplode("ends").alias("run", "end"))
+    runs = with_column_once(tokenized, "ends", ends).select(
+        "*", F.posexplode("ends").alias("run", "end")
+    )
     return runs.select(
         F.get(ordered, end - 1).alias("term"),
         *carried,

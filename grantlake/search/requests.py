@@ -1,6 +1,6 @@
 """Validating search requests and applying their filters.
 
-A request has a ``request_id``, the words ``q`` and the optional ``k``, ``vector_only``, ``country``,
+A request has a ``request_id``, the words ``q`` and optionally ``k``, ``vector_only``, ``country``,
 ``year_min`` and ``year_max``. For vector search it also has the ``embedding`` of ``q``.
 """
 

@@ -66,7 +66,7 @@ class SemanticModel:
 
 
 def fit_model(texts: DataFrame, dims: int = DIMS, max_terms: int = MAX_TERMS) -> SemanticModel:
-    """Learn from the ``search_text`` column alone. It is read several times, so pass stored rows."""
+    """Learn from the ``search_text`` column alone. It is read often, so pass stored rows."""
     texts = texts.select("search_text")
     folded = F.array_distinct(words(F.lower(F.upper("search_text"))))
     counts = texts.select(F.explode(folded).alias("term")).groupBy("term").count()

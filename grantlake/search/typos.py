@@ -37,7 +37,9 @@ def typo_tolerant_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
     last_word = F.try_element_at(tokens(F.col("q")), F.lit(-1))
     words = (
         requests.withColumn("last_word", last_word)
-        .select("request_id", "k", *FILTER_COLUMNS, "last_word", F.explode(query_terms()).alias("word"))
+        .select(
+            "request_id", "k", *FILTER_COLUMNS, "last_word", F.explode(query_terms()).alias("word")
+        )
         .withColumn("is_last", F.col("word") == F.col("last_word"))
         .drop("last_word")
     )
@@ -77,7 +79,10 @@ def word_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return (
         corrected.unionByName(_completions(words.where("is_last"), vocabulary))
         .groupBy("word", "is_last", "term")
-        .agg(F.min("cost").alias("cost"), F.max(F.max("doc_count")).over(same_word).alias("doc_count"))
+        .agg(
+            F.min("cost").alias("cost"),
+            F.max(F.max("doc_count")).over(same_word).alias("doc_count"),
+        )
     )
 
 
@@ -98,7 +103,9 @@ def _within_reach(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         words.withColumn("allowed", budget)
         .withColumn("length", F.explode(F.sequence(letters - allowed, letters + allowed)))
         .withColumn("segment", each_segment)
-        .withColumn("at", F.explode(F.sequence(F.greatest(start - allowed, F.lit(0)), start + allowed)))
+        .withColumn(
+            "at", F.explode(F.sequence(F.greatest(start - allowed, F.lit(0)), start + allowed))
+        )
         .withColumn("piece", F.substr("word", F.col("at") + 1, size))
         .drop("at")
         .distinct()

@@ -56,12 +56,16 @@ class CellIndex:
         none = np.empty((0, self.dims))
         cells = fit_cells(items, count, math.ceil(math.sqrt(count))) if count else Cells(none, none)
         centres = list(enumerate(cells.centres.tolist()))
-        self.centres.replace(inline_rows(items.sparkSession, centres, "cell_id int, centre array<double>"))
-        self.members.replace(with_cell(items, cells).sortWithinPartitions("cell_id"), {"count": count})
+        self.centres.replace(
+            inline_rows(items.sparkSession, centres, "cell_id int, centre array<double>")
+        )
+        self.members.replace(
+            with_cell(items, cells).sortWithinPartitions("cell_id"), {"count": count}
+        )
         return self.members.read()
 
     def build_for_search(self, documents: DataFrame) -> None:
-        """Build the cells of documents, count their facets and measure how far a search must look."""
+        """Build the cells of documents, count their facets and measure how far to search."""
         members = self.build(documents, "project_id")
         count, budget = self.members.version().notes["count"], 0
         if count:
@@ -78,7 +82,8 @@ class CellIndex:
         It visits cells until they hold a fixed budget of documents that pass its filter. A narrow
         filter thus looks further, and every request gets all the hits it has candidates for.
         """
-        queries, members = _queries(requests, "cosine", self.dims), self.members.read().drop("distance")
+        queries = _queries(requests, "cosine", self.dims)
+        members = self.members.read().drop("distance")
         budget = self.facets.version().notes["budget"]
         if not budget:
             return _as_hits(nearest(members, queries, _matching("cosine")))
@@ -113,7 +118,9 @@ def _items(vectors: DataFrame, key: str, metric: str, dims: int) -> DataFrame:
 
 
 def _queries(requests: DataFrame, metric: str, dims: int) -> DataFrame:
-    return _usable(requests, F.col("request_id").alias("query_id"), ["k", *FILTER_COLUMNS], metric, dims)
+    return _usable(
+        requests, F.col("request_id").alias("query_id"), ["k", *FILTER_COLUMNS], metric, dims
+    )
 
 
 def _usable(rows: DataFrame, key, others: Sequence[str], metric: str, dims: int) -> DataFrame:

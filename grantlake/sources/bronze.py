@@ -1,8 +1,10 @@
 """Reading the CSV exports in the bronze folder."""
 
 import csv
+import posixpath
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     records = parsed.select(
         *cells,
         MALFORMED,
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("_part"),
+        F.col("_metadata.file_name").alias("_part"),
         F.shiftright("_metadata.file_block_start", SPLIT_BITS).alias("_split"),
         F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("_row"),
     )
@@ -98,7 +100,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     line_no = F.shiftleft(split, ROW_BITS) + F.col("_row")
     return (
         records.where(F.col(MALFORMED).isNull() | is_short)
-        .join(_part_positions(spark, path), "_part", "left")
+        .join(_part_positions(parsed, path), "_part", "left")
         .select(line_no.alias(LINE_NO), *map(exact_column, names))
     )
 
@@ -131,10 +133,12 @@ def _read_header(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     return delimiter, next(records, [])
 
 
-def _part_positions(spark: SparkSession, path: str) -> DataFrame:
+def _part_positions(parsed: DataFrame, path: str) -> DataFrame:
     """Where each part starts, in MiB, when the parts are laid end to end in name order."""
+    escaped = {unquote(name): name for name in map(posixpath.basename, parsed.inputFiles())}
     positions, start = [], 0
-    for part in sorted(filesystem.list_folder(spark, path), key=lambda entry: entry.name):
-        positions.append((part.name, start))
-        start += (part.size >> SPLIT_BITS) + 1
-    return inline_rows(spark, positions, "_part string, _first_split bigint")
+    for part in sorted(filesystem.list_folder(parsed.sparkSession, path), key=lambda it: it.name):
+        if part.name in escaped:
+            positions.append((escaped[part.name], start))
+            start += (part.size >> SPLIT_BITS) + 1
+    return inline_rows(parsed.sparkSession, positions, "_part string, _first_split bigint")

@@ -41,7 +41,12 @@ def write_files(files: DataFrame, root: str) -> None:
                 _write_file(filesystem, folder, batch["name"][at].as_py(), content, micros)
             yield batch.select(["folder_id"])
 
-    columns = [F.col("folder_id").cast("bigint"), "name", F.col("content").cast("binary"), "modified_at"]
+    columns = [
+        F.col("folder_id").cast("bigint"),
+        "name",
+        F.col("content").cast("binary"),
+        "modified_at",
+    ]
     written = files.select(*columns).mapInArrow(write, "folder_id bigint")
     written.write.format("noop").mode("append").save()
 
@@ -58,15 +63,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
-                found = filesystem.get_file_info(selector)
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([e.path[len(base) + 1 :] for e in found], pa.string()),
-                        "is_folder": pa.array([e.type == fs.FileType.Directory for e in found], pa.bool_()),
-                        "bytes": pa.array([e.size for e in found], pa.int64()),
-                        "mtime": pa.array([e.mtime for e in found], pa.timestamp("us")),
-                    }
-                )
+                yield _entries(filesystem.get_file_info(selector), base)
 
     folders, depths = inline_rows(spark, [("",)], "path string"), []
     while not folders.isEmpty():
@@ -80,6 +77,17 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "path": pa.array([it.path.removeprefix(f"{base}/") for it in found], pa.string()),
+            "is_folder": pa.array([it.type == fs.FileType.Directory for it in found], pa.bool_()),
+            "bytes": pa.array([it.size for it in found], pa.int64()),
+            "mtime": pa.array([it.mtime for it in found], pa.timestamp("us")),
+        }
+    )
+
+
 def _write_file(
     filesystem: fs.FileSystem, folder: str, name: str, content: bytes, modified_micros: int
 ) -> None:

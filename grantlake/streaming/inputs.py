@@ -1,4 +1,4 @@
-"""The declared schemas of the streams, and reading them from a folder that Parquet files arrive in."""
+"""The declared schemas of the streams, and reading them from folders of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -70,7 +70,9 @@ def _merge_organizations(batch: DataFrame, stored: DataFrame) -> DataFrame:
             F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("records")
         )
     ).select("*", description)
-    seen = materialize(arrived.join(narrow_to(earlier, arrived, "description"), "description", "left"))
+    seen = materialize(
+        arrived.join(narrow_to(earlier, arrived, "description"), "description", "left")
+    )
     known = seen.dropna(subset="org_sk").withColumn("records", F.col("records") + F.col("earlier"))
     last_key = stored.agg(F.max("org_sk")).first()[0] or 0
     new = number_rows(seen.where(F.col("org_sk").isNull()), [LINE_NO], "org_sk", last_key + 1)

@@ -30,7 +30,7 @@ def track_file_times(
 ) -> StreamingQuery:
     """Keep each watched file's newest time in the table at ``path``, and count its uploads.
 
-    An upload is a change if it is newer than all earlier ones of its file, and is ignored otherwise.
+    An upload is a change if it is newer than all earlier ones of its file, and else is ignored.
     Batches must come in order of arrival; the order within a batch does not matter.
     """
     times = watched_uploads(uploads).select(*FILE_KEY, "upload_id", "received_at", "modified_at")
@@ -43,7 +43,7 @@ def track_project_files(
 ) -> StreamingQuery:
     """Keep the cleaned rows of each folder's newest ``project.csv`` in the table at ``path``.
 
-    A newer file replaces its folder's rows whole. Files without records and late ones change nothing.
+    A newer file replaces its folder's rows whole. Empty files and late ones change nothing.
     """
     files = accepted_uploads(uploads).where(F.col("name") == "project.csv")
     table = Table(uploads.sparkSession, path, PROJECT_FILES_SCHEMA)
@@ -51,7 +51,9 @@ def track_project_files(
 
 
 def _merge_file_times(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    known = materialize(stored.join(batch.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_semi"))
+    known = materialize(
+        stored.join(batch.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_semi")
+    )
     ordered = max_before(batch, FILE_KEY, ["received_at", "upload_id"], "modified_at", "in_batch")
     newest_before = F.greatest("in_batch", "mtime")
     is_change = newest_before.isNull() | (F.col("modified_at") > newest_before)
@@ -78,7 +80,9 @@ def _merge_project_files(batch: DataFrame, stored: DataFrame) -> DataFrame:
     version = ["folder_id", "upload_id", "modified_at", "received_at"]
     offered = describe_files(batch).where(F.col("kept") > 0).select(*version)
     held = narrow_to(stored.where(F.col("record_no") == 1), batch, "folder_id").select(*version)
-    contenders = offered.withColumn("is_new", F.lit(True)).union(held.withColumn("is_new", F.lit(False)))
+    contenders = offered.withColumn("is_new", F.lit(True)).union(
+        held.withColumn("is_new", F.lit(False))
+    )
     order = [F.desc("modified_at"), "received_at", "upload_id", "is_new"]
     winners = materialize(keep_first(contenders, ["folder_id"], order).where("is_new"))
     rows = conform_project_files(batch.join(winners, "upload_id", "left_semi"))

@@ -50,7 +50,7 @@ class BronzeWatcher:
         Spark's file source never reads a path twice, so it would miss an export that is overwritten
         in place. A rate source serves as the clock instead.
         """
-        clock = self.lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        clock = self.lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
         return for_each_batch(clock, lambda *_: self.poll(), f"{self.lake.state}/clock", every)
 
     def _file_times(self) -> DataFrame:

@@ -33,7 +33,9 @@ EXPORTS = {
 }
 
 
-def write_exports(root: Path, exports: dict[str, str] = EXPORTS, mtime: int = 1_700_000_000) -> None:
+def write_exports(
+    root: Path, exports: dict[str, str] = EXPORTS, mtime: int = 1_700_000_000
+) -> None:
     """Put exports with this file time into the bronze folder of the lake at ``root``."""
     (root / "bronze").mkdir(parents=True, exist_ok=True)
     for name, content in exports.items():

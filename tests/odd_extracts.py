@@ -11,12 +11,39 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 BLANKS = [None, "", " ", "\xa0"]
-IDS = [*BLANKS, *map(str, range(1, 25)), "007", "+7", "-0", " 3", "4\t", " 5", "TMP-1", "9" * 19]
+IDS = [
+    *BLANKS,
+    *map(str, range(1, 25)),
+    "007",
+    "+7",
+    "-0",
+    " 3",
+    "4\t",
+    "\u20035",
+    "TMP-1",
+    "9" * 19,
+]
 DATES = [
     *BLANKS,
     *("2023-01-01", "2023-03-12 02:30:00", " 2023-06-30T23:59:59 ", "2023-12-31", "2021-01-03"),
-    *("2024-02-29", "2023-02-29", "2020-01-01 24:00:00", "2020-01-01\n", "0000-01-01", "0001-01-01"),
-    *("1582-10-10", "9999-12-31", "31/12/2022", "30/02/2022", "1/2/2022", "2022", "2022-1-1", "soon"),
+    *(
+        "2024-02-29",
+        "2023-02-29",
+        "2020-01-01 24:00:00",
+        "2020-01-01\n",
+        "0000-01-01",
+        "0001-01-01",
+    ),
+    *(
+        "1582-10-10",
+        "9999-12-31",
+        "31/12/2022",
+        "30/02/2022",
+        "1/2/2022",
+        "2022",
+        "2022-1-1",
+        "soon",
+    ),
     *["2023-05-05"] * 6,
 ]
 AMOUNTS = [
@@ -26,7 +53,20 @@ AMOUNTS = [
 ]
 COUNTRIES = [*BLANKS, *["DE"] * 5, "de", " DE", "NA", "AR", "FR", "Île de  Vorn", "ÎLE\xa0DE VORN"]
 CODES = [*BLANKS, "A", "a", "A ", "B.1", "B.2", "😀", "￮"]
-WORDS = ["wind", "Wind", "solar", "SOLAR", "ocean", "Ωμέγα", "ветер", "风能", "x2", "it's", "a_b", "🌱"]
+WORDS = [
+    "wind",
+    "Wind",
+    "solar",
+    "SOLAR",
+    "ocean",
+    "Ωμέγα",
+    "ветер",
+    "风能",
+    "x2",
+    "it's",
+    "a_b",
+    "🌱",
+]
 GAPS = [" ", " ", " ", "; ", ", ", '"', "\n", "\r\n", "\\", " - ", "\xa0"]
 PATHS = [*BLANKS, "/", "/a", "a/b", "/a//b/", "/a/b/c", "/A/b", "/ a"]
 FILE_NAMES = [
@@ -46,23 +86,33 @@ HEADERS = {
 
 
 def write_extracts(folder: Path, like: str, size: int, seed: int = 0) -> str:
-    """Write extracts with the columns of those in ``like`` and about ``size`` rows per project file."""
+    """Write extracts with the columns of those in ``like``, most of them with ``size`` rows."""
     dice = random.Random(seed)
     moments = [datetime(2025, 6, 29) + timedelta(days=days) for days in (0, 1, 1.5, 2, 3, 3.0001)]
     directions = [[round(dice.gauss(0, 1), 2) for _ in range(384)] for _ in range(8)]
-    flawed = [None, [], [1.0] * 383, [0.0] * 384, *([1.0] * 383 + [x] for x in (None, math.nan, math.inf))]
+    flawed = [
+        None,
+        [],
+        [1.0] * 383,
+        [0.0] * 384,
+        *([1.0] * 383 + [x] for x in (None, math.nan, math.inf)),
+    ]
 
     def text():
         length = dice.choice([0, 1, 2, 5, 25, 29, 30, 60])
-        return dice.choice([None, *["".join(dice.choice(GAPS) + dice.choice(WORDS) for _ in range(length))] * 9])
+        return dice.choice(
+            [None, *["".join(dice.choice(GAPS) + dice.choice(WORDS) for _ in range(length))] * 9]
+        )
 
     def content():
         header = dice.choices(list(HEADERS), k=dice.randint(1, 9))
         widths = [len(header) + dice.choice([0, 0, 0, 0, -1, 1]) for _ in range(dice.randint(0, 9))]
-        records = [[dice.choice(HEADERS[name]) for name in [*header, ""][:width]] for width in widths]
+        records = [
+            [dice.choice(HEADERS[name]) for name in [*header, ""][:width]] for width in widths
+        ]
         out = io.StringIO()
         csv.writer(out, delimiter=dice.choice(";;,")).writerows([header, *records, *records[:1]])
-        return dice.choice([None, "", "﻿" + out.getvalue(), *[out.getvalue()] * 12])
+        return dice.choice([None, "", "\ufeff" + out.getvalue(), *[out.getvalue()] * 12])
 
     def cell(table, name, row):
         if name in ("line_no", "upload_id", "update_id", "request_id"):
@@ -86,7 +136,16 @@ def write_extracts(folder: Path, like: str, size: int, seed: int = 0) -> str:
             "batch_id": range(size),
             "folder_id": [-1, 1, 2],
             "embedding": directions * 3 + flawed,
-            "q": [None, "", "?!", "unheard", *WORDS, "wind solar", "Ocean, WIND wind", "wind unheard"],
+            "q": [
+                None,
+                "",
+                "?!",
+                "unheard",
+                *WORDS,
+                "wind solar",
+                "Ocean, WIND wind",
+                "wind unheard",
+            ],
             "k": [None, None, 0, 1, 2, 3, 50, 51],
             "vector_only": [None, False, True],
             "year_min": [*[None] * 9, -1, 0, 2023],

@@ -65,7 +65,9 @@ def test_distinct_participants_are_within_five_percent(spark, folder):
         FROM fact_funding_once JOIN project_programs USING (project_id) WHERE year IS NOT NULL
         GROUP BY GROUPING SETS ((program_code, year), (program_code))""",
     )
-    found = {row[:2]: row[2] for row in reports.approx_distinct_participants(spark, folder).collect()}
+    found = {
+        row[:2]: row[2] for row in reports.approx_distinct_participants(spark, folder).collect()
+    }
     assert found == {row[:2]: pytest.approx(row[2], rel=0.05) for row in truth}
 
 
@@ -82,9 +84,13 @@ def test_quantiles_are_values_near_their_rank(spark, folder):
 
 
 def test_requests_are_nearer_to_documents_with_their_words(spark, folder):
-    found = {row[:2]: np.array(row.embedding) for row in indexing.embed_text(spark, folder).collect()}
+    found = {
+        row[:2]: np.array(row.embedding) for row in indexing.embed_text(spark, folder).collect()
+    }
     documents = fetch(folder, "SELECT project_id, $tokens(search_text) FROM search_documents")
-    requests = fetch(folder, "SELECT request_id, $tokens(q) FROM search_requests WHERE q IS NOT NULL")
+    requests = fetch(
+        folder, "SELECT request_id, $tokens(q) FROM search_requests WHERE q IS NOT NULL"
+    )
     assert len(found) == len(documents) + len(requests)
     for kind, texts in (("document", documents), ("request", requests)):
         for key, words in texts:
@@ -110,7 +116,8 @@ def test_the_collection_holds_every_document_with_its_vector(spark, folder):
 
 def test_embedding_only_the_changes_equals_embedding_everything(spark, folder):
     before = dict(fetch(folder, "SELECT id, search_text FROM search_documents"))
-    sql = "SELECT id, $trim(joined) FROM (SELECT id, title || ' ' || abstract AS joined FROM search_upsert)"
+    sql = """SELECT id, $trim(joined)
+        FROM (SELECT id, title || ' ' || abstract AS joined FROM search_upsert)"""
     after = dict(fetch(folder, sql))
     result = indexing.embed_changed_only(spark, folder)
     facets = complete("SELECT id, country, year FROM search_upsert")
@@ -131,7 +138,9 @@ def test_cells_are_tight_stable_and_hold_their_nearest_vectors(spark, setting, f
     points, cell = np.array([vectors[key] for key in members.id]), members.cell_id.to_numpy()
     centres = {number: points[cell == number].mean(axis=0) for number in set(cell)}
     own = np.linalg.norm(points - [centres[number] for number in cell], axis=1)
-    nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0)
+    nearest = np.min(
+        [np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0
+    )
     assert len(centres) <= math.ceil(math.sqrt(len(points)))
     assert members.distance.to_numpy() == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= nearest + 1e-9) >= 0.95
@@ -145,7 +154,9 @@ def test_cells_are_tight_stable_and_hold_their_nearest_vectors(spark, setting, f
 def test_approximate_search_finds_most_exact_hits(spark, folder):
     hits = retrieval.approx_vector_search(spark, folder)
     requests = directions(folder, "SELECT request_id, target FROM valid_requests")
-    truth = dict(fetch(folder, "SELECT request_id, list(similarity) FROM vector_search GROUP BY ALL"))
+    truth = dict(
+        fetch(folder, "SELECT request_id, list(similarity) FROM vector_search GROUP BY ALL")
+    )
     assert recall(checked_lists(hits, requests, document_directions(folder)), truth) >= 0.9
     passing = set(fetch(folder, "SELECT request_id, project_id FROM passing_documents"))
     assert {(row.request_id, row.project_id) for row in hits.collect()} <= passing
@@ -183,7 +194,9 @@ def test_walking_the_graph_finds_most_nearest_vectors(spark, folder):
 
 def test_the_learnt_encoder_puts_projects_of_a_programme_together(spark, data_dir):
     found = indexing.fit_text_encoder(spark, data_dir).collect()
-    codes = dict(fetch(data_dir, "SELECT project_id, list(program_code) FROM project_programs GROUP BY ALL"))
+    codes = dict(
+        fetch(data_dir, "SELECT project_id, list(program_code) FROM project_programs GROUP BY ALL")
+    )
     programs = [set(codes.get(str(row.project_id), ())) for row in found]
     points = np.array([row.embedding for row in found])
     assert points.shape == (fetch(data_dir, "SELECT count(*) FROM search_documents")[0][0], 384)
@@ -211,7 +224,9 @@ def test_collection_search_fuses_the_keyword_hits_with_its_own_vectors(spark, da
         FROM keyword_search JOIN valid_requests USING (request_id)
         WHERE rank = 1 AND k >= 2 AND NOT vector_only"""
     for request, project, terms in fetch(data_dir, best_by_keyword):
-        marked = re.findall("<mark>(.*?)</mark>", " ".join(found[request, project].highlights.values()))
+        marked = re.findall(
+            "<mark>(.*?)</mark>", " ".join(found[request, project].highlights.values())
+        )
         assert marked and {word.lower() for word in marked} <= set(terms)
 
 

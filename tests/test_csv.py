@@ -31,7 +31,9 @@ def without_empty_cells(records):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.tuples(TABLES, st.sampled_from(";,"), st.sampled_from(["\n", "\r\n"])), min_size=8))
+@given(
+    st.lists(st.tuples(TABLES, st.sampled_from(";,"), st.sampled_from(["\n", "\r\n"])), min_size=8)
+)
 def test_contents_survive_writing_and_scanning(frame, files):
     contents = [render(records, mark, lineterminator=end) for records, mark, end in files]
     scanned = scan_files(frame("file int, content string", *enumerate(contents)))
@@ -51,7 +53,7 @@ def test_exports_survive_writing_and_reading(spark, tmp_path_factory, records, d
 
 
 def test_both_readers_pad_short_records_and_skip_long_ones(spark, frame, tmp_path):
-    content = '﻿"a;1",b\r\n\r\n1\r\n2,x,\r\n"3,\n4"\r\n5,,x\r\n6,NA'
+    content = '\ufeff"a;1",b\r\n\r\n1\r\n2,x,\r\n"3,\n4"\r\n5,,x\r\n6,NA'
     expected = [["1", None], ["3,\n4", None], ["6", "NA"]]
     (tmp_path / "export.csv").write_bytes(content.encode())
     records = read_csv(spark, str(tmp_path / "export.csv"))
@@ -65,7 +67,9 @@ def test_both_readers_pad_short_records_and_skip_long_ones(spark, frame, tmp_pat
 
 def test_a_broken_or_huge_file_does_not_disturb_the_others(frame):
     huge = 'x""\n' * 300_000
-    files = frame("file int, content string", (1, 'a;b\n"open;1\n2;3'), (2, f'a;b\n"{huge}";1'), (3, None))
+    files = frame(
+        "file int, content string", (1, 'a;b\n"open;1\n2;3'), (2, f'a;b\n"{huge}";1'), (3, None)
+    )
     scanned = scan_files(files)
     assert rows(scanned.where("file > 1"), "cells") == [([huge.replace('""', '"'), "1"],)]
     assert "Exchange" not in physical_plan(scanned)
@@ -95,7 +99,9 @@ def test_a_part_with_another_header_fails_the_read(spark, tmp_path):
 
 def test_a_file_split_among_tasks_keeps_its_order(spark, setting, tmp_path):
     count = 40_000
-    (tmp_path / "big.csv").write_text("n;pad\n" + "".join(f"{n};{'x' * 99}\n" for n in range(count)))
+    (tmp_path / "big.csv").write_text(
+        "n;pad\n" + "".join(f"{n};{'x' * 99}\n" for n in range(count))
+    )
     with setting("spark.sql.files.maxPartitionBytes", "1m"):
         records = read_csv(spark, str(tmp_path / "big.csv"), multiline=False).drop("pad")
         assert records.rdd.getNumPartitions() > 1

@@ -69,4 +69,6 @@ def test_refresh_plan_puts_inputs_first(spark, data_dir):
     for _, folder in plan.toPandas().groupby("folder_id"):
         steps = dict(zip(folder.table_name, folder.step))
         assert sorted(steps.values()) == list(range(1, len(steps) + 1))
-        assert all(steps.get(source, 0) < steps[table] for table in steps for source in INPUTS[table])
+        assert all(
+            steps.get(source, 0) < steps[table] for table in steps for source in INPUTS[table]
+        )

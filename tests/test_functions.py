@@ -23,7 +23,7 @@ def evaluate(request, frame, setting):
 
 
 def test_trimming_removes_all_unicode_white_space(evaluate):
-    cases = {"\t a b\xa0　\n": "a b", " ": "", "​a": "​a", None: None}
+    cases = {"\t a b\xa0\u3000\n": "a b", " ": "", "\u200ba": "\u200ba", None: None}
     assert evaluate(text.trim_space, cases) == list(cases.values())
 
 
@@ -33,7 +33,7 @@ def test_country_keys_ignore_case_and_spacing(evaluate):
 
 def test_tokens_are_split_before_they_are_lowered(evaluate):
     found = evaluate(text.tokens, ["It's a_b, X2 风能🌱Ж", "İz", "?!"])
-    assert found == [["it", "s", "a", "b", "x2", "风能", "ж"], ["i̇z"], []]
+    assert found == [["it", "s", "a", "b", "x2", "风能", "ж"], ["i\u0307z"], []]
 
 
 def test_only_real_iso_dates_are_read(evaluate):
@@ -41,7 +41,15 @@ def test_only_real_iso_dates_are_read(evaluate):
         " 2024-02-29 ": datetime(2024, 2, 29),
         "2023-03-12T02:30:00": datetime(2023, 3, 12, 2, 30),
     }
-    invalid = ["2023-02-29", "2020", "2020-1-1", "2020-01-01 10:00", "01/02/2020", "0000-01-01", None]
+    invalid = [
+        "2023-02-29",
+        "2020",
+        "2020-1-1",
+        "2020-01-01 10:00",
+        "01/02/2020",
+        "0000-01-01",
+        None,
+    ]
     assert evaluate(coercion.to_timestamp, [*valid, *invalid]) == [*valid.values()] + [None] * 7
 
 

@@ -34,7 +34,9 @@ def test_components_follow_long_chains_and_large_stars(frame):
         (nodes[-1], nodes[-1]),
         (nodes[-2], None),
     ]
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
     assert rows(connected_components(frame("a int, b int", *edges))) == sorted(expected)
 
 
@@ -79,4 +81,6 @@ def test_ranks_equal_a_plain_power_iteration(frame):
             received.update(dict.fromkeys(members, share))
         scores = {member: 0.2 / len(degree) + 0.8 * received[member] for member in degree}
     found = membership_rank(as_memberships(frame, groups), 7, 0.8, rows_per_salt=4)
-    assert rows(found) == [(it, degree[it], pytest.approx(scores[it], rel=1e-12)) for it in sorted(degree)]
+    assert rows(found) == [
+        (it, degree[it], pytest.approx(scores[it], rel=1e-12)) for it in sorted(degree)
+    ]

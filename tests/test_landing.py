@@ -17,18 +17,25 @@ MOMENT = datetime(2025, 3, 9, 2, 30, 59, 999_999)
 @pytest.fixture
 def uploads(frame):
     def make(*files):
-        given = [(at, 1, 7, name, len(text), MOMENT, MOMENT, text) for at, (name, text) in enumerate(files)]
+        given = [
+            (at, 1, 7, name, len(text), MOMENT, MOMENT, text)
+            for at, (name, text) in enumerate(files)
+        ]
         return frame(SCHEMA, *given)
 
     return make
 
 
 def contents(root):
-    return {str(path.relative_to(root)): path.read_text() for path in root.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(root)): path.read_text() for path in root.rglob("*") if path.is_file()
+    }
 
 
 def test_only_accepted_files_land_and_only_inside_their_folder(uploads, tmp_path):
-    batch = uploads(("../../a.csv", "old"), ("/a.csv", "new"), ("b.txt", ""), ("c.csv", "large"), ("d/", ""))
+    batch = uploads(
+        ("../../a.csv", "old"), ("/a.csv", "new"), ("b.txt", ""), ("c.csv", "large"), ("d/", "")
+    )
     store_uploads(batch, str(tmp_path / "in/landing"), max_bytes=3)
     assert contents(tmp_path) == {"in/landing/7/a.csv": "new"}
     assert rows(landing_report(batch, max_bytes=3), "upload_id", "error", "batch_ok", "stored") == [
@@ -47,7 +54,9 @@ def test_a_later_upload_replaces_the_whole_file(uploads, tmp_path):
 
 
 def test_a_name_that_no_file_system_takes_does_not_stop_its_batch(uploads, tmp_path):
-    store_uploads(uploads(("x" * 300 + ".csv", "long"), ("a\0.csv", "nul"), ("b.csv", "b")), str(tmp_path))
+    store_uploads(
+        uploads(("x" * 300 + ".csv", "long"), ("a\0.csv", "nul"), ("b.csv", "b")), str(tmp_path)
+    )
     assert sorted(contents(tmp_path).values()) == ["b", "long", "nul"]
 
 

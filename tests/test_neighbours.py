@@ -18,7 +18,8 @@ TARGETS = np.random.default_rng(1).integers(-3, 4, (300, 4)) + 0.5
 
 @pytest.fixture(scope="module")
 def items(frame):
-    return frame("item_id bigint, embedding array<float>", *enumerate(POINTS.tolist())).repartition(3)
+    listed = frame("item_id bigint, embedding array<float>", *enumerate(POINTS.tolist()))
+    return listed.repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,9 @@ def brute_force(metric, allowed=lambda query, item: True):
     expected = []
     for query, row in enumerate(scores):
         ranked = [item for item in np.argsort(-row, kind="stable") if allowed(query, item)]
-        expected += [(query, at, item, row[item]) for at, item in enumerate(ranked[: 1 + query % 7], 1)]
+        expected += [
+            (query, at, item, row[item]) for at, item in enumerate(ranked[: 1 + query % 7], 1)
+        ]
     return expected
 
 

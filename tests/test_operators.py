@@ -80,15 +80,19 @@ def test_numbers_have_no_gaps_across_partitions(frame, many_partitions):
 
 
 def test_values_are_numbered_by_first_appearance(frame, many_partitions):
-    records = frame("line_no bigint, code string", (8, "a"), (3, "z"), (1, None), (5, "a"), (9, "m"))
-    assert rows(number_values(records, "code", "id"), "id", "code") == [(1, "z"), (2, "a"), (3, "m")]
+    records = frame(
+        "line_no bigint, code string", (8, "a"), (3, "z"), (1, None), (5, "a"), (9, "m")
+    )
+    assert rows(number_values(records, "code", "id")) == [("a", 2), ("m", 3), ("z", 1)]
 
 
 def test_the_running_maximum_carries_across_slices_of_one_group(frame, many_partitions):
     dice = random.Random(0)
     groups = {"hot": [dice.randrange(at + 9) for at in range(900)], "single": [4], "pair": [2, 1]}
     given = [(key, at, value) for key, values in groups.items() for at, value in enumerate(values)]
-    found = max_before(frame("key string, at int, value int", *given), ["key"], ["at"], "value", "max")
+    found = max_before(
+        frame("key string, at int, value int", *given), ["key"], ["at"], "value", "max"
+    )
     assert rows(found, "key", "at", "max") == [
         (key, at, before)
         for key, values in sorted(groups.items())

@@ -68,7 +68,12 @@ def test_organisations_are_numbered_in_file_order_and_fan_out(built):
 
 
 def test_codes_and_statuses_are_numbered_by_first_appearance(built):
-    codes = [(0, None, "No code"), (1, "P-B", "Second"), (1, "P-B", "Second renamed"), (2, "P-A", "First")]
+    codes = [
+        (0, None, "No code"),
+        (1, "P-B", "Second"),
+        (1, "P-B", "Second renamed"),
+        (2, "P-A", "First"),
+    ]
     assert rows(built["dim_program"]) == rows(built["dim_topic"]) == codes
     links = [("1", 1), ("2", 1), ("2", 2)]
     assert rows(built["bridge_project_program"]) == rows(built["bridge_project_topic"]) == links
@@ -102,7 +107,7 @@ def test_the_catalogue_is_sorted_filtered_and_cut(built):
     assert page(year=0) == []
 
 
-def test_a_selective_refresh_equals_a_full_one_and_touches_nothing_else(spark, lake, tmp_path, caplog):
+def test_a_selective_refresh_equals_a_full_one_and_writes_no_more(spark, lake, tmp_path, caplog):
     warehouse = Warehouse.embedded(spark)
     write_exports(tmp_path)
     assert len(refresh(lake, warehouse=warehouse)) == 32
@@ -162,7 +167,10 @@ def test_gold_accepts_silver_that_was_written_elsewhere(frame, lake):
     schema = "id bigint, title string, start_date string"
     lake.table("project").replace(frame(schema, (1, "a", "2020-01-01"), (2, "b", "never")))
     refresh_gold(lake)
-    assert rows(lake["dim_project"], "project_id", "title", "year") == [("1", "a", 2020), ("2", "b", None)]
+    assert rows(lake["dim_project"], "project_id", "title", "year") == [
+        ("1", "a", 2020),
+        ("2", "b", None),
+    ]
 
 
 def test_the_watcher_refreshes_only_for_a_later_file_time(lake, tmp_path):

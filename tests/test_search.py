@@ -37,7 +37,9 @@ CORPUS = {
 def documents(frame):
     def make(titles, country="DE"):
         given = [(str(key), key, title, "", country, 2020) for key, title in titles.items()]
-        schema = "id string, project_id bigint, title string, abstract string, country string, year int"
+        schema = (
+            "id string, project_id bigint, title string, abstract string, country string, year int"
+        )
         return frame(schema, *given)
 
     return make
@@ -45,7 +47,9 @@ def documents(frame):
 
 @pytest.fixture
 def requests(frame):
-    return lambda *words: frame(REQUEST_SCHEMA, *((at, q, *[None] * 5) for at, q in enumerate(words)))
+    return lambda *words: frame(
+        REQUEST_SCHEMA, *((at, q, *[None] * 5) for at, q in enumerate(words))
+    )
 
 
 def test_an_encoder_gets_bounded_batches(spark):
@@ -56,7 +60,11 @@ def test_an_encoder_gets_bounded_batches(spark):
 
 @pytest.mark.parametrize(
     ("answer", "complaint"),
-    [([[1, 2]], "1 vectors for 2"), ([[1, 2], [1]], "not 2 wide"), ([[1, np.nan]] * 2, "not finite")],
+    [
+        ([[1, 2]], "1 vectors for 2"),
+        ([[1, 2], [1]], "not 2 wide"),
+        ([[1, np.nan]] * 2, "not finite"),
+    ],
 )
 def test_a_bad_answer_of_the_encoder_is_refused(answer, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -101,7 +109,8 @@ def test_a_failed_encoder_leaves_the_collection_and_a_second_run_completes(
 
 
 def test_an_updated_keyword_index_equals_a_fresh_one(spark, tmp_path, documents):
-    stored, changes = StoredKeywordIndex(spark, str(tmp_path)), {1: "?!", 5: "wind wind", 6: "Tidal"}
+    stored = StoredKeywordIndex(spark, str(tmp_path))
+    changes = {1: "?!", 5: "wind wind", 6: "Tidal"}
     fresh = KeywordIndex.of(documents(CORPUS | changes))
     stored.update(documents(CORPUS))
     for _ in range(2):
@@ -119,7 +128,9 @@ def test_search_terms_reach_the_scan_of_a_stored_index(spark, frame, tmp_path, d
 def test_a_request_with_very_many_words_is_searched_whole(documents, requests):
     unknown = " ".join(f"w{number}" for number in range(MAX_PUSHED_TERMS))
     index = KeywordIndex.of(documents(CORPUS))
-    hits = [keyword_search(index, valid_requests(requests(q))) for q in ("solar", f"{unknown} solar")]
+    hits = [
+        keyword_search(index, valid_requests(requests(q))) for q in ("solar", f"{unknown} solar")
+    ]
     assert rows(hits[0]) == rows(hits[1]) != []
 
 
@@ -127,7 +138,7 @@ def test_misspelt_and_unfinished_words_are_understood(documents, requests):
     # The misspellings are made up for the test.
     asked = requests("ofshore turbnes", "sloar storage", "ocean photos", "cels", "sun", "photo xyz")
     hits = typo_tolerant_search(KeywordIndex.of(documents(CORPUS)), valid_requests(asked))
-    assert rows(hits.where("rank = 1"), "request_id", "project_id", "corrections", "matched_terms") == [
+    assert rows(hits.where("rank = 1").drop("rank", "score")) == [
         (0, 1, 2, ["offshore", "turbines"]),
         (1, 3, 1, ["solar", "storage"]),
         (2, 4, 1, ["ocean", "photosynthesis"]),
@@ -136,7 +147,9 @@ def test_misspelt_and_unfinished_words_are_understood(documents, requests):
 
 
 def test_well_spelt_words_rank_as_in_plain_keyword_search(documents, requests):
-    index, asked = KeywordIndex.of(documents(CORPUS)), valid_requests(requests("Wind solar", "ocean", ""))
+    index, asked = KeywordIndex.of(documents(CORPUS)), valid_requests(
+        requests("Wind solar", "ocean", "")
+    )
     plain = keyword_search(index, asked)
     assert rows(typo_tolerant_search(index, asked), *plain.columns) == rows(plain)
 
@@ -154,7 +167,8 @@ def typos_between(word, term):
 def test_no_term_within_reach_of_a_word_is_missed(frame):
     dice = random.Random(0)
     words, terms = (
-        {"".join(dice.choices("aбc", k=dice.randint(1, 10))) for _ in range(count)} for count in (200, 400)
+        {"".join(dice.choices("aбc", k=dice.randint(1, 10))) for _ in range(count)}
+        for count in (200, 400)
     )
     expected = []
     for word in words:
@@ -169,7 +183,14 @@ def test_no_term_within_reach_of_a_word_is_missed(frame):
 
 
 def test_a_saved_semantic_model_relates_words_that_occur_together(spark, tmp_path, documents):
-    titles = ["wind turbine", "wind blade", "turbine blade", "ocean algae", "algae reef", "reef ocean"]
+    titles = [
+        "wind turbine",
+        "wind blade",
+        "turbine blade",
+        "ocean algae",
+        "algae reef",
+        "reef ocean",
+    ]
     model = fit_model(with_search_text(documents(dict(enumerate(titles * 3)))), dims=8)
     save_model(model, Table(spark, str(tmp_path)))
     loaded = load_model(Table(spark, str(tmp_path)))

@@ -46,7 +46,9 @@ def feed(spark, tmp_path):
             given = given.sort_by([(name, "ascending") for name in order])
         else:
             given = given.take(np.random.default_rng(0).permutation(len(given)))
-        for number, (start, end) in enumerate(pairwise([0, len(given) // 2, len(given) - 9, len(given)])):
+        for number, (start, end) in enumerate(
+            pairwise([0, len(given) // 2, len(given) - 9, len(given)])
+        ):
             pq.write_table(given[start:end], inbox / f"{number}.parquet")
             if number == 2:
                 # This is what a stop leaves after a batch was written but before Spark recorded it.
@@ -66,7 +68,8 @@ def test_organisation_keys_are_those_of_a_full_build(extracts, table, feed):
     feed(job, extracts.read("raw_organization"), inputs.PARTICIPATION_SCHEMA, ["line_no"])
     expected = extracts["dim_organization"]
     assert rows(table.read(), *expected.columns) == rows(expected)
-    assert table.read().agg(F.sum("records")).first()[0] == extracts.read("raw_organization").count()
+    counted = table.read().agg(F.sum("records")).first()[0]
+    assert counted == extracts.read("raw_organization").count()
 
 
 def test_funding_totals_ignore_repeats_however_late(extracts, table, feed):
@@ -112,7 +115,8 @@ def test_each_folder_ends_with_its_newest_project_file(extracts, table, feed):
 
 
 def test_late_and_repeated_updates_never_undo_newer_ones(spark, extracts, tmp_path, feed):
-    collection, updates = SearchCollection(spark, str(tmp_path)), extracts.records("project_updates")
+    collection = SearchCollection(spark, str(tmp_path))
+    updates = extracts.records("project_updates")
 
     def job(stream, checkpoint):
         return index_updates(stream, collection, checkpoint)
