@@ -22,6 +22,7 @@ from grantlake.plans.refresh import (
     refresh_silver,
     refresh_wide_star,
 )
+from grantlake.plans.silver import ExportFormat
 from grantlake.plans.uploads import file_listing
 from grantlake.plans.wide import WIDE_TABLES
 from grantlake.search.collection import SearchCollection
@@ -45,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("sync needs --warehouse")
     spark = build_session(args.master)
     folders = {name: getattr(args, name) for name in FOLDERS if getattr(args, name)}
-    lake = Lake.at(spark, args.lake, multiline=not args.single_line, **folders)
+    exports = ExportFormat(not args.single_line, args.null, args.date_format, args.decimal_mark)
+    lake = Lake.at(spark, args.lake, exports=exports, **folders)
     login = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
     warehouse = Warehouse(spark, args.warehouse, login) if args.warehouse else None
     with scratch_scope(spark):
@@ -95,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(f"--{name}", help=f"the {name} folder, if it is not LAKE/{name}")
     parser.add_argument("--warehouse", help=f"a JDBC URL; any password is in ${PASSWORD_VARIABLE}")
     parser.add_argument("--single-line", action="store_true", help="no cell holds a line break")
+    parser.add_argument("--null", action="append", default=[], help="a cell that means no value")
+    parser.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
+    parser.add_argument("--decimal-mark", help="accepted in amounts besides the point")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
 

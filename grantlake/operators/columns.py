@@ -6,10 +6,12 @@ Names are compared with their case, although Spark itself ignores it.
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.coercion import to_amount, to_integer
 from grantlake.functions.text import empty_to_null
 
 # The column that carries file order, which a DataFrame would otherwise lose.
@@ -83,14 +85,27 @@ def convert_present(
 ) -> DataFrame:
     """Apply each conversion to the column of its name, where there is one."""
     return rows.withColumns(
-        {name: conversions[name](F.col(name)) for name in present(rows, conversions)}
+        {name: conversions[name](exact_column(name)) for name in present(rows, conversions)}
     )
 
 
 def empty_cells_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into nulls, as reading a CSV file does."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: empty_to_null(exact_column(name)) for name in texts})
+    return convert_present(rows, dict.fromkeys(_text_columns(rows), empty_to_null))
+
+
+def infer_numbers(rows: DataFrame) -> DataFrame:
+    """Type each text column whose cells are all integers, or all numbers, in one extra pass.
+
+    Silver does not do this by itself, since it would strip the zeros from ids and post codes.
+    """
+    trials = [(name, read) for name in _text_columns(rows) for read in (to_amount, to_integer)]
+    checks = [
+        F.every(F.when(exact_column(name).isNotNull(), read(exact_column(name)).isNotNull()))
+        for name, read in trials
+    ]
+    passed = rows.agg(*checks).first() if checks else ()
+    return convert_present(rows, dict(compress(trials, passed)))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -105,3 +120,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]

@@ -26,25 +26,24 @@ def project_catalog(
     ``countries`` then hold only that one. With ``limit=None`` all rows come back, unsorted.
     """
     projects = gold["dim_project"].select("project_id", "title", "year")
-    facts = gold["fact_funding"]
+    facts = gold["fact_funding"].select("project_id", "org_sk", "year")
+    programs = gold["bridge_project_program"]
     organizations = gold["dim_organization"].select("org_sk", "country").dropna()
-    country = (country or "").strip().upper()
+    newest_first = [F.desc_nulls_last("year"), F.asc_nulls_last("project_id")]
+
     if year is not None:
         projects, facts = projects.where(F.col("year") == year), facts.where(F.col("year") == year)
-    facts = facts.select("project_id", "org_sk")
-
-    if country:
+    if country := (country or "").strip().upper():
         local = lookup(facts, organizations.where(F.col("country") == country), "org_sk")
         projects = projects.join(local.select("project_id").distinct(), "project_id", "left_semi")
-    newest_first = [F.desc_nulls_last("year"), F.asc_nulls_last("project_id")]
-    programs = gold["bridge_project_program"]
     if limit is not None:
-        # Every project gives a row, so the first rows belong to the first projects.
+        # Every project gives a row, so the first rows belong to the first projects. Only their
+        # years of the fact are read, and only their rows are joined.
         projects = materialize(projects.orderBy(*newest_first).limit(limit))
-        facts, programs = (
-            rows.join(projects.select("project_id"), "project_id", "left_semi")
-            for rows in (facts, programs)
-        )
+        years = list({row.year for row in projects.select("year").collect()})
+        facts = facts.where(F.col("year").isin(years) | (F.col("year").isNull() & (None in years)))
+        facts = facts.join(projects.select("project_id"), "project_id", "left_semi")
+        programs = programs.join(projects.select("project_id"), "project_id", "left_semi")
 
     # Countries are gathered per project before the join, not per project and programme after it.
     if country:

@@ -210,16 +210,18 @@ class GoldTable:
 
     An empty result normally leaves the stored table alone. With ``may_be_empty`` it replaces the
     table as long as the first input has rows, since the old rows would point at stale keys.
+    Each stored file is ordered by ``sorted_by``, so that filters on it skip most Parquet pages.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     may_be_empty: bool = False
+    sorted_by: tuple[str, ...] = ()
 
 
 # Every table comes after its inputs.
 GOLD_TABLES = {
-    "dim_project": GoldTable(dim_project, ("project",)),
+    "dim_project": GoldTable(dim_project, ("project",), sorted_by=("year",)),
     "dim_organization": GoldTable(
         dim_organization, ("organizations_info", "organizations_project")
     ),
@@ -227,6 +229,7 @@ GOLD_TABLES = {
         fact_funding,
         ("organizations_project", "dim_organization", "dim_project"),
         may_be_empty=True,
+        sorted_by=("year",),
     ),
     "dim_time": GoldTable(dim_time, ("dim_project",), may_be_empty=True),
     "dim_country": GoldTable(dim_country, ("dim_organization",), may_be_empty=True),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.columns import union_all
 from grantlake.plans.lineage import layer_of
+from grantlake.plans.silver import ExportFormat
 from grantlake.sources.bronze import read_csv
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.tables import Table
@@ -24,10 +25,7 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Lake:
-    """The folders of a lake. ``lake["dim_project"]`` reads a stored table.
-
-    Turn ``multiline`` off if no cell of an export holds a line break; large files are then split.
-    """
+    """The folders of a lake. ``lake["dim_project"]`` reads a stored table."""
 
     spark: SparkSession
     bronze: str
@@ -35,16 +33,17 @@ class Lake:
     gold: str
     search: str
     state: str
-    multiline: bool = True
+    exports: ExportFormat = ExportFormat()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **settings) -> Self:
-        """A lake below ``root``; keyword arguments put single layers elsewhere."""
+        """A lake below ``root``; keyword arguments move single layers or set ``exports``."""
         return cls(spark, **{**{name: f"{root}/{name}" for name in FOLDERS}, **settings})
 
     def export(self, file: str) -> DataFrame:
         """The records of an export in the bronze folder."""
-        return read_csv(self.spark, f"{self.bronze}/{file}", self.multiline)
+        path, style = f"{self.bronze}/{file}", self.exports
+        return style.standardize(read_csv(self.spark, path, style.multiline, style.null_tokens))
 
     def table(self, name: str) -> Table:
         """The stored table of this name, whether or not it exists yet."""

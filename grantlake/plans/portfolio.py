@@ -1,12 +1,12 @@
 """Reports on the portfolio of projects: over time, by subject, and from one export to the next."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
 from grantlake.operators.ranking import keep_first
 from grantlake.plans.gold import with_project_key
-from grantlake.plans.silver import clean_project_records
+from grantlake.plans.silver import clean_project_records, newest_update_first
 
 # The columns in which two versions of a project are compared, in the order they are reported.
 COMPARED_COLUMNS = (
@@ -22,11 +22,6 @@ COMPARED_COLUMNS = (
 )
 
 
-def newest_update_first() -> list[Column]:
-    """The order in which the updates of one project take precedence."""
-    return [F.desc("modified_at"), F.asc("update_id")]
-
-
 def status_by_quarter(projects: DataFrame) -> DataFrame:
     """How many projects of each status start, end and keep running in each quarter."""
     event = F.posexplode(F.array("start_date", "end_date")).alias("position", "moment")

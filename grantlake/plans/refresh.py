@@ -11,7 +11,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from grantlake.operators.columns import LINE_NO, MissingColumn, require
+from grantlake.operators.columns import LINE_NO, MissingColumn, present, require
 from grantlake.operators.concurrency import run_each
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.lake import Lake, Tables
@@ -151,6 +151,8 @@ def _store_gold(lake: Lake, tables: Tables, name: str) -> Outcome:
         rows = table.build(*inputs)
     except MissingColumn as reason:
         return _skipped(name, reason)
+    if order := present(rows, table.sorted_by):
+        rows = rows.sortWithinPartitions(*order)
     return _replace(lake, name, rows, inputs[0] if table.may_be_empty else None)
 
 

@@ -4,10 +4,10 @@ Inputs are records with text cells, null where empty, and a ``line_no``. Every s
 where its columns exist, and columns that are not known here pass through.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.coercion import to_amount, to_timestamp
@@ -55,6 +55,38 @@ PARTICIPATION_CLEANING = {
 }
 
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a provider's exports depart from the plain format.
+
+    Turn ``multiline`` off if no cell holds a line break, so that large files can be split.
+    ``date_formats`` are Spark patterns such as ``dd/MM/yyyy``.
+    """
+
+    multiline: bool = True
+    null_tokens: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
+    decimal_mark: str | None = None
+
+    def standardize(self, records: DataFrame) -> DataFrame:
+        """Rewrite dates and amounts in the local formats as the plain text that cleaning reads."""
+
+        def date(cell: Column) -> Column:
+            return F.coalesce(to_timestamp(cell, self.date_formats).cast("string"), cell)
+
+        def amount(cell: Column) -> Column:
+            return F.coalesce(to_amount(cell, self.decimal_mark).cast("string"), cell)
+
+        dates = PROJECT_DATES if self.date_formats else ()
+        amounts = PROJECT_AMOUNTS + PARTICIPATION_AMOUNTS if self.decimal_mark else ()
+        return convert_present(records, dict.fromkeys(dates, date) | dict.fromkeys(amounts, amount))
+
+
+def newest_update_first() -> list[Column]:
+    """The order in which the updates of one project take precedence."""
+    return [F.desc("modified_at"), F.asc("update_id")]
+
+
 def clean_project_records(records: DataFrame) -> DataFrame:
     """Type each project record and add its duration. The columns after ``keywords`` are junk."""
     usable = cut_after(normalize_key(drop_unnamed(records), "project_id", ["id"]), "keywords")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import LINE_NO, union_all
+from grantlake.operators.concurrency import run_each
 from grantlake.operators.joins import lookup
 from grantlake.operators.ranking import keep_first
 from grantlake.operators.sequences import number_rows
@@ -92,19 +93,19 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
     An organisation's grant is divided evenly among its rows in the project, so amounts add up
     along any dimension. ``fact_id`` is only stable once the fact is stored.
     """
-    listed = with_project_key(tables["policyPriorities"])
-    priorities = listed.select("project_id", "code").distinct()
-    priority_keys = dim_policy_priority(tables).drop("label")
+    keys, priorities = run_each(
+        tables["project"].sparkSession, lambda step: step(tables), [project_keys, _priority_bridge]
+    )
     bridges = {
         "topics": tables["bridge_project_topic"].withColumnRenamed("topic_id", "topic_sk"),
-        "priorities": lookup(priorities, priority_keys, "code").drop("code"),
+        "priorities": priorities,
         "programs": tables["bridge_project_program"].withColumnRenamed("program_id", "legal_sk"),
     }
     combinations = reduce(mul, (F.greatest(name, F.lit(1)).cast("bigint") for name in bridges))
     projects = materialize(
         tables["dim_project"]
         .select("project_id", "duration_days")
-        .join(project_keys(tables), "project_id")
+        .join(keys, "project_id")
         .join(project_web_counts(tables), "project_id")
         .join(_rows_per_project(**bridges), "project_id", "left")
         .withColumn("combinations", combinations)
@@ -158,6 +159,12 @@ def _one_row_per_code(records: DataFrame, key: str, code: str, label: str) -> Da
     return number_rows(codes, [LINE_NO], key).select(key, "code", "label")
 
 
+def _priority_bridge(tables: Tables) -> DataFrame:
+    listed = with_project_key(tables["policyPriorities"]).select("project_id", "code").distinct()
+    keys = dim_policy_priority(tables).drop("label")
+    return materialize(lookup(listed, keys, "code").drop("code"))
+
+
 def _rows_per_project(**tables: DataFrame) -> DataFrame:
     """How many rows each project has in each named table, from a single shuffle."""
     tagged = union_all(

@@ -1,6 +1,6 @@
 """Shaping projects into search documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.coercion import to_integer
@@ -10,26 +10,29 @@ from grantlake.operators.columns import LINE_NO, require
 from grantlake.operators.ranking import keep_first
 from grantlake.plans.gold import with_start_year
 from grantlake.plans.lake import Tables
-from grantlake.plans.portfolio import newest_update_first
-from grantlake.plans.silver import clean_project_records
+from grantlake.plans.silver import clean_project_records, newest_update_first
 
 DOCUMENT_COLUMNS = ("id", "project_id", "title", "abstract", "country", "year")
 
 
-def search_documents(projects: DataFrame) -> DataFrame:
-    """One document per integer id among silver projects.
+def search_documents(projects: DataFrame, file_order: DataFrame | None = None) -> DataFrame:
+    """One document per integer id among ``projects``, which have one row per ``project_id``.
 
     Where ids such as ``007`` and ``7`` are the same number, the later project in the file wins.
+    That is decided on the ids and their ``line_no`` alone, from ``file_order`` if given, so the
+    texts are not shuffled by number. A number has only a few dozen possible spellings.
     """
-    documents = _as_documents(projects, LINE_NO)
-    return keep_first(documents, ["id"], [F.desc(LINE_NO)]).drop(LINE_NO)
+    number = to_integer(F.col("project_id"))
+    ids = (projects if file_order is None else file_order).where(number.isNotNull())
+    last = F.max(LINE_NO).over(Window.partitionBy(number))
+    shadowed = ids.withColumn("is_shadowed", F.col(LINE_NO) < last).where("is_shadowed")
+    return _as_documents(projects.join(shadowed.select("project_id"), "project_id", "left_anti"))
 
 
 def stored_documents(tables: Tables) -> DataFrame:
     """The documents of the gold projects. Silver supplies the file order, which gold lacks."""
     projects = require(tables["dim_project"], "project_id")
-    order = require(tables["project"], "project_id").select("project_id", LINE_NO)
-    return search_documents(projects.join(order, "project_id"))
+    return search_documents(projects, require(tables["project"], "project_id", LINE_NO))
 
 
 def updated_documents(updates: DataFrame) -> DataFrame:

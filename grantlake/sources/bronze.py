@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from grantlake.functions.csv_text import QUOTED, csv_field_count
-from grantlake.functions.text import empty_to_null
 from grantlake.operators.columns import LINE_NO, exact_column
 from grantlake.sources import filesystem
 from grantlake.sources.inline import inline_rows
@@ -51,13 +50,15 @@ ROW_BITS = 33
 MALFORMED = "_malformed_record"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()
+) -> DataFrame:
     """The records of an export as text columns, after a ``line_no`` that rises in file order.
 
     ``path`` is one file, or a folder of parts that share a header and follow each other in name
     order. The delimiter is a semicolon if the header has one, else a comma. Records with too many
-    fields are skipped, short ones are padded, and empty cells are null. A missing or empty export
-    has no columns and no rows.
+    fields are skipped, short ones are padded, and cells that are empty or among ``null_tokens``
+    are null. A missing or empty export has no columns and no rows.
 
     Quoted line breaks make a file unsplittable, so large exports should come in parts. With
     ``multiline=False`` single files are split among tasks too.
@@ -82,7 +83,10 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         multiLine=multiline,
         columnNameOfCorruptRecord=MALFORMED,
     )
-    cells = [empty_to_null(exact_column(field)).alias(name) for field, name in zip(fields, names)]
+    cells = [
+        F.when(~cell.isin("", *null_tokens), cell).alias(name)
+        for cell, name in zip(map(exact_column, fields), names)
+    ]
     records = parsed.select(
         *cells,
         MALFORMED,

@@ -42,9 +42,10 @@ def track_funding_totals(
 ) -> StreamingQuery:
     """Keep participations and funding per organisation and project year in a table.
 
-    A repeat may come any time later, so the stream's state keeps every participation. It does so
-    in an aggregation rather than ``dropDuplicates``, which would send all copies of a record to
-    one task. A participation is new while it has been seen at only one batch's time.
+    A repeat may come any time later, so the stream's state keeps every participation; use the
+    RocksDB state store, as `build_session` does. The state is that of an aggregation rather than
+    of ``dropDuplicates``, which would send all copies of a record to one task. A participation is
+    new while it has been seen at only one batch's time.
     """
     ids = ["project_id", "organisation_id"]
     sightings = (

@@ -36,6 +36,13 @@ def test_the_first_alias_becomes_the_key(spark, given, expected):
     assert columns.normalize_key(with_columns(spark, *given), "key", ["a", "b"]).columns == expected
 
 
+def test_a_column_is_typed_only_if_every_cell_is_a_number(frame):
+    schema = "whole string, `a.b` string, mixed string, none string"
+    typed = columns.infer_numbers(frame(schema, ("007", "1", "1", None), (None, "2.5", "x", None)))
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
+    assert rows(typed) == [(7, 1.0, "1", None), (None, 2.5, "x", None)]
+
+
 def test_the_first_row_of_a_key_is_chosen_before_the_shuffle(frame):
     records = frame("line_no bigint, key string", (9, "a"), (2, None), (4, "a"), (7, None))
     first = keep_first(records.repartition(3), ["key"])

@@ -3,13 +3,25 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantlake.plans.audits import unique_key_audit
 from grantlake.plans.catalog import project_catalog
+from grantlake.plans.funding import fact_funding_once
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.lake import Lake
 from grantlake.plans.lineage import INPUTS
-from grantlake.plans.refresh import refresh, refresh_gold, refresh_tables, silver_report
+from grantlake.plans.refresh import (
+    refresh,
+    refresh_gold,
+    refresh_silver,
+    refresh_tables,
+    refresh_wide_star,
+    silver_report,
+)
+from grantlake.plans.silver import SILVER_TABLES, ExportFormat
+from grantlake.plans.wide import WIDE_TABLES
+from grantlake.queries.extracts import Extracts
 from grantlake.search.encoders import Encoder
 from grantlake.sources.warehouse import Warehouse
 from grantlake.streaming.watcher import BronzeWatcher
@@ -107,6 +119,12 @@ def test_the_catalogue_is_sorted_filtered_and_cut(built):
     assert page(year=0) == []
 
 
+def test_a_catalogue_page_reads_only_its_years_of_the_fact(built, capsys):
+    project_catalog(built, limit=2).explain("formatted")
+    (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "/fact_funding/" in node]
+    assert "EqualTo(year,2021)" in scan and "ec_contribution" not in scan
+
+
 def test_a_selective_refresh_equals_a_full_one_and_writes_no_more(spark, lake, tmp_path, caplog):
     warehouse = Warehouse.embedded(spark)
     write_exports(tmp_path)
@@ -163,6 +181,29 @@ def test_exports_with_few_columns_give_what_can_be_built(lake, tmp_path):
     assert rows(lake["dim_topic"]) == [(1, "A")]
 
 
+def test_local_formats_are_read_when_asked_for(spark, tmp_path):
+    content = "id;status;startDate;endDate;totalCost\n1;n/a;31/01/2020;2020-02-02;1,5\n"
+    write_exports(tmp_path, {"project.csv": content})
+    local = ExportFormat(null_tokens=["n/a"], date_formats=["dd/MM/yyyy"], decimal_mark=",")
+    for style, expected in ((ExportFormat(), ("n/a", None, None)), (local, (None, 2, 1.5))):
+        lake = Lake.at(spark, str(tmp_path), exports=style)
+        refresh_silver(lake, ["project.csv"])
+        assert rows(lake["project"], "status", "duration_days", "total_cost") == [expected]
+
+
+def test_joining_the_wide_star_neither_loses_nor_multiplies_funding(spark, odd_dir):
+    lake = Extracts(spark, odd_dir).store_silver(SILVER_TABLES)
+    refresh_gold(lake)
+    assert written(refresh_wide_star(lake)) == set(WIDE_TABLES)
+    fact = lake["wide_funding_fact"]
+    for dimension in (lake[name] for name in WIDE_TABLES if name.startswith("dim")):
+        key = dimension.columns[0]
+        assert fact.join(dimension, key).count() == fact.dropna(subset=key).count() > 0
+    known = fact_funding_once(lake).join(lake["dim_project"], "project_id", "left_semi")
+    total = known.agg(F.sum("ec_contribution")).first()[0]
+    assert fact.agg(F.sum("funding_amount")).first()[0] == pytest.approx(total)
+
+
 def test_gold_accepts_silver_that_was_written_elsewhere(frame, lake):
     schema = "id bigint, title string, start_date string"
     lake.table("project").replace(frame(schema, (1, "a", "2020-01-01"), (2, "b", "never")))
