@@ -21,7 +21,8 @@ def membership_rank(
     memberships = materialize(memberships)
     members, count = materialize_counted(_degrees(memberships, "member"))
     with_degrees = lookup(memberships, members, "member")
-    links = materialize(lookup(with_degrees, _degrees(memberships, "group"), "group"))
+    groups = _degrees(memberships, "group")
+    links = materialize(lookup(with_degrees, groups, "group", spread_by=memberships.columns))
 
     def hand_on(scores: DataFrame, source: str, target: str) -> DataFrame:
         """Split each source's score among its links; those of a busy source go to several tasks."""

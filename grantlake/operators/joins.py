@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructType
 
 from grantlake.operators.concurrency import run_each
+from grantlake.operators.partitioning import shuffle_partitions, stable_draw
 
-# A key with more rows than this is split into pieces of about this size.
+# A key with more rows than this is split into pieces of about this size, but into no more than it
+# takes to cover all partitions evenly. Its rows are estimated from this many draws per piece.
 ROWS_PER_SALT = 50_000
+SALTS_PER_PARTITION = 8
+DRAWS_PER_SALT = 50
 
 # At most this many keys are split, which bounds their broadcast. Any other key holds less than
 # one part in this many of all rows.
@@ -50,20 +54,15 @@ def salted_join(
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The shuffling half of `lookup`. ``rows`` are shuffled once, however many sides there are."""
-    hot_keys = F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("_hot"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_hot")
-        .limit(MAX_HOT_KEYS)
-    )
+    spread_by = spread_by or _stable_columns(rows)
+    hot_keys = F.broadcast(_hot_keys(rows, keys, spread_by, rows_per_salt))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(table: DataFrame, salt: Column) -> DataFrame:
         marked = table.withColumn("_hot", F.xxhash64(*keys)).join(hot_keys, "_hot", "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    joined = with_salt(rows, F.pmod(F.xxhash64(*(spread_by or _stable_columns(rows))), salts))
+    joined = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     for side in sides:
         alike = side.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
         repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -89,6 +88,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def _hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_salt: int
+) -> DataFrame:
+    """The hashes of the frequent keys, with the number of pieces that each needs.
+
+    Frequencies are estimated from a draw that Spark pushes down to the scans, so the work that
+    produces ``rows`` is not done twice. An error only affects the balance, never the result.
+    """
+    most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return (
+        rows.where(stable_draw(*spread_by) < DRAWS_PER_SALT / rows_per_salt)
+        .groupBy(F.xxhash64(*keys).alias("_hot"))
+        .agg(F.least(F.ceil(F.count("*") / DRAWS_PER_SALT), most_salts).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_hot")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def _stable_columns(rows: DataFrame) -> list[str]:
     """Columns safe to salt by. A floating-point sum may differ when a lost task is run again."""
     stable = (StringType, IntegralType)

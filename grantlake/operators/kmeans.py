@@ -7,15 +7,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.matrices import sum_over_batches, to_matrix, to_vectors, unit_rows
+from grantlake.operators.partitioning import stable_draw
+from grantlake.sources.scratch import materialize_counted
 
 # These bound what is collected and broadcast: 12 MiB of centres and a 96 MiB sample at 384 values.
 MAX_CELLS = 4096
 SAMPLE_PER_CELL = 16
 
+# A table is read less often if the centres first settle on this many vectors per cell. That pays
+# where they are below this share of it.
+WARM_UP_PER_CELL = 192
+WARM_UP_SHARE = 0.05
+
 SAMPLE_PASSES = 5
 MAX_PASSES = 100
 
@@ -42,13 +49,10 @@ def fit_cells(vectors: DataFrame, count: int, cells: int, tolerance: float = 0.0
     another cell's centre than to its own.
     """
     anchors = seed_centres(vectors, count, cells)
-    centres, _ = _lloyd_pass(vectors, anchors, None)
-    for _ in range(MAX_PASSES):
-        following, moved = _lloyd_pass(vectors, centres, anchors)
-        if moved <= tolerance * count:
-            break
-        anchors, centres = centres, following
-    return Cells(anchors, centres)
+    if (share := WARM_UP_PER_CELL * len(anchors) / count) < WARM_UP_SHARE:
+        drawn = materialize_counted(vectors.where(stable_draw("item_id") < share))
+        anchors = _converge(*drawn, anchors, tolerance / 2).centres
+    return _converge(vectors, count, anchors, tolerance)
 
 
 def seed_centres(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
@@ -77,15 +81,10 @@ def centres_of(drawn: pa.Table, cells: int) -> np.ndarray:
     return centres
 
 
-def stable_draw() -> Column:
-    """A number from 0 to 1 that looks random but depends on the ``item_id`` alone."""
-    return F.xxhash64("item_id") / 2.0**64 + 0.5
-
-
 def stable_sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
     """Up to ``size`` of ``count`` rows, the same ones in the same order in every run."""
-    likely = vectors.where(stable_draw() <= (2 * size + 32) / count)
-    return likely.orderBy(stable_draw(), "item_id").limit(size)
+    likely = vectors.where(stable_draw("item_id") <= (2 * size + 32) / count)
+    return likely.orderBy(stable_draw("item_id"), "item_id").limit(size)
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -114,6 +113,16 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
+def _converge(vectors: DataFrame, count: int, anchors: np.ndarray, tolerance: float) -> Cells:
+    centres, _ = _lloyd_pass(vectors, anchors, None)
+    for _ in range(MAX_PASSES):
+        following, moved = _lloyd_pass(vectors, centres, anchors)
+        if moved <= tolerance * count:
+            break
+        anchors, centres = centres, following
+    return Cells(anchors, centres)
+
+
 def _lloyd_pass(
     vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, int]:

@@ -1,6 +1,12 @@
-"""Partitioning for steps whose cost is far larger than the size of their input suggests."""
+"""Spreading and drawing rows by a hash of their values, so that a repeated task does the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -9,4 +15,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which would leave a step that expands or
     computes a lot per row with too few tasks. It does not touch a stated number of partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
+def stable_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends on these columns alone.
+
+    Unlike ``sample``, a filter on it is pushed below aggregations and joins.
+    """
+    return F.xxhash64(*columns) / 2.0**64 + 0.5

@@ -17,12 +17,12 @@ from grantlake.operators.kmeans import (
     SAMPLE_PER_CELL,
     centres_of,
     seed_centres,
-    stable_draw,
     stable_sample,
     with_nearest_cells,
 )
 from grantlake.operators.matrices import to_vectors
 from grantlake.operators.neighbours import Matching, nearest, nearest_in_cells
+from grantlake.operators.partitioning import stable_draw
 from grantlake.operators.ranking import top_k
 from grantlake.sources.scratch import materialize, materialize_counted
 
@@ -110,7 +110,7 @@ def _part_centres(routed: DataFrame, cell_rows: int) -> DataFrame:
     members = _as_items(routed)
     parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(MAX_CELLS))
     sizes = materialize(members.groupBy("cell_id").count().withColumn("parts", parts))
-    is_drawn = stable_draw() * F.col("count") <= F.col("parts") * SAMPLE_PER_CELL
+    is_drawn = stable_draw("item_id") * F.col("count") <= F.col("parts") * SAMPLE_PER_CELL
 
     def divide(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
         centres = centres_of(sample.sort_by("item_id"), sample["parts"][0].as_py())

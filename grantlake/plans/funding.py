@@ -93,7 +93,9 @@ def budget_reconciliation(tables: Tables) -> DataFrame:
 
 def funding_by_country_year(tables: Tables) -> DataFrame:
     """Funding, projects and organisations by participant country and year, with subtotals."""
-    shares = with_project_year(shares_by_country(tables), tables["dim_project"])
+    located = shares_by_country(tables)
+    identity = located.drop("country_key").columns
+    shares = with_project_year(located, tables["dim_project"], spread_by=identity)
 
     # One cube with two distinct counts would copy every row twelve times. Stacking projects and
     # organisations as members and summing per member first leaves one count and far fewer rows.

@@ -114,14 +114,15 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
 
     spellings = tables["dim_organization"].groupBy("organisation_id")
     first_keys = spellings.agg(F.min("org_sk").alias("org_sk"))
+    identity = ["project_id", "organisation_id"]
     grants = (
         participations(tables["organizations_project"])
-        .groupBy("project_id", "organisation_id")
+        .groupBy(*identity)
         .agg(F.sum("ec_contribution").alias("grant"))
     )
     keyed = lookup(grants, first_keys, "organisation_id")
     return (
-        lookup(keyed, [projects, *bridges.values()], "project_id", "left")
+        lookup(keyed, [projects, *bridges.values()], "project_id", "left", identity)
         .where(F.col("project_sk").isNotNull())
         .select(
             F.monotonically_increasing_id().alias("fact_id"),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grantlake.operators.kmeans import fit_cells
 from grantlake.operators.matrices import unit_rows
 from grantlake.operators.neighbours import METRICS, Matching, nearest, nearest_in_cells
 from grantlake.operators.self_join import all_neighbours
@@ -67,6 +68,15 @@ def test_an_unknown_metric_is_refused():
         Matching(1, "manhattan")
 
 
+def test_cells_of_a_large_table_end_at_the_means_of_its_clusters(spark):
+    side = F.col("id") % 2
+    embedding = F.array(side, 1 - side, F.col("id") % 5 / 100).cast("array<float>")
+    vectors = spark.range(20_000).select(F.col("id").alias("item_id"), embedding.alias("embedding"))
+    centres = fit_cells(vectors, 20_000, 2).centres
+    expected = [unit_rows(np.array([[x, 1 - x, z / 100] for z in range(5)])) for x in (0, 1)]
+    assert np.allclose(centres[np.argsort(centres[:, 0])], np.mean(expected, axis=1))
+
+
 def shapeless():
     return np.random.default_rng(0).standard_normal((600, 32))
 
