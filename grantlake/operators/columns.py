@@ -10,6 +10,7 @@ from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantlake.functions.coercion import to_amount, to_integer
 from grantlake.functions.text import empty_to_null
@@ -55,6 +56,15 @@ def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.select(*map(exact_column, present(rows, names)))
 
 
+def select_or_null(rows: DataFrame, schema: str) -> DataFrame:
+    """Select the columns of ``schema``, with nulls for those that are absent."""
+    fields = StructType.fromDDL(schema)
+    absent = {
+        it.name: F.lit(None).cast(it.dataType) for it in fields if it.name not in rows.columns
+    }
+    return rows.withColumns(absent).select(*fields.names)
+
+
 def drop_exact(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop ``names``, but not columns that differ from them in case."""
     unwanted = set(names)

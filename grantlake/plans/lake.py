@@ -5,13 +5,10 @@ from dataclasses import dataclass
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from grantlake.operators.columns import union_all
 from grantlake.plans.lineage import layer_of
 from grantlake.plans.silver import ExportFormat
 from grantlake.sources.bronze import read_csv
-from grantlake.sources.inline import inline_rows
 from grantlake.sources.tables import Table
 
 FOLDERS = ("bronze", "silver", "gold", "search", "state")
@@ -57,18 +54,3 @@ class Lake:
         for name in names:
             if self.table(name).exists():
                 self[name].createOrReplaceTempView(name)
-
-    def row_counts(self, names: Iterable[str]) -> DataFrame:
-        """``layer``, ``table_name`` and the ``row_count`` read back, 0 for a missing table."""
-        names = list(names)
-        zeros = inline_rows(
-            self.spark,
-            [(layer_of(name), name, 0) for name in names],
-            "layer string, table_name string, row_count bigint",
-        )
-        ones = [
-            self[name].select(F.lit(layer_of(name)), F.lit(name), F.lit(1)).toDF(*zeros.columns)
-            for name in names
-        ]
-        tables = union_all([zeros, *ones]).groupBy("layer", "table_name")
-        return tables.agg(F.sum("row_count").alias("row_count"))

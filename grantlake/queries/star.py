@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.operators.columns import select_or_null
 from grantlake.plans.gold import GOLD_TABLES
+from grantlake.plans.inspection import row_counts
 from grantlake.plans.refresh import refresh_gold
 from grantlake.plans.silver import SILVER_TABLES
 from grantlake.plans.wide import WIDE_TABLES
 from grantlake.queries.extracts import Extracts
-from grantlake.sources.inline import inline_rows
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,17 +17,19 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = {source for table in GOLD_TABLES.values() for source in table.inputs}
     lake = Extracts(spark, data_dir).store_silver(sorted(needed.intersection(SILVER_TABLES)))
     refresh_gold(lake)
-    return lake.row_counts(GOLD_TABLES).drop("layer")
+    return row_counts(lake, GOLD_TABLES).drop("layer")
 
 
 def gold_from_partial_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the link table alone, and count each organisation's fact rows."""
     lake = Extracts(spark, data_dir).store_silver(["organizations_project"])
     refresh_gold(lake)
-    if not lake.table("fact_funding").exists():
-        return inline_rows(spark, [], "org_sk bigint, organisation_id string, fact_rows bigint")
-    counts = lake["fact_funding"].groupBy("org_sk").agg(F.count("*").alias("fact_rows"))
-    return lake["dim_organization"].join(counts, "org_sk", "left").fillna({"fact_rows": 0})
+    organizations = select_or_null(
+        lake["dim_organization"], "org_sk bigint, organisation_id string"
+    )
+    keys = select_or_null(lake["fact_funding"], "org_sk bigint")
+    counts = keys.groupBy("org_sk").agg(F.count("*").alias("fact_rows"))
+    return organizations.join(counts, "org_sk", "left").fillna({"fact_rows": 0})
 
 
 def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.vectors import DIMS, is_usable
@@ -37,7 +37,10 @@ def vector_search(
 
 
 class CellIndex:
-    """An inverted file of vectors (Jégou et al., 2011): cells of similar directions, stored."""
+    """An inverted file of vectors (Jégou et al., 2011): cells of similar directions, stored.
+
+    Its three tables are written one after another, so do not search it while it is being rebuilt.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dims: int = DIMS):
         self.centres = Table(spark, f"{folder}/cell_centres")
@@ -72,8 +75,9 @@ class CellIndex:
             truth = sampled_neighbours(members, count, CALIBRATED_HITS)
             probes = cells_to_probe(members, truth, self._centres())
             sizes = members.groupBy("cell_id").count()
-            size_around_a_vector = sizes.agg(F.sum(F.pow("count", 2))).first()[0] / count
-            budget = math.ceil(probes * size_around_a_vector)
+            # The size of the median vector's cell, which one huge cell of copies does not move.
+            typical = sizes.agg(F.percentile("count", 0.5, F.col("count"))).first()[0]
+            budget = math.ceil(probes * typical)
         self.facets.replace(members.groupBy("cell_id", *FACETS).count(), {"budget": budget})
 
     def search(self, requests: DataFrame) -> DataFrame:
@@ -123,7 +127,9 @@ def _queries(requests: DataFrame, metric: str, dims: int) -> DataFrame:
     )
 
 
-def _usable(rows: DataFrame, key, others: Sequence[str], metric: str, dims: int) -> DataFrame:
+def _usable(
+    rows: DataFrame, key: Column, others: Sequence[str], metric: str, dims: int
+) -> DataFrame:
     return rows.where(is_usable(F.col("embedding"), metric, dims)).select(key, "embedding", *others)
 
 

@@ -37,15 +37,16 @@ def merge_stream(
     key: Sequence[str],
     checkpoint: str,
     every: str | None = None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Upsert ``merge(batch, stored)`` for each batch, exactly once.
+    """Upsert ``merge(reduce(batch), stored)`` for each batch, exactly once.
 
     The batch's number is committed together with its rows, so a repeated batch is recognised.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         # Even a repeated batch has to be read, as that is when Spark saves the stream's own state.
-        rows = materialize(batch, table.spark)
+        rows = materialize(reduce(batch), table.spark)
         note = f"last batch of {checkpoint}"
         if number > table.version().notes.get(note, -1):
             table.upsert(merge(rows, table.read()), key, {note: number})

@@ -34,7 +34,15 @@ def grow_dim_organization(
     """
     descriptions = clean_participation_records(records).select(LINE_NO, *ORGANIZATION_ATTRIBUTES)
     table = Table(records.sparkSession, path, ORGANIZATIONS_SCHEMA)
-    return merge_stream(descriptions, _merge_organizations, table, ["org_sk"], checkpoint, every)
+    return merge_stream(
+        descriptions,
+        _merge_organizations,
+        table,
+        ["org_sk"],
+        checkpoint,
+        every,
+        _count_descriptions,
+    )
 
 
 def track_funding_totals(
@@ -63,17 +71,18 @@ def track_funding_totals(
     return merge_stream(sightings, merge, table, FUNDING_TOTALS_KEY, checkpoint, every)
 
 
-def _merge_organizations(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _count_descriptions(batch: DataFrame) -> DataFrame:
+    first_and_count = F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("records")
+    return batch.groupBy(*ORGANIZATION_ATTRIBUTES).agg(*first_and_count)
+
+
+def _merge_organizations(counted: DataFrame, stored: DataFrame) -> DataFrame:
+    # Structs are equal even where their fields are null.
     description = F.struct(*ORGANIZATION_ATTRIBUTES).alias("description")
+    arrived = counted.select("*", description)
     earlier = stored.select(description, "org_sk", F.col("records").alias("earlier"))
-    arrived = materialize(
-        batch.groupBy(*ORGANIZATION_ATTRIBUTES).agg(
-            F.min(LINE_NO).alias(LINE_NO), F.count("*").alias("records")
-        )
-    ).select("*", description)
-    seen = materialize(
-        arrived.join(narrow_to(earlier, arrived, "description"), "description", "left")
-    )
+    earlier = narrow_to(earlier, arrived, "description")
+    seen = materialize(arrived.join(earlier, "description", "left"))
     known = seen.dropna(subset="org_sk").withColumn("records", F.col("records") + F.col("earlier"))
     last_key = stored.agg(F.max("org_sk")).first()[0] or 0
     new = number_rows(seen.where(F.col("org_sk").isNull()), [LINE_NO], "org_sk", last_key + 1)

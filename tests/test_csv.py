@@ -75,6 +75,11 @@ def test_a_broken_or_huge_file_does_not_disturb_the_others(frame):
     assert "Exchange" not in physical_plan(scanned)
 
 
+def test_a_file_with_very_many_records_is_scanned_whole(frame):
+    files = frame("content string", ("a;b\n" + '1;"x"\n2;y;z\n' * 200_000,)).repartition(2)
+    assert rows(scan_files(files).groupBy("cells").max("record_no")) == [(["1", "x"], 200_000)]
+
+
 @pytest.mark.parametrize("content", [None, "", "\n\n"])
 def test_a_missing_or_empty_export_has_no_rows(spark, tmp_path, content):
     if content is not None:

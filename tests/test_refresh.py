@@ -9,6 +9,14 @@ from grantlake.plans.audits import unique_key_audit
 from grantlake.plans.catalog import project_catalog
 from grantlake.plans.funding import fact_funding_once
 from grantlake.plans.gold import GOLD_TABLES
+from grantlake.plans.inspection import (
+    change_report,
+    project_overview,
+    resolved_funding,
+    row_counts,
+    silver_report,
+    stored_records,
+)
 from grantlake.plans.lake import Lake
 from grantlake.plans.lineage import INPUTS
 from grantlake.plans.refresh import (
@@ -17,7 +25,6 @@ from grantlake.plans.refresh import (
     refresh_silver,
     refresh_tables,
     refresh_wide_star,
-    silver_report,
 )
 from grantlake.plans.silver import SILVER_TABLES, ExportFormat
 from grantlake.plans.wide import WIDE_TABLES
@@ -103,6 +110,18 @@ def test_the_time_dimension_is_stored_in_order(built):
     assert stored == [(20200228, 9, 5), (20200301, 9, 7), (20210103, 53, 7), (20210113, 2, 3)]
 
 
+def test_the_layers_agree_when_read_back(built):
+    assert rows(project_overview(built)) == [
+        ("1", "Ocean", 2020, "CLOSED", 2, 2020, None),
+        ("2", "Solar; wind", 2021, "SIGNED", 2, 2021, None),
+        ("3", "No dates", None, None, 0, None, None),
+        ("5", "Short", 2021, "SIGNED", 2, 2021, None),
+    ]
+    assert rows(resolved_funding(built))[0] == ("1", 3, "30", "Gamma", 7, None, None, 2020)
+    records = rows(stored_records(built, ["legalBasis", "webLink"]))
+    assert len(records) == 5 and ("legalBasis", ["1", None, "No code"]) in records
+
+
 def test_the_catalogue_is_sorted_filtered_and_cut(built):
     def page(**arguments):
         return [tuple(row) for row in project_catalog(built, **arguments).drop("title").collect()]
@@ -153,7 +172,13 @@ def test_an_empty_selection_does_nothing(lake, tmp_path):
 
 
 def test_a_rebuilt_dimension_brings_its_dependants_along(built):
-    assert written(refresh_gold(built, ["dim_topic"])) == {"dim_topic", "bridge_project_topic"}
+    before = row_counts(built, GOLD_TABLES)
+    outcomes = refresh_gold(built, ["dim_topic"])
+    report = change_report(before, outcomes, row_counts(built, GOLD_TABLES))
+    assert rows(report.where("rebuilt"), "table_name", "rows_before", "rows_after") == [
+        ("bridge_project_topic", 3, 3),
+        ("dim_topic", 4, 4),
+    ]
 
 
 @pytest.mark.parametrize("content", ["", "projectID;topic\n", "projectID;topic\n1;too;long\n"])

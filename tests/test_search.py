@@ -89,6 +89,15 @@ def test_only_new_texts_reach_the_encoder(spark, tmp_path, documents):
     assert rows(stored.read(), "id", "embedding")[0] == ("1", [3])
 
 
+def test_a_collection_refuses_an_encoder_that_does_not_fit(spark, tmp_path, documents, requests):
+    SearchCollection(spark, str(tmp_path), index_words=False).index(documents(CORPUS))
+    other = SearchCollection(spark, str(tmp_path), Encoder("other", list, dims=3))
+    with pytest.raises(ValueError, match="dims 384, not 3"):
+        other.index(documents(CORPUS))
+    with pytest.raises(ValueError, match="encoder hashed-words, not other"):
+        other.search(requests("wind"))
+
+
 def test_indexing_nothing_writes_nothing(spark, tmp_path, documents):
     assert SearchCollection(spark, str(tmp_path)).index(documents({})).indexed == 0
     assert not any(tmp_path.iterdir())
@@ -134,6 +143,17 @@ def test_a_request_with_very_many_words_is_searched_whole(documents, requests):
     assert rows(hits[0]) == rows(hits[1]) != []
 
 
+def test_a_very_long_text_is_indexed_to_its_last_word(documents, requests):
+    text = " ".join(f"w{number % 100_000}" for number in range(500_000))
+    index = KeywordIndex.of(documents({1: f"{text} finale", 2: "other"}).repartition(2))
+    assert rows(index.postings.groupBy("doc_length", "term_count").count()) == [
+        (1, 1, 1),
+        (500_001, 1, 1),
+        (500_001, 5, 100_000),
+    ]
+    assert rows(keyword_search(index, valid_requests(requests("Finale"))), "project_id") == [(1,)]
+
+
 def test_misspelt_and_unfinished_words_are_understood(documents, requests):
     # The misspellings are made up for the test.
     asked = requests("ofshore turbnes", "sloar storage", "ocean photos", "cels", "sun", "photo xyz")
