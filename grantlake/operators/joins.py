@@ -1,16 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructType
 
 from grantlake.operators.concurrency import run_each
 from grantlake.operators.partitioning import shuffle_partitions, stable_draw
+from grantlake.session import size_setting
 
 # A key with more rows than this is split into pieces of about this size, but into no more than it
 # takes to cover all partitions evenly. Its rows are estimated from this many draws per piece.
@@ -81,7 +81,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
     size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
@@ -128,9 +128,3 @@ def _bytes(value: Column, data_type: DataType) -> Column:
         case _:
             return slot
     return F.coalesce(size, slot)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

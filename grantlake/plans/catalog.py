@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.operators.columns import select_or_null
 from grantlake.operators.joins import lookup
 from grantlake.plans.lake import Tables
 from grantlake.sources.scratch import materialize
 
-CATALOG_TABLES = (
-    "dim_project",
-    "dim_organization",
-    "fact_funding",
-    "dim_program",
-    "bridge_project_program",
-)
+# What is read from each gold table. A missing table counts as empty and a missing column as null.
+CATALOG_TABLES = {
+    "dim_project": "project_id string, title string, year int",
+    "dim_organization": "org_sk bigint, name string, country string",
+    "fact_funding": "project_id string, org_sk bigint, ec_contribution double, year int",
+    "dim_program": "program_id bigint, program_code string, program_name string",
+    "bridge_project_program": "project_id string, program_id bigint",
+}
 PAGE_SIZE = 1000
 
 
@@ -25,10 +27,8 @@ def project_catalog(
     ``country`` is trimmed and upper-cased, and keeps the projects with a participant there; their
     ``countries`` then hold only that one. With ``limit=None`` all rows come back, unsorted.
     """
-    projects = gold["dim_project"].select("project_id", "title", "year")
-    facts = gold["fact_funding"].select("project_id", "org_sk", "year")
-    programs = gold["bridge_project_program"]
-    organizations = gold["dim_organization"].select("org_sk", "country").dropna()
+    projects, organizations, facts, codes, programs = _star(gold)
+    facts, organizations = facts.drop("ec_contribution"), organizations.drop("name").dropna()
     newest_first = [F.desc_nulls_last("year"), F.asc_nulls_last("project_id")]
 
     if year is not None:
@@ -55,7 +55,7 @@ def project_catalog(
             .agg(F.sort_array(F.collect_set("country")).alias("countries"))
         )
         entries = projects.join(countries, "project_id", "left")
-    codes = gold["dim_program"].select("program_id", "program_code").distinct()
+    codes = codes.drop("program_name").distinct()
     catalog = entries.join(lookup(programs, codes, "program_id"), "project_id", "left").select(
         "project_id",
         "title",
@@ -70,10 +70,8 @@ def project_catalog(
 
 def star_join(gold: Tables) -> DataFrame:
     """Each project with every combination of its programme labels and its funding rows."""
-    projects = gold["dim_project"].select("project_id", "title", "year")
-    programs = lookup(gold["bridge_project_program"], gold["dim_program"], "program_id")
-    facts = gold["fact_funding"].select("project_id", "org_sk", "ec_contribution")
-    organizations = gold["dim_organization"].select("org_sk", "name", "country")
+    projects, organizations, facts, codes, bridge = _star(gold)
+    facts, programs = facts.drop("year"), lookup(bridge, codes, "program_id")
 
     # The fact is the side with frequent keys, so it leads the joins and is the one that gets split.
     # Projects without funding take part through a row of nulls.
@@ -89,3 +87,7 @@ def star_join(gold: Tables) -> DataFrame:
         *organizations.columns,
         "ec_contribution",
     )
+
+
+def _star(gold: Tables) -> list[DataFrame]:
+    return [select_or_null(gold[name], schema) for name, schema in CATALOG_TABLES.items()]

@@ -70,7 +70,9 @@ def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[Outco
     """Clean the named exports into silver. An empty or missing one leaves its tables alone."""
     files = known_files(files)
     names = [name for name, table in SILVER_TABLES.items() if table.source_file in files]
-    return run_each(lake.spark, lambda name: _store_silver(lake, name), names)
+    with scratch_scope(lake.spark):
+        exports = dict(zip(files, run_each(lake.spark, lake.export, files)))
+        return run_each(lake.spark, lambda name: _store_silver(lake, exports, name), names)
 
 
 def refresh_gold_for(lake: Lake, files: Iterable[str] | None) -> list[Outcome]:
@@ -119,10 +121,10 @@ def refresh_search(lake: Lake, encoder: Encoder = HASHING_ENCODER) -> Outcome:
     return Outcome("search", SEARCH_TABLE, report.indexed)
 
 
-def _store_silver(lake: Lake, name: str) -> Outcome:
+def _store_silver(lake: Lake, exports: Tables, name: str) -> Outcome:
     table = SILVER_TABLES[name]
     try:
-        rows = table.build(require(lake.export(table.source_file), LINE_NO))
+        rows = table.build(require(exports[table.source_file], LINE_NO))
     except MissingColumn as reason:
         return _skipped(name, reason)
     return _replace(lake, name, rows, None)

@@ -59,7 +59,7 @@ PARTICIPATION_CLEANING = {
 class ExportFormat:
     """How a provider's exports depart from the plain format.
 
-    Turn ``multiline`` off if no cell holds a line break, so that large files can be split.
+    Turn ``multiline`` off if no cell holds a line break, so that large files are split in place.
     ``date_formats`` are Spark patterns such as ``dd/MM/yyyy``.
     """
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,10 @@ def build_session(
     """Start or join a session. Leave ``master`` out to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName("grantlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``32m`` as a number of bytes."""
+    text = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -12,8 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from grantlake.functions.csv_text import QUOTED, csv_field_count
 from grantlake.operators.columns import LINE_NO, exact_column
+from grantlake.session import size_setting
 from grantlake.sources import filesystem
 from grantlake.sources.inline import inline_rows
+from grantlake.sources.splitting import cut_into_parts
 
 # Headers as the exports spell them, and the names that these columns have in the lake.
 # Any other header keeps its spelling.
@@ -47,6 +49,9 @@ HEADER_LINES = 32
 SPLIT_BITS = 20
 ROW_BITS = 33
 
+# A task holds a part in memory while it cuts a large file.
+MAX_PART_BYTES = 64 * 1024 * 1024
+
 MALFORMED = "_malformed_record"
 
 
@@ -60,14 +65,16 @@ def read_csv(
     fields are skipped, short ones are padded, and cells that are empty or among ``null_tokens``
     are null. A missing or empty export has no columns and no rows.
 
-    Quoted line breaks make a file unsplittable, so large exports should come in parts. With
-    ``multiline=False`` single files are split among tasks too.
+    A single large file is first cut into parts in scratch space. With ``multiline=False``, which
+    says that no cell holds a line break, Spark splits it without that copy.
     """
     if not filesystem.exists(spark, path):
         return spark.range(0).select()
     delimiter, header = _read_header(spark, path)
     if not header:
         return spark.range(0).select()
+    if multiline:
+        path = _in_parts(spark, path, delimiter)
 
     # Spark checks the header of every part against the schema, which cannot hold a name twice.
     checkable = len({name.lower() for name in header}) == len(header)
@@ -137,6 +144,12 @@ def _read_header(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     return delimiter, next(records, [])
 
 
+def _in_parts(spark: SparkSession, path: str, delimiter: str) -> str:
+    part_size = min(size_setting(spark, "spark.sql.files.maxPartitionBytes"), MAX_PART_BYTES)
+    size = filesystem.file_size(spark, path) if path.endswith(".csv") else 0
+    return cut_into_parts(spark, path, size, delimiter, part_size) if size > part_size else path
+
+
 def _part_positions(parsed: DataFrame, path: str) -> DataFrame:
     """Where each part starts, in MiB, when the parts are laid end to end in name order."""
     escaped = {unquote(name): name for name in map(posixpath.basename, parsed.inputFiles())}

@@ -4,6 +4,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -22,12 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes; 0 for a folder."""
+    filesystem, location = resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI that Spark would read or write for ``path``."""
     filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a result of `qualify`; tasks cannot reach Hadoop's."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The direct children of a folder. A file lists as itself, and a missing path as nothing."""
     filesystem, location = resolve(spark, folder)

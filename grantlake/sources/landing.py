@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import union_all
-from grantlake.sources.filesystem import qualify
+from grantlake.sources.filesystem import open_in_task, qualify
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def write_files(files: DataFrame, root: str) -> None:
     uri = qualify(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open(uri)
+        filesystem, base = open_in_task(uri)
         for batch in batches:
             times = batch["modified_at"].cast(pa.int64()).to_pylist()
             for at, micros in enumerate(times):
@@ -59,7 +59,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     uri = qualify(spark, root)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open(uri)
+        filesystem, base = open_in_task(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
@@ -73,10 +73,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return union_all(depths).where(~F.col("is_folder")).drop("is_folder")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
     return pa.record_batch(
         {

@@ -1,0 +1,100 @@
+"""Cutting one large CSV file into parts, since Spark cannot split a file with quoted line breaks.
+
+A line break ends a record if an even number of quotes precedes it. Each task examines one range of
+bytes under both assumptions, and the parities of the ranges before it then tell which one holds.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from grantlake.sources.filesystem import open_in_task, qualify
+from grantlake.sources.inline import inline_rows
+from grantlake.sources.scratch import scratch_folder
+
+# What may come before a header: a byte-order mark and empty lines.
+PREAMBLE = "\ufeff\r\n".encode()
+
+# ``cuts`` and ``is_sound`` have one entry for starting outside quotes and one for starting inside.
+RANGE_SCHEMA = "start bigint, quotes bigint, cuts array<bigint>, is_sound array<boolean>"
+NO_CUT = -1
+
+
+def cut_into_parts(
+    spark: SparkSession, path: str, size: int, delimiter: str, part_size: int
+) -> str:
+    """A scratch folder with the file's records in parts, each with the header.
+
+    If a stray quote makes the count unreliable, the answer is ``path`` itself.
+    """
+    uri = qualify(spark, path)
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch["id"].to_pylist()
+            yield pa.RecordBatch.from_pylist(
+                [_examine(uri, at, part_size, delimiter) for at in starts]
+            )
+
+    starts = spark.range(0, size, part_size, len(range(0, size, part_size)))
+    cuts, inside = [], 0
+    for found in sorted(starts.mapInArrow(examine, RANGE_SCHEMA).collect()):
+        if not found.is_sound[inside]:
+            return path
+        cuts.append(found.cuts[inside])
+        inside = (inside + found.quotes) % 2
+    cuts = sorted({*cuts, size} - {NO_CUT})
+    return _copy_parts(spark, uri, cuts) if len(cuts) > 2 else path
+
+
+def _examine(uri: str, start: int, length: int, delimiter: str) -> dict:
+    """The first record end in a range, and whether every opening quote starts a field."""
+    if start:
+        data = _read(uri, start - 1, start + length)
+        first = start
+    else:
+        head = _read(uri, 0, length)
+        data = b"\n" + head.lstrip(PREAMBLE)
+        first = len(head) - len(data) + 1
+    # ``data`` starts one byte early, so ``previous[i]`` is the byte before ``current[i]``.
+    previous = np.frombuffer(data, np.uint8)
+    current = previous[1:]
+    quotes, breaks = (np.flatnonzero(current == ord(mark)) for mark in '"\n')
+    parity = np.searchsorted(quotes, breaks) % 2
+    may_open = np.isin(previous[quotes], list(f'"\n{delimiter}'.encode()))
+    ends = [breaks[parity == inside] for inside in (0, 1)]
+    return {
+        "start": start,
+        "quotes": len(quotes),
+        "cuts": [first + int(found[0]) + 1 if len(found) else NO_CUT for found in ends],
+        "is_sound": [bool(may_open[inside::2].all()) for inside in (0, 1)],
+    }
+
+
+def _copy_parts(spark: SparkSession, uri: str, cuts: list[int]) -> str:
+    """Write the bytes between each two cuts after the header, which ends at the first cut."""
+    folder = scratch_folder(spark, "parts")
+    target, header_end = qualify(spark, folder), cuts[0]
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_in_task(target)
+        filesystem.create_dir(base)
+        for batch in batches:
+            for part in batch.to_pylist():
+                with filesystem.open_output_stream(f"{base}/{part['start']:020d}.csv") as stream:
+                    stream.write(_read(uri, 0, header_end))
+                    stream.write(_read(uri, part["start"], part["end"]))
+            yield batch
+
+    parts = inline_rows(spark, pairwise(cuts), "start bigint, end bigint").repartition(len(cuts))
+    parts.mapInArrow(copy, parts.schema).write.format("noop").mode("append").save()
+    return folder
+
+
+def _read(uri: str, start: int, end: int) -> bytes:
+    filesystem, path = open_in_task(uri)
+    with filesystem.open_input_file(path) as file:
+        return file.read_at(end - start, start)

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -113,6 +114,25 @@ def test_a_file_split_among_tasks_keeps_its_order(spark, setting, tmp_path):
         assert in_order(records) == [[str(n)] for n in range(count)]
 
 
+@pytest.mark.parametrize(
+    ("preamble", "ending", "stray"),
+    [("", "\n", ""), ("\ufeff\r\n", "\r\n", ""), ("", "\n", 'a 5" disk;b;c\n')],
+)
+def test_a_large_file_with_line_breaks_reads_the_same_in_parts(
+    spark, setting, tmp_path, preamble, ending, stray
+):
+    dice = random.Random(0)
+    records = [["".join(dice.choices('aé;"\n', k=9)) for _ in range(3)] for _ in range(300)]
+    records[100][1] = "a field longer than a part\n" * 200
+    path = tmp_path / "export.csv"
+    path.write_bytes((preamble + render(records, lineterminator=ending) + stray + "x;y").encode())
+    expected = [*records, *([stray.strip().split(";")] if stray else []), ["x", "y", None]]
+    with setting("spark.sql.files.maxPartitionBytes", "1k"):
+        in_parts = read_csv(spark, str(path))
+    assert in_order(in_parts) == expected
+    assert len(in_parts.inputFiles()) == 1 if stray else len(in_parts.inputFiles()) > 10
+
+
 def test_clashing_and_blank_headers_get_distinct_names():
     header = ["projectID", "projectId", "", "Title", "title", "title", "line_no"]
     expected = ["project_id", "projectId", "unnamed_2", "Title_3", "title", "title_5", "line_no_6"]

@@ -204,6 +204,7 @@ def test_exports_with_few_columns_give_what_can_be_built(lake, tmp_path):
     }
     assert rows(lake["dim_project"], "title", "year") == [("Same", 1999)]
     assert rows(lake["dim_topic"]) == [(1, "A")]
+    assert rows(project_catalog(lake)) == [(None, "Same", None, 1999, [])]
 
 
 def test_local_formats_are_read_when_asked_for(spark, tmp_path):
