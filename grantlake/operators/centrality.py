@@ -19,21 +19,22 @@ def membership_rank(
     to all their members. Going through the groups avoids listing pairs of members. Scores sum to 1.
     """
     memberships = materialize(memberships)
-    members, count = materialize_counted(_degrees(memberships, "member"))
-    with_degrees = lookup(memberships, members, "member")
-    groups = _degrees(memberships, "group")
-    links = materialize(lookup(with_degrees, groups, "group", spread_by=memberships.columns))
+    members, count = materialize_counted(_nodes(memberships, "member"))
+    groups = materialize(_nodes(memberships, "group"))
+    links = lookup(memberships, members, "member")
+    links = lookup(links, groups, "group", spread_by=memberships.columns)
+    links = materialize(links.drop("member", "group"))
 
     def hand_on(scores: DataFrame, source: str, target: str) -> DataFrame:
         """Split each source's score among its links; those of a busy source go to several tasks."""
         degree = F.col(f"{source}_degree")
         salts = F.ceil(degree / rows_per_salt)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-        shares = scores.select(source, (F.col("score") / degree).alias("share"), every_salt)
+        shares = scores.select(f"{source}_id", (F.col("score") / degree).alias("share"), every_salt)
         return (
-            links.withColumn("salt", F.pmod(F.xxhash64(target), salts))
-            .join(shares, [source, "salt"])
-            .groupBy(target, f"{target}_degree")
+            links.withColumn("salt", F.pmod(F.xxhash64(f"{target}_id"), salts))
+            .join(shares.hint("shuffle_hash"), [f"{source}_id", "salt"])
+            .groupBy(f"{target}_id", f"{target}_degree")
             .agg(F.sum("share").alias("score"))
         )
 
@@ -44,8 +45,11 @@ def membership_rank(
             scores = materialize(scores)
         received = hand_on(hand_on(scores, "member", "group"), "group", "member")
         scores = received.withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
-    return scores.select("member", F.col("member_degree").alias("groups"), "score")
+    named = members.join(scores.select("member_id", "score"), "member_id")
+    return named.select("member", F.col("member_degree").alias("groups"), "score")
 
 
-def _degrees(memberships: DataFrame, side: str) -> DataFrame:
-    return memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+def _nodes(memberships: DataFrame, side: str) -> DataFrame:
+    """Members or groups with their degree and a number, which joins faster than text."""
+    degrees = memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+    return degrees.withColumn(f"{side}_id", F.monotonically_increasing_id())

@@ -157,7 +157,11 @@ def _comparison(items: np.ndarray, metric: str) -> Callable[[np.ndarray], np.nda
 
     def euclidean(queries: np.ndarray) -> np.ndarray:
         squared = (queries**2).sum(axis=1, keepdims=True) + squares - 2 * (queries @ items.T)
-        return 1 - np.sqrt(np.maximum(squared, 0))
+        # That difference loses its digits for nearly equal vectors, so these are done directly.
+        close = squared < 1e-4 * squares
+        for row in np.flatnonzero(close.any(axis=1)):
+            squared[row, close[row]] = ((items[close[row]] - queries[row]) ** 2).sum(axis=1)
+        return 1 - np.sqrt(squared)
 
     return euclidean
 

@@ -158,7 +158,7 @@ def topic_funding_trend(tables: Tables) -> DataFrame:
 
 def top_organizations(tables: Tables, per_country: int = 10) -> DataFrame:
     """The best-funded organisations of each country, with their share of its funding."""
-    funded = (
+    funded = materialize(
         participations(tables["organizations_project"])
         .groupBy("organisation_id")
         .agg(

@@ -101,7 +101,7 @@ def refresh_plan(changed: DataFrame) -> DataFrame:
     )
     step = F.row_number().over(Window.partitionBy("folder_id").orderBy("position"))
     return (
-        changed.join(effects, "name")
+        changed.join(F.broadcast(effects), "name")
         .groupBy("folder_id", "layer", "table_name", "position")
         .agg(F.sort_array(F.collect_set("name")).alias("sources"))
         .select("folder_id", "layer", "table_name", "sources", step.alias("step"))

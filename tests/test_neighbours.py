@@ -50,6 +50,13 @@ def test_exact_search_over_many_batches(setting, items, queries, metric):
         assert rows(nearest(items, queries, Matching(7, metric))) == brute_force(metric)
 
 
+def test_a_long_vector_is_at_no_distance_from_itself(frame):
+    long = 1000 * np.random.default_rng(0).standard_normal((50, 384))
+    vectors = frame("item_id int, embedding array<float>", *enumerate(long.tolist()))
+    own = vectors.toDF("query_id", "embedding").withColumn("k", F.lit(1))
+    assert rows(nearest(vectors, own, Matching(1, "l2"))) == [(at, 1, at, 1) for at in range(50)]
+
+
 def test_too_many_queries_for_a_broadcast_are_tiled(items, queries, no_broadcast):
     found = nearest(items, queries, Matching(7))
     assert "CoGroups" in physical_plan(found)

@@ -2,13 +2,14 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators.concurrency import run_each
-from grantlake.sources.scratch import materialize, scratch_scope
+from grantlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from grantlake.sources.tables import MAX_FOLDERS, Table
 from tests.support import rows
 
@@ -74,6 +75,14 @@ def test_upserts_replace_whole_keys_through_compactions(frame, table):
     assert table.version().notes == {"step": step}
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(named, "stage").startswith("hdfs:///shared/grantlake/stage-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     outside = materialize(spark.range(1))
     with scratch_scope(spark):
