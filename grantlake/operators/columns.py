@@ -118,13 +118,15 @@ def infer_numbers(rows: DataFrame) -> DataFrame:
     return convert_present(rows, dict(compress(trials, passed)))
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in turn, each computed once per row.
 
     Catalyst inlines an ordinary column into later filters and lambdas, which then compute it again
     for every use or array element. It does not inline across a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -23,3 +23,8 @@ def run_each[Item, Result](
             for item in items
         ]
     return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *jobs: Callable) -> list:
+    """Like `run_each`, for different jobs that take no argument."""
+    return run_each(spark, lambda job: job(), jobs)

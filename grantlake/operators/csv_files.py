@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.csv_text import csv_cells, csv_delimiter, csv_field_count, csv_records
-from grantlake.operators.columns import with_column_once
+from grantlake.operators.columns import with_columns_once
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -61,16 +61,14 @@ def cell_named(name: Column) -> Column:
 
 def _split(files: DataFrame) -> DataFrame:
     lines, delimiter = F.col("_lines"), F.col("delimiter")
-    steps = {
-        "_lines": csv_records(F.col("content")),
-        "delimiter": csv_delimiter(F.get(lines, 0)),
-        "header": F.coalesce(csv_cells(F.get(lines, 0), delimiter), F.array()),
-        "_records": F.slice(lines, 2, F.size(lines)),
-        "_widths": F.transform("_records", lambda record: csv_field_count(record, delimiter)),
-    }
-    for name, value in steps.items():
-        files = with_column_once(files, name, value)
-    return files
+    return with_columns_once(
+        files,
+        _lines=csv_records(F.col("content")),
+        delimiter=csv_delimiter(F.get(lines, 0)),
+        header=F.coalesce(csv_cells(F.get(lines, 0), delimiter), F.array()),
+        _records=F.slice(lines, 2, F.size(lines)),
+        _widths=F.transform("_records", lambda record: csv_field_count(record, delimiter)),
+    )
 
 
 def _carried(files: DataFrame) -> list[str]:

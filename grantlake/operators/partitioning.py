@@ -1,8 +1,16 @@
-"""Spreading and drawing rows by a hash of their values, so that a repeated task does the same."""
+"""Placing rows in partitions and drawing from them, in ways that a repeated task reproduces."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+ROW_BITS = 33
+
+
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles have."""

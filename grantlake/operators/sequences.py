@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import LINE_NO
+from grantlake.operators.partitioning import row_in_partition
 from grantlake.operators.ranking import first_occurrences
 from grantlake.sources.scratch import materialize
 
-# ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
-ROW_MASK = 2**33 - 1
-
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number the rows without gaps by ``order``, which must tell all of them apart."""
@@ -55,5 +53,5 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_offset", F.monotonically_increasing_id().bitwiseAND(ROW_MASK))
+        .withColumn("_offset", row_in_partition())
     )

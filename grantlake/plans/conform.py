@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.coercion import to_amount, to_timestamp, to_year
 from grantlake.functions.dates import duration_days
 from grantlake.functions.text import trim_space
-from grantlake.operators.columns import with_column_once
+from grantlake.operators.columns import with_columns_once
 from grantlake.operators.csv_files import cell_named, first_usable, scan_files, usable_names
 from grantlake.operators.ranking import keep_first
 from grantlake.plans.gold import PROGRAMS, PROJECT_KEY_ALIASES, TOPICS
@@ -133,7 +133,7 @@ def conform_code_files(uploads: DataFrame) -> DataFrame:
 def _records(uploads: DataFrame, names: Column, *file_names: str) -> DataFrame:
     """The records of the named files, with the usable ``names`` of their header."""
     files = uploads.where(F.col("name").isin(*file_names)).select("upload_id", "name", "content")
-    return with_column_once(scan_files(files), "names", names)
+    return with_columns_once(scan_files(files), names=names)
 
 
 def _cleaned_cells(

@@ -7,12 +7,11 @@ raises and leaves each table either old or new, so running again completes the r
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from grantlake.operators.columns import LINE_NO, MissingColumn, present, require
-from grantlake.operators.concurrency import run_each
+from grantlake.operators.concurrency import run_each, run_together
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.lake import Lake, Tables
 from grantlake.plans.lineage import SEARCH_TABLE, downstream, known_files, layer_of
@@ -57,7 +56,8 @@ def refresh(
     def index() -> list[Outcome]:
         return [refresh_search(lake, encoder)] if SEARCH_TABLE in stale else []
 
-    return [*outcomes, *chain(*run_each(lake.spark, lambda step: step(), [publish, index]))]
+    published, indexed = run_together(lake.spark, publish, index)
+    return outcomes + published + indexed
 
 
 def refresh_tables(lake: Lake, files: Iterable[str] | None = None) -> list[Outcome]:
@@ -92,7 +92,7 @@ def refresh_gold(lake: Lake, tables: Iterable[str] | None = None) -> list[Outcom
 
 
 def build_gold(lake: Lake, inputs: Tables, names: Iterable[str]) -> list[Outcome]:
-    """Store exactly these gold tables, each as soon as those of them that it reads are stored."""
+    """Store exactly these gold tables, side by side unless one reads another."""
     waiting, outcomes = list(names), []
     while waiting:
         ready = [name for name in waiting if set(GOLD_TABLES[name].inputs).isdisjoint(waiting)]

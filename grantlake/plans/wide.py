@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import LINE_NO, union_all
-from grantlake.operators.concurrency import run_each
+from grantlake.operators.concurrency import run_together
 from grantlake.operators.joins import lookup
 from grantlake.operators.ranking import keep_first
 from grantlake.operators.sequences import number_rows
@@ -93,8 +93,10 @@ def wide_funding_fact(tables: Tables) -> DataFrame:
     An organisation's grant is divided evenly among its rows in the project, so amounts add up
     along any dimension. ``fact_id`` is only stable once the fact is stored.
     """
-    keys, priorities = run_each(
-        tables["project"].sparkSession, lambda step: step(tables), [project_keys, _priority_bridge]
+    keys, priorities = run_together(
+        tables["project"].sparkSession,
+        lambda: project_keys(tables),
+        lambda: _priority_bridge(tables),
     )
     bridges = {
         "topics": tables["bridge_project_topic"].withColumnRenamed("topic_id", "topic_sk"),

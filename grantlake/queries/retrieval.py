@@ -1,5 +1,7 @@
 """Jobs that answer the table of search requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,13 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches of each request, counted by country and by year."""
     extracts = Extracts(spark, data_dir)
     documents = _documents(extracts)
-    return facets.facet_counts(documents, postings_of(documents), _requests(extracts))
+    return facets.facet_counts(documents, partial(postings_of, documents), _requests(extracts))
 
 
 def search_funding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding and organisations behind the projects that hold all words of each request."""
     extracts = Extracts(spark, data_dir)
-    postings = postings_of(_documents(extracts))
+    postings = partial(postings_of, _documents(extracts))
     return facets.funding_summary(postings, shares_by_country(extracts), _requests(extracts))
 
 

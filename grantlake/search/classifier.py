@@ -31,7 +31,7 @@ def train(documents: DataFrame) -> DataFrame:
     A label scores its ``prior``, plus ``per_word`` for each known word of a text, plus the
     ``evidence`` of those of the words that were seen with it.
     """
-    seen = materialize(postings_of(documents, ["label"]).groupBy("term", "label").count())
+    seen = materialize(postings_of(documents, carried=["label"]).groupBy("term", "label").count())
     vocabulary = seen.select("term").distinct().count()
     smoothed_total = F.sum("count") + SMOOTHING * vocabulary
     per_label = (
@@ -47,7 +47,7 @@ def train(documents: DataFrame) -> DataFrame:
 def predict(model: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``predicted``: the best label that shares a word with the text, else the commonest."""
     commonest = model.where(F.col("term").isNull()).orderBy(F.desc("prior"), "label").first()
-    postings = postings_of(spread(documents, "project_id"), ["project_id"])
+    postings = postings_of(spread(documents, "project_id"), carried=["project_id"])
     words = postings.select("project_id", "term")
     # Under the null label every known word matches, which counts them in the same pass.
     weights = model.unionByName(model.select("term").distinct(), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
-from grantlake.search.keywords import matching_documents
+from grantlake.search.keywords import PostingsSource, matching_documents
 from grantlake.search.requests import FILTER_COLUMNS, passes_filter, valid_requests
 from grantlake.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def filter_report(documents: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def facet_counts(documents: DataFrame, postings: DataFrame, requests: DataFrame) -> DataFrame:
+def facet_counts(documents: DataFrame, postings: PostingsSource, requests: DataFrame) -> DataFrame:
     """The matches of each valid request by country and by year.
 
     A document matches if it passes the filter and shares a word; vector-only requests need none.
@@ -44,7 +44,7 @@ def facet_counts(documents: DataFrame, postings: DataFrame, requests: DataFrame)
     )
 
 
-def funding_summary(postings: DataFrame, shares: DataFrame, requests: DataFrame) -> DataFrame:
+def funding_summary(postings: PostingsSource, shares: DataFrame, requests: DataFrame) -> DataFrame:
     """The projects that hold all words of a valid request, with the participations behind them."""
     matches = materialize(
         matching_documents(postings, requests)

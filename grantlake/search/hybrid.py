@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.snippets import snippet
 from grantlake.functions.vectors import DIMS
-from grantlake.operators.concurrency import run_each
+from grantlake.operators.concurrency import run_together
 from grantlake.search.documents import DOCUMENT_COLUMNS
 from grantlake.search.keywords import KeywordIndex, keyword_search
 from grantlake.search.requests import best_hits, query_terms
@@ -37,11 +37,11 @@ def candidate_ranks(corpus: Corpus, requests: DataFrame, by_keyword: DataFrame)
 
     Rows have both ranks, null where a list lacks the document, and their fused ``score``.
     """
-    searches = [
-        lambda: vector_search(corpus.vectors, requests, corpus.metric, corpus.dims),
-        lambda: keyword_search(corpus.keywords, by_keyword).drop("score"),
-    ]
-    near, relevant = run_each(requests.sparkSession, lambda search: materialize(search()), searches)
+    near, relevant = run_together(
+        requests.sparkSession,
+        lambda: materialize(vector_search(corpus.vectors, requests, corpus.metric, corpus.dims)),
+        lambda: materialize(keyword_search(corpus.keywords, by_keyword).drop("score")),
+    )
     near = near.withColumn("vector_rank", F.col("rank"))
     relevant = relevant.withColumn("keyword_rank", F.col("rank"))
     return (

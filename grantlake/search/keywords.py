@@ -1,14 +1,15 @@
 """An inverted index over titles and abstracts, and BM25 ranking (Robertson and Zaragoza, 2009)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import tokens, words
-from grantlake.operators.columns import with_column_once
+from grantlake.operators.columns import with_columns_once
 from grantlake.operators.joins import lookup
 from grantlake.operators.partitioning import spread
 from grantlake.search.requests import FILTER_COLUMNS, best_hits, passes_filter, query_terms
@@ -30,19 +31,24 @@ POSTINGS_SCHEMA = (
     "term string, project_id bigint, country string, year int, doc_length bigint, term_count bigint"
 )
 
+# Gives the postings of the listed terms, or all postings for None.
+PostingsSource = Callable[[list[str] | None], DataFrame]
 
-def postings_of(documents: DataFrame, carried: Sequence[str] = IDENTITY) -> DataFrame:
+
+def postings_of(
+    documents: DataFrame, terms: list[str] | None = None, carried: Sequence[str] = IDENTITY
+) -> DataFrame:
     """One row per document and ``term``, with its ``term_count`` and the ``doc_length``."""
-    return _entries(documents, carried).where(F.col("term").isNotNull())
+    return _entries(documents, terms, carried).where(F.col("term").isNotNull())
 
 
-def postings_for(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """The postings of the terms in the ``term`` column of ``terms``."""
+def postings_for(source: PostingsSource, terms: DataFrame) -> DataFrame:
+    """The postings of the terms in the ``term`` column of ``terms``, computed once."""
     distinct = terms.select("term").distinct()
     few = [row.term for row in distinct.take(MAX_PUSHED_TERMS + 1)]
     if len(few) <= MAX_PUSHED_TERMS:
-        return postings.where(F.col("term").isin(few))
-    return lookup(materialize(postings), distinct, "term", "left_semi")
+        return materialize(source(few))
+    return materialize(lookup(source(None), distinct, "term", "left_semi"))
 
 
 def document_counts(postings: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def request_terms(requests: DataFrame) -> DataFrame:
 class KeywordIndex:
     """Postings with the statistics of the whole corpus, documents without words included."""
 
-    postings: DataFrame
+    source: PostingsSource
     documents: int
     total_length: int
 
@@ -70,7 +76,12 @@ class KeywordIndex:
     def of(cls, documents: DataFrame) -> Self:
         """An index that is not stored. Searching it builds only the postings that are asked for."""
         count, length = documents.agg(F.count("*"), F.sum(F.size(words(_text())))).first()
-        return cls(postings_of(documents), count, length or 0)
+        return cls(partial(postings_of, documents), count, length or 0)
+
+    @property
+    def postings(self) -> DataFrame:
+        """All postings."""
+        return self.source(None)
 
     @property
     def mean_length(self) -> float:
@@ -99,8 +110,12 @@ class StoredKeywordIndex:
         """The index as it is now; empty if it was never written."""
         version = self.table.version()
         postings = self.table.read(version).where(F.col("term").isNotNull())
+
+        def source(terms: list[str] | None) -> DataFrame:
+            return postings if terms is None else postings.where(F.col("term").isin(terms))
+
         notes = version.notes
-        return KeywordIndex(postings, notes.get("documents", 0), notes.get("total_length", 0))
+        return KeywordIndex(source, notes.get("documents", 0), notes.get("total_length", 0))
 
     def update(self, documents: DataFrame) -> KeywordIndex:
         """Index new and changed documents. Postings and statistics change in one commit."""
@@ -114,7 +129,7 @@ class StoredKeywordIndex:
             "documents": before.documents + (count or 0),
             "total_length": before.total_length + (length or 0),
         }
-        entries = _entries(documents, IDENTITY).sortWithinPartitions("term")
+        entries = _entries(documents, None, IDENTITY).sortWithinPartitions("term")
         self.table.upsert(entries, ["project_id"], notes)
         return self.load()
 
@@ -122,7 +137,7 @@ class StoredKeywordIndex:
 def keyword_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
     """Each valid request's ``k`` best documents by BM25. Any of its words may match."""
     terms = request_terms(requests)
-    postings = materialize(postings_for(index.postings, terms))
+    postings = postings_for(index.source, terms)
     # With a document's postings in one task, its scores are summed and cut to the best ones there.
     return best_hits(
         lookup(spread(postings, "project_id"), [document_counts(postings), terms], "term")
@@ -132,10 +147,10 @@ def keyword_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
     )
 
 
-def matching_documents(postings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every document that passes a request's filter and holds one of its terms, or ``has_all``."""
+def matching_documents(postings: PostingsSource, requests: DataFrame) -> DataFrame:
+    """The documents within a request's filter that hold any of its terms, with ``has_all``."""
     terms = request_terms(requests)
-    found = spread(materialize(postings_for(postings, terms)), "project_id")
+    found = spread(postings_for(postings, terms), "project_id")
     return (
         lookup(found, terms, "term")
         .where(passes_filter())
@@ -159,24 +174,27 @@ def term_changes(before: KeywordIndex, after: KeywordIndex) -> DataFrame:
     )
 
 
-def _entries(documents: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _entries(documents: DataFrame, terms: list[str] | None, carried: Sequence[str]) -> DataFrame:
     """For each document a row with a null term, and then its postings.
 
     Counts are the lengths of the runs in a document's sorted tokens, so nothing is shuffled.
     """
-    ordered, run, end = F.col("tokens"), F.col("run"), F.col("end")
-    positions = F.sequence(F.lit(0), F.size(ordered))
-    ends = F.filter(
-        positions, lambda at: (at == 0) | ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
-    )
-    tokenized = with_column_once(documents, "tokens", F.sort_array(tokens(_text())))
-    runs = with_column_once(tokenized, "ends", ends).select(
-        "*", F.posexplode("ends").alias("run", "end")
+    everything, ordered, run, end = map(F.col, ("tokens", "ordered", "run", "end"))
+
+    def is_run_end(at: Column) -> Column:
+        return (at == 0) | ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+
+    wanted = everything if terms is None else F.filter(everything, lambda token: token.isin(terms))
+    tokenized = with_columns_once(
+        documents,
+        tokens=tokens(_text()),
+        ordered=F.sort_array(wanted),
+        ends=F.filter(F.sequence(F.lit(0), F.size(ordered)), is_run_end),
     )
-    return runs.select(
+    return tokenized.select("*", F.posexplode("ends").alias("run", "end")).select(
         F.get(ordered, end - 1).alias("term"),
         *carried,
-        F.size(ordered).cast("bigint").alias("doc_length"),
+        F.size(everything).cast("bigint").alias("doc_length"),
         (end - F.get("ends", run - 1)).cast("bigint").alias("term_count"),
     )
 

@@ -45,8 +45,11 @@ def typo_tolerant_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
     )
     vocabulary = materialize(document_counts(index.postings))
     readings = materialize(word_readings(words.select("word", "is_last").distinct(), vocabulary))
-    terms = lookup(words, readings, ["word", "is_last"])
-    postings = spread(materialize(postings_for(index.postings, readings)), "project_id")
+    # All readings of a word count as being as common as the commonest, or else a rare misspelling
+    # in the documents would outrank the word that was meant.
+    commonest = readings.groupBy("word", "is_last").agg(F.max("doc_count").alias("doc_count"))
+    terms = lookup(readings.drop("doc_count"), [commonest, words], ["word", "is_last"])
+    postings = spread(postings_for(index.source, readings), "project_id")
     score = index.term_score() * F.pow(F.lit(DISCOUNT), "cost")
     scored = (
         lookup(postings, terms, "term")
@@ -64,11 +67,7 @@ def typo_tolerant_search(index: KeywordIndex, requests: DataFrame) -> DataFrame:
 
 
 def word_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The terms that each ``word`` may stand for, with their ``cost``.
-
-    All readings of a word get the ``doc_count`` of the commonest, or else a rare misspelling in the
-    documents would outrank the word that was meant.
-    """
+    """The terms that each ``word`` may stand for, with their ``doc_count`` and ``cost``."""
     same_word = Window.partitionBy("word", "is_last")
     corrected = (
         _within_reach(words, vocabulary)
@@ -78,11 +77,8 @@ def word_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     return (
         corrected.unionByName(_completions(words.where("is_last"), vocabulary))
-        .groupBy("word", "is_last", "term")
-        .agg(
-            F.min("cost").alias("cost"),
-            F.max(F.max("doc_count")).over(same_word).alias("doc_count"),
-        )
+        .groupBy("word", "is_last", "term", "doc_count")
+        .agg(F.min("cost").alias("cost"))
     )
 
 

@@ -12,9 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from grantlake.functions.csv_text import QUOTED, csv_field_count
 from grantlake.operators.columns import LINE_NO, exact_column
+from grantlake.operators.partitioning import ROW_BITS, row_in_partition
 from grantlake.session import size_setting
 from grantlake.sources import filesystem
-from grantlake.sources.inline import inline_rows
+from grantlake.sources.inline import inline_rows, no_table
 from grantlake.sources.splitting import cut_into_parts
 
 # Headers as the exports spell them, and the names that these columns have in the lake.
@@ -44,10 +45,8 @@ COLUMN_NAMES = {
 # A header is looked for in this many leading lines, as quoted names may hold line breaks.
 HEADER_LINES = 32
 
-# ``line_no`` holds the position of a file split, in MiB, above the 33 bits in which
-# ``monotonically_increasing_id`` counts the rows of a task.
+# ``line_no`` is the position of a file split in MiB, followed by the row's place in its task.
 SPLIT_BITS = 20
-ROW_BITS = 33
 
 # A task holds a part in memory while it cuts a large file.
 MAX_PART_BYTES = 64 * 1024 * 1024
@@ -69,10 +68,10 @@ def read_csv(
     says that no cell holds a line break, Spark splits it without that copy.
     """
     if not filesystem.exists(spark, path):
-        return spark.range(0).select()
+        return no_table(spark)
     delimiter, header = _read_header(spark, path)
     if not header:
-        return spark.range(0).select()
+        return no_table(spark)
     if multiline:
         path = _in_parts(spark, path, delimiter)
 
@@ -85,6 +84,8 @@ def read_csv(
         schema=StructType([StructField(name, StringType()) for name in [*fields, MALFORMED]]),
         sep=delimiter,
         escape='"',
+        # The default is NUL, which the parser would then drop from cells. This is a non-character.
+        charToEscapeQuoteEscaping="\uffff",
         header=True,
         enforceSchema=not checkable,
         multiLine=multiline,
@@ -99,7 +100,7 @@ def read_csv(
         MALFORMED,
         F.col("_metadata.file_name").alias("_part"),
         F.shiftright("_metadata.file_block_start", SPLIT_BITS).alias("_split"),
-        F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("_row"),
+        row_in_partition().alias("_row"),
     )
 
     # Spark marks short and long records alike as malformed; their raw text tells them apart.

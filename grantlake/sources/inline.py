@@ -13,3 +13,8 @@ def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def no_table(spark: SparkSession) -> DataFrame:
+    """What a missing table or export reads as: no columns and no rows."""
+    return spark.range(0).select()

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from grantlake.operators.columns import union_all
 from grantlake.sources import filesystem
-from grantlake.sources.inline import inline_rows
+from grantlake.sources.inline import inline_rows, no_table
 from grantlake.sources.scratch import write_counted
 
 # Upserts are folded together once a table has more folders than this.
@@ -60,7 +60,7 @@ class Table:
             return self._newest_rows(list(version.folders), version.schema, version.key)
         if self.schema:
             return inline_rows(self.spark, [], self.schema)
-        return self.spark.range(0).select()
+        return no_table(self.spark)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Replace all rows and return their number. ``notes`` are saved in the same commit."""

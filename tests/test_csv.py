@@ -13,7 +13,7 @@ from grantlake.operators.csv_files import describe_files, scan_files
 from grantlake.sources.bronze import lake_names, read_csv
 from tests.support import physical_plan, rows
 
-CELLS = st.text(alphabet='ab ;,"\\\né🌱', max_size=6)
+CELLS = st.text(alphabet='ab ;,#"\\\n\0é🌱', max_size=6)
 TABLES = st.lists(st.lists(CELLS, min_size=3, max_size=3), max_size=8)
 
 

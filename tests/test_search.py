@@ -16,7 +16,6 @@ from grantlake.search.keywords import (
     KeywordIndex,
     StoredKeywordIndex,
     keyword_search,
-    postings_for,
 )
 from grantlake.search.requests import REQUEST_SCHEMA, valid_requests
 from grantlake.search.semantic import fit_model, load_model, save_model
@@ -128,9 +127,9 @@ def test_an_updated_keyword_index_equals_a_fresh_one(spark, tmp_path, documents)
         assert (updated.documents, updated.mean_length) == (6, fresh.mean_length)
 
 
-def test_search_terms_reach_the_scan_of_a_stored_index(spark, frame, tmp_path, documents, capsys):
+def test_search_terms_reach_the_scan_of_a_stored_index(spark, tmp_path, documents, capsys):
     index = StoredKeywordIndex(spark, str(tmp_path)).update(documents(CORPUS))
-    postings_for(index.postings, frame("term string", ("wind",))).explain("formatted")
+    index.source(["wind"]).explain("formatted")
     assert "EqualTo(term,wind)" in capsys.readouterr().out
 
 
