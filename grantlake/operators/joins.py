@@ -98,7 +98,7 @@ def _hot_keys(
     """
     most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     return (
-        rows.where(stable_draw(*spread_by) < DRAWS_PER_SALT / rows_per_salt)
+        rows.where(stable_draw("frequency", *spread_by) < DRAWS_PER_SALT / rows_per_salt)
         .groupBy(F.xxhash64(*keys).alias("_hot"))
         .agg(F.least(F.ceil(F.count("*") / DRAWS_PER_SALT), most_salts).alias("_salts"))
         .where(F.col("_salts") > 1)

@@ -50,7 +50,7 @@ def fit_cells(vectors: DataFrame, count: int, cells: int, tolerance: float = 0.0
     """
     anchors = seed_centres(vectors, count, cells)
     if (share := WARM_UP_PER_CELL * len(anchors) / count) < WARM_UP_SHARE:
-        drawn = materialize_counted(vectors.where(stable_draw("item_id") < share))
+        drawn = materialize_counted(vectors.where(stable_draw("warm-up", "item_id") < share))
         anchors = _converge(*drawn, anchors, tolerance / 2).centres
     return _converge(vectors, count, anchors, tolerance)
 
@@ -58,7 +58,7 @@ def fit_cells(vectors: DataFrame, count: int, cells: int, tolerance: float = 0.0
 def seed_centres(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
     """Starting centres, fitted to a sample of bounded size."""
     cells = min(cells, MAX_CELLS)
-    sample = stable_sample(vectors, count, cells * SAMPLE_PER_CELL)
+    sample = stable_sample(vectors, count, cells * SAMPLE_PER_CELL, "seeds")
     return centres_of(sample.select("embedding").toArrow(), cells)
 
 
@@ -81,10 +81,11 @@ def centres_of(drawn: pa.Table, cells: int) -> np.ndarray:
     return centres
 
 
-def stable_sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
+def stable_sample(vectors: DataFrame, count: int, size: int, purpose: str) -> DataFrame:
     """Up to ``size`` of ``count`` rows, the same ones in the same order in every run."""
-    likely = vectors.where(stable_draw("item_id") <= (2 * size + 32) / count)
-    return likely.orderBy(stable_draw("item_id"), "item_id").limit(size)
+    draw = stable_draw(purpose, "item_id")
+    likely = vectors.where(draw <= (2 * size + 32) / count)
+    return likely.orderBy(draw, "item_id").limit(size)
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:

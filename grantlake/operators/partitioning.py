@@ -26,9 +26,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
-def stable_draw(*columns: str) -> Column:
+def stable_draw(purpose: str, *columns: str) -> Column:
     """A number from 0 to 1 that looks random but depends on these columns alone.
 
-    Unlike ``sample``, a filter on it is pushed below aggregations and joins.
+    Draws for different purposes are independent. Unlike ``sample``, a filter on one is pushed
+    below aggregations and joins.
     """
-    return F.xxhash64(*columns) / 2.0**64 + 0.5
+    return F.xxhash64(F.lit(purpose), *columns) / 2.0**64 + 0.5

@@ -66,8 +66,9 @@ def all_neighbours(
 def sampled_neighbours(vectors: DataFrame, count: int, k: int) -> DataFrame:
     """The exact ``k`` neighbours (``item_id``) of `CALIBRATION_SAMPLE` vectors (``query_id``)."""
     items = vectors.select("item_id", "embedding")
-    sample = stable_sample(items, count, CALIBRATION_SAMPLE).toDF("query_id", "embedding")
-    found = nearest(items, materialize(sample).withColumn("k", F.lit(k + 1)), Matching(k + 1))
+    sample = materialize(stable_sample(items, count, CALIBRATION_SAMPLE, "calibration"))
+    queries = sample.toDF("query_id", "embedding").withColumn("k", F.lit(k + 1))
+    found = nearest(items, queries, Matching(k + 1))
     pairs = found.select("query_id", "item_id")
     return materialize(pairs.where(F.col("query_id") != F.col("item_id")))
 
@@ -110,7 +111,7 @@ def _part_centres(routed: DataFrame, cell_rows: int) -> DataFrame:
     members = _as_items(routed)
     parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(MAX_CELLS))
     sizes = materialize(members.groupBy("cell_id").count().withColumn("parts", parts))
-    is_drawn = stable_draw("item_id") * F.col("count") <= F.col("parts") * SAMPLE_PER_CELL
+    is_drawn = stable_draw("parts", "item_id") <= F.col("parts") * SAMPLE_PER_CELL / F.col("count")
 
     def divide(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
         centres = centres_of(sample.sort_by("item_id"), sample["parts"][0].as_py())

@@ -33,21 +33,18 @@ def conform_project_files(uploads: DataFrame) -> DataFrame:
         return cell_named(first_usable(names, *candidates))
 
     has_key = first_usable(names, "projectID", "id").isNotNull()
-    cleaned = (
-        _records(uploads, usable, "project.csv")
-        .select(
-            "upload_id",
-            "record_no",
-            trim_space(field("projectID", "id")).alias("project_id"),
-            field("title").alias("title"),
-            field("status").alias("status"),
-            to_timestamp(field("startDate")).alias("start_date"),
-            to_timestamp(field("endDate")).alias("end_date"),
-            to_amount(field("totalCost")).alias("total_cost"),
-            to_year(field("year")).alias("stated_year"),
-            F.array_contains(names, "year").alias("states_year"),
-            F.when(~has_key, _cleaned_cells(names, PROJECT_CLEANING)).alias("whole_record"),
-        )
+    cleaned = _records(uploads, usable, "project.csv").select(
+        "upload_id",
+        "record_no",
+        trim_space(field("projectID", "id")).alias("project_id"),
+        field("title").alias("title"),
+        field("status").alias("status"),
+        to_timestamp(field("startDate")).alias("start_date"),
+        to_timestamp(field("endDate")).alias("end_date"),
+        to_amount(field("totalCost")).alias("total_cost"),
+        to_year(field("year")).alias("stated_year"),
+        F.array_contains(names, "year").alias("states_year"),
+        F.when(~has_key, _cleaned_cells(names, PROJECT_CLEANING)).alias("whole_record"),
     )
     year = F.when(F.col("states_year"), F.col("stated_year")).otherwise(F.year("start_date"))
     return keep_first(cleaned, ["upload_id", "project_id", "whole_record"], ["record_no"]).select(

@@ -14,11 +14,13 @@ from grantlake.sources.tables import Table
 LAST_RUN = "2025-07-01 00:00:00"
 
 
-def land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_uploads(
+    spark: SparkSession, data_dir: str, max_bytes: int = uploads.MAX_UPLOAD_BYTES
+) -> DataFrame:
     """Check uploads by name and size, store the accepted ones in their folders, and report."""
     received = _uploads(spark, data_dir)
-    uploads.store_uploads(received, scratch_folder(spark, "landing"))
-    return uploads.landing_report(received)
+    uploads.store_uploads(received, scratch_folder(spark, "landing"), max_bytes)
+    return uploads.landing_report(received, max_bytes)
 
 
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """An inverted index over titles and abstracts, and BM25 ranking (Robertson and Zaragoza, 2009)."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -125,9 +125,13 @@ class StoredKeywordIndex:
         gained = documents.select(F.lit(1).alias("count"), F.size(words(_text())).alias("length"))
         changes = gained.union(replaced.select(F.lit(-1), -F.col("doc_length")))
         count, length = changes.agg(F.sum("count"), F.sum("length")).first()
+        after = replace(
+            before,
+            documents=before.documents + (count or 0),
+            total_length=before.total_length + (length or 0),
+        )
         notes = {
-            "documents": before.documents + (count or 0),
-            "total_length": before.total_length + (length or 0),
+            name: getattr(after, name) for name in ("documents", "total_length", "mean_length")
         }
         entries = _entries(documents, None, IDENTITY).sortWithinPartitions("term")
         self.table.upsert(entries, ["project_id"], notes)

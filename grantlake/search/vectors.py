@@ -93,7 +93,7 @@ class CellIndex:
             return _as_hits(nearest(members, queries, _matching("cosine")))
 
         centres = self._centres()
-        ranked = with_nearest_cells(queries, centres, len(centres)).select(
+        ranked = with_nearest_cells(spread(queries, "query_id"), centres, len(centres)).select(
             "query_id", "k", *FILTER_COLUMNS, F.posexplode("cells").alias("position", "cell_id")
         )
         nearer = Window.partitionBy("query_id").orderBy("position")

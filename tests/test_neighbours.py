@@ -10,6 +10,7 @@ from grantlake.operators.kmeans import fit_cells
 from grantlake.operators.matrices import unit_rows
 from grantlake.operators.neighbours import METRICS, Matching, nearest, nearest_in_cells
 from grantlake.operators.self_join import all_neighbours
+from grantlake.search.graph import GraphIndex
 from tests.support import physical_plan, rows
 
 # Small whole numbers give many equal vectors and tied similarities.
@@ -121,3 +122,12 @@ def test_the_self_join_gives_as_many_neighbours_as_there_are(frame, count):
 @pytest.mark.parametrize("make", [shapeless, clusters_with_outliers])
 def test_cells_are_divided_again_when_too_many_are_needed(frame, make):
     check_self_join(frame, make(), cell_rows=25, max_cells=4)
+
+
+def test_a_graph_with_large_upper_layers_is_walked_to_the_nearest_vectors(spark, frame, tmp_path):
+    points, targets = np.split(np.random.default_rng(0).standard_normal((36_020, 6)), [36_000])
+    index = GraphIndex(spark, str(tmp_path), dims=6)
+    index.build(frame("id int, embedding array<float>", *enumerate(points.tolist())))
+    requests = frame("request_id int, embedding array<float>", *enumerate(targets.tolist()))
+    found = rows(index.search(requests.withColumn("k", F.lit(1))), "request_id", "id")
+    assert found == list(enumerate((targets @ unit_rows(points).T).argmax(axis=1)))
