@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlake.plans.audits import unique_key_audit
-from grantlake.plans.catalog import project_catalog
-from grantlake.plans.funding import fact_funding_once
+from grantlake.plans.catalog import project_catalog, star_join
+from grantlake.plans.funding import fact_funding_once, top_organizations
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.inspection import (
     change_report,
@@ -29,11 +29,12 @@ from grantlake.plans.refresh import (
 from grantlake.plans.silver import SILVER_TABLES, ExportFormat
 from grantlake.plans.wide import WIDE_TABLES
 from grantlake.queries.extracts import Extracts
+from grantlake.queries.statements import statement
 from grantlake.search.encoders import Encoder
 from grantlake.sources.warehouse import Warehouse
 from grantlake.streaming.watcher import BronzeWatcher
 from tests.exports import EXPORTS, write_exports
-from tests.support import rows
+from tests.support import assert_same_result, rows
 
 LATER = 1_800_000_000
 
@@ -52,6 +53,13 @@ def built(spark, tmp_path_factory):
     return lake
 
 
+@pytest.fixture(scope="module")
+def odd_lake(spark, odd_dir):
+    lake = Extracts(spark, odd_dir).store_silver(SILVER_TABLES)
+    refresh_gold(lake)
+    return lake
+
+
 def written(outcomes):
     return {outcome.table_name for outcome in outcomes if outcome.rows is not None}
 
@@ -217,9 +225,13 @@ def test_local_formats_are_read_when_asked_for(spark, tmp_path):
         assert rows(lake["project"], "status", "duration_days", "total_cost") == [expected]
 
 
-def test_joining_the_wide_star_neither_loses_nor_multiplies_funding(spark, odd_dir):
-    lake = Extracts(spark, odd_dir).store_silver(SILVER_TABLES)
-    refresh_gold(lake)
+@pytest.mark.parametrize("report", [star_join, fact_funding_once, top_organizations])
+def test_reports_are_the_same_on_a_stored_lake(odd_lake, odd_dir, report):
+    assert_same_result(report(odd_lake), odd_dir, statement(report.__name__))
+
+
+def test_joining_the_wide_star_neither_loses_nor_multiplies_funding(odd_lake):
+    lake = odd_lake
     assert written(refresh_wide_star(lake)) == set(WIDE_TABLES)
     fact = lake["wide_funding_fact"]
     for dimension in (lake[name] for name in WIDE_TABLES if name.startswith("dim")):
