@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType
 
-from grantlake.operators.concurrency import run_each
 from grantlake.operators.partitioning import shuffle_partitions, stable_draw
 from grantlake.session import size_setting
 
@@ -22,8 +20,6 @@ DRAWS_PER_SALT = 50
 # one part in this many of all rows.
 MAX_HOT_KEYS = 100_000
 
-WORD_BYTES = 8
-
 
 def lookup(
     rows: DataFrame,
@@ -34,13 +30,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to tables with few rows per key.
 
-    A side that is measured to be small is broadcast. Otherwise the frequent keys of ``rows`` are
+    A side whose files are small is broadcast. Otherwise the frequent keys of ``rows`` are
     split by a hash of ``spread_by``, by default all text and integer columns, and the side's rows
     for these keys are repeated for every piece. ``how`` is inner, left, left_semi or left_anti.
     """
     sides = [sides] if isinstance(sides, DataFrame) else sides
     keys = [key] if isinstance(key, str) else list(key)
-    if all(run_each(rows.sparkSession, fits_broadcast, sides)):
+    if all(map(fits_broadcast, sides)):
         return reduce(lambda left, side: left.join(F.broadcast(side), keys, how), sides, rows)
     return salted_join(rows, sides, keys, how, spread_by)
 
@@ -80,12 +76,12 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size comes from the statistics of the files that they read, so nothing is computed.
+    """
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if limit < 0:
-        return False
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
-    return (size or 0) <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def _hot_keys(
@@ -111,20 +107,3 @@ def _stable_columns(rows: DataFrame) -> list[str]:
     """Columns safe to salt by. A floating-point sum may differ when a lost task is run again."""
     stable = (StringType, IntegralType)
     return [field.name for field in rows.schema if isinstance(field.dataType, stable)]
-
-
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """The approximate size of a value in Spark's row format."""
-    slot = F.lit(WORD_BYTES).cast("bigint")
-    match data_type:
-        case StringType():
-            size = slot + F.octet_length(value)
-        case StructType():
-            size = reduce(add, (_bytes(value[f.name], f.dataType) for f in data_type), slot)
-        case ArrayType(elementType=NumericType()):
-            size = slot + slot * F.array_size(value)
-        case ArrayType(elementType=element):
-            size = F.aggregate(value, slot, lambda total, item: total + _bytes(item, element))
-        case _:
-            return slot
-    return F.coalesce(size, slot)
