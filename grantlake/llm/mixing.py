@@ -149,11 +149,12 @@ class Memberships:
             log.warning("The mix misses its targets by %.1f%%", 100 * missed / sum(targets))
 
         posterior = F.map_from_arrays(_literal(self.domains, "string"), "posterior")
-        rated = rows.select(
-            "doc_id", "source", "n_tokens", posterior.alias("posterior"), rate.alias("rate")
-        )
         extra = stable_draw("mixing", "doc_id") < F.col("rate") % 1
-        return rated.withColumn("copies", F.floor("rate") + extra.cast("int"))
+        return (
+            rows.withColumn("rate", rate)
+            .withColumns({"posterior": posterior, "copies": F.floor("rate") + extra.cast("int")})
+            .drop("slot")
+        )
 
     def _rate(self, start: float, steps: list[list[float]], max_rate: float) -> Column:
         """A document's rate after these steps, each projected back onto the allowed range."""
@@ -170,7 +171,8 @@ class Memberships:
         rated = profiles.withColumn("n", F.col("n") * rate)
         sums = rated.groupBy("slot").agg(F.sum("n"), *self._by_domain(F.col("n")))
         totals = [0.0] * (len(self.domains) + 1 + named_sources)
-        for slot, totals[slot], *by_domain in sorted(sums.collect()):
+        for slot, of_source, *by_domain in sorted(sums.collect()):
+            totals[slot] = of_source
             for at, tokens in enumerate(by_domain):
                 totals[at] += tokens
         return totals
