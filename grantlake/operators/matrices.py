@@ -5,10 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Partial sums are shuffled in slabs of this many matrix rows, so that many tasks add them up.
 SLAB_ROWS = 256
 
+# A task adds up at most this many versions of a slab.
+FAN_IN = 64
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row, in double precision, for each of one or more vectors of equal width."""
@@ -38,28 +42,35 @@ def sum_over_batches(
 ) -> np.ndarray:
     """A matrix of fixed ``shape`` to which ``accumulate`` has added every batch of ``rows``.
 
-    Each task fills its own matrix and a shuffle adds them up, so only one matrix is collected.
+    Each task fills its own matrix and a tree of shuffles adds them up, so only one is collected.
+    Pass stored rows.
     """
 
     def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
-        for batch in batches:
+        total, task = np.zeros(shape, dtype), 0
+        for batch in filter(len, batches):
             accumulate(batch, total)
+            task = batch["_task"][0].as_py()
         for start in range(0, len(total), SLAB_ROWS):
             slab = total[start : start + SLAB_ROWS]
             if slab.any():
-                yield pa.record_batch({"start": [start], "slab": [slab.tobytes()]})
+                yield pa.record_batch({"start": [start], "task": [task], "slab": [slab.tobytes()]})
 
     def add_up(
-        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         parts = (
             np.frombuffer(slab.as_buffer(), dtype) for batch in batches for slab in batch["slab"]
         )
-        yield pa.record_batch({"start": [key[0].as_py()], "slab": [sum(parts).tobytes()]})
+        start, task = (value.as_py() for value in key)
+        yield pa.record_batch({"start": [start], "task": [task], "slab": [sum(parts).tobytes()]})
 
-    schema = "start bigint, slab binary"
-    summed = rows.mapInArrow(slabs, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
+    schema, tasks = "start bigint, task bigint, slab binary", rows.rdd.getNumPartitions()
+    partial = rows.withColumn("_task", F.spark_partition_id()).mapInArrow(slabs, schema)
+    while tasks > 1:
+        grouped = partial.withColumn("task", F.expr(f"task div {FAN_IN}")).groupBy("start", "task")
+        partial, tasks = grouped.applyInArrow(add_up, schema), tasks / FAN_IN
+    summed = partial.toArrow()
     result = np.zeros(shape, dtype)
     for start, slab in zip(summed["start"].to_pylist(), summed["slab"].to_pylist()):
         result[start : start + SLAB_ROWS] = np.frombuffer(slab, dtype).reshape(-1, shape[1])
