@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams with naive Bayes scaling (Wang and Manning, 2012).
 
-A feature says whether an n-gram occurs anywhere in the lower-cased text, and is scaled by its
-log-count ratio between toxic and other texts. A logistic regression weighs the features. Scoring
-is a map over the texts, without a shuffle.
+A feature is the damped density of an n-gram in the whole lower-cased text, scaled by its log-count
+ratio between toxic and other texts. A logistic regression weighs the features. Density, unlike
+presence, keeps the chance matches in a long text from adding up. Scoring is a map over the texts,
+without a shuffle.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,36 +16,55 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.batches import PIECE_BYTES, as_bytes, per_text, portions
+from grantlake.llm.batches import as_bytes, per_text, portions
 from grantlake.llm.labelled import labelled_texts
+from grantlake.operators.matrices import sum_over_batches
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 
-# An n-gram is a feature if the G statistic of its tie to the label is at least this.
-MIN_EVIDENCE = 12.0
+# Features are chosen among this many of the commonest n-grams of the toxic training texts. One
+# needs this log-count ratio and this G statistic, counting so many occurrences of each text.
+CANDIDATES = 1 << 19
+MIN_RATIO, MIN_EVIDENCE, COUNTED_OCCURRENCES = 1.0, 24.0, 8
 
-COUNTED_AT_ONCE = 1 << 22
+# Densities are per this many bytes, with some bytes added so that tiny texts are not extreme.
+DENSITY_BYTES, ADDED_BYTES = 1000, 300
+
+PIECE_CHARS = 1 << 16
+COUNTED_AT_ONCE = 1 << 21
 SIEVE_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ASCII_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_FEATURES = pa.struct({"places": pa.list_(pa.int32()), "densities": pa.list_(pa.float32())})
 
 
 class GramIndex:
-    """Finds a fixed, sorted list of n-gram hashes in texts."""
+    """Counts a fixed, sorted list of n-gram hashes in texts."""
 
     def __init__(self, grams: np.ndarray):
         self._grams = grams
         self._sieve = np.zeros(1 << SIEVE_BITS, bool)
         self._sieve[grams >> 64 - SIEVE_BITS] = True
 
-    def find(self, data: bytes) -> np.ndarray:
-        """The positions in the list of the n-grams that the text holds."""
-        present = np.zeros(len(self._grams), bool)
+    def counts(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the list of the n-grams that a text holds, and how often it holds each."""
+        places, counts = np.zeros(0, np.int64), np.zeros(0)
         for hashes in _gram_hashes(data):
-            likely = hashes[self._sieve[hashes >> 64 - SIEVE_BITS]]
-            places = self._grams.searchsorted(likely)
-            present[places[self._grams.take(places, mode="clip") == likely]] = True
-        return np.flatnonzero(present)
+            likely, times = np.unique_counts(hashes[self._sieve[hashes >> 64 - SIEVE_BITS]])
+            found = self._grams.searchsorted(likely)
+            listed = self._grams.take(found, mode="clip") == likely
+            if len(places):
+                places, rows = np.unique_inverse(np.append(places, found[listed]))
+                counts = np.bincount(rows, np.append(counts, times[listed]))
+            else:
+                places, counts = found[listed], times[listed]
+        return places, counts
+
+    def densities(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Like `counts`, with damped densities."""
+        places, counts = self.counts(data)
+        damped = np.log1p(DENSITY_BYTES * counts / (len(data) + ADDED_BYTES))
+        return places.astype(np.int32), damped.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -62,7 +82,7 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_rows: int = 20_000,
-        max_features: int = 2048,
+        max_features: int = 4096,
         penalty: float = 1.0,
     ) -> Self:
         """Learn from at most ``max_rows`` whole texts whose ``label`` in ``labels`` is 1 or 0.
@@ -75,113 +95,110 @@ class ToxicityModel:
         sample = sample.select("text", (F.col("label").cast("int") == 1).alias("toxic"))
         toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (toxic and clean):
-            return cls(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.inf if toxic else -np.inf)
-        chosen = _telling_grams(sample, toxic, clean, max_features).toArrow().sort_by("gram")
-        grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
-        features = per_text(GramIndex(grams).find, pa.list_(pa.int32()))("text").alias("features")
-        examples = sample.select(features, "toxic").groupBy("features", "toxic").count()
-        *weights, intercept = _regression(examples.toArrow(), ratios, penalty)
+            nothing = np.zeros(0, np.int64)
+            return cls(nothing, nothing, nothing, np.inf if toxic else -np.inf)
+        grams, ratios = _telling_grams(sample, max_features)
+        features = per_text(GramIndex(grams).densities, _FEATURES)("text").alias("features")
+        examples = sample.select(features, "toxic").toArrow()
+        *weights, intercept = _regression(examples, ratios, penalty)
         return cls(grams, ratios, np.array(weights), intercept)
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. A null or empty one scores like any harmless one."""
-        index, effects, intercept = GramIndex(self.grams), self.ratios * self.weights, self.intercept
-        return per_text(
-            lambda data: _sigmoid(intercept + effects[index.find(data)].sum()), pa.float64()
-        )(text)
+        """The chance that a whole text is toxic. A null or empty one scores like a harmless one."""
+        index, intercept = GramIndex(self.grams), self.intercept
+        effects = self.ratios * self.weights
+
+        def chance(data: bytes) -> float:
+            places, densities = index.densities(data)
+            return _sigmoid(intercept + effects[places] @ densities)
+
+        return per_text(chance, pa.float64())(text)
 
 
 def _gram_hashes(data: bytes) -> Iterator[np.ndarray]:
     """The hashes of all character n-grams of a text, with a space added at either end."""
     text = f" {data.translate(_ASCII_SPACES).decode(errors='replace').lower()} "
-    for start in range(0, len(text), PIECE_BYTES):
-        piece = text[start : start + PIECE_BYTES + LONGEST_GRAM - 1]
+    for start in range(0, len(text), PIECE_CHARS):
+        piece = text[start : start + PIECE_CHARS + LONGEST_GRAM - 1]
         points = np.frombuffer(piece.encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes = (points + 1) * _MIXER
-        for size in range(2, LONGEST_GRAM + 1):
-            hashes = (hashes[:-1] ^ points[size - 1 :]) * _MIXER
-            if size >= SHORTEST_GRAM:
-                yield hashes.view(np.int64)
-
-
-def _telling_grams(sample: DataFrame, toxic: int, clean: int, limit: int) -> DataFrame:
-    """The ``limit`` n-grams most closely tied to the label, with their log-count ratios."""
-    counts = (
-        sample.mapInArrow(_count_grams, "gram bigint, toxic bigint, clean bigint")
-        .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    cells = [
-        (F.col("toxic"), toxic * share),
-        (F.col("clean"), clean * share),
-        (toxic - F.col("toxic"), toxic * (1 - share)),
-        (clean - F.col("clean"), clean * (1 - share)),
-    ]
-    evidence = 2 * sum(
-        F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells
-    )
-    ratio = F.log((F.col("toxic") + 1) / (toxic + 2) / ((F.col("clean") + 1) / (clean + 2)))
-    return (
-        counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "gram")
-        .limit(limit)
-    )
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the toxic and the clean texts that hold each n-gram."""
-    for batch in batches:
-        for toxic in (True, False):
-            texts = as_bytes(batch["text"].filter(pc.equal(batch["toxic"], toxic)))
-            held = (_distinct(map(_distinct, ([it] for it in _gram_hashes(text)))) for text in texts)
-            for portion in portions(held, len, COUNTED_AT_ONCE):
-                grams, counts = np.unique(np.concatenate(portion), return_counts=True)
-                yield pa.record_batch(
-                    {"gram": grams, "toxic": counts * toxic, "clean": counts * (not toxic)}
-                )
-
-
-def _distinct(arrays: Iterator[np.ndarray]) -> np.ndarray:
-    values = np.sort(np.concatenate(list(arrays)))
-    return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+        by_size = [(points + 1) * _MIXER]
+        for size in range(1, LONGEST_GRAM):
+            by_size.append((by_size[-1][:-1] ^ points[size:]) * _MIXER)
+        own = [hashes[:PIECE_CHARS] for hashes in by_size[SHORTEST_GRAM - 1 :]]
+        yield np.concatenate(own).view(np.int64)
+
+
+def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``limit`` n-grams that point most clearly to toxic texts, with their log-count ratios."""
+    candidates = _common_grams(sample.where("toxic"))
+    index = GramIndex(candidates)
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for data, toxic in zip(as_bytes(batch["text"]), batch["toxic"].to_pylist()):
+            places, counts = index.counts(data)
+            total[int(toxic), places] += np.minimum(counts, COUNTED_OCCURRENCES)
+            total[int(toxic), -1] += len(data) + 1
+
+    total = sum_over_batches(sample, add, (2, len(candidates) + 1))
+    counts, shares = total[:, :-1], total[:, -1:] / total[:, -1].sum()
+    in_clean, in_toxic = (counts + shares) / shares
+    ratios = np.log(in_toxic / in_clean)
+    surprise = counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))
+    evidence = np.where(ratios >= MIN_RATIO, 2 * surprise.sum(axis=0), 0)
+    best = np.argsort(-evidence, kind="stable")[:limit]
+    chosen = np.sort(best[evidence[best] >= MIN_EVIDENCE])
+    return candidates[chosen], ratios[chosen]
+
+
+def _common_grams(texts: DataFrame) -> np.ndarray:
+    """The sorted hashes of the commonest n-grams that occur in more than one text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (data for batch in batches for data in as_bytes(batch["text"]))
+        held = (np.unique_counts(hashes).values for data in rows for hashes in _gram_hashes(data))
+        for portion in portions(held, len, COUNTED_AT_ONCE):
+            yield pa.record_batch(list(np.unique_counts(np.concatenate(portion))), ["gram", "n"])
+
+    counts = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram")
+    shared = counts.agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    return np.sort(shared.orderBy(F.desc("n"), "gram").limit(CANDIDATES).toArrow()["gram"])
 
 
 def _regression(examples: pa.Table, ratios: np.ndarray, penalty: float) -> np.ndarray:
     """The weights and, last, the intercept of a logistic regression, by damped Newton steps."""
-    features = examples["features"].combine_chunks()
-    rows, columns = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
-    labels, counts = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+    places, densities = examples["features"].combine_chunks().flatten()
+    rows, columns = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
+    values = densities.flatten().to_numpy() * ratios[columns]
+    labels = examples["toxic"].to_numpy()
     ridge = np.append(np.full(len(ratios), penalty), 1e-6)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (ratios * weights[:-1])[columns], len(labels)) + weights[-1]
+        return np.bincount(rows, values * weights[columns], len(labels)) + weights[-1]
 
-    def by_feature(values: np.ndarray) -> np.ndarray:
-        return np.append(ratios * np.bincount(columns, values[rows], len(ratios)), values.sum())
+    def by_feature(errors: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, values * errors[rows], len(ratios)), errors.sum())
 
     def loss(weights: np.ndarray) -> float:
         errors = np.logaddexp(0, np.where(labels, -1, 1) * margins(weights))
-        return counts @ errors + ridge @ weights**2 / 2
+        return errors.sum() + ridge @ weights**2 / 2
 
     weights = np.zeros(len(ridge))
     while True:
         chances = _sigmoid(margins(weights))
-        gradient = by_feature(counts * (chances - labels)) + ridge * weights
-        curvature = counts * chances * (1 - chances)
+        gradient = by_feature(chances - labels) + ridge * weights
+        curvature = chances * (1 - chances)
         step = _solve(lambda v: by_feature(curvature * margins(v)) + ridge * v, gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-        if step @ gradient < 1e-8:
+        if step @ gradient < 1e-6:
             return weights
 
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
     """Approximate ``x`` with ``times(x) = target`` by conjugate gradients."""
     solution, residual, direction = np.zeros_like(target), target, target
-    while (size := residual @ residual) > 1e-4 * (target @ target):
+    while (size := residual @ residual) > 1e-2 * (target @ target):
         image = times(direction)
         length = size / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
