@@ -60,7 +60,7 @@ def salted_join(
 
     joined = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
     for side in sides:
-        alike = side.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        alike = side.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
         repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = joined.join(repeated, [*keys, "_salt"], how)
     return joined.drop("_salt")
