@@ -80,10 +80,11 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int, block_bytes: int)
         distinct.groupBy("anchor").count().where(F.col("count") > block_rows // 4).select("anchor")
     )
     if any_crowded and gram < length:
-        calm, busy = (lookup(distinct, crowded, "anchor", how) for how in ("left_anti", "left_semi"))
-        dealt_again = _repeated_spans(materialize(busy), length, length, block_bytes)
-        merged = dealt_again.groupBy(OWNER).agg(F.min("start"), F.max("end"))
-        found = _sort_blocks(calm, length, block_rows).union(merged)
+        busy = materialize(lookup(distinct, crowded, "anchor", "left_semi"))
+        copied = busy.where(F.col("times") > 1).select(*OWNER, F.lit(0), F.length("data"))
+        dealt_again = _repeated_spans(busy, length, length, block_bytes).union(copied)
+        found = _sort_blocks(lookup(distinct, crowded, "anchor", "left_anti"), length, block_rows)
+        found = found.union(dealt_again.groupBy(OWNER).agg(F.min("start"), F.max("end")))
     else:
         found = _sort_blocks(distinct, length, block_rows)
 

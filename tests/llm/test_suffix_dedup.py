@@ -60,7 +60,7 @@ def test_the_query_matches_brute_force(spark, data_dir, table):
     ]
 
 
-def test_crowded_anchors_periods_and_edges_match_brute_force(documents):
+def test_crowded_anchors_periods_and_edges_match_brute_force(documents, no_broadcast):
     draw, passage = random.Random(0), prose("common", 12)
     texts = [f"{prose(at, 6)}{passage[: draw.randint(15, 60)]}{prose(-at, 6)}" for at in range(150)]
     texts += ["".join(draw.choices("ab", [9, 1], k=200)) for _ in range(20)]
