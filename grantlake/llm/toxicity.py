@@ -25,7 +25,7 @@ SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 # Features are chosen among this many of the commonest n-grams of the toxic training texts. One
 # needs this log-count ratio and this G statistic, counting so many occurrences of each text.
 CANDIDATES = 1 << 19
-MIN_RATIO, MIN_EVIDENCE, COUNTED_OCCURRENCES = 1.0, 24.0, 8
+MIN_RATIO, MIN_EVIDENCE, COUNTED_OCCURRENCES = 1.0, 20.0, 8
 
 # Densities are per this many bytes, with some bytes added so that tiny texts are not extreme.
 DENSITY_BYTES, ADDED_BYTES = 1000, 300
