@@ -32,6 +32,9 @@ MIN_LENGTH, MAX_LENGTH = 16, 16_384
 BLOCK_BYTES = 1 << 18
 SEGMENTS_PER_BATCH = 1 << 14
 
+# Each time that segments are dealt again, this many times fewer strings share an anchor.
+NARROWING = 8
+
 # Two numbers name a text: a document's id and checksum, or the two hashes of a segment.
 OWNER = ["key", "check"]
 SEGMENT = ["anchor", "start", "size", "times"]
@@ -82,7 +85,8 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int, block_bytes: int)
     if any_crowded and gram < length:
         busy = materialize(lookup(distinct, crowded, "anchor", "left_semi"))
         copied = busy.where(F.col("times") > 1).select(*OWNER, F.lit(0), F.length("data"))
-        dealt_again = _repeated_spans(busy, length, length, block_bytes).union(copied)
+        longer = length - (length - gram) // NARROWING
+        dealt_again = _repeated_spans(busy, length, longer, block_bytes).union(copied)
         found = _sort_blocks(lookup(distinct, crowded, "anchor", "left_anti"), length, block_rows)
         found = found.union(dealt_again.groupBy(OWNER).agg(F.min("start"), F.max("end")))
     else:
