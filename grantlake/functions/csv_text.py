@@ -25,6 +25,11 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(RECORD), 0)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside them."""
+    return ~line.rlike(rf'\A(?:[^"]++|{QUOTED}|(?<=[^;,\n"])")*+\z')
+
+
 def csv_delimiter(header: Column) -> Column:
     """A semicolon if the header has one outside quotes, else a comma; null without a header."""
     has_semicolon = F.regexp_replace(header, QUOTED, "").contains(";")

@@ -90,6 +90,13 @@ def normalize_key(rows: DataFrame, key: str, aliases: Sequence[str]) -> DataFram
     return rows
 
 
+def with_line_no(rows: DataFrame) -> DataFrame:
+    """Give stored rows that lack a ``line_no`` one in the order in which they are read."""
+    if LINE_NO in rows.columns:
+        return rows
+    return rows.withColumn(LINE_NO, F.monotonically_increasing_id())
+
+
 def convert_present(
     rows: DataFrame, conversions: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:

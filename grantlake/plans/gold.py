@@ -22,6 +22,7 @@ from grantlake.operators.columns import (
     present,
     require,
     select_present,
+    with_line_no,
 )
 from grantlake.operators.joins import lookup
 from grantlake.operators.ranking import first_occurrences
@@ -87,10 +88,11 @@ def with_project_year(rows: DataFrame, projects: DataFrame, **options) -> DataFr
 def dim_project(projects: DataFrame) -> DataFrame:
     """One row per project, with its start year."""
     pick_column(projects, *PROJECT_COLUMNS, *PROJECT_KEY_ALIASES)
-    if "project_id" in projects.columns:
+    if {"project_id", LINE_NO} <= set(projects.columns):
         return select_present(with_start_year(projects), PROJECT_COLUMNS)
-    # Silver had no key to go by, so its rows may repeat once they are cut down to these columns.
-    keyed = with_project_key(projects) if present(projects, PROJECT_KEY_ALIASES) else projects
+    # Silver had no key or comes from another tool, so its rows may repeat in these columns.
+    has_key = present(projects, ["project_id", *PROJECT_KEY_ALIASES])
+    keyed = with_project_key(projects) if has_key else projects
     return select_present(with_start_year(keyed), PROJECT_COLUMNS).distinct()
 
 
@@ -100,8 +102,10 @@ def dim_organization(descriptions: DataFrame, links: DataFrame) -> DataFrame:
     Without a table of descriptions, the ids in the links stand in for them.
     """
     if not descriptions.columns:
-        ids = require(links, "organisation_id").select(LINE_NO, "organisation_id")
+        ids = with_line_no(require(links, "organisation_id")).select(LINE_NO, "organisation_id")
         descriptions = first_occurrences(ids)
+    elif LINE_NO not in descriptions.columns:
+        descriptions = first_occurrences(with_line_no(descriptions))
     return select_present(number_rows(descriptions, [LINE_NO], "org_sk"), ORGANIZATION_COLUMNS)
 
 
@@ -143,7 +147,7 @@ def dim_country(organizations: DataFrame) -> DataFrame:
 
 def dim_status(projects: DataFrame) -> DataFrame:
     """The statuses of the silver projects, numbered by first appearance."""
-    statuses = number_values(require(projects, "status"), "status", "status_id")
+    statuses = number_values(with_line_no(require(projects, "status")), "status", "status_id")
     return statuses.withColumnRenamed("status", "status_name")
 
 
@@ -185,7 +189,7 @@ class Classification:
 
     def coded(self, records: DataFrame) -> DataFrame:
         """The records cut down to ``line_no``, the project key, the code and any label."""
-        keyed = with_project_key(records)
+        keyed = with_line_no(with_project_key(records))
         code = F.col(pick_column(keyed, *self.code_columns)).alias(f"{self.name}_code")
         labels = [F.col(it).alias(f"{self.name}_name") for it in present(keyed, self.label_columns)]
         return keyed.select(LINE_NO, "project_id", code, *labels[:1])

@@ -6,9 +6,12 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.plans.lineage import layer_of
-from grantlake.plans.silver import ExportFormat
+from grantlake.operators.columns import LINE_NO
+from grantlake.plans.lineage import SEARCH_TABLE, layer_of
+from grantlake.plans.silver import SILVER_TABLES, ExportFormat, adopted
 from grantlake.sources.bronze import read_csv
+from grantlake.sources.filesystem import exists
+from grantlake.sources.parquet import ParquetTable
 from grantlake.sources.tables import Table
 
 FOLDERS = ("bronze", "silver", "gold", "search", "state")
@@ -40,14 +43,23 @@ class Lake:
     def export(self, file: str) -> DataFrame:
         """The records of an export in the bronze folder."""
         path, style = f"{self.bronze}/{file}", self.exports
-        return style.standardize(read_csv(self.spark, path, style.multiline, style.null_tokens))
+        return style.standardize(read_csv(self.spark, path, style.null_tokens))
 
-    def table(self, name: str) -> Table:
-        """The stored table of this name, whether or not it exists yet."""
-        return Table(self.spark, f"{getattr(self, layer_of(name))}/{name}")
+    def table(self, name: str) -> ParquetTable | Table:
+        """The stored table of this name, whether or not it exists yet.
+
+        Silver and gold are plain Parquet under the table's name, or under ``name.parquet`` where
+        another tool has put that. Only the search collection, which takes upserts, has versions.
+        """
+        path = f"{getattr(self, layer_of(name))}/{name}"
+        if name == SEARCH_TABLE:
+            return Table(self.spark, path)
+        delivered = f"{path}.parquet"
+        return ParquetTable(self.spark, delivered if exists(self.spark, delivered) else path)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        rows = self.table(name).read()
+        return adopted(rows) if name in SILVER_TABLES and LINE_NO not in rows.columns else rows
 
     def create_views(self, names: Iterable[str]) -> None:
         """Make the stored tables among ``names`` available to ``spark.sql``."""

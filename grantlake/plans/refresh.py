@@ -1,14 +1,15 @@
 """Rebuilding a lake, whole or only where exports changed.
 
 Everywhere here, a selection of None means everything and an empty one means nothing. A failure
-raises and leaves each table either old or new, so running again completes the refresh.
+raises, and running again completes the refresh.
 """
 
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from grantlake.operators.columns import LINE_NO, MissingColumn, present, require
 from grantlake.operators.concurrency import run_each, run_together
@@ -20,8 +21,8 @@ from grantlake.plans.silver import SILVER_TABLES
 from grantlake.plans.wide import WIDE_TABLES
 from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import stored_documents
-from grantlake.search.encoders import HASHING_ENCODER, Encoder
-from grantlake.sources.scratch import scratch_scope
+from grantlake.search.encoders import HASHING_ENCODER, TextEncoder
+from grantlake.sources.scratch import materialize, scratch_scope
 from grantlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,13 +37,24 @@ class Outcome:
     rows: int | None
 
 
+@dataclass(frozen=True)
+class SilverOutcome(Outcome):
+    """Also gives the number of records in the table's export."""
+
+    records_read: int
+
+
 def refresh(
     lake: Lake,
     files: Iterable[str] | None = None,
     warehouse: Warehouse | None = None,
-    encoder: Encoder = HASHING_ENCODER,
+    encoder: TextEncoder = HASHING_ENCODER,
+    switch_encoder: bool = False,
 ) -> list[Outcome]:
-    """Carry the named exports through silver, gold, the warehouse if given, and search."""
+    """Carry the named exports through silver, gold, the warehouse if given, and search.
+
+    For the last two arguments see `refresh_search`.
+    """
     files = known_files(files)
     outcomes = refresh_tables(lake, files)
     stale = downstream(files)
@@ -54,7 +66,7 @@ def refresh(
         return [Outcome("warehouse", load.table_name, load.row_count or None) for load in loads]
 
     def index() -> list[Outcome]:
-        return [refresh_search(lake, encoder)] if SEARCH_TABLE in stale else []
+        return [refresh_search(lake, encoder, switch_encoder)] if SEARCH_TABLE in stale else []
 
     published, indexed = run_together(lake.spark, publish, index)
     return outcomes + published + indexed
@@ -66,13 +78,11 @@ def refresh_tables(lake: Lake, files: Iterable[str] | None = None) -> list[Outco
     return refresh_silver(lake, files) + refresh_gold_for(lake, files)
 
 
-def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[Outcome]:
+def refresh_silver(lake: Lake, files: Iterable[str] | None = None) -> list[SilverOutcome]:
     """Clean the named exports into silver. An empty or missing one leaves its tables alone."""
-    files = known_files(files)
-    names = [name for name, table in SILVER_TABLES.items() if table.source_file in files]
     with scratch_scope(lake.spark):
-        exports = dict(zip(files, run_each(lake.spark, lake.export, files)))
-        return run_each(lake.spark, lambda name: _store_silver(lake, exports, name), names)
+        loads = run_each(lake.spark, lambda file: _load_export(lake, file), known_files(files))
+    return [outcome for outcomes in loads for outcome in outcomes]
 
 
 def refresh_gold_for(lake: Lake, files: Iterable[str] | None) -> list[Outcome]:
@@ -111,20 +121,37 @@ def refresh_wide_star(lake: Lake) -> list[Outcome]:
         return run_each(lake.spark, store, WIDE_TABLES)
 
 
-def refresh_search(lake: Lake, encoder: Encoder = HASHING_ENCODER) -> Outcome:
-    """Upsert the stored projects into the search collection and its keyword index."""
+def refresh_search(
+    lake: Lake, encoder: TextEncoder = HASHING_ENCODER, switch_encoder: bool = False
+) -> Outcome:
+    """Upsert the stored projects into the search collection and its indexes.
+
+    An encoder other than the collection's own is refused, unless ``switch_encoder`` asks to embed
+    everything that is stored again.
+    """
     try:
         documents = stored_documents(lake)
     except MissingColumn as reason:
         return _skipped(SEARCH_TABLE, reason)
-    report = SearchCollection(lake.spark, lake.search, encoder).index(documents)
+    report = SearchCollection(lake.spark, lake.search, encoder).index(documents, switch_encoder)
     return Outcome("search", SEARCH_TABLE, report.indexed)
 
 
-def _store_silver(lake: Lake, exports: Tables, name: str) -> Outcome:
-    table = SILVER_TABLES[name]
+def _load_export(lake: Lake, file: str) -> list[SilverOutcome]:
+    """Parse an export once for all its silver tables, counting its records on the way."""
+    names = [name for name, table in SILVER_TABLES.items() if table.source_file == file]
+    records, read = lake.export(file), Observation()
+    if records.columns:
+        records = records.observe(read, F.count("*").alias("records"))
+        records = materialize(records) if len(names) > 1 else records
+    outcomes = run_each(lake.spark, lambda name: _store_silver(lake, records, name), names)
+    count = read.get["records"] if any(outcome.rows for outcome in outcomes) else 0
+    return [SilverOutcome(it.layer, it.table_name, it.rows, count) for it in outcomes]
+
+
+def _store_silver(lake: Lake, records: DataFrame, name: str) -> Outcome:
     try:
-        rows = table.build(require(exports[table.source_file], LINE_NO))
+        rows = SILVER_TABLES[name].build(require(records, LINE_NO))
     except MissingColumn as reason:
         return _skipped(name, reason)
     return _replace(lake, name, rows, None)

@@ -24,6 +24,7 @@ from grantlake.operators.columns import (
     select_present,
 )
 from grantlake.operators.ranking import first_occurrences, keep_first
+from grantlake.sources.bronze import lake_names
 
 PROJECT_DATES = ("start_date", "end_date")
 PROJECT_AMOUNTS = ("total_cost", "ec_max_contribution")
@@ -59,11 +60,9 @@ PARTICIPATION_CLEANING = {
 class ExportFormat:
     """How a provider's exports depart from the plain format.
 
-    Turn ``multiline`` off if no cell holds a line break, so that large files are split in place.
     ``date_formats`` are Spark patterns such as ``dd/MM/yyyy``.
     """
 
-    multiline: bool = True
     null_tokens: Sequence[str] = ()
     date_formats: Sequence[str] = ()
     decimal_mark: str | None = None
@@ -102,6 +101,14 @@ def clean_participation_records(records: DataFrame) -> DataFrame:
     return convert_present(keyed, PARTICIPATION_CLEANING)
 
 
+def adopted(delivered: DataFrame) -> DataFrame:
+    """A silver table that another tool wrote, with the lake's names, trimmed ids and typed amounts."""
+    named = delivered.toDF(*lake_names(delivered.columns))
+    texts = {name for name, kind in named.dtypes if kind == "string"}
+    amounts = dict.fromkeys(texts.intersection(PROJECT_AMOUNTS + PARTICIPATION_AMOUNTS), to_amount)
+    return convert_present(named, {"project_id": trim_space, "organisation_id": trim_space, **amounts})
+
+
 def project(records: DataFrame) -> DataFrame:
     """The first record of each project, or the distinct records if there is no key column."""
     cleaned = clean_project_records(records)

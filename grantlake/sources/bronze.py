@@ -1,22 +1,15 @@
 """Reading the CSV exports in the bronze folder."""
 
-import csv
-import posixpath
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from grantlake.functions.csv_text import QUOTED, csv_field_count
-from grantlake.operators.columns import LINE_NO, exact_column
-from grantlake.operators.partitioning import ROW_BITS, row_in_partition
-from grantlake.session import size_setting
+from grantlake.functions.csv_text import csv_cells, csv_delimiter
+from grantlake.operators.columns import LINE_NO, with_columns_once
 from grantlake.sources import filesystem
+from grantlake.sources.csv_records import read_records
 from grantlake.sources.inline import inline_rows, no_table
-from grantlake.sources.splitting import cut_into_parts
 
 # Headers as the exports spell them, and the names that these columns have in the lake.
 # Any other header keeps its spelling.
@@ -42,79 +35,30 @@ COLUMN_NAMES = {
     "legalBasis": "legal_basis",
 }
 
-# A header is looked for in this many leading lines, as quoted names may hold line breaks.
-HEADER_LINES = 32
 
-# ``line_no`` is the position of a file split in MiB, followed by the row's place in its task.
-SPLIT_BITS = 20
-
-# A task holds a part in memory while it cuts a large file.
-MAX_PART_BYTES = 64 * 1024 * 1024
-
-MALFORMED = "_malformed_record"
-
-
-def read_csv(
-    spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The records of an export as text columns, after a ``line_no`` that rises in file order.
 
-    ``path`` is one file, or a folder of parts that share a header and follow each other in name
-    order. The delimiter is a semicolon if the header has one, else a comma. Records with too many
-    fields are skipped, short ones are padded, and cells that are empty or among ``null_tokens``
-    are null. A missing or empty export has no columns and no rows.
-
-    A single large file is first cut into parts in scratch space. With ``multiline=False``, which
-    says that no cell holds a line break, Spark splits it without that copy.
+    ``path`` is one file of any size, or a folder of parts that share a header and follow each other
+    in name order. The delimiter is a semicolon if the header has one, else a comma. Records with
+    too many fields are skipped, short ones are padded, and cells that are empty or among
+    ``null_tokens`` are null. A missing or empty export has no columns and no rows.
     """
-    if not filesystem.exists(spark, path):
-        return no_table(spark)
-    delimiter, header = _read_header(spark, path)
-    if not header:
+    records = read_records(spark, path) if filesystem.exists(spark, path) else None
+    if records is None:
         return no_table(spark)
-    if multiline:
-        path = _in_parts(spark, path, delimiter)
-
-    # Spark checks the header of every part against the schema, which cannot hold a name twice.
-    checkable = len({name.lower() for name in header}) == len(header)
-    names = lake_names(header)
-    fields = header if checkable else names
-    parsed = spark.read.options(columnPruning=False).csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in [*fields, MALFORMED]]),
-        sep=delimiter,
-        escape='"',
-        # The default is NUL, which the parser would then drop from cells. This is a non-character.
-        charToEscapeQuoteEscaping="\uffff",
-        header=True,
-        enforceSchema=not checkable,
-        multiLine=multiline,
-        columnNameOfCorruptRecord=MALFORMED,
-    )
-    cells = [
-        F.when(~cell.isin("", *null_tokens), cell).alias(name)
-        for cell, name in zip(map(exact_column, fields), names)
+    record, cells = F.col("record"), F.col("cells")
+    first = inline_rows(spark, [(records.header,)], "record string")
+    delimiter, header = first.select(mark := csv_delimiter(record), csv_cells(record, mark)).first()
+    conforms = cells == F.lit(header).cast("array<string>")
+    mismatch = F.raise_error(f"A CSV header does not conform to that of the first part of {path}")
+    is_kept = F.when(~F.col("is_header"), F.size(cells) <= len(header)).when(~conforms, mismatch)
+    columns = [
+        F.when(~F.get(cells, at).isin("", *null_tokens), F.get(cells, at)).alias(name)
+        for at, name in enumerate(lake_names(header))
     ]
-    records = parsed.select(
-        *cells,
-        MALFORMED,
-        F.col("_metadata.file_name").alias("_part"),
-        F.shiftright("_metadata.file_block_start", SPLIT_BITS).alias("_split"),
-        row_in_partition().alias("_row"),
-    )
-
-    # Spark marks short and long records alike as malformed; their raw text tells them apart.
-    is_short = exact_column(names[-1]).isNull() & (
-        csv_field_count(F.col(MALFORMED), F.lit(delimiter)) <= len(header)
-    )
-    unlisted = F.raise_error(f"{path} has parts in subfolders, or changed while it was read")
-    split = F.coalesce("_first_split", unlisted) + F.col("_split")
-    line_no = F.shiftleft(split, ROW_BITS) + F.col("_row")
-    return (
-        records.where(F.col(MALFORMED).isNull() | is_short)
-        .join(_part_positions(parsed, path), "_part", "left")
-        .select(line_no.alias(LINE_NO), *map(exact_column, names))
-    )
+    split = with_columns_once(records.rows, cells=csv_cells(record, F.lit(delimiter)))
+    return split.where(is_kept).select(LINE_NO, *columns)
 
 
 def header_of(column: str) -> str:
@@ -122,7 +66,7 @@ def header_of(column: str) -> str:
     return next((header for header, name in COLUMN_NAMES.items() if name == column), column)
 
 
-def lake_names(header: Sequence[str]) -> list[str]:
+def lake_names(header: Sequence[str | None]) -> list[str]:
     """Column names for a header that are distinct even to Spark, which ignores case.
 
     A blank header becomes ``unnamed_<position>``. Among names that clash, the first in lower case

@@ -23,13 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes; 0 for a folder."""
-    filesystem, location = resolve(spark, path)
-    status = filesystem.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI that Spark would read or write for ``path``."""
     filesystem, location = resolve(spark, path)

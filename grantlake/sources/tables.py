@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced or upserted while they are being read.
+"""Tables that take upserts while they are being read: the search indexes and the state of streams.
 
 Each write goes to a new Parquet folder, and a small version file then names the folders that make
 up the table. A job that stops midway therefore leaves the previous version intact. A table has
@@ -35,16 +35,22 @@ class Version:
 
 
 class Table:
-    """A stored table. While missing it reads as empty, with the columns of ``schema`` if given."""
+    """A stored table. While missing it reads as empty, with the columns of ``schema`` if given.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    With ``at`` it is read and extended from that version, whatever an unfinished job wrote later.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, at: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.at = at
 
     def version(self) -> Version:
-        """The newest complete version; number 0 if the table was never written."""
-        if not (number := self._last_number()):
+        """The current version; number 0 if the table was never written."""
+        if not (number := self._last_number() if self.at is None else self.at):
             return Version()
         text = filesystem.read_text(self.spark, f"{self.path}/_versions/{_file_name(number)}")
         return Version(**json.loads(text))
@@ -65,18 +71,8 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Replace all rows and return their number. ``notes`` are saved in the same commit."""
         folder, count = self._write(rows)
-        self._commit_whole(rows, folder, count, notes or {})
-        return count
-
-    def replace_unless_empty(self, rows: DataFrame, source: DataFrame | None = None) -> int | None:
-        """Like `replace`, but return None and keep the old rows if the source is empty.
-
-        ``source`` is what ``rows`` were derived from, by default the rows themselves.
-        """
-        folder, count = self._write(rows)
-        if count == 0 and (source is None or source.isEmpty()):
-            return None
-        self._commit_whole(rows, folder, count, {})
+        schema, notes = rows.schema.jsonValue(), dict(notes or {})
+        self._commit(Version(self._last_number() + 1, schema, (), {folder: count}, notes))
         return count
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> int:
@@ -92,7 +88,7 @@ class Table:
         if len(folders) > MAX_FOLDERS:
             folders = self._compact(folders, schema, key)
         notes = {**current.notes, **(notes or {})}
-        self._commit(Version(current.number + 1, schema, key, folders, notes))
+        self._commit(Version(self._last_number() + 1, schema, key, folders, notes))
         return count
 
     def unused_folders(self) -> list[str]:
@@ -109,13 +105,11 @@ class Table:
         name = filesystem.last_name(self.spark, f"{self.path}/_versions", ".json")
         return int(name.removesuffix(".json")) if name else 0
 
-    def _commit_whole(self, rows: DataFrame, folder: str, count: int, notes: Mapping) -> None:
-        schema = rows.schema.jsonValue()
-        self._commit(Version(self._last_number() + 1, schema, (), {folder: count}, dict(notes)))
-
     def _commit(self, version: Version) -> None:
         name, text = _file_name(version.number), json.dumps(asdict(version))
         filesystem.publish_text(self.spark, f"{self.path}/_versions", name, text)
+        if self.at is not None:
+            self.at = version.number
 
     def _compact(self, folders: dict[str, int], schema: dict, key: Sequence[str]) -> dict[str, int]:
         """Fold the upserts into one folder, with the first one too once they have outgrown it."""

@@ -13,7 +13,7 @@ from grantlake.operators.csv_files import describe_files, scan_files
 from grantlake.sources.bronze import lake_names, read_csv
 from tests.support import physical_plan, rows
 
-CELLS = st.text(alphabet='ab ;,#"\\\n\0é🌱', max_size=6)
+CELLS = st.text(alphabet='ab ;,#"\\\r\n\0é🌱', max_size=6)
 TABLES = st.lists(st.lists(CELLS, min_size=3, max_size=3), max_size=8)
 
 
@@ -46,10 +46,10 @@ def test_contents_survive_writing_and_scanning(frame, files):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(TABLES, st.sampled_from(";,"))
-def test_exports_survive_writing_and_reading(spark, tmp_path_factory, records, delimiter):
+@given(TABLES, st.sampled_from(";,"), st.sampled_from(["\n", "\r\n"]))
+def test_exports_survive_writing_and_reading(spark, tmp_path_factory, records, delimiter, ending):
     path = tmp_path_factory.mktemp("bronze") / "export.csv"
-    path.write_text(render(records, delimiter, lineterminator="\n"))
+    path.write_bytes(render(records, delimiter, lineterminator=ending).encode())
     assert in_order(read_csv(spark, str(path))) == without_empty_cells(records)
 
 
@@ -109,7 +109,7 @@ def test_a_file_split_among_tasks_keeps_its_order(spark, setting, tmp_path):
         "n;pad\n" + "".join(f"{n};{'x' * 99}\n" for n in range(count))
     )
     with setting("spark.sql.files.maxPartitionBytes", "1m"):
-        records = read_csv(spark, str(tmp_path / "big.csv"), multiline=False).drop("pad")
+        records = read_csv(spark, str(tmp_path / "big.csv")).drop("pad")
         assert records.rdd.getNumPartitions() > 1
         assert in_order(records) == [[str(n)] for n in range(count)]
 
@@ -122,15 +122,28 @@ def test_a_large_file_with_line_breaks_reads_the_same_in_parts(
     spark, setting, tmp_path, preamble, ending, stray
 ):
     dice = random.Random(0)
-    records = [["".join(dice.choices('aé;"\n', k=9)) for _ in range(3)] for _ in range(300)]
+    records = [["".join(dice.choices('aé;"\r\n', k=9)) for _ in range(3)] for _ in range(300)]
     records[100][1] = "a field longer than a part\n" * 200
     path = tmp_path / "export.csv"
     path.write_bytes((preamble + render(records, lineterminator=ending) + stray + "x;y").encode())
     expected = [*records, *([stray.strip().split(";")] if stray else []), ["x", "y", None]]
     with setting("spark.sql.files.maxPartitionBytes", "1k"):
         in_parts = read_csv(spark, str(path))
-    assert in_order(in_parts) == expected
-    assert len(in_parts.inputFiles()) == 1 if stray else len(in_parts.inputFiles()) > 10
+        assert in_order(in_parts) == expected
+        assert in_parts.rdd.getNumPartitions() > 10
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.integers())
+def test_both_readers_give_the_same_cells_for_any_text(spark, frame, setting, tmp_path_factory, seed):
+    fragments = ["a", "é", ";", ",", '"', '""', "\r", "\n", "\r\n"]
+    body = "".join(random.Random(seed).choices(fragments, [9, 2, 4, 1, 2, 1, 1, 2, 2], k=4000))
+    content = '"a' + "\r\n" * 400 + '\n";b;c\n1;2;DE\r\n' + body + "\n"
+    path = tmp_path_factory.mktemp("bronze") / "export.csv"
+    path.write_bytes(content.encode())
+    scanned = rows(scan_files(frame("content string", (content,))), "record_no", "cells")
+    with setting("spark.sql.files.maxPartitionBytes", "600"):
+        assert in_order(read_csv(spark, str(path))) == [cells for _, cells in scanned]
 
 
 def test_clashing_and_blank_headers_get_distinct_names():

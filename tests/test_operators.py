@@ -10,6 +10,7 @@ from grantlake.operators import columns
 from grantlake.operators.joins import fits_broadcast, lookup, salted_join
 from grantlake.operators.ranking import first_occurrences, keep_first
 from grantlake.operators.sequences import max_before, number_rows, number_values
+from grantlake.sources.scratch import materialize
 from tests.support import physical_plan, rows
 
 
@@ -72,13 +73,18 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast, ma
 
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, setting, skewed):
     narrow = spark.range(100).toDF("key")
-    wide = narrow.withColumn("texts", F.array(F.repeat(F.lit("x"), 200)))
+    wide = materialize(narrow.withColumn("texts", F.array(F.sha2(F.col("key").cast("string"), 512))))
     with setting("spark.sql.autoBroadcastJoinThreshold", "10k"):
         assert fits_broadcast(narrow) and not fits_broadcast(wide)
         assert "_salt" not in physical_plan(lookup(skewed, narrow, "key"))
         assert "_salt" in physical_plan(lookup(skewed, wide, "key"))
 
 
+def test_a_side_is_not_computed_to_learn_its_size(spark, skewed):
+    failing = spark.range(5).select(F.raise_error("computed").cast("bigint").alias("key"))
+    assert "BroadcastHashJoin" in physical_plan(lookup(skewed, failing, "key"))
+
+
 def test_numbers_have_no_gaps_across_partitions(frame, many_partitions):
     positions = random.Random(0).sample(range(-(2**61), 2**61), 3000)
     numbered = number_rows(frame("at bigint", *zip(positions)), ["at"], "number", start=5)

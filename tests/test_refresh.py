@@ -1,6 +1,7 @@
 """From CSV exports to every layer: whole, selective, with missing inputs, and under a watcher."""
 
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def written(outcomes):
 
 
 def versions(lake):
-    return {name: lake.table(name).version().number for name in INPUTS}
+    return {name: set(Path(lake.table(name).path).rglob("*")) for name in INPUTS}
 
 
 def test_silver_keeps_the_first_record_of_each_project(built):
@@ -76,7 +77,7 @@ def test_silver_keeps_the_first_record_of_each_project(built):
         ("5", "Short", None, None),
     ]
     assert {"junk", "unnamed_1"}.isdisjoint(built["project"].columns)
-    report = {name: counts for name, _, *counts in rows(silver_report(built))}
+    report = {name: counts for name, _, *counts in rows(silver_report(built, refresh_silver(built)))}
     assert (report["project"], report["legalBasis"], report["webLink"]) == ([5, 4], [5, 5], [0, 0])
 
 
@@ -148,7 +149,7 @@ def test_the_catalogue_is_sorted_filtered_and_cut(built):
 
 def test_a_catalogue_page_reads_only_its_years_of_the_fact(built, capsys):
     project_catalog(built, limit=2).explain("formatted")
-    (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "/fact_funding/" in node]
+    (scan,) = [node for node in capsys.readouterr().out.split("\n\n") if "/fact_funding" in node]
     assert "EqualTo(year,2021)" in scan and "ec_contribution" not in scan
 
 
@@ -242,10 +243,13 @@ def test_joining_the_wide_star_neither_loses_nor_multiplies_funding(odd_lake):
     assert fact.agg(F.sum("funding_amount")).first()[0] == pytest.approx(total)
 
 
-def test_gold_accepts_silver_that_was_written_elsewhere(frame, lake):
-    schema = "id bigint, title string, start_date string"
-    lake.table("project").replace(frame(schema, (1, "a", "2020-01-01"), (2, "b", "never")))
-    refresh_gold(lake)
+@pytest.mark.parametrize("folder", ["project", "project.parquet"])
+def test_gold_accepts_silver_that_was_written_elsewhere(frame, lake, folder):
+    schema = "id bigint, title string, startDate string, status string"
+    delivered = [(1, "a", "2020-01-01", "OPEN"), *[(2, "b", "never", None)] * 2]
+    frame(schema, *delivered).write.parquet(f"{lake.silver}/{folder}")
+    expected = {"dim_project", "dim_time", "dim_status", "bridge_project_status"}
+    assert written(refresh_gold(lake)) == expected
     assert rows(lake["dim_project"], "project_id", "title", "year") == [
         ("1", "a", 2020),
         ("2", "b", None),
@@ -281,14 +285,15 @@ def test_a_failed_run_is_repeated_at_the_next_poll(lake, tmp_path):
 
 
 def test_a_running_watcher_picks_up_an_overwritten_file(lake, tmp_path):
-    query = BronzeWatcher(lake).start("200 milliseconds")
+    watcher = BronzeWatcher(lake)
+    query = watcher.start("200 milliseconds")
     try:
         for number, url in enumerate(["first", "second"], 1):
             write_exports(tmp_path / "upload", {"webLink.csv": f"url\n{url}\n"}, LATER + number)
             (tmp_path / "bronze").mkdir(exist_ok=True)
             (tmp_path / "upload/bronze/webLink.csv").replace(tmp_path / "bronze/webLink.csv")
             deadline = time.monotonic() + 60
-            while lake.table("webLink").version().number < number and time.monotonic() < deadline:
+            while watcher.manifest.table.version().number < number and time.monotonic() < deadline:
                 time.sleep(0.1)
             assert rows(lake["webLink"], "url") == [(url,)]
     finally:

@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators.concurrency import run_each
+from grantlake.sources.parquet import ParquetTable, PartitionedTable
 from grantlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from grantlake.sources.tables import MAX_FOLDERS, Table
 from tests.support import rows
@@ -51,7 +53,30 @@ def test_a_failed_write_leaves_the_earlier_rows(frame, table):
     assert rows(table.read()) == [(1, 1)]
 
 
-def test_only_an_empty_source_keeps_the_old_rows(frame, table):
+def test_a_plain_table_holds_only_its_current_rows_and_survives_a_failure(spark, frame, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"))
+    for value in range(3):
+        table.replace_unless_empty(frame(SCHEMA, (1, value), (2, value)))
+    failing = table.read().withColumn("value", F.raise_error("stopped").cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_unless_empty(failing)
+    assert rows(spark.read.parquet(table.path)) == [(1, 2), (2, 2)]
+    assert sorted(pd.read_parquet(table.path).values.tolist()) == [[1, 2], [2, 2]]
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
+def test_only_the_named_partitions_are_replaced_or_emptied(spark, frame, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "key", "value int")
+    assert rows(table.read()) == []
+    table.replace_partitions(frame(SCHEMA, (1, 1), (2, 2), (3, 3)), frame("key int", [1], [2], [3]))
+    untouched = set((tmp_path / "table/key=1").iterdir())
+    table.replace_partitions(frame(SCHEMA, (2, 9)), frame("key int", [2], [3]))
+    assert rows(table.read()) == [(1, 1), (2, 9)]
+    assert set((tmp_path / "table/key=1").iterdir()) == untouched
+
+
+def test_only_an_empty_source_keeps_the_old_rows(spark, frame, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "a table"))
     some, none = frame(SCHEMA, (1, 1)), frame(SCHEMA)
     assert table.replace_unless_empty(some) == 1
     assert table.replace_unless_empty(none) is None
