@@ -1,172 +1,173 @@
 """K-means over the directions of vectors, with the same result however the input is partitioned.
 
-Inputs have an ``item_id`` and a usable ``embedding``. They are read often, so pass stored rows.
+Every step covers all vectors, and the centres are a table of ``cell_id`` and ``centre``, so their
+number has no limit. Inputs have an ``item_id`` and a usable ``embedding``. They are read often, so
+pass stored rows.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from grantlake.operators.matrices import sum_over_batches, to_matrix, to_vectors, unit_rows
-from grantlake.operators.partitioning import stable_draw
-from grantlake.sources.scratch import materialize_counted
+from grantlake.functions.vectors import SIMILARITY_PLACES
+from grantlake.operators.joins import lookup
+from grantlake.operators.matrices import to_matrix, to_vectors, unit_rows
+from grantlake.operators.neighbours import BLOCK_QUERIES, Matching, few_vectors, nearest_in_tiles
+from grantlake.operators.partitioning import row_in_partition, stable_draw
+from grantlake.sources.scratch import materialize
 
-# These bound what is collected and broadcast: 12 MiB of centres and a 96 MiB sample at 384 values.
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 16
-
-# A table is read less often if the centres first settle on this many vectors per cell. That pays
-# where they are below this share of it.
-WARM_UP_PER_CELL = 192
-WARM_UP_SHARE = 0.05
-
-SAMPLE_PASSES = 5
-MAX_PASSES = 100
+# Starting centres are drawn in this many rounds (k-means||; Bahmani et al., 2012).
+SEEDING_ROUNDS = 3
 
 # Values are snapped to multiples of this before they are compared. Their products and sums are
 # then exact, so equal vectors get the same cell whichever batch they are in.
 GRID = 2.0**-20
 
-# Vectors are compared with the centres this many at a time.
-BLOCK_ROWS = 1024
+SUMS_SCHEMA = "cell_id int, centre array<double>, size bigint, moved bigint"
 
 
 @dataclass(frozen=True)
 class Cells:
     """A vector belongs to the cell of its nearest ``anchor``; ``centres`` are the cells' means."""
 
-    anchors: np.ndarray
-    centres: np.ndarray
+    anchors: DataFrame
+    centres: DataFrame
 
 
 def fit_cells(vectors: DataFrame, count: int, cells: int, tolerance: float = 0.03) -> Cells:
     """Group ``count`` vectors, at least one, into at most ``cells`` cells.
 
-    Lloyd's passes run over all vectors until at most the share ``tolerance`` of them is nearer to
-    another cell's centre than to its own.
+    Lloyd's passes go on until at most the share ``tolerance`` of the vectors is nearer to another
+    cell's centre than to its own. Each pass lowers the sum of squares, so they come to an end.
     """
-    anchors = seed_centres(vectors, count, cells)
-    if (share := WARM_UP_PER_CELL * len(anchors) / count) < WARM_UP_SHARE:
-        drawn = materialize_counted(vectors.where(stable_draw("warm-up", "item_id") < share))
-        anchors = _converge(*drawn, anchors, tolerance / 2).centres
-    return _converge(vectors, count, anchors, tolerance)
-
-
-def seed_centres(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
-    """Starting centres, fitted to a sample of bounded size."""
-    cells = min(cells, MAX_CELLS)
-    sample = stable_sample(vectors, count, cells * SAMPLE_PER_CELL, "seeds")
-    return centres_of(sample.select("embedding").toArrow(), cells)
-
-
-def centres_of(drawn: pa.Table, cells: int) -> np.ndarray:
-    """Up to ``cells`` centres for a small sample, by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    sample = _snap(unit_rows(to_matrix(drawn["embedding"])))
-    random = np.random.default_rng(0)
-    squares = (sample**2).sum(axis=1)
-    chosen, gaps = [0], np.full(len(sample), np.inf)
-    while len(chosen) < cells:
-        gaps = np.minimum(gaps, squares + squares[chosen[-1]] - 2 * (sample @ sample[chosen[-1]]))
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(sample), p=gaps / gaps.sum()))
-    centres = sample[chosen]
-    for _ in range(SAMPLE_PASSES):
-        totals = np.zeros((len(centres), centres.shape[1] + 2))
-        _tally(sample, centres, None, totals)
-        centres = _means(totals, centres)
-    return centres
-
-
-def stable_sample(vectors: DataFrame, count: int, size: int, purpose: str) -> DataFrame:
-    """Up to ``size`` of ``count`` rows, the same ones in the same order in every run."""
-    draw = stable_draw(purpose, "item_id")
-    likely = vectors.where(draw <= (2 * size + 32) / count)
-    return likely.orderBy(draw, "item_id").limit(size)
-
-
-def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``cells``: the numbers of the ``count`` nearest centres, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        return to_vectors(_nearest(unit_rows(to_matrix(embeddings)), shared.value, count))
-
-    return vectors.withColumn("cells", nearest_cells("embedding"))
-
-
-def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Add each vector's ``cell_id`` and the ``distance`` from its direction to that centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast((cells.anchors, cells.centres))
-
-    @F.arrow_udf("cell_id int, distance double")
-    def place(embeddings: pa.Array) -> pa.Array:
-        anchors, centres = shared.value
-        directions = unit_rows(to_matrix(embeddings))
-        cell = _nearest(directions, anchors, 1)[:, 0]
-        distance = np.linalg.norm(directions - centres[cell], axis=1)
-        return pa.StructArray.from_arrays([cell, distance], ["cell_id", "distance"])
-
-    return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
-
-
-def _converge(vectors: DataFrame, count: int, anchors: np.ndarray, tolerance: float) -> Cells:
+    vectors = vectors.select("item_id", "embedding")
+    anchors = _seeds(vectors, cells)
     centres, _ = _lloyd_pass(vectors, anchors, None)
-    for _ in range(MAX_PASSES):
+    while True:
         following, moved = _lloyd_pass(vectors, centres, anchors)
         if moved <= tolerance * count:
-            break
+            return Cells(anchors, centres)
         anchors, centres = centres, following
-    return Cells(anchors, centres)
+
+
+def with_nearest_cells(vectors: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Add the ``count`` nearest ``cells`` in order, and the squared ``gap`` to the first.
+
+    Few centres are broadcast, and many are joined in tiles, with the same result.
+    """
+    few = few_vectors(centres.select("cell_id", "centre"))
+    if few is None:
+        queries = vectors.selectExpr("item_id AS query_id", "embedding", f"{count} AS k")
+        items = centres.selectExpr("cell_id AS item_id", "centre AS embedding")
+        found = nearest_in_tiles(items, queries, Matching(count, compare=_closeness))
+        routes = found.groupBy("query_id").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"], -F.max("similarity")
+        )
+        return vectors.join(routes.toDF("item_id", "cells", "gap"), "item_id")
+    shared = vectors.sparkSession.sparkContext.broadcast(few.sort_by("cell_id"))
+
+    @F.arrow_udf("cells array<int>, gap double")
+    def route(embeddings: pa.Array) -> pa.Array:
+        compare, cells, gaps = _closeness(shared.value["centre"]), [], []
+        for start in range(0, len(embeddings), BLOCK_QUERIES):
+            squares = -compare(embeddings.slice(start, BLOCK_QUERIES)).round(SIMILARITY_PLACES)
+            ranked = squares.argmin(1, keepdims=True) if count == 1 else squares.argsort(stable=True)
+            cells.append(shared.value["cell_id"].to_numpy()[ranked[:, :count]])
+            gaps.append(squares.min(axis=1))
+        columns = [to_vectors(np.concatenate(cells)), np.concatenate(gaps)]
+        return pa.StructArray.from_arrays(columns, ["cells", "gap"])
+
+    return vectors.withColumn("_route", route("embedding")).select(*vectors.columns, "_route.*")
+
+
+def with_cell(vectors: DataFrame, anchors: DataFrame, name: str = "cell_id") -> DataFrame:
+    """Add the cell of each vector's nearest anchor."""
+    routed = with_nearest_cells(vectors, anchors, 1)
+    return routed.select(*vectors.columns, F.col("cells")[0].alias(name))
+
+
+def with_distance(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the ``distance`` from each vector's direction to the centre of its ``cell_id``."""
+
+    @F.arrow_udf("double")
+    def distance(embeddings: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(unit_rows(to_matrix(embeddings)) - to_matrix(own), axis=1))
+
+    placed = lookup(members, centres.select("cell_id", "centre"), "cell_id")
+    return placed.select(*members.columns, distance("embedding", "centre").alias("distance"))
+
+
+def _seeds(vectors: DataFrame, cells: int) -> DataFrame:
+    """Draw vectors, in later rounds with chances that follow their squared gaps to those drawn."""
+
+    @F.arrow_udf("array<double>")
+    def direction(embeddings: pa.Array) -> pa.Array:
+        return to_vectors(unit_rows(to_matrix(embeddings)))
+
+    per_round, seeds = -(-cells // SEEDING_ROUNDS), None
+    for first in range(0, cells, per_round):
+        gaps = with_nearest_cells(vectors, seeds, 1) if first else vectors.withColumn("gap", F.lit(1))
+        turn = -F.log(stable_draw(f"seeds {first}", "item_id")) / (F.col("gap") + 1e-12)
+        drawn = gaps.orderBy(turn, "item_id").limit(min(per_round, cells - first))
+        number = (row_in_partition() + first).cast("int").alias("cell_id")
+        new = materialize(drawn.select(number, direction("embedding").alias("centre")))
+        seeds = seeds.union(new) if first else new
+    return seeds
 
 
 def _lloyd_pass(
-    vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, int]:
+    vectors: DataFrame, centres: DataFrame, previous: DataFrame | None
+) -> tuple[DataFrame, int]:
     """The means of the cells around ``centres``, and how many vectors left a ``previous`` cell."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
-
-    def accumulate(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        _tally(unit_rows(to_matrix(batch["embedding"])), *shared.value, totals)
-
-    shape = (len(centres), centres.shape[1] + 2)
-    totals = sum_over_batches(vectors.select("embedding"), accumulate, shape)
-    shared.unpersist()
-    return _means(totals, centres), int(totals[:, -1].sum())
-
-
-def _tally(
-    directions: np.ndarray, centres: np.ndarray, previous: np.ndarray | None, totals: np.ndarray
-) -> None:
-    """Add to each cell's row of ``totals`` its vectors, their number and how many moved in."""
-    cell = _nearest(directions, centres, 1)[:, 0]
-    before = cell if previous is None else _nearest(directions, previous, 1)[:, 0]
-    order = np.argsort(cell, kind="stable")
-    occupied, starts = np.unique(cell[order], return_index=True)
-    rows = np.column_stack([directions, np.ones(len(cell)), cell != before])
-    for at, members in zip(occupied, np.split(rows[order], starts[1:])):
-        totals[at] += members.sum(axis=0)
-
-
-def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The mean of each cell; an empty cell keeps its centre."""
-    sizes = totals[:, -2:-1]
-    return np.where(sizes > 0, totals[:, :-2] / np.maximum(sizes, 1), centres)
-
-
-def _nearest(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    centres = _snap(centres)
-    half_squares = (centres**2).sum(axis=1) / 2
-    found = []
-    for start in range(0, len(directions), BLOCK_ROWS):
-        gaps = half_squares - _snap(directions[start : start + BLOCK_ROWS]) @ centres.T
-        ranked = gaps.argmin(axis=1, keepdims=True) if count == 1 else gaps.argsort(kind="stable")
-        found.append(ranked[:, :count].astype(np.int32))
-    return np.concatenate(found)
+    placed = with_cell(vectors, centres)
+    if previous is None:
+        placed = placed.withColumn("before", F.col("cell_id"))
+    else:
+        placed = with_cell(placed, previous, "before")
+    sums = placed.mapInArrow(_partial_sums, SUMS_SCHEMA).groupBy("cell_id")
+    changes = Observation()
+    means = sums.applyInArrow(_mean, SUMS_SCHEMA).observe(changes, F.sum("moved").alias("moved"))
+    return materialize(means.select("cell_id", "centre")), changes.get["moved"]
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        batch = batch.sort_by("cell_id")
+        cell = batch["cell_id"].to_numpy()
+        occupied, starts, sizes = np.unique(cell, return_index=True, return_counts=True)
+        totals = np.add.reduceat(unit_rows(to_matrix(batch["embedding"])), starts)
+        moved = np.add.reduceat(cell != batch["before"].to_numpy(), starts)
+        yield pa.record_batch(
+            {"cell_id": occupied, "centre": to_vectors(totals), "size": sizes, "moved": moved}
+        )
+
+
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, size, moved = 0, 0, 0
+    for batch in batches:
+        total += to_matrix(batch["centre"]).sum(axis=0, keepdims=True)
+        size += batch["size"].sum().as_py()
+        moved += batch["moved"].sum().as_py()
+    centre = to_vectors(total / size)
+    yield pa.record_batch(
+        {"cell_id": batch["cell_id"][:1], "centre": centre, "size": [size], "moved": [moved]}
+    )
+
+
+def _closeness(centres: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function from vectors to minus the squared distance of their directions from each centre."""
+    points = _snap(to_matrix(centres))
+    squares = (points**2).sum(axis=1)
+
+    def compare(embeddings: pa.Array) -> np.ndarray:
+        directions = _snap(unit_rows(to_matrix(embeddings)))
+        return 2 * (directions @ points.T) - squares - (directions**2).sum(axis=1, keepdims=True)
+
+    return compare
 
 
 def _snap(matrix: np.ndarray) -> np.ndarray:

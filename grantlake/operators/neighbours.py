@@ -7,6 +7,7 @@ ranked by similarity and then by id. All vectors must be usable.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.vectors import SIMILARITY_PLACES
-from grantlake.operators.joins import fits_broadcast, lookup
+from grantlake.operators.joins import lookup
 from grantlake.operators.matrices import to_matrix, unit_rows
 from grantlake.operators.partitioning import spread
 from grantlake.operators.ranking import top_k
+from grantlake.session import size_setting
 from grantlake.sources.scratch import materialize
 
 METRICS = ("cosine", "l2", "dotproduct")
@@ -26,6 +28,9 @@ METRICS = ("cosine", "l2", "dotproduct")
 TILE_ROWS = 8192
 BLOCK_QUERIES = 256
 
+# Each vector counts as this many bytes against the session's limit for broadcasts.
+VECTOR_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -33,11 +38,15 @@ class Matching:
 
     ``max_k`` bounds every query's ``k``. ``admits`` takes a table of queries and one of items and
     returns a boolean matrix of the pairs that may match; filters thus apply before ranking.
+    ``compare`` replaces the metric: given the items' embeddings, it returns a function from those
+    of some queries to a matrix of similarities. ``may_repeat`` says that a pair can meet twice.
     """
 
     max_k: int
     metric: str = "cosine"
     admits: Callable[[pa.Table, pa.Table], np.ndarray] | None = None
+    compare: Callable[[pa.Array], Callable[[pa.Array], np.ndarray]] | None = None
+    may_repeat: bool = False
 
     def __post_init__(self):
         if self.metric not in METRICS:
@@ -47,20 +56,32 @@ class Matching:
 def nearest(items: DataFrame, queries: DataFrame, matching: Matching) -> DataFrame:
     """The exact best items for each query.
 
-    Queries that are measured to be few are broadcast, and the items are read once without a
-    shuffle. Otherwise both sides are cut into tiles.
+    Few queries are broadcast, and the items are read once without a shuffle. Otherwise both sides
+    are cut into tiles.
     """
-    if not fits_broadcast(queries):
-        one_cell = items.withColumn("cell_id", F.lit(0)), queries.withColumn("cells", F.lit([0]))
-        return nearest_in_cells(*one_cell, matching)
-    shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
+    if (few := few_vectors(queries)) is None:
+        return nearest_in_tiles(items, queries, matching)
+    shared = items.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors = np.full(len(shared.value), -np.inf)
         for batch in batches:
-            yield from _best_matches(shared.value, pa.table(batch), matching, floors).to_batches()
+            yield from best_matches(shared.value, pa.table(batch), matching, floors).to_batches()
+
+    return ranked(items.mapInArrow(scan, _match_schema(items, queries)), matching)
+
 
-    return _ranked(items.mapInArrow(scan, _match_schema(items, queries)), matching)
+def few_vectors(rows: DataFrame) -> pa.Table | None:
+    """The rows, unless they are more than ``spark.sql.autoBroadcastJoinThreshold`` allows."""
+    most = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold") // VECTOR_BYTES
+    fetched = rows.limit(most + 1).toArrow()
+    return fetched if len(fetched) <= most else None
+
+
+def nearest_in_tiles(items: DataFrame, queries: DataFrame, matching: Matching) -> DataFrame:
+    """The exact best items for each query, without a broadcast."""
+    one_cell = items.withColumn("cell_id", F.lit(0)), queries.withColumn("cells", F.lit([0]))
+    return nearest_in_cells(*one_cell, matching)
 
 
 def nearest_in_cells(
@@ -92,12 +113,10 @@ def nearest_in_cells(
         return spread(placed.toDF(*placed.columns), *tile).groupBy(*tile)
 
     def match(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        return _best_matches(
-            tile_queries, tile_items, matching, np.full(len(tile_queries), -np.inf)
-        )
+        return best_matches(tile_queries, tile_items, matching, np.full(len(tile_queries), -np.inf))
 
     tiles = tiled(probes, "query", "item").cogroup(tiled(items, "item", "query"))
-    return _ranked(tiles.applyInArrow(match, _match_schema(items, queries)), matching)
+    return ranked(tiles.applyInArrow(match, _match_schema(items, queries)), matching)
 
 
 def _each_below(count: Column) -> Column:
@@ -109,14 +128,18 @@ def _match_schema(items: DataFrame, queries: DataFrame) -> str:
     return f"query_id {query_type}, k int, item_id {item_type}, similarity double"
 
 
-def _ranked(matches: DataFrame, matching: Matching) -> DataFrame:
+def ranked(matches: DataFrame, matching: Matching) -> DataFrame:
+    """Each query's ``k`` best among the results of `best_matches`."""
+    if matching.may_repeat:
+        best = F.max("similarity").alias("similarity")
+        matches = matches.repartition("query_id").groupBy("query_id", "k", "item_id").agg(best)
     best = top_k(matches, ["query_id"], [F.desc("similarity"), "item_id"], matching.max_k)
     return best.where(F.col("rank") <= F.col("k")).select(
         "query_id", "rank", "item_id", "similarity"
     )
 
 
-def _best_matches(
+def best_matches(
     queries: pa.Table, items: pa.Table, matching: Matching, floors: np.ndarray
 ) -> pa.Table:
     """Each query's ``k`` best items, leaving out those below its entry in ``floors``.
@@ -126,10 +149,10 @@ def _best_matches(
     items = items.sort_by("item_id")
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(items):
-        compare = _comparison(to_matrix(items["embedding"]), matching.metric)
+        compare = (matching.compare or partial(_comparison, matching.metric))(items["embedding"])
         for start in range(0, len(queries), BLOCK_QUERIES):
             block = queries.slice(start, BLOCK_QUERIES)
-            scores = compare(to_matrix(block["embedding"]))
+            scores = compare(block["embedding"])
             if matching.admits:
                 scores[~matching.admits(block, items)] = -np.inf
             wanted, block_floors = block["k"].to_numpy(), floors[start : start + BLOCK_QUERIES]
@@ -146,16 +169,18 @@ def _best_matches(
     )
 
 
-def _comparison(items: np.ndarray, metric: str) -> Callable[[np.ndarray], np.ndarray]:
+def _comparison(metric: str, embeddings: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     """A function from query vectors to one minus their distance from every item."""
+    items = to_matrix(embeddings)
     if metric == "dotproduct":
-        return lambda queries: queries @ items.T
+        return lambda queries: to_matrix(queries) @ items.T
     if metric == "cosine":
         directions = unit_rows(items)
-        return lambda queries: unit_rows(queries) @ directions.T
+        return lambda queries: unit_rows(to_matrix(queries)) @ directions.T
     squares = (items**2).sum(axis=1)
 
-    def euclidean(queries: np.ndarray) -> np.ndarray:
+    def euclidean(vectors: pa.Array) -> np.ndarray:
+        queries = to_matrix(vectors)
         squared = (queries**2).sum(axis=1, keepdims=True) + squares - 2 * (queries @ items.T)
         # That difference loses its digits for nearly equal vectors, so these are done directly.
         close = squared < 1e-4 * squares

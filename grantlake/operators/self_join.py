@@ -1,7 +1,9 @@
 """Approximate nearest neighbours of every vector in a table, without comparing all pairs.
 
-Vectors are grouped into cells of about `CELL_ROWS`, and each is compared with its nearest cells
-only. How many cells that takes is measured on a sample, so it adapts to how well the data cluster.
+Each vector first meets those in its few nearest k-means cells. An exact search for a sample
+measures how many true neighbours that has found. While they are too few, the neighbours of each
+vector meet each other (NN-descent; Dong et al., 2011), which shuffles a fixed number of rows per
+vector in each round.
 """
 
 import math
@@ -12,146 +14,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
-from grantlake.operators.kmeans import (
-    MAX_CELLS,
-    SAMPLE_PER_CELL,
-    centres_of,
-    seed_centres,
-    stable_sample,
-    with_nearest_cells,
+from grantlake.operators.kmeans import fit_cells, with_nearest_cells
+from grantlake.operators.neighbours import (
+    Matching,
+    best_matches,
+    nearest,
+    nearest_in_cells,
+    ranked,
 )
-from grantlake.operators.matrices import to_vectors
-from grantlake.operators.neighbours import Matching, nearest, nearest_in_cells
-from grantlake.operators.partitioning import stable_draw
+from grantlake.operators.partitioning import spread, stable_draw
 from grantlake.operators.ranking import top_k
 from grantlake.sources.scratch import materialize, materialize_counted
 
-# Shuffling a vector to a cell costs about as much as comparing it with this many others there.
-CELL_ROWS = 2048
+PROBES = 3
+CELL_TOLERANCE = 0.15
 
 # How many vectors are searched exactly, and the share of their neighbours that must be found.
 CALIBRATION_SAMPLE = 256
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.94
 
-# Cells that are divided again must lose fewer neighbours, and rank this many of their parts.
-COARSE_RECALL = 0.99
-RANKED_PARTS = 64
+# A vector keeps at least this many neighbours while refining. Their number doubles after a round
+# that finds less than this share of what was missing, so the target is always reached.
+LIST_LENGTH = 16
+LEAST_PROGRESS = 0.15
+LISTS_PER_BLOCK = 4
 
 
-def all_neighbours(
-    vectors: DataFrame, k: int, cell_rows: int = CELL_ROWS, max_cells: int = MAX_CELLS
-) -> DataFrame:
+def all_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """The ``k`` other items nearest to each by cosine, of which about `TARGET_RECALL` are exact.
 
     Takes ``item_id`` and a usable ``embedding``; gives ``item_id``, ``rank``, ``neighbour_id`` and
     the true ``similarity``.
     """
     # Copies of a vector have the same neighbours, and only the first few can be a neighbour.
-    fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
-    copies = materialize(vectors.select("item_id", "embedding", fingerprint.alias("query_id")))
-    distinct, count = materialize_counted(top_k(copies, ["query_id"], ["item_id"], k + 1, "copy"))
+    fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding")).alias("vector")
+    copies = materialize(vectors.select("item_id", "embedding", fingerprint))
+    distinct, count = materialize_counted(top_k(copies, ["vector"], ["item_id"], k + 1, "copy"))
     if count == 0:
         nobody = F.lit(1).alias("rank"), F.col("item_id").alias("neighbour_id")
         return copies.select("item_id", *nobody, F.lit(0.0).alias("similarity"))
 
-    routed = _route(distinct, count, k, cell_rows, max_cells)
-    found = _search_each(routed, min(k + 1, count))
-    lists = found.select("query_id", F.col("item_id").alias("neighbour_id"), "similarity")
-    offered = lookup(copies.select("item_id", "query_id"), lists, "query_id")
+    found = _near_lists(distinct.select("item_id", "embedding"), count, k + 1)
+    firsts = distinct.where(F.col("copy") == 1).selectExpr("item_id AS query_id", "vector")
+    lists = found.join(firsts, "query_id").selectExpr("vector", "item_id AS neighbour_id", "similarity")
+    offered = lookup(copies.select("item_id", "vector"), materialize(lists), "vector")
     others = offered.where(F.col("item_id") != F.col("neighbour_id"))
     best = top_k(others, ["item_id"], [F.desc("similarity"), "neighbour_id"], k)
     return best.select("item_id", "rank", "neighbour_id", "similarity")
 
 
-def sampled_neighbours(vectors: DataFrame, count: int, k: int) -> DataFrame:
-    """The exact ``k`` neighbours (``item_id``) of `CALIBRATION_SAMPLE` vectors (``query_id``)."""
-    items = vectors.select("item_id", "embedding")
-    sample = materialize(stable_sample(items, count, CALIBRATION_SAMPLE, "calibration"))
-    queries = sample.toDF("query_id", "embedding").withColumn("k", F.lit(k + 1))
-    found = nearest(items, queries, Matching(k + 1))
-    pairs = found.select("query_id", "item_id")
-    return materialize(pairs.where(F.col("query_id") != F.col("item_id")))
-
-
-def cells_to_probe(
-    vectors: DataFrame, truth: DataFrame, centres: np.ndarray, recall: float = TARGET_RECALL
-) -> int:
-    """How many of a vector's nearest cells hold the share ``recall`` of `sampled_neighbours`."""
-    involved = truth.select(F.explode(F.array("query_id", "item_id")).alias("item_id"))
-    few = vectors.join(involved, "item_id", "left_semi")
-    return _depth(truth, materialize(with_nearest_cells(few, centres, len(centres))), recall)
-
-
-def _depth(truth: DataFrame, routed: DataFrame, recall: float) -> int:
-    """How far down a query's ``cells`` the first cell of a true neighbour tends to be."""
-    homes = routed.select("item_id", F.col("cells")[0].alias("home"))
-    routes = routed.select(F.col("item_id").alias("query_id"), "cells")
-    position = F.array_position("cells", F.col("home"))
-    depth = F.percentile(F.when(position > 0, position).otherwise(F.size("cells")), recall)
-    pairs = truth.join(homes, "item_id").join(routes, "query_id")
-    return math.ceil(pairs.agg(depth).first()[0] or 1)
-
-
-def _route(distinct: DataFrame, count: int, k: int, cell_rows: int, max_cells: int) -> DataFrame:
-    """Add the ``cells`` that each vector has to visit; it belongs to the first."""
-    wanted = max(math.ceil(math.sqrt(count) / 4), count // cell_rows)
-    centres = seed_centres(distinct, count, min(wanted, max_cells))
-    truth = sampled_neighbours(distinct, count, k)
-    is_coarse = wanted > 2 * max_cells
-    probes = cells_to_probe(distinct, truth, centres, COARSE_RECALL if is_coarse else TARGET_RECALL)
-    routed = materialize(with_nearest_cells(distinct, centres, probes))
-    if not is_coarse:
-        return routed
-    routed = materialize(_route_to_parts(routed, _part_centres(routed, cell_rows)))
-    return routed.withColumn("cells", F.slice("cells", 1, _depth(truth, routed, TARGET_RECALL)))
-
-
-def _part_centres(routed: DataFrame, cell_rows: int) -> DataFrame:
-    """Centres that divide each cell further, as a table since they are too many to broadcast."""
-    members = _as_items(routed)
-    parts = F.least(F.ceil(F.col("count") / cell_rows), F.lit(MAX_CELLS))
-    sizes = materialize(members.groupBy("cell_id").count().withColumn("parts", parts))
-    is_drawn = stable_draw("parts", "item_id") <= F.col("parts") * SAMPLE_PER_CELL / F.col("count")
-
-    def divide(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
-        centres = centres_of(sample.sort_by("item_id"), sample["parts"][0].as_py())
-        cell = np.full(len(centres), key[0].as_py(), np.int32)
-        numbers = cell * MAX_CELLS + np.arange(len(centres), dtype=np.int32)
-        return pa.table({"cell_id": cell, "item_id": numbers, "embedding": to_vectors(centres)})
-
-    samples = lookup(members, sizes, "cell_id").where(is_drawn).groupBy("cell_id")
-    schema = "cell_id int, item_id int, embedding array<double>"
-    return materialize(samples.applyInArrow(divide, schema))
-
-
-def _route_to_parts(routed: DataFrame, parts: DataFrame) -> DataFrame:
-    """Replace each vector's ``cells`` by the nearest parts of those cells."""
-    queries = routed.select(
-        F.col("item_id").alias("query_id"), "embedding", "cells", F.lit(RANKED_PARTS).alias("k")
+def stable_sample(rows: DataFrame, count: int, size: int = CALIBRATION_SAMPLE) -> DataFrame:
+    """Up to ``size`` of ``count`` rows, chosen by ``item_id``; the same ones in every run."""
+    draw = stable_draw("calibration", "item_id")
+    likely = rows.where(draw * count <= 2 * size + 32)
+    return materialize(likely.orderBy(draw, "item_id").limit(size))
+
+
+def refine_lists(lists: DataFrame, items: DataFrame, count: int, length: int) -> DataFrame:
+    """One round in which those that an item lists, and the nearest that list it, meet each other."""
+    listed_by = top_k(lists.drop("rank"), ["item_id"], [F.desc("similarity"), "query_id"], length)
+    circles = lists.select("query_id", "item_id").union(listed_by.select("item_id", "query_id"))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(count / LISTS_PER_BLOCK))).alias("block")
+    floors = lists.where(F.col("rank") == length).selectExpr("query_id AS item_id", "similarity")
+    members = lookup(
+        circles.select(block, "item_id").distinct(), items.join(floors, "item_id", "left"), "item_id"
+    ).withColumns({"query_id": F.col("item_id"), "k": F.lit(length)})
+    matching = Matching(length, may_repeat=True)
+
+    def introduce(rows: pa.Table) -> pa.Table:
+        return best_matches(rows, rows, matching, np.array(rows["similarity"].fill_null(-np.inf)))
+
+    known = lists.select("query_id", F.lit(length).alias("k"), "item_id", "similarity")
+    met = spread(members, "block").groupBy("block").applyInArrow(introduce, known.schema)
+    return ranked(known.union(met), matching)
+
+
+def _near_lists(items: DataFrame, count: int, k: int) -> DataFrame:
+    """``k`` near items for each item, itself included, or all if there are fewer."""
+    sample = stable_sample(items, count, max(CALIBRATION_SAMPLE, k))
+    exact = nearest(items, _as_queries(sample, k), Matching(k))
+    truth = materialize(exact.groupBy("query_id").agg(F.min("similarity").alias("floor")))
+
+    def missed(lists: DataFrame) -> float:
+        checked = lists.where(F.col("rank").between(2, k)).join(truth, "query_id")
+        return checked.agg(F.avg((F.col("similarity") < F.col("floor")).cast("int"))).first()[0] or 0
+
+    length = max(k, LIST_LENGTH)
+    lists = materialize(_from_cells(items, count, sample, length))
+    before = math.inf
+    while (now := missed(lists)) > 1 - TARGET_RECALL:
+        length *= 2 if now > (1 - LEAST_PROGRESS) * before else 1
+        lists, before = materialize(refine_lists(lists, items, count, length)), now
+    return lists.where(F.col("rank") <= k)
+
+
+def _from_cells(items: DataFrame, count: int, sample: DataFrame, length: int) -> DataFrame:
+    """The first lists. The sample is a cell that all visit, so even an outlier's list fills."""
+    cells = fit_cells(items, count, math.ceil(math.sqrt(count) / 4), CELL_TOLERANCE)
+    routed = materialize(with_nearest_cells(items, cells.centres, PROBES).drop("gap"))
+    placed = routed.select("item_id", "embedding", F.col("cells")[0].alias("cell_id"))
+    return nearest_in_cells(
+        placed.union(sample.withColumn("cell_id", F.lit(-1))),
+        _as_queries(routed, length).withColumn("cells", F.array_append("cells", -1)),
+        Matching(length, may_repeat=True),
     )
-    routes = (
-        nearest_in_cells(parts, queries, Matching(RANKED_PARTS))
-        .select("query_id", F.struct("rank", "item_id").alias("part"))
-        .groupBy(F.col("query_id").alias("item_id"))
-        .agg(F.sort_array(F.collect_list("part"))["item_id"].alias("cells"))
-    )
-    return routed.drop("cells").join(routes, "item_id", "left")
-
-
-def _search_each(routed: DataFrame, k: int) -> DataFrame:
-    """Exactly ``k`` near items, itself included, for the first copy of every vector."""
-    firsts = routed.where(F.col("copy") == 1)
-    queries = firsts.select("query_id", "embedding", "cells", F.lit(k).alias("k"))
-    found = materialize(nearest_in_cells(_as_items(routed), queries, Matching(k)))
-
-    # An outlier's cells may hold too few items; it is compared with all of them instead.
-    complete = found.where(F.col("rank") == k).select("query_id")
-    outliers = queries.join(complete, "query_id", "left_anti").drop("cells")
-    if outliers.isEmpty():
-        return found
-    exact = nearest(routed.select("item_id", "embedding"), materialize(outliers), Matching(k))
-    return materialize(found.join(complete, "query_id", "left_semi").unionByName(exact))
 
 
-def _as_items(routed: DataFrame) -> DataFrame:
-    return routed.select("item_id", "embedding", F.col("cells")[0].alias("cell_id"))
+def _as_queries(items: DataFrame, k: int) -> DataFrame:
+    return items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(k))

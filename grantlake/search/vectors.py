@@ -1,20 +1,18 @@
 """Vector search within each request's filters: exact, or approximate from an index of cells."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.vectors import DIMS, is_usable
 from grantlake.operators.columns import present
 from grantlake.operators.joins import lookup
-from grantlake.operators.kmeans import Cells, fit_cells, with_cell, with_nearest_cells
-from grantlake.operators.matrices import to_matrix
+from grantlake.operators.kmeans import fit_cells, with_cell, with_distance, with_nearest_cells
 from grantlake.operators.neighbours import Matching, nearest, nearest_in_cells
 from grantlake.operators.partitioning import spread
-from grantlake.operators.self_join import cells_to_probe, sampled_neighbours
+from grantlake.operators.self_join import stable_sample
 from grantlake.search.requests import FILTER_COLUMNS, MAX_K, filter_matrix, passes_filter
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import materialize, materialize_counted
@@ -22,8 +20,9 @@ from grantlake.sources.tables import Table
 
 FACETS = ("country", "year")
 
-# An index learns how many cells to visit for this many hits. A search that wants more goes on
-# until it has seen this many candidates per hit.
+# An index learns how far to search to find this share of this many hits. A search that wants more
+# goes on until it has seen this many candidates per hit.
+TARGET_RECALL = 0.97
 CALIBRATED_HITS = 10
 CANDIDATES_PER_HIT = 10
 
@@ -32,53 +31,74 @@ def vector_search(
     documents: DataFrame, requests: DataFrame, metric: str = "cosine", dims: int = DIMS
 ) -> DataFrame:
     """Each valid request's exact ``k`` nearest documents. Unusable vectors take no part."""
-    items = _items(documents, "project_id", metric, dims)
-    return _as_hits(nearest(items, _queries(requests, metric, dims), _matching(metric)))
+    items = as_items(documents, "project_id", metric, dims)
+    return as_hits(nearest(items, as_queries(requests, metric, dims), within_filters(metric)))
 
 
 class CellIndex:
     """An inverted file of vectors (Jégou et al., 2011): cells of similar directions, stored.
 
-    Its three tables are written one after another, so do not search it while it is being rebuilt.
+    Its three tables are written one after another. Opened ``at`` an earlier result of `versions`,
+    it shows that state whatever an unfinished change has written since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dims: int = DIMS):
-        self.centres = Table(spark, f"{folder}/cell_centres")
-        self.members = Table(spark, f"{folder}/cell_members")
-        self.facets = Table(spark, f"{folder}/cell_facets")
+    def __init__(
+        self, spark: SparkSession, folder: str, dims: int = DIMS, at: Mapping | None = None
+    ):
+        self._tables = {
+            name: Table(spark, f"{folder}/cell_{name}", at=(at or {}).get(name))
+            for name in ("centres", "members", "facets")
+        }
+        self.centres, self.members, self.facets = self._tables.values()
         self.dims = dims
 
+    def versions(self) -> dict[str, int]:
+        """The state of the three tables."""
+        return {name: table.version().number for name, table in self._tables.items()}
+
     def build(self, vectors: DataFrame, key: str) -> DataFrame:
         """Learn about √n cells and store them with their members, which are returned.
 
         Members are the usable vectors as ``item_id``, ``embedding``, any facets, ``cell_id`` and
         ``distance``.
         """
-        items = spread(_items(vectors, key, "cosine", self.dims), "item_id")
-        items, count = materialize_counted(items)
-        none = np.empty((0, self.dims))
-        cells = fit_cells(items, count, math.ceil(math.sqrt(count))) if count else Cells(none, none)
-        centres = list(enumerate(cells.centres.tolist()))
-        self.centres.replace(
-            inline_rows(items.sparkSession, centres, "cell_id int, centre array<double>")
-        )
-        self.members.replace(
-            with_cell(items, cells).sortWithinPartitions("cell_id"), {"count": count}
-        )
-        return self.members.read()
-
-    def build_for_search(self, documents: DataFrame) -> None:
-        """Build the cells of documents, count their facets and measure how far to search."""
-        members = self.build(documents, "project_id")
-        count, budget = self.members.version().notes["count"], 0
+        items, count = materialize_counted(spread(as_items(vectors, key, dims=self.dims), "item_id"))
         if count:
-            truth = sampled_neighbours(members, count, CALIBRATED_HITS)
-            probes = cells_to_probe(members, truth, self._centres())
-            sizes = members.groupBy("cell_id").count()
-            # The size of the median vector's cell, which one huge cell of copies does not move.
-            typical = sizes.agg(F.percentile("count", 0.5, F.col("count"))).first()[0]
-            budget = math.ceil(probes * typical)
-        self.facets.replace(members.groupBy("cell_id", *FACETS).count(), {"budget": budget})
+            cells = fit_cells(items, count, math.ceil(math.sqrt(count)))
+            anchors, centres = cells.anchors, cells.centres
+        else:
+            origin, schema = (0, [0.0] * self.dims), "cell_id int, centre array<double>"
+            anchors = centres = inline_rows(items.sparkSession, [origin], schema)
+        self.centres.replace(centres)
+        self.members.replace(with_cell(items, anchors).sortWithinPartitions("cell_id"))
+        return with_distance(self.members.read(), centres)
+
+    def build_for_search(self, documents: DataFrame, examples: DataFrame | None = None) -> None:
+        """Build the cells of documents, and measure what share of them a search must see.
+
+        ``examples`` are a few typical requests, as ``item_id`` and ``embedding``. By default a
+        sample of the documents stands in for them.
+        """
+        members = self.build(documents, "project_id").select("item_id", "embedding", "cell_id")
+        count = members.count()
+        examples = stable_sample(members, count) if examples is None else examples
+        asked = as_items(examples, "item_id", dims=self.dims).selectExpr(
+            "item_id AS query_id", "embedding", f"{CALIBRATED_HITS} AS k"
+        )
+        hits = nearest(members, asked, Matching(CALIBRATED_HITS)).join(members, "item_id")
+        sizes = members.groupBy("cell_id").agg(F.count("*").alias("candidates"))
+        visits = _with_seen(self._ranked_cells(asked).join(sizes, "cell_id"))
+        depths = hits.join(visits, ["query_id", "cell_id"])
+        depth = depths.agg(F.percentile("seen", TARGET_RECALL)).first()[0]
+        self._count_facets(share=1.0 if depth is None else (depth + 1) / count)
+
+    def upsert(self, documents: DataFrame) -> None:
+        """Put new and changed documents into the existing cells; an unusable vector leaves its cell."""
+        placed = with_cell(as_items(documents, "project_id", dims=self.dims), self.centres.read())
+        unusable = documents.where(~is_usable(F.col("embedding"), dims=self.dims))
+        gone = unusable.selectExpr("project_id AS item_id")
+        self.members.upsert(placed.unionByName(gone, allowMissingColumns=True), ["item_id"])
+        self._count_facets(self.facets.version().notes["share"])
 
     def search(self, requests: DataFrame) -> DataFrame:
         """Like `vector_search` by cosine, but each request is compared with its nearest cells only.
@@ -86,56 +106,65 @@ class CellIndex:
         It visits cells until they hold a fixed budget of documents that pass its filter. A narrow
         filter thus looks further, and every request gets all the hits it has candidates for.
         """
-        queries = _queries(requests, "cosine", self.dims)
-        members = self.members.read().drop("distance")
-        budget = self.facets.version().notes["budget"]
-        if not budget:
-            return _as_hits(nearest(members, queries, _matching("cosine")))
-
-        centres = self._centres()
-        ranked = with_nearest_cells(spread(queries, "query_id"), centres, len(centres)).select(
-            "query_id", "k", *FILTER_COLUMNS, F.posexplode("cells").alias("position", "cell_id")
-        )
-        nearer = Window.partitionBy("query_id").orderBy("position")
-        seen_before = F.sum("candidates").over(nearer) - F.col("candidates")
-        visits = (
-            lookup(ranked, self.facets.read(), "cell_id")
+        queries, facets = as_queries(requests, dims=self.dims), self.facets.read()
+        budget = self.facets.version().notes["share"] * (facets.agg(F.sum("count")).first()[0] or 0)
+        passing = (
+            lookup(self._ranked_cells(spread(queries, "query_id")), facets, "cell_id")
             .where(passes_filter())
             .groupBy("query_id", "k", "position", "cell_id")
             .agg(F.sum("count").alias("candidates"))
-            .withColumn("seen", seen_before)
+        )
+        visits = (
+            _with_seen(passing)
             .where(F.col("seen") < F.greatest(F.lit(budget), F.col("k") * CANDIDATES_PER_HIT))
             .groupBy("query_id")
             .agg(F.collect_list("cell_id").alias("cells"))
         )
         routed = materialize(queries.join(visits, "query_id"))
-        visited = [row[0] for row in routed.select(F.explode("cells")).distinct().collect()]
-        candidates = members.where(F.col("cell_id").isin(visited))
-        return _as_hits(nearest_in_cells(candidates, routed, _matching("cosine")))
+        return as_hits(nearest_in_cells(self.members.read(), routed, within_filters()))
+
+    def _ranked_cells(self, queries: DataFrame) -> DataFrame:
+        cells = sum(self.centres.version().folders.values())
+        routed = with_nearest_cells(
+            queries.withColumn("item_id", F.col("query_id")), self.centres.read(), cells
+        )
+        kept = queries.drop("embedding").columns
+        return routed.select(*kept, F.posexplode("cells").alias("position", "cell_id"))
 
-    def _centres(self) -> np.ndarray:
-        return to_matrix(self.centres.read().toArrow().sort_by("cell_id")["centre"])
+    def _count_facets(self, share: float) -> None:
+        placed = self.members.read().dropna(subset="cell_id")
+        self.facets.replace(placed.groupBy("cell_id", *FACETS).count(), {"share": share})
 
 
-def _items(vectors: DataFrame, key: str, metric: str, dims: int) -> DataFrame:
+def as_items(vectors: DataFrame, key: str, metric: str = "cosine", dims: int = DIMS) -> DataFrame:
+    """The rows with a usable vector as items of a neighbour join, with any facets."""
     return _usable(vectors, F.col(key).alias("item_id"), present(vectors, FACETS), metric, dims)
 
 
-def _queries(requests: DataFrame, metric: str, dims: int) -> DataFrame:
+def as_queries(requests: DataFrame, metric: str = "cosine", dims: int = DIMS) -> DataFrame:
+    """The requests with a usable vector as queries of a neighbour join, with their filters."""
     return _usable(
         requests, F.col("request_id").alias("query_id"), ["k", *FILTER_COLUMNS], metric, dims
     )
 
 
+def within_filters(metric: str = "cosine") -> Matching:
+    """Matching in which a request meets only the documents that pass its filter."""
+    return Matching(MAX_K, metric, filter_matrix)
+
+
+def as_hits(matches: DataFrame) -> DataFrame:
+    """The result of a neighbour join under the names of a search."""
+    return matches.toDF("request_id", "rank", "project_id", "similarity")
+
+
 def _usable(
     rows: DataFrame, key: Column, others: Sequence[str], metric: str, dims: int
 ) -> DataFrame:
     return rows.where(is_usable(F.col("embedding"), metric, dims)).select(key, "embedding", *others)
 
 
-def _matching(metric: str) -> Matching:
-    return Matching(MAX_K, metric, filter_matrix)
-
-
-def _as_hits(matches: DataFrame) -> DataFrame:
-    return matches.toDF("request_id", "rank", "project_id", "similarity")
+def _with_seen(visits: DataFrame) -> DataFrame:
+    """Add how many ``candidates`` a query has ``seen`` in its nearer cells."""
+    nearer = Window.partitionBy("query_id").orderBy("position")
+    return visits.withColumn("seen", F.sum("candidates").over(nearer) - F.col("candidates"))

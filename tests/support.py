@@ -1,11 +1,12 @@
 """Helpers that several test modules share."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +29,17 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
+    """The rows that all stages write to shuffles while a result is built and computed."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    build().write.format("noop").mode("append").save()
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    stages = {stage for job in range(first, jobs) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(it).shuffleWriteRecords() for it in stages)
+
+
 def assert_same_result(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows of the statement, sums to within rounding."""
     actual, expected = frame.toArrow(), connect(data_dir).sql(sql).to_arrow_table()

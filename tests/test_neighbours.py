@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grantlake.operators.kmeans import fit_cells
+from grantlake.operators.kmeans import fit_cells, with_nearest_cells
 from grantlake.operators.matrices import unit_rows
 from grantlake.operators.neighbours import METRICS, Matching, nearest, nearest_in_cells
-from grantlake.operators.self_join import all_neighbours
+from grantlake.operators.self_join import all_neighbours, refine_lists
+from grantlake.search.encoders import HASHING_ENCODER
 from grantlake.search.graph import GraphIndex
-from tests.support import physical_plan, rows
+from grantlake.search.requests import REQUEST_SCHEMA, valid_requests
+from grantlake.sources.scratch import materialize
+from tests.support import physical_plan, rows, shuffled_rows
 
 # Small whole numbers give many equal vectors and tied similarities.
 POINTS = np.random.default_rng(0).integers(1, 4, (200, 4)).astype(float)
@@ -80,11 +83,20 @@ def test_cells_of_a_large_table_end_at_the_means_of_its_clusters(spark):
     side = F.col("id") % 2
     embedding = F.array(side, 1 - side, F.col("id") % 5 / 100).cast("array<float>")
     vectors = spark.range(20_000).select(F.col("id").alias("item_id"), embedding.alias("embedding"))
-    centres = fit_cells(vectors, 20_000, 2).centres
+    centres = np.array(rows(fit_cells(vectors, 20_000, 2).centres, "centre"))[:, 0]
     expected = [unit_rows(np.array([[x, 1 - x, z / 100] for z in range(5)])) for x in (0, 1)]
     assert np.allclose(centres[np.argsort(centres[:, 0])], np.mean(expected, axis=1))
 
 
+def test_centres_that_are_too_many_to_broadcast_give_the_same_cells(frame, setting, items):
+    centres = frame("cell_id int, centre array<double>", *enumerate((TARGETS / 4).tolist()))
+    broadcast = rows(with_nearest_cells(items, centres, 3))
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = with_nearest_cells(items, centres, 3)
+        assert "CoGroups" in physical_plan(joined)
+        assert rows(joined) == broadcast
+
+
 def shapeless():
     return np.random.default_rng(0).standard_normal((600, 32))
 
@@ -98,11 +110,11 @@ def clusters_with_outliers():
     return np.vstack([points, -np.eye(32)[4:8]])
 
 
-def check_self_join(frame, points, **sizes):
+def check_self_join(frame, points):
     points, k = points.astype(np.float32).astype(float), min(5, len(points) - 1)
     scores = unit_rows(points) @ unit_rows(points).T - 3 * np.eye(len(points))
     vectors = frame("item_id int, embedding array<float>", *enumerate(points.tolist()))
-    found = rows(all_neighbours(vectors, 5, **sizes))
+    found = rows(all_neighbours(vectors, 5))
     assert [row[:2] for row in found] == list(product(range(len(points)), range(1, k + 1)))
     assert all(abs(value - scores[item, other]) < 6e-7 for item, _, other, value in found)
     exact = sum(value >= np.sort(scores[item])[-k] - 1e-6 for item, _, _, value in found)
@@ -119,15 +131,23 @@ def test_the_self_join_gives_as_many_neighbours_as_there_are(frame, count):
     check_self_join(frame, np.eye(count))
 
 
-@pytest.mark.parametrize("make", [shapeless, clusters_with_outliers])
-def test_cells_are_divided_again_when_too_many_are_needed(frame, make):
-    check_self_join(frame, make(), cell_rows=25, max_cells=4)
+def test_refining_twice_the_vectors_shuffles_twice_the_rows(spark):
+    def cost(count):
+        text = F.expr("array_join(transform(sequence(1, 30), at -> pmod(hash(id, at), 999)), ' ')")
+        vectors = spark.range(count).select("id", HASHING_ENCODER.embed(text))
+        lists = spark.range(count).selectExpr("id AS query_id", "explode(sequence(1, 8)) AS rank")
+        lists = lists.selectExpr("*", f"pmod(xxhash64(*), {count}) AS item_id", "0D AS similarity")
+        stored = materialize(lists), materialize(vectors.toDF("item_id", "embedding"))
+        return shuffled_rows(spark, lambda: refine_lists(*stored, count, 8))
+
+    assert cost(2000) / cost(1000) == pytest.approx(2, abs=0.15)
 
 
 def test_a_graph_with_large_upper_layers_is_walked_to_the_nearest_vectors(spark, frame, tmp_path):
     points, targets = np.split(np.random.default_rng(0).standard_normal((36_020, 6)), [36_000])
     index = GraphIndex(spark, str(tmp_path), dims=6)
     index.build(frame("id int, embedding array<float>", *enumerate(points.tolist())))
-    requests = frame("request_id int, embedding array<float>", *enumerate(targets.tolist()))
-    found = rows(index.search(requests.withColumn("k", F.lit(1))), "request_id", "id")
+    asked = ((at, "", 1, *[None] * 4, target) for at, target in enumerate(targets.tolist()))
+    requests = valid_requests(frame(f"{REQUEST_SCHEMA}, embedding array<float>", *asked))
+    found = rows(index.search(requests), "request_id", "project_id")
     assert found == list(enumerate((targets @ unit_rows(points).T).argmax(axis=1)))
