@@ -2,24 +2,28 @@
 
 Pairs are listed only inside small groups. In the large ones, members that belong to the very same
 large groups are interchangeable, so only the few with the lowest ids can be anyone's best partner
-through those groups alone. Keeping just these stand-ins shrinks the large groups, and the same
-method is applied to what is left. A single huge group shrinks to a handful of rows.
+through those groups alone. These stand-ins are compared in tiles, as products of 0/1 matrices that
+pass on only each member's best partners. A single huge group shrinks to a handful of rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import union_all
 from grantlake.operators.joins import lookup
+from grantlake.operators.neighbours import Matching, nearest_in_cells
 from grantlake.operators.partitioning import spread
 from grantlake.operators.ranking import top_k
 from grantlake.sources.scratch import materialize
 
-# Groups up to this size have their pairs listed, and no row ever holds more members than this.
+# Groups up to this size have their pairs listed. No row holds more members or groups than this.
 SMALL_GROUP = 128
-
-# How much larger a group may be to count as small after each shrinking.
-GROWTH = 4
+GROUPS_AT_ONCE = 1024
 
 
 def top_partners(memberships: DataFrame, k: int, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -56,17 +60,12 @@ def _closest(memberships: DataFrame, keep: int, limit: int) -> DataFrame:
 
 
 def _pair_counts(memberships: DataFrame) -> DataFrame:
-    """The groups shared by every pair, for groups of bounded size, worked off in even blocks."""
-    place = F.row_number().over(Window.partitionBy("group").orderBy("member")) - 1
-    blocks = (
-        memberships.withColumn("block", F.floor(place / SMALL_GROUP))
-        .groupBy("group", "block")
-        .agg(F.collect_list("member").alias("members"))
-    )
-    block_pairs = blocks.join(blocks.toDF("group", "other_block", "partners"), "group")
+    """The groups shared by every pair, for groups of bounded size."""
     return (
-        spread(block_pairs, "group", "block", "other_block")
-        .select(F.explode("members").alias("member"), "partners")
+        spread(memberships, "group")
+        .groupBy("group")
+        .agg(F.collect_list("member").alias("partners"))
+        .select(F.explode("partners").alias("member"), "partners")
         .select("member", F.explode("partners").alias("partner"))
         .groupBy("member", "partner")
         .agg(F.count("*").alias("shared"))
@@ -83,17 +82,53 @@ def _profiles(large: DataFrame) -> DataFrame:
 def _closest_in_large_groups(
     large: DataFrame, profiles: DataFrame, keep: int, limit: int
 ) -> DataFrame:
-    """`_closest` over the large groups, solved for stand-ins and handed to all like them."""
+    """`_closest` over the large groups, solved for stand-ins and handed to all like them.
+
+    A hub, which is in more groups than a row may list, is counted against the others by a join.
+    """
     stand_ins = materialize(top_k(profiles, ["signature"], ["member"], keep))
-    shrunk = materialize(lookup(large, stand_ins.select("member"), "member", "left_semi"))
+    shrunk = materialize(lookup(large, stand_ins.drop("signature"), "member"))
+    hubs, ordinary = shrunk.where(F.col("groups") > limit), shrunk.where(F.col("groups") <= limit)
+    with_hubs = lookup(shrunk, hubs.selectExpr("group", "member AS partner"), "group")
+    with_hubs = materialize(with_hubs.groupBy("member", "partner").count())
+    found = with_hubs.union(with_hubs.select("partner", "member", "count")).distinct()
+    found = found.toDF("member", "partner", "shared").union(_closest_in_tiles(ordinary, keep))
     lists = materialize(
-        _closest(shrunk, keep, limit * GROWTH)
+        top_k(found, ["member"], _best_first(), keep)
         .join(stand_ins.where(F.col("rank") == 1), "member")
         .select("signature", "partner", F.col("shared").alias("listed"))
     )
     return lookup(profiles, lists, "signature").select("member", "partner", "listed")
 
 
+def _closest_in_tiles(memberships: DataFrame, keep: int) -> DataFrame:
+    lists = F.collect_list("group").alias("embedding")
+    members = materialize(memberships.groupBy("member", "rank").agg(lists))
+    items = members.selectExpr("member AS item_id", "embedding", "explode(embedding) AS cell_id")
+    queries = members.where(F.col("rank") == 1).selectExpr(
+        "member AS query_id", "embedding", "embedding AS cells", f"{keep} AS k"
+    )
+    found = nearest_in_cells(items, queries, Matching(keep, compare=_overlap, may_repeat=True))
+    return found.select("query_id", "item_id", F.col("similarity").cast("bigint"))
+
+
+def _overlap(item_groups: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function from lists of groups to how many each shares with each of these lists."""
+
+    def incidence(lists: pa.Array, groups: pa.Array) -> np.ndarray:
+        columns = pc.index_in(pc.list_flatten(lists), groups).fill_null(len(groups))
+        matrix = np.zeros((len(lists), len(groups) + 1), np.float32)
+        matrix[pc.list_parent_indices(lists).to_numpy(), columns.to_numpy()] = 1
+        return matrix[:, :-1]
+
+    def compare(query_groups: pa.Array) -> np.ndarray:
+        groups = pc.unique(pc.list_flatten(query_groups))
+        parts = (groups.slice(at, GROUPS_AT_ONCE) for at in range(0, len(groups), GROUPS_AT_ONCE))
+        return sum(incidence(query_groups, it) @ incidence(item_groups, it).T for it in parts)
+
+    return compare
+
+
 def _large_groups_shared(pairs: DataFrame, large: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per large group that a pair shares, found from the side that is in fewer of them."""
     counts = profiles.select("member", "groups")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantlake.operators.centrality import membership_rank
 from grantlake.operators.components import connected_components
 from grantlake.operators.cooccurrence import top_partners
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 
 def random_groups(seed, sizes):
@@ -70,6 +70,15 @@ def test_a_group_with_forty_billion_pairs_is_no_obstacle(spark):
     ]
 
 
+def test_twice_the_members_of_overlapping_giants_shuffle_twice_the_rows(spark):
+    def cost(members):
+        chances = spark.range(20 * members).selectExpr("id % 20 AS group", "id div 20 AS member")
+        memberships = chances.where("pmod(xxhash64(group, member), 2) = 0")
+        return shuffled_rows(spark, lambda: top_partners(memberships, 5))
+
+    assert cost(2000) / cost(1000) == pytest.approx(2, abs=0.2)
+
+
 def test_ranks_equal_a_plain_power_iteration(frame):
     groups = random_groups(0, [60, *[1, 2, 5] * 15])
     degree = Counter(member for members in groups for member in members)
