@@ -9,6 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from grantlake.functions.vectors import DIMS
 from grantlake.operators.neighbours import METRICS
 from grantlake.plans.catalog import PAGE_SIZE, project_catalog
 from grantlake.plans.gold import GOLD_TABLES
@@ -26,10 +27,14 @@ from grantlake.plans.silver import ExportFormat
 from grantlake.plans.uploads import file_listing
 from grantlake.plans.wide import WIDE_TABLES
 from grantlake.search.collection import SearchCollection
+from grantlake.search.documents import stored_documents, with_search_text
+from grantlake.search.encoders import HashingEncoder, TextEncoder
 from grantlake.search.requests import DEFAULT_K, MAX_K, REQUEST_SCHEMA
+from grantlake.search.semantic import fit_model, load_model, save_model
 from grantlake.session import build_session
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import scratch_scope
+from grantlake.sources.tables import Table
 from grantlake.sources.warehouse import Warehouse
 from grantlake.streaming.watcher import BronzeWatcher
 
@@ -44,9 +49,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "sync" and not args.warehouse:
         parser.error("sync needs --warehouse")
+    if args.command == "fit" and not args.model:
+        parser.error("fit needs --model")
     spark = build_session(args.master)
     folders = {name: getattr(args, name) for name in FOLDERS if getattr(args, name)}
-    exports = ExportFormat(not args.single_line, args.null, args.date_format, args.decimal_mark)
+    exports = ExportFormat(args.null, args.date_format, args.decimal_mark)
     lake = Lake.at(spark, args.lake, exports=exports, **folders)
     login = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
     warehouse = Warehouse(spark, args.warehouse, login) if args.warehouse else None
@@ -56,9 +63,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(args: argparse.Namespace, lake: Lake, warehouse: Warehouse | None) -> None:
     spark = lake.spark
+
+    def encoder() -> TextEncoder:
+        return load_model(Table(spark, args.model)) if args.model else HashingEncoder(args.dims)
+
     match args.command:
         case "refresh":
-            _print_records(map(asdict, refresh(lake, args.files or None, warehouse)))
+            outcomes = refresh(lake, args.files or None, warehouse, encoder(), args.switch_encoder)
+            _print_records(map(asdict, outcomes))
         case "silver":
             _print_records(map(asdict, refresh_silver(lake, args.files or None)))
         case "gold":
@@ -70,11 +82,16 @@ def _run(args: argparse.Namespace, lake: Lake, warehouse: Warehouse | None) -> N
                 load._asdict() for load in sync_gold(lake, warehouse, args.tables or None)
             )
         case "index":
-            _print_records([asdict(refresh_search(lake))])
+            _print_records([asdict(refresh_search(lake, encoder(), args.switch_encoder))])
+        case "fit":
+            model = fit_model(with_search_text(stored_documents(lake)), args.dims)
+            save_model(model, Table(spark, args.model))
+            _print_records([{"encoder": model.name, "dims": model.dims}])
         case "poll":
-            _print_records(map(asdict, BronzeWatcher(lake, warehouse).poll(args.force)))
+            _print_records(map(asdict, BronzeWatcher(lake, warehouse, encoder()).poll(args.force)))
         case "watch":
-            BronzeWatcher(lake, warehouse).start(f"{args.seconds} seconds").awaitTermination()
+            watcher = BronzeWatcher(lake, warehouse, encoder())
+            watcher.start(f"{args.seconds} seconds").awaitTermination()
         case "files":
             _print_rows(file_listing(spark, lake.bronze).orderBy("position"))
         case "catalog":
@@ -83,7 +100,7 @@ def _run(args: argparse.Namespace, lake: Lake, warehouse: Warehouse | None) -> N
             filters = (args.country, args.year_min, args.year_max)
             request = (1, args.q, args.k, args.vector_only, *filters)
             requests = inline_rows(spark, [request], REQUEST_SCHEMA)
-            hits = SearchCollection(spark, lake.search).search(requests, args.metric)
+            hits = SearchCollection(spark, lake.search, encoder()).search(requests, args.metric)
             _print_rows(hits.drop("request_id").orderBy("rank"))
         case "sql":
             lake.create_views([*INPUTS, *WIDE_TABLES])
@@ -96,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in FOLDERS:
         parser.add_argument(f"--{name}", help=f"the {name} folder, if it is not LAKE/{name}")
     parser.add_argument("--warehouse", help=f"a JDBC URL; any password is in ${PASSWORD_VARIABLE}")
-    parser.add_argument("--single-line", action="store_true", help="no cell holds a line break")
+    parser.add_argument("--model", help="the folder of a saved encoder; default: word hashing")
+    parser.add_argument("--dims", type=int, default=DIMS, help="the width of a new or hashed vector")
     parser.add_argument("--null", action="append", default=[], help="a cell that means no value")
     parser.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
     parser.add_argument("--decimal-mark", help="accepted in amounts besides the point")
@@ -113,12 +131,17 @@ def _parser() -> argparse.ArgumentParser:
         "choices": list(GOLD_TABLES),
         "help": "default: all",
     }
-    command("refresh", "carry exports through every layer").add_argument("files", **files)
+    switch = {"action": "store_true", "help": "embed the collection again if its encoder differs"}
+    everything = command("refresh", "carry exports through every layer")
+    everything.add_argument("files", **files)
+    everything.add_argument("--switch-encoder", **switch)
     command("silver", "clean exports into silver").add_argument("files", **files)
     command("gold", "build gold from silver").add_argument("tables", **tables)
     command("wide", "build the wide star from silver and gold")
     command("sync", "publish gold to the warehouse").add_argument("tables", **tables)
-    command("index", "upsert the gold projects into the search collection")
+    index = command("index", "upsert the gold projects into the search collection")
+    index.add_argument("--switch-encoder", **switch)
+    command("fit", "learn an encoder from the gold projects and save it as --model")
     command("poll", "refresh what changed since the last poll").add_argument(
         "--force", action="store_true", help="refresh every export"
     )

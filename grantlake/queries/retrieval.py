@@ -11,8 +11,8 @@ from grantlake.operators.self_join import all_neighbours
 from grantlake.plans.funding import shares_by_country
 from grantlake.queries.extracts import Extracts
 from grantlake.search import facets, hybrid, keywords, typos, vectors
-from grantlake.search.collection import SearchCollection
-from grantlake.search.documents import search_documents
+from grantlake.search.collection import SearchCollection, embedding_actions
+from grantlake.search.documents import search_documents, updated_documents
 from grantlake.search.graph import GraphIndex
 from grantlake.search.keywords import KeywordIndex, postings_of
 from grantlake.search.requests import valid_requests
@@ -77,13 +77,26 @@ def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_graph_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the neighbour graph, and find each request's nearest stored vectors by walking it."""
+    """Build the documents' neighbour graph, and answer the filtered cosine searches by walking it."""
     extracts = Extracts(spark, data_dir)
     index = GraphIndex(spark, extracts.lake.search)
-    index.build(extracts.read("project_vectors"))
+    index.build(_with_vectors(extracts, _documents(extracts)), "project_id")
     return index.search(_requests(extracts))
 
 
+def vector_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the projects with cells, upsert their updates, and search the cells as they then are."""
+    extracts = Extracts(spark, data_dir)
+    collection = SearchCollection(spark, extracts.lake.search)
+    collection.index(_documents(extracts))
+    collection.build_vector_index()
+    before = collection.documents.read()
+    collection.index(materialize(updated_documents(extracts.records("project_updates"))))
+    actions = embedding_actions(before, collection.documents.read()).select("project_id", "action")
+    hits = collection.nearest(extracts.read("search_requests"))
+    return hits.join(actions, "project_id").select(*hits.columns, "action")
+
+
 def similar_projects(spark: SparkSession, data_dir: str, per_project: int = 5) -> DataFrame:
     """The most similar other projects of every project that has a usable vector."""
     extracts = Extracts(spark, data_dir)

@@ -11,7 +11,7 @@ from grantlake.operators.concurrency import run_together
 from grantlake.search.documents import DOCUMENT_COLUMNS
 from grantlake.search.keywords import KeywordIndex, keyword_search
 from grantlake.search.requests import best_hits, query_terms
-from grantlake.search.vectors import vector_search
+from grantlake.search.vectors import CellIndex, vector_search
 from grantlake.sources.scratch import materialize
 
 # The constant of reciprocal rank fusion (Cormack et al., 2009).
@@ -30,6 +30,13 @@ class Corpus:
     keywords: KeywordIndex
     metric: str = "cosine"
     dims: int = DIMS
+    cells: CellIndex | None = None
+
+    def nearest(self, requests: DataFrame) -> DataFrame:
+        """The vector hits: from the index of ``cells`` if there is one for the metric, else exact."""
+        if self.cells and self.metric == "cosine":
+            return self.cells.search(requests)
+        return vector_search(self.vectors, requests, self.metric, self.dims)
 
 
 def candidate_ranks(corpus: Corpus, requests: DataFrame, by_keyword: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def candidate_ranks(corpus: Corpus, requests: DataFrame, by_keyword: DataFrame)
     """
     near, relevant = run_together(
         requests.sparkSession,
-        lambda: materialize(vector_search(corpus.vectors, requests, corpus.metric, corpus.dims)),
+        lambda: materialize(corpus.nearest(requests)),
         lambda: materialize(keyword_search(corpus.keywords, by_keyword).drop("score")),
     )
     near = near.withColumn("vector_rank", F.col("rank"))

@@ -103,8 +103,8 @@ class StoredKeywordIndex:
     replaces the old postings even when the new text has no words.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, POSTINGS_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, at: int | None = None):
+        self.table = Table(spark, path, POSTINGS_SCHEMA, at)
 
     def load(self) -> KeywordIndex:
         """The index as it is now; empty if it was never written."""

@@ -1,119 +1,116 @@
 """A text encoder learnt from the documents themselves, by latent semantic analysis.
 
-The main directions of the TF-IDF matrix are found by randomised subspace iteration (Halko et al.,
-2011). Each iteration is one pass of Spark over the texts; only the model, whose size is fixed by
-`MAX_TERMS`, is collected.
+Every word is hashed to a row of the model, so none is left out and the model's size is fixed. The
+main directions of the TF-IDF matrix are found by randomised subspace iteration (Halko et al., 2011),
+with one pass of Spark over all texts for each iteration.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import words
 from grantlake.functions.vectors import DIMS
-from grantlake.operators.matrices import sum_over_batches, to_vectors, unit_rows
-from grantlake.search.encoders import Encoder, word_weights
+from grantlake.operators.matrices import sum_over_batches, to_matrix, to_vectors, unit_rows
+from grantlake.search.encoders import word_hashes
+from grantlake.sources.scratch import materialize_counted
 from grantlake.sources.tables import Table
 
-# The model knows this many of the commonest words, which makes it 24 MiB at 384 values each.
-MAX_TERMS = 16_384
+# The model is 24 MiB with this many rows of 384 values.
+MODEL_ROWS = 16_384
 PASSES = 2
 
-# Texts are multiplied as dense blocks of this many, over only the words that the block uses.
+# Texts are multiplied as dense blocks of this many, over only the rows that the block uses.
 BLOCK_TEXTS = 64
 
 
 @dataclass(frozen=True)
 class SemanticModel:
-    """For each known word, its inverse document frequency and a vector."""
+    """An encoder with an inverse document frequency and a vector for each hash of a word."""
 
-    terms: list[str]
     rarity: np.ndarray
     vectors: np.ndarray
 
-    def encoder(self) -> Encoder:
-        """The model as an encoder for documents and requests, named after its weights."""
-        digest = hashlib.sha256(self.vectors.tobytes()).hexdigest()[:16]
-        return Encoder(f"semantic-{digest}", self.encode, self.vectors.shape[1])
-
-    def encode(self, texts: Sequence[str]) -> np.ndarray:
-        """A unit vector per text, or zeros for a text without a known word."""
-        rows, columns, weights = self.weights(texts)
-        ends = np.searchsorted(rows, np.arange(1, len(texts)))
-        per_text = zip(np.split(columns, ends), np.split(weights, ends))
-        return unit_rows(np.array([weight @ self.vectors[known] for known, weight in per_text]))
-
     @cached_property
-    def _positions(self) -> dict[str, int]:
-        return {term: at for at, term in enumerate(self.terms)}
-
-    def weights(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The non-zero cells of the TF-IDF matrix of ``texts``, whose rows have length 1."""
-        rows, found, weights = word_weights(texts)
-        columns = np.array([self._positions.get(word, -1) for word in found], np.int64)
-        known = columns >= 0
-        rows, columns = rows[known], columns[known]
-        weights = weights[known] * self.rarity[columns]
-        lengths = np.sqrt(np.bincount(rows, weights**2))
-        return rows, columns, (weights / lengths[rows]).astype(np.float32)
-
-
-def fit_model(texts: DataFrame, dims: int = DIMS, max_terms: int = MAX_TERMS) -> SemanticModel:
-    """Learn from the ``search_text`` column alone. It is read often, so pass stored rows."""
-    texts = texts.select("search_text")
-    folded = F.array_distinct(words(F.lower(F.upper("search_text"))))
-    counts = texts.select(F.explode(folded).alias("term")).groupBy("term").count()
-    common = counts.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
-    rarity = np.log1p(texts.count() / common["count"].to_numpy())
-    start = np.random.default_rng(0).standard_normal((len(common), dims), np.float32)
-    model = SemanticModel(common["term"].to_pylist(), rarity, start)
-    if not model.terms:
+    def name(self) -> str:
+        """A name that follows from the weights."""
+        return f"semantic-{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:16]}"
+
+    @property
+    def dims(self) -> int:
+        """The width of the vectors."""
+        return self.vectors.shape[1]
+
+    def embed(self, text: Column) -> Column:
+        """A unit vector per text, or zeros if no training text had a word with any of its hashes."""
+
+        @F.arrow_udf("array<float>")
+        def embedding(hashes: pa.Array) -> pa.Array:
+            sums = [
+                weights[weights > 0] @ self.vectors[used[weights > 0]]
+                for used, block in self.blocks(hashes)
+                for weights in block
+            ]
+            return to_vectors(unit_rows(np.array(sums)))
+
+        return embedding(word_hashes(text, len(self.rarity)))
+
+    def blocks(self, hashes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some texts at a time: the model rows they use, and their unit TF-IDF vectors there."""
+        for start in range(0, len(hashes), BLOCK_TEXTS):
+            texts = hashes.slice(start, BLOCK_TEXTS)
+            used, places = np.unique(texts.flatten().to_numpy(), return_inverse=True)
+            counts = np.zeros((len(texts), len(used)))
+            np.add.at(counts, (texts.value_parent_indices().to_numpy(), places), 1)
+            damped = np.log(counts, out=np.full_like(counts, -1), where=counts > 0) + 1
+            yield used, unit_rows(damped * self.rarity[used]).astype(np.float32)
+
+
+def fit_model(texts: DataFrame, dims: int = DIMS, rows: int = MODEL_ROWS) -> SemanticModel:
+    """Learn from the ``search_text`` column alone."""
+    hashes = word_hashes(F.col("search_text"), rows).alias("hashes")
+    hashed, count = materialize_counted(texts.select(hashes))
+    used = hashed.select(F.explode(F.array_distinct("hashes")).alias("row"))
+    holders, rarity = used.groupBy("row").count().toArrow(), np.zeros(rows)
+    rarity[holders["row"].to_numpy()] = np.log1p(count / holders["count"].to_numpy())
+    model = SemanticModel(rarity, np.random.default_rng(0).standard_normal((rows, dims), np.float32))
+    if not rarity.any():
         return model
     for _ in range(PASSES):
-        basis, strengths = _orthonormal(_covariance_product(model, texts))
+        basis, strengths = _orthonormal(_covariance_product(model, hashed))
         model = replace(model, vectors=basis)
     # Weighting a direction by its singular value lets shared subjects outweigh single words.
     return replace(model, vectors=basis * np.sqrt(strengths / strengths[0]))
 
 
 def save_model(model: SemanticModel, table: Table) -> None:
-    """Store a model as a table with one row per word."""
-    columns = {
-        "position": np.arange(len(model.terms)),
-        "term": pa.array(model.terms, pa.string()),
-        "rarity": model.rarity,
-        "vector": to_vectors(model.vectors),
-    }
-    table.replace(table.spark.createDataFrame(pa.table(columns)), {"dims": model.vectors.shape[1]})
+    """Store a model as a table."""
+    rows = np.arange(len(model.rarity))
+    columns = {"row": rows, "rarity": model.rarity, "vector": to_vectors(model.vectors)}
+    table.replace(table.spark.createDataFrame(pa.table(columns)))
 
 
 def load_model(table: Table) -> SemanticModel:
     """Read a model that `save_model` wrote."""
-    stored = table.read().toArrow().sort_by("position")
-    values = np.array(stored["vector"].combine_chunks().flatten(), np.float32)
-    vectors = values.reshape(len(stored), table.version().notes["dims"])
-    return SemanticModel(stored["term"].to_pylist(), stored["rarity"].to_numpy(), vectors)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no saved model in {table.path}")
+    stored = table.read().toArrow().sort_by("row")
+    return SemanticModel(stored["rarity"].to_numpy(), to_matrix(stored["vector"]).astype(np.float32))
 
 
-def _covariance_product(model: SemanticModel, texts: DataFrame) -> np.ndarray:
+def _covariance_product(model: SemanticModel, hashed: DataFrame) -> np.ndarray:
     """``A.T @ A @ model.vectors`` for the TF-IDF matrix ``A`` of all texts."""
 
     def accumulate(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for block in batched(batch["search_text"].to_pylist(), BLOCK_TEXTS):
-            rows, columns, weights = model.weights(block)
-            used, places = np.unique(columns, return_inverse=True)
-            dense = np.zeros((len(block), len(used)), np.float32)
-            dense[rows, places] = weights
-            total[used] += dense.T @ (dense @ model.vectors[used])
-
-    return sum_over_batches(texts, accumulate, model.vectors.shape, np.float32)
+        for used, block in model.blocks(batch["hashes"]):
+            total[used] += block.T @ (block @ model.vectors[used])
+
+    return sum_over_batches(hashed, accumulate, model.vectors.shape, np.float32)
 
 
 def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

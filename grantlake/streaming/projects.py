@@ -1,10 +1,8 @@
 """A stream of project records that may come late or twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlake.operators.joins import narrow_to
 from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import updated_documents
 from grantlake.sources.scratch import materialize
@@ -21,13 +19,6 @@ def index_updates(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        newest = materialize(updated_documents(batch), collection.documents.spark)
-        held = narrow_to(collection.documents.read(), newest, "id").select(
-            "id", F.col("modified_at").alias("held_at"), F.col("update_id").alias("held_id")
-        )
-        time, held_at = F.col("modified_at"), F.col("held_at")
-        wins_tie = (time == held_at) & (F.col("update_id") < F.col("held_id"))
-        offered = newest.join(held, "id", "left")
-        collection.index(offered.where(held_at.isNull() | (time > held_at) | wins_tie))
+        collection.index(materialize(updated_documents(batch), collection.spark))
 
     return for_each_batch(updates, apply, checkpoint, every)

@@ -9,7 +9,7 @@ from grantlake.plans.lake import Lake
 from grantlake.plans.manifest import Manifest
 from grantlake.plans.refresh import Outcome, refresh
 from grantlake.plans.silver import SOURCE_FILES
-from grantlake.search.encoders import HASHING_ENCODER, Encoder
+from grantlake.search.encoders import HASHING_ENCODER, TextEncoder
 from grantlake.sources.filesystem import list_folder
 from grantlake.sources.inline import inline_rows
 from grantlake.sources.tables import Table
@@ -23,7 +23,7 @@ class BronzeWatcher:
     """Refreshes what depends on the exports whose file time rose since the last good run."""
 
     def __init__(
-        self, lake: Lake, warehouse: Warehouse | None = None, encoder: Encoder = HASHING_ENCODER
+        self, lake: Lake, warehouse: Warehouse | None = None, encoder: TextEncoder = HASHING_ENCODER
     ):
         self.lake = lake
         self.warehouse = warehouse

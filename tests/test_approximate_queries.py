@@ -6,11 +6,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from grantlake.operators.matrices import unit_rows
 from grantlake.queries import indexing, reports, retrieval
 from grantlake.queries.statements import complete
-from grantlake.search.encoders import hash_words
+from grantlake.search.encoders import HASHING_ENCODER
 from grantlake.search.graph import DEGREE
 from tests.support import assert_same_result, connect
 
@@ -34,6 +35,19 @@ def directions(folder, sql):
     }
 
 
+def hashed(frame, texts):
+    """The default encoder's vector for each value of a dict of texts."""
+    vectors = frame("text string", *zip(texts.values())).select(HASHING_ENCODER.embed(F.col("text")))
+    return {key: vector for key, (vector,) in zip(texts, vectors.collect())}
+
+
+def merged_texts(folder):
+    """Each document's text once the updates are applied."""
+    sql = """SELECT id, $trim(joined)
+        FROM (SELECT id, title || ' ' || abstract AS joined FROM search_upsert)"""
+    return dict(fetch(folder, sql))
+
+
 def document_directions(folder):
     sql = "SELECT project_id, embedding FROM search_documents JOIN project_vectors USING (id)"
     return directions(folder, sql)
@@ -105,20 +119,17 @@ def test_requests_are_nearer_to_documents_with_their_words(spark, folder):
     assert np.mean(with_all) > np.mean(with_none) + 0.05
 
 
-def test_the_collection_holds_every_document_with_its_vector(spark, folder):
+def test_the_collection_holds_every_document_with_its_vector(spark, frame, folder):
     stored = indexing.search_index_build(spark, folder)
     sql = complete("SELECT * EXCLUDE (search_text), 384 AS dims FROM search_documents")
     assert_same_result(stored.drop("embedding"), folder, sql)
     texts = dict(fetch(folder, "SELECT id, search_text FROM search_documents"))
-    for row in stored.collect():
-        assert row.embedding == hash_words([texts[row.id]])[0].astype("float32").tolist()
+    assert {row.id: row.embedding for row in stored.collect()} == hashed(frame, texts)
 
 
-def test_embedding_only_the_changes_equals_embedding_everything(spark, folder):
+def test_embedding_only_the_changes_equals_embedding_everything(spark, frame, folder):
     before = dict(fetch(folder, "SELECT id, search_text FROM search_documents"))
-    sql = """SELECT id, $trim(joined)
-        FROM (SELECT id, title || ' ' || abstract AS joined FROM search_upsert)"""
-    after = dict(fetch(folder, sql))
+    after = merged_texts(folder)
     result = indexing.embed_changed_only(spark, folder)
     facets = complete("SELECT id, country, year FROM search_upsert")
     assert_same_result(result.select("id", "country", "year"), folder, facets)
@@ -126,11 +137,20 @@ def test_embedding_only_the_changes_equals_embedding_everything(spark, folder):
     for row in found:
         kept = "reused" if before.get(row.id) == after[row.id] else "reembedded"
         assert row.action == (kept if row.id in before else "new")
-        assert row.embedding == hash_words([after[row.id]])[0].astype("float32").tolist()
+    assert {row.id: row.embedding for row in found} == hashed(frame, after)
     pairs = {(row.text_hash, after[row.id]) for row in found}
     assert len(pairs) == len(set(after.values())) == len({row.text_hash for row in found})
 
 
+def test_after_a_switch_every_vector_is_the_new_encoders(spark, folder):
+    result, texts = indexing.switch_encoder(spark, folder), merged_texts(folder)
+    sql = complete("SELECT id, action, 'code_points' AS encoder, 256 AS dims FROM search_upsert")
+    assert_same_result(result.drop("embedding"), folder, sql)
+    for row in result.collect():
+        counts = np.bincount([ord(letter) % 256 for letter in texts[row.id]], minlength=256)
+        assert np.allclose(row.embedding, unit_rows(counts[None])[0])
+
+
 def test_cells_are_tight_stable_and_hold_their_nearest_vectors(spark, setting, folder):
     vectors = directions(folder, "SELECT id, embedding FROM project_vectors")
     members = indexing.vector_cells(spark, folder).toPandas().sort_values("id")
@@ -151,8 +171,9 @@ def test_cells_are_tight_stable_and_hold_their_nearest_vectors(spark, setting, f
     assert list(again.cell_id) == list(cell)
 
 
-def test_approximate_search_finds_most_exact_hits(spark, folder):
-    hits = retrieval.approx_vector_search(spark, folder)
+@pytest.mark.parametrize("search", [retrieval.approx_vector_search, retrieval.vector_graph_search])
+def test_approximate_search_finds_most_exact_hits(spark, folder, search):
+    hits = search(spark, folder)
     requests = directions(folder, "SELECT request_id, target FROM valid_requests")
     truth = dict(
         fetch(folder, "SELECT request_id, list(similarity) FROM vector_search GROUP BY ALL")
@@ -182,14 +203,32 @@ def test_graph_layers_are_nested_and_link_near_vectors(spark, folder):
         below = set(links)
 
 
-def test_walking_the_graph_finds_most_nearest_vectors(spark, folder):
-    vectors = directions(folder, "SELECT id, embedding FROM project_vectors")
-    requests = directions(folder, "SELECT request_id, target FROM valid_requests")
-    wanted = dict(fetch(folder, "SELECT request_id, k FROM valid_requests"))
-    points = np.array(list(vectors.values()))
-    truth = {key: np.sort(points @ target)[-wanted[key] :] for key, target in requests.items()}
-    hits = retrieval.vector_graph_search(spark, folder)
-    assert recall(checked_lists(hits, requests, vectors), truth) >= 0.9
+def test_the_upserted_index_finds_old_and_new_documents(spark, frame, folder):
+    texts = {int(key): text for key, text in merged_texts(folder).items()}
+    documents, requests = (
+        {key: unit_rows(np.array([it]))[0] for key, it in hashed(frame, given).items() if any(it)}
+        for given in (texts, dict(fetch(folder, "SELECT request_id, q FROM search_requests")))
+    )
+    passing = """SELECT request_id, k, list(project_id) FROM valid_requests JOIN search_upsert
+        ON (in_country IS NULL OR country = in_country) AND (year_min IS NULL OR year >= year_min)
+        AND (year_max IS NULL OR year <= year_max) GROUP BY ALL"""
+    scores, truth = {}, {}
+    for request, k, candidates in fetch(folder, passing):
+        if request in requests and (usable := documents.keys() & candidates):
+            scores[request] = {key: requests[request] @ documents[key] for key in usable}
+            truth[request] = sorted(scores[request].values())[-k:]
+    hits = retrieval.vector_index_upsert(spark, folder).cache()
+    assert recall(checked_lists(hits.drop("action"), requests, documents), truth) >= 0.9
+    found = {(row.request_id, row.project_id): row.action for row in hits.collect()}
+    assert all(project in scores[request] for request, project in found)
+    before = dict(fetch(folder, "SELECT project_id, search_text FROM search_documents"))
+    fresh = [
+        found.get((request, key)) in ("new", "reembedded")
+        for request in scores
+        for key, score in scores[request].items()
+        if before.get(key) != texts[key] and score > truth[request][0] + 1e-6
+    ]
+    assert np.mean(fresh) >= 0.8
 
 
 def test_the_learnt_encoder_puts_projects_of_a_programme_together(spark, data_dir):
@@ -240,6 +279,8 @@ def test_collection_search_fuses_the_keyword_hits_with_its_own_vectors(spark, da
         retrieval.similar_projects,
         retrieval.vector_graph_search,
         retrieval.typo_tolerant_search,
+        retrieval.vector_index_upsert,
+        indexing.switch_encoder,
     ],
 )
 def test_empty_extracts_give_no_rows(spark, empty_dir, query):

@@ -30,9 +30,23 @@ def test_a_polled_lake_answers_catalogue_search_and_sql(run):
     assert run("sql", "SELECT count(*) AS facts FROM fact_funding") == [{"facts": 7}]
 
 
+def test_a_saved_model_replaces_word_hashing_only_on_request(run, tmp_path):
+    model = ("--model", str(tmp_path / "model"))
+    run("refresh", "project.csv")
+    assert run(*model, "--dims", "8", "fit")[0]["dims"] == 8
+    with pytest.raises(ValueError, match="encoder word-hashes, not semantic"):
+        run(*model, "index")
+    assert run(*model, "index", "--switch-encoder")[0]["rows"] == 4
+    assert run(*model, "search", "ocean", "-k", "1", "--vector-only")[0]["id"] == "1"
+    with pytest.raises(ValueError, match="not word-hashes"):
+        run("search", "ocean")
+
+
 def test_the_layers_can_be_built_one_by_one(spark, run):
     assert [file["path"] for file in run("files")] == sorted(EXPORTS)
-    assert run("silver", "topics.csv") == [{"layer": "silver", "table_name": "topics", "rows": 5}]
+    assert run("silver", "topics.csv") == [
+        {"layer": "silver", "table_name": "topics", "rows": 5, "records_read": 5}
+    ]
     assert [outcome["rows"] for outcome in run("gold", "dim_topic")] == [4, 3]
     loads = run("--warehouse", Warehouse.embedded(spark).url, "sync", "dim_topic", "dim_time")
     assert [load["status"] for load in loads] == ["OK", "SKIPPED"]

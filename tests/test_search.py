@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantlake.search import classifier
 from grantlake.search.collection import SearchCollection
 from grantlake.search.documents import with_search_text
-from grantlake.search.encoders import Encoder
+from grantlake.search.encoders import HASHING_ENCODER, Encoder
 from grantlake.search.keywords import (
     MAX_PUSHED_TERMS,
     KeywordIndex,
@@ -21,7 +21,7 @@ from grantlake.search.requests import REQUEST_SCHEMA, valid_requests
 from grantlake.search.semantic import fit_model, load_model, save_model
 from grantlake.search.typos import typo_tolerant_search, word_readings
 from grantlake.sources.tables import Table
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 CORPUS = {
     1: "Offshore wind turbines",
@@ -51,6 +51,16 @@ def requests(frame):
     )
 
 
+def test_word_hashing_runs_without_python(frame):
+    texts = frame("text string", ["wind farm"], ["FARM, wind wind!"], ["?!"], [None]).coalesce(1)
+    embedded = texts.select(HASHING_ENCODER.embed(F.col("text")))
+    assert "Python" not in physical_plan(embedded)
+    plain, shouted, wordless, missing = (np.array(vector) for (vector,) in embedded.collect())
+    assert plain.shape == missing.shape == (384,) and np.array_equal(plain, shouted)
+    assert np.abs(plain[plain != 0]) == pytest.approx([0.5**0.5] * 2)
+    assert not wordless.any() and not missing.any()
+
+
 def test_an_encoder_gets_bounded_batches(spark):
     batch_size = Encoder("batch size", lambda texts: [[len(texts)]] * len(texts), dims=1)
     sizes = spark.range(0, 300, 1, 1).select(batch_size.embed(F.col("id").cast("string"))[0])
@@ -84,16 +94,18 @@ def test_only_new_texts_reach_the_encoder(spark, tmp_path, documents):
 
     unchanged = documents({1: "kept"})
     assert collection(3).index(unchanged).written == 0
-    assert collection(3, "another model").index(unchanged).written == 1
-    assert rows(stored.read(), "id", "embedding")[0] == ("1", [3])
+    with pytest.raises(ValueError, match="encoder stamp, not another model"):
+        collection(3, "another model").index(unchanged)
+    assert collection(3, "another model").index(unchanged, switch_encoder=True).written == 4
+    assert rows(stored.read(), "embedding") == [([3],)] * 4
 
 
 def test_a_collection_refuses_an_encoder_that_does_not_fit(spark, tmp_path, documents, requests):
-    SearchCollection(spark, str(tmp_path), index_words=False).index(documents(CORPUS))
+    SearchCollection(spark, str(tmp_path)).index(documents(CORPUS))
     other = SearchCollection(spark, str(tmp_path), Encoder("other", list, dims=3))
     with pytest.raises(ValueError, match="dims 384, not 3"):
         other.index(documents(CORPUS))
-    with pytest.raises(ValueError, match="encoder hashed-words, not other"):
+    with pytest.raises(ValueError, match="encoder word-hashes, not other"):
         other.search(requests("wind"))
 
 
@@ -109,13 +121,24 @@ def test_a_failed_encoder_leaves_the_collection_and_a_second_run_completes(
     collection.index(documents(CORPUS))
     too_narrow = Encoder("narrow", lambda texts: [[1.0]] * len(texts))
     with pytest.raises(Exception, match="not 384 wide"):
-        SearchCollection(spark, str(tmp_path), too_narrow).index(documents({1: "Tidal power"}))
+        SearchCollection(spark, str(tmp_path), too_narrow).index(documents({1: "Tidal power"}), True)
+    assert collection.search(requests("offshore")).where("rank = 1").first().highlights
     assert dict(rows(collection.documents.read(), "project_id", "title")) == CORPUS
     collection.index(documents({1: "Tidal power"}))
     best = collection.search(requests("tidal")).where("rank = 1").first()
     assert (best.id, best.highlights) == ("1", {"title": "<mark>Tidal</mark> power"})
 
 
+def test_the_vector_index_follows_changes_and_repeats(spark, tmp_path, documents, requests):
+    collection = SearchCollection(spark, str(tmp_path))
+    collection.index(documents(CORPUS))
+    collection.build_vector_index()
+    for _ in range(2):
+        collection.index(documents({1: "", 2: "Tidal", 6: "Tidal power"}))
+    hits = rows(collection.nearest(requests("tidal")), "rank", "project_id")
+    assert [project for _, project in hits] == [2, 6, 3, 4]
+
+
 def test_an_updated_keyword_index_equals_a_fresh_one(spark, tmp_path, documents):
     stored = StoredKeywordIndex(spark, str(tmp_path))
     changes = {1: "?!", 5: "wind wind", 6: "Tidal"}
@@ -213,12 +236,21 @@ def test_a_saved_semantic_model_relates_words_that_occur_together(spark, tmp_pat
     model = fit_model(with_search_text(documents(dict(enumerate(titles * 3)))), dims=8)
     save_model(model, Table(spark, str(tmp_path)))
     loaded = load_model(Table(spark, str(tmp_path)))
-    assert loaded.encoder().name == model.encoder().name
-    wind, shouted, blade, reef, unknown = loaded.encode(["wind", "WIND!", "blade", "reef", "sun"])
+    assert loaded.name == model.name
+    asked = documents(dict(enumerate(["wind", "WIND!", "blade", "reef", "sun"])))
+    vectors = rows(asked, "project_id", loaded.embed(F.col("title")))
+    wind, shouted, blade, reef, unknown = (np.array(vector) for _, vector in vectors)
     assert wind @ blade > wind @ reef + 0.3
     assert np.array_equal(wind, shouted) and not unknown.any()
 
 
+def test_the_semantic_model_knows_every_word_of_a_large_vocabulary(spark):
+    texts = spark.range(0, 50_000, 1, 4).selectExpr("'w' || id AS search_text")
+    squares = F.transform(fit_model(texts, dims=8).embed(F.col("search_text")), lambda it: it * it)
+    length = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    assert texts.agg(F.min(length)).first()[0] == pytest.approx(1, abs=1e-5)
+
+
 def test_the_classifier_falls_back_on_the_commonest_label(documents):
     label = F.when(F.col("project_id") == 4, "sea").otherwise("energy")
     model = classifier.train(documents(CORPUS).withColumn("label", label))
