@@ -74,7 +74,7 @@ def funding_slice(warehouse: Warehouse, country: str, year: int) -> DataFrame:
         warehouse.read("fact_funding", split_by="org_sk")
         .where(in_year)
         .select("project_id", "org_sk", "ec_contribution"),
-        warehouse.read("dim_project", split_by="duration_days")
+        warehouse.read_by_id("dim_project", "project_id")
         .where(in_year)
         .select("project_id", "title", "abstract", "start_date"),
         warehouse.read("dim_organization", split_by="org_sk")
