@@ -4,7 +4,7 @@ Inputs are uploads with a base ``name``; each function picks the files that it i
 never span files, so none is larger than one upload.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from grantlake.functions.coercion import to_amount, to_timestamp, to_year
 from grantlake.functions.dates import duration_days
 from grantlake.functions.text import trim_space
-from grantlake.operators.columns import with_columns_once
+from grantlake.operators.columns import convert_present, with_columns_once
 from grantlake.operators.csv_files import cell_named, first_usable, scan_files, usable_names
 from grantlake.operators.ranking import keep_first
 from grantlake.plans.gold import PROGRAMS, PROJECT_KEY_ALIASES, TOPICS
 from grantlake.plans.silver import ORGANIZATION_ATTRIBUTES, PARTICIPATION_CLEANING, PROJECT_CLEANING
 from grantlake.sources.bronze import header_of
 
+CODE_FILES = ("topics.csv", "legalBasis.csv")
+
 
 def conform_project_files(uploads: DataFrame) -> DataFrame:
     """The first record of each project in each ``project.csv``, typed.
@@ -92,12 +94,18 @@ def conform_organization_files(uploads: DataFrame) -> DataFrame:
     )
 
 
-def conform_code_files(uploads: DataFrame) -> DataFrame:
-    """The distinct projects, codes and labels of each topic and programme file.
+def participation_records(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These cleaned columns of each record of each ``organization.csv``; null where absent."""
+    headers = {name: [header_of(name)] for name in columns}
+    if "project_id" in headers:
+        headers["project_id"].append("projectId")
+    cells = [cell_named(first_usable(F.col("names"), *headers[it])).alias(it) for it in columns]
+    records = _records(uploads, F.col("header"), "organization.csv")
+    return convert_present(records.select("upload_id", "record_no", *cells), PARTICIPATION_CLEANING)
 
-    ``code_id`` numbers a file's codes by first appearance.
-    """
-    names = F.col("names")
+
+def code_columns(names: Column) -> tuple[Column, Column, Column]:
+    """Which of a code file's column ``names`` hold the key, the code and the label, if any."""
     key = first_usable(names, "projectID", *PROJECT_KEY_ALIASES)
 
     def chosen(among: Column, for_topics: tuple[str, ...], for_programs: tuple[str, ...]) -> Column:
@@ -106,11 +114,19 @@ def conform_code_files(uploads: DataFrame) -> DataFrame:
         ).otherwise(first_usable(among, *map(header_of, for_programs)))
 
     code = chosen(F.array_remove(names, key), TOPICS.code_columns, PROGRAMS.code_columns)
-    label = chosen(names, TOPICS.label_columns, PROGRAMS.label_columns)
+    return key, code, chosen(names, TOPICS.label_columns, PROGRAMS.label_columns)
+
+
+def conform_code_files(uploads: DataFrame) -> DataFrame:
+    """The distinct projects, codes and labels of each topic and programme file.
+
+    ``code_id`` numbers a file's codes by first appearance.
+    """
+    key, code, label = code_columns(F.col("names"))
     first_seen = F.min("record_no").over(Window.partitionBy("upload_id", "code"))
     code_id = F.dense_rank().over(Window.partitionBy("upload_id").orderBy("first_seen"))
     return (
-        _records(uploads, F.col("header"), "topics.csv", "legalBasis.csv")
+        _records(uploads, F.col("header"), *CODE_FILES)
         .select(
             "upload_id",
             "record_no",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.csv_files import describe_files, scan_files
 from grantlake.plans import conform, uploads
+from grantlake.plans.inferred import InferredTables
 from grantlake.plans.manifest import Manifest
 from grantlake.queries.extracts import Extracts
 from grantlake.sources.scratch import materialize, scratch_folder
@@ -62,6 +63,14 @@ def conform_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_code_files(uploads.check_uploads(_uploads(spark, data_dir)))
 
 
+def infer_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every landed CSV file in silver with inferred types, and profile the stored columns."""
+    extracts = Extracts(spark, data_dir)
+    tables = InferredTables(spark, extracts.lake.silver)
+    tables.load(uploads.latest_uploads(uploads.watched_uploads(extracts.read("bronze_uploads"))))
+    return tables.profile()
+
+
 def overwrite_unless_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each export's last snapshot with records, and report the empty ones skipped."""
     extracts = Extracts(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.operators.columns import select_or_null
+from grantlake.plans import history
 from grantlake.plans.gold import GOLD_TABLES
 from grantlake.plans.inspection import row_counts
 from grantlake.plans.refresh import refresh_gold
@@ -87,6 +88,13 @@ def bridge_project_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "bridge_project_status")
 
 
+def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every project, with the period in which it held."""
+    extracts = Extracts(spark, data_dir)
+    versions = history.project_history(extracts["dim_project"], extracts.records("project_updates"))
+    return extracts.store("project_history", versions)
+
+
 def dim_project_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide star's projects, with a surrogate key and one programme each."""
     return _stored_wide(Extracts(spark, data_dir), "dim_project_keyed")

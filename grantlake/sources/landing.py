@@ -1,12 +1,17 @@
-"""Writing and listing landing folders from the executors.
+"""Writing, reading and listing landing folders from the executors.
 
 Spark's own writers choose their file names, and its readers hide empty files and names that start
 with ``_`` or ``.``, so tasks use Arrow's file systems instead.
+
+A name that no file system takes is kept in a note beside the file, which is stored under the name's
+hash. Reading and listing go by the real name.
 """
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +26,9 @@ from grantlake.sources.scratch import materialize
 # The longest file name, in bytes, that common file systems accept.
 MAX_NAME_BYTES = 255
 
+NAME_NOTE = re.compile(r"[0-9a-f]{64}\.csv\.name")
+ENTRIES_PER_BATCH = 10_000
+
 ENTRY_SCHEMA = "path string, is_folder boolean, bytes bigint, mtime timestamp_ntz"
 
 
@@ -51,10 +59,24 @@ def write_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """The ``content`` that has landed for each row of ``folder_id`` and ``name``."""
+    uri = qualify(files.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_in_task(uri)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            path = f"{base}/{file['folder_id']}/{_stored_name(file['name'])}"
+            yield pa.RecordBatch.from_pylist([{**file, "content": _read_text(filesystem, path)}])
+
+    named = files.select(F.col("folder_id").cast("bigint"), "name")
+    return named.mapInArrow(read, "folder_id bigint, name string, content string")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative ``path``, ``bytes`` and UTC ``mtime`` of every file below ``root``.
 
-    The folders of each depth are listed in parallel, and no file is opened.
+    The folders of each depth are listed in parallel, and no landed file is opened.
     """
     uri = qualify(spark, root)
 
@@ -63,7 +85,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
-                yield _entries(filesystem.get_file_info(selector), base)
+                found = _under_real_names(filesystem, filesystem.get_file_info(selector))
+                yield from (_entries(it, base) for it in batched(found, ENTRIES_PER_BATCH))
 
     folders, depths = inline_rows(spark, [("",)], "path string"), []
     while not folders.isEmpty():
@@ -73,28 +96,53 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return union_all(depths).where(~F.col("is_folder")).drop("is_folder")
 
 
-def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+def _under_real_names(
+    filesystem: fs.FileSystem, found: list[fs.FileInfo]
+) -> Iterator[tuple[str, fs.FileInfo]]:
+    notes = {it.path for it in found if it.is_file and NAME_NOTE.fullmatch(it.base_name)}
+    for entry in found:
+        if (note := f"{entry.path}.name") in notes:
+            yield entry.path.removesuffix(entry.base_name) + _read_text(filesystem, note), entry
+        elif entry.path not in notes:
+            yield entry.path, entry
+
+
+def _entries(named: tuple[tuple[str, fs.FileInfo], ...], base: str) -> pa.RecordBatch:
+    paths, found = zip(*named)
     return pa.record_batch(
         {
-            "path": pa.array([it.path.removeprefix(f"{base}/") for it in found], pa.string()),
-            "is_folder": pa.array([it.type == fs.FileType.Directory for it in found], pa.bool_()),
+            "path": [path.removeprefix(f"{base}/") for path in paths],
+            "is_folder": [it.type == fs.FileType.Directory for it in found],
             "bytes": pa.array([it.size for it in found], pa.int64()),
             "mtime": pa.array([it.mtime for it in found], pa.timestamp("us")),
         }
     )
 
 
+def _digest(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
+
+
+def _stored_name(name: str) -> str:
+    is_impossible = "/" in name or "\0" in name or len(name.encode()) > MAX_NAME_BYTES
+    return f"{_digest(name)}.csv" if is_impossible else name
+
+
+def _read_text(filesystem: fs.FileSystem, path: str) -> str:
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.readall().decode(errors="replace")
+
+
 def _write_file(
     filesystem: fs.FileSystem, folder: str, name: str, content: bytes, modified_micros: int
 ) -> None:
-    digest = hashlib.sha256(name.encode()).hexdigest()
-    if "/" in name or "\0" in name or len(name.encode()) > MAX_NAME_BYTES:
-        name = f"{digest}.csv"
+    if (stored := _stored_name(name)) != name:
+        _write_file(filesystem, folder, f"{stored}.name", name.encode(), modified_micros)
     # A task that is run again reuses the draft's name, so a lost one leaves nothing behind.
-    draft = f"{folder}/.{digest}.draft"
+    draft = f"{folder}/.{_digest(name)}.draft"
     filesystem.create_dir(folder)
     with filesystem.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if isinstance(filesystem, fs.LocalFileSystem):
         os.utime(draft, ns=(modified_micros * 1000,) * 2)
-    filesystem.move(draft, f"{folder}/{name}")
+    filesystem.move(draft, f"{folder}/{stored}")

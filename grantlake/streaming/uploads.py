@@ -9,10 +9,12 @@ from grantlake.operators.joins import lookup, narrow_to
 from grantlake.operators.ranking import keep_first
 from grantlake.operators.sequences import max_before
 from grantlake.plans.conform import conform_project_files
-from grantlake.plans.uploads import FILE_KEY, accepted_uploads, watched_uploads
+from grantlake.plans.providers import ProviderStars, usable_files
+from grantlake.plans.uploads import FILE_KEY, accepted_uploads, latest_uploads, watched_uploads
+from grantlake.sources.landing import read_files, write_files
 from grantlake.sources.scratch import materialize
 from grantlake.sources.tables import Table
-from grantlake.streaming.batches import merge_stream
+from grantlake.streaming.batches import for_each_batch, merge_stream
 
 FILE_MANIFEST_SCHEMA = (
     "folder_id bigint, name string, mtime timestamp_ntz, upload_id bigint,"
@@ -50,6 +52,25 @@ def track_project_files(
     return merge_stream(files, _merge_project_files, table, ["folder_id"], checkpoint, every)
 
 
+def uploads_to_gold(
+    uploads: DataFrame, landing: str, stars: ProviderStars, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Land the accepted uploads, and keep each provider's star current with its landed files.
+
+    Batches must come in order of arrival. Each is replayed whole after a stop, to the same effect.
+    """
+
+    def apply(batch: DataFrame, _: int) -> None:
+        accepted = materialize(batch, stars.spark)
+        usable = materialize(latest_uploads(usable_files(accepted)))
+        write_files(usable, landing)
+        stars.refresh(read_files(usable, landing))
+        # Later uploads without records replace the file too, but only once it has been read.
+        write_files(latest_uploads(accepted).join(usable, "upload_id", "left_anti"), landing)
+
+    return for_each_batch(accepted_uploads(uploads), apply, checkpoint, every)
+
+
 def _merge_file_times(batch: DataFrame, stored: DataFrame) -> DataFrame:
     known = materialize(
         stored.join(batch.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_semi")

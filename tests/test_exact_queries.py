@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from grantlake.plans.lineage import INPUTS
 from grantlake.queries import cleaning, indexing, landing, reports, retrieval, serving, star
@@ -31,10 +32,23 @@ JOINING_QUERIES = [
 ]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all tables and intermediate results that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_extracts(spark, data_dir, name):
+def test_on_the_sample_extracts(spark, data_dir, name, stored_plans):
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
+    plan = "".join([*stored_plans, physical_plan(result)])
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
     assert_same_result(result, data_dir, statement(name))
@@ -50,7 +64,10 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, no_broadcast,
     assert_same_result(QUERIES[name](spark, odd_dir), odd_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", [*JOINING_QUERIES, "warehouse_sync", "coercion_audit"])
+@pytest.mark.parametrize(
+    "name",
+    [*JOINING_QUERIES, "warehouse_sync", "coercion_audit", "project_history", "infer_csv_tables"],
+)
 def test_on_empty_extracts(spark, empty_dir, name):
     assert_same_result(QUERIES[name](spark, empty_dir), empty_dir, statement(name))
 

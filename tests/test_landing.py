@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from grantlake.plans.inferred import InferredTables
 from grantlake.plans.uploads import file_listing, landing_report, store_uploads
 from tests.support import rows
 
@@ -53,11 +54,16 @@ def test_a_later_upload_replaces_the_whole_file(uploads, tmp_path):
     assert contents(tmp_path) == {"7/a.csv": "é"}
 
 
-def test_a_name_that_no_file_system_takes_does_not_stop_its_batch(uploads, tmp_path):
+def test_a_name_that_no_file_system_takes_is_listed_as_it_was_sent(spark, uploads, tmp_path):
     store_uploads(
         uploads(("x" * 300 + ".csv", "long"), ("a\0.csv", "nul"), ("b.csv", "b")), str(tmp_path)
     )
-    assert sorted(contents(tmp_path).values()) == ["b", "long", "nul"]
+    assert {"b", "long", "nul"} < set(contents(tmp_path).values())
+    assert rows(file_listing(spark, str(tmp_path)), "path", "bytes") == [
+        ("7/a\0.csv", 3),
+        ("7/b.csv", 1),
+        (f"7/{'x' * 300}.csv", 4),
+    ]
 
 
 def test_the_listing_reaches_every_depth_and_hides_nothing(spark, uploads, tmp_path):
@@ -68,3 +74,14 @@ def test_the_listing_reaches_every_depth_and_hides_nothing(spark, uploads, tmp_p
         ("x/y/7/_é %20.csv", 2, "2025-03-09T02:30:59+00:00", 2),
     ]
     assert rows(file_listing(spark, str(tmp_path / "missing"))) == []
+
+
+def test_any_file_becomes_a_typed_table_that_an_empty_file_leaves_alone(spark, frame, tmp_path):
+    tables, schema = InferredTables(spark, str(tmp_path)), "folder_id long, name string, content string"
+    content = f"n;N;a.b;flag;text\n 007;1;{2**63};TRUE; x\n-1;2.5;1;false;1\n;;;;\n"
+    tables.load(frame(schema, (1, "any.csv", content), (1, "other.csv", "a\nold\n")))
+    tables.load(frame(schema, (1, "any.csv", "n\n"), (1, "other.csv", "b\n2\n")))
+    typed = tables.table(1, "any")
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "boolean", "string"]
+    assert rows(typed) == [(-1, 2.5, 1, False, "1"), (7, 1, 2.0**63, True, " x"), (None,) * 5]
+    assert rows(tables.table(1, "other"), "b") == [(2,)]

@@ -1,5 +1,6 @@
 """Streams give the result of a batch job, however they are cut, stopped and resumed."""
 
+from datetime import datetime
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ from grantlake.operators.csv_files import describe_files
 from grantlake.operators.ranking import keep_first
 from grantlake.plans.conform import conform_project_files
 from grantlake.plans.funding import fact_funding_once
+from grantlake.plans.providers import ProviderStars
 from grantlake.plans.uploads import accepted_uploads, watched_uploads
 from grantlake.queries.extracts import Extracts
 from grantlake.search.collection import SearchCollection
@@ -20,7 +22,7 @@ from grantlake.sources.tables import Table
 from grantlake.streaming import inputs
 from grantlake.streaming.participations import grow_dim_organization, track_funding_totals
 from grantlake.streaming.projects import index_updates
-from grantlake.streaming.uploads import track_file_times, track_project_files
+from grantlake.streaming.uploads import track_file_times, track_project_files, uploads_to_gold
 from tests.support import rows
 
 
@@ -126,3 +128,32 @@ def test_late_and_repeated_updates_never_undo_newer_ones(spark, extracts, tmp_pa
     assert rows(collection.documents.read(), *expected.columns) == rows(expected)
     postings = postings_of(expected)
     assert rows(collection.keywords.load().postings, *postings.columns) == rows(postings)
+
+
+def test_uploads_land_and_reach_their_providers_gold(spark, frame, tmp_path, feed):
+    # These uploads are made up for the test.
+    shares = "projectID;organisationID;country;ecContribution\n"
+    sent = [
+        (1, "project.csv", "id;startDate\n1;2020-01-01\n2;\n"),
+        (1, "organization.csv", f"{shares}1;7;DE;5\n2;8;FR;6\n"),
+        (2, "organization.csv", f"{shares}1;7;DE;1\n"),
+        *[(3, "refused.txt", "")] * 14,
+        (1, "in/project.csv", "id;startDate\n1;2024-01-01\n"),
+        (1, "project.csv", "id\n"),
+        (2, "organization.csv", "name\nno ids\n"),
+    ]
+    moment = datetime(2025, 1, 1)
+    uploads = ((at, 0, *file, 1, moment, moment, text) for at, (*file, text) in enumerate(sent))
+    stars, landing = ProviderStars(spark, str(tmp_path / "lake")), tmp_path / "landing"
+
+    def job(stream, checkpoint):
+        return uploads_to_gold(stream, str(landing), stars, checkpoint)
+
+    feed(job, frame(inputs.UPLOAD_SCHEMA, *uploads), inputs.UPLOAD_SCHEMA, ["upload_id"])
+    assert (landing / "1/project.csv").read_text() == "id\n" and not (landing / "3").exists()
+    facts = spark.read.parquet(str(tmp_path / "lake/gold/fact_funding"))
+    assert rows(facts, "folder_id", "org_sk", "year") == [(1, 1, 2024), (1, 2, None)]
+    assert rows(stars.summary(frame("folder_id bigint", [1], [2]))) == [
+        (1, 1, 2, 2, 2, 11, 0, 0),
+        (2, 0, 1, 0, 0, 0, 0, 0),
+    ]
