@@ -48,7 +48,7 @@ TILE = ("cell", "first_block", "second_block")
 
 @dataclass(frozen=True)
 class Bands:
-    """Which code bits key the cells: enough bands that a pair at ``cosine`` meets with ``recall``."""
+    """The code bits that key the cells, so that a pair at ``cosine`` meets with ``recall``."""
 
     band_bits: int
     cosine: float

@@ -31,7 +31,7 @@ def exact_copies(
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the columns to ``carry``.
 
     ``keep_id`` is the largest id with the same text; a null id ranks below all others. A repeated
-    row counts in ``group_size`` and is answered as often as it occurs. An empty table gives no rows.
+    row counts in ``group_size`` and is answered as often as it occurs. An empty table gives none.
     """
     alone, survivors = _refine(documents, prefix_chars)
     row = F.struct(F.col("doc_id"), *carry).alias("row")

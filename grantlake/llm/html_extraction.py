@@ -64,7 +64,7 @@ class ContentModel:
 
     @classmethod
     def fit(cls, pages: DataFrame, label: Column, max_rows: int = 2_000) -> Self:
-        """Learn from at most ``max_rows`` pages, chosen by ``page_id``, whose main text is ``label``.
+        """Learn from at most ``max_rows`` pages, drawn by ``page_id``, and their text ``label``.
 
         The label is a column of known texts, or `marked_text`. Pages with a null id or without a
         label are ignored, and a repeated id counts once. Without any page, the guesses remain.
@@ -87,7 +87,8 @@ class ContentModel:
 
     def extract(self, html: Column | str) -> Column:
         """The main text of each whole page; empty if it has none or the page is null."""
-        return per_text(lambda data: self.main_text(data.decode(errors="replace")), pa.string())(html)
+        of_page = per_text(lambda data: self.main_text(data.decode(errors="replace")), pa.string())
+        return of_page(html)
 
     def main_text(self, html: str) -> str:
         """The blocks of the best region, with references decoded, joined by an empty line."""

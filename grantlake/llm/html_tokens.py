@@ -134,17 +134,17 @@ def _is_furniture(name: str, attributes: str) -> bool:
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return bool(hidden) or any(word.lower() in FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return bool(hidden or FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))))
 
 
 def _mark_furniture(tokens: list[Token], suspects: list[range]) -> None:
-    """Mark the suspect elements, but not a wrapper that holds the headline and most of the words."""
+    """Mark the suspects, but not a wrapper with the headline, paragraphs and most of the words."""
     words = [0, *accumulate(token.words for token in tokens)]
     headlines = [0, *accumulate(token.tag in ("h1", "main") for token in tokens)]
     paragraphs = [0, *accumulate(token.tag == "p" for token in tokens)]
     marked_to = 0
     for span in sorted(suspects, key=lambda span: span.start):
-        held, *signs = (sums[span.stop] - sums[span.start] for sums in (words, headlines, paragraphs))
+        held, *signs = (it[span.stop] - it[span.start] for it in (words, headlines, paragraphs))
         if span.start >= marked_to and not (all(signs) and 2 * held > words[-1]):
             marked_to = span.stop
             for at in span:

@@ -106,7 +106,8 @@ class Memberships:
 
     def source_tokens(self) -> dict[str | None, float]:
         """The tokens of each of the largest sources, and under None those of all other rows."""
-        sizes = self.rows.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("n"))
+        sources = self.rows.dropna(subset="source").groupBy("source")
+        sizes = sources.agg(F.sum("n_tokens").alias("n"))
         named = dict(sizes.orderBy(F.desc("n"), "source").take(NAMED_SOURCES))
         total = self.rows.agg(F.sum("n_tokens")).first()[0] or 0
         return {**named, None: total - sum(named.values())}
@@ -166,7 +167,9 @@ class Memberships:
 
         return F.aggregate(_literal(steps, "array<double>"), F.lit(float(start)), descend)
 
-    def _expected_tokens(self, profiles: DataFrame, rate: Column, named_sources: int) -> list[float]:
+    def _expected_tokens(
+        self, profiles: DataFrame, rate: Column, named_sources: int
+    ) -> list[float]:
         """The tokens at this rate of each domain, the unnamed sources and each named source."""
         rated = profiles.withColumn("n", F.col("n") * rate)
         sums = rated.groupBy("slot").agg(F.sum("n"), *self._by_domain(F.col("n")))
@@ -192,7 +195,7 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
     once, rest = split_by_key(named, F.col("doc_id"), changes.select("doc_id"))
     packed = rest.select(F.struct("*").alias("row"))
-    same = (F.col("row.doc_id") == F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    same = F.expr("row.doc_id = doc_id AND row.source <=> source")
     copies = F.array_repeat("row", F.coalesce("copies", F.lit(1)).cast("int"))
     return once.union(packed.join(changes, same, "left").select(F.inline(copies)))
 

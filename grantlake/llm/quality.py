@@ -88,7 +88,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The features, their ridge weights, and the ``chances`` at some ridge scores, the ``knots``."""
+    """The features, their ridge weights, and the ``chances`` at the ridge scores in ``knots``."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -140,7 +140,7 @@ class QualityModel:
 
 
 def isotonic(positives: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The non-decreasing shares closest to ``positives / counts``, by pooling adjacent violators."""
+    """The non-decreasing shares closest to ``positives / counts``, by pooling neighbours."""
     pools: list[np.ndarray] = []
     for pool in np.column_stack([positives, counts, np.ones(len(counts))]):
         while pools and pools[-1][0] * pool[1] > pool[0] * pools[-1][1]:

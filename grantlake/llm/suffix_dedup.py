@@ -165,7 +165,8 @@ def _segments(data: bytes, base: int, length: int, gram: int) -> np.ndarray:
     bounds = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
     starts, sizes = bounds[:-1], bounds[1:] - bounds[:-1] + length - 1
     places = (least[starts] & 2**_PLACE_BITS - 1).tolist()
-    anchors = np.frombuffer(b"".join([xxh3_64_digest(data[at : at + gram]) for at in places]), "<i8")
+    digests = b"".join([xxh3_64_digest(data[at : at + gram]) for at in places])
+    anchors = np.frombuffer(digests, "<i8")
     table = np.array([anchors, starts + base, sizes, np.ones_like(sizes)])
 
     def content(at: int) -> bytes:

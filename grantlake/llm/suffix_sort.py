@@ -1,4 +1,4 @@
-"""Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007), for one block of text."""
+"""Sorting the suffixes of one block by bucket-pointer refinement (Schürmann and Stoye, 2007)."""
 
 from collections import deque
 

@@ -37,7 +37,8 @@ def test_odd_rows_and_control_strings_are_read_back(frame):
     draw = random.Random(0)
     fragments = ["<|im_end|>", "<|im_start|>", "assistant", *"<|\\\n>$𝄞 %+"]
     tricky = ("".join(draw.choices(fragments, k=draw.randrange(9))) for _ in range(10**6))
-    turns = [(at // 5, at, draw.choice(["assistant", next(tricky)]), next(tricky)) for at in range(400)]
+    roles = [draw.choice(["assistant", next(tricky)]) for _ in range(400)]
+    turns = [(at // 5, at, role, next(tricky)) for at, role in enumerate(roles)]
     turns += [
         (-1, None, "assistant", "unnumbered"),
         (-1, 0, None, None),
@@ -66,7 +67,11 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(frame, chapter
     sizes = [draw.choice([3, 10, 20, 45, 120]) for _ in range(60)]
     said = [(("user", "assistant")[at % 2], str(at).ljust(it, ".")) for at, it in enumerate(sizes)]
     conversations = [said, [("system", "be brief"), *said]]
-    numbered = [(c, 9 * at, *it) for c, own in enumerate(conversations) for at, it in enumerate(own)]
+    numbered = [
+        (conv_id, 9 * at, *turn)
+        for conv_id, own in enumerate(conversations)
+        for at, turn in enumerate(own)
+    ]
     budget = Budget(tokens=100, history_turns=2, history_tokens=40)
     windows = format_chats(frame(TURNS, *numbered), budget, F.length, chapter_turns)
     parsed = read_turns(F.col("text")), loss_text(F.col("text"), F.col("loss_spans"))

@@ -15,7 +15,8 @@ SCHEMA = "vec_id bigint, embedding array<double>, node string, digest string"
 
 def pairs_at(cosine, count, width=64):
     random = np.random.default_rng(0)
-    first, noise = directions(random.normal(size=(count, width))), random.normal(size=(count, width))
+    first = directions(random.normal(size=(count, width)))
+    noise = random.normal(size=(count, width))
     across = directions(noise - np.vecdot(noise, first)[:, None] * first)
     return first, cosine * first + math.sqrt(1 - cosine**2) * across
 

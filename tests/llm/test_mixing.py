@@ -68,7 +68,7 @@ def test_the_query_flattens_true_languages_and_sources(spark, data_dir, table):
 
 def test_odd_rows_are_copied_as_their_document_is(classifier, odd_documents):
     rates = classifier.memberships(odd_documents).fit_rates({"north": 1}, size=2)
-    copies = {(doc_id, source): n for doc_id, source, n in rows(rates, "doc_id", "source", "copies")}
+    copies = {row[:2]: row[2] for row in rows(rates, "doc_id", "source", "copies")}
     mixed = resample(odd_documents, rates)
     assert mixed.dtypes == odd_documents.dtypes and copies[8, "b"] == 2
     keys = [(row[0], row[3]) for row in odd_rows() if row[0] is not None]

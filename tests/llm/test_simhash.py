@@ -27,7 +27,8 @@ def plain_groups(texts, radius):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
     pairs = combinations(prints, 2)
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
-    return sorted((it, f"{prints[it]:016x}", root) for it, root in components(prints, links).items())
+    roots = components(prints, links)
+    return sorted((doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in roots.items())
 
 
 @settings(deadline=None)
