@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(f"--{name}", help=f"the {name} folder, if it is not LAKE/{name}")
     parser.add_argument("--warehouse", help=f"a JDBC URL; any password is in ${PASSWORD_VARIABLE}")
     parser.add_argument("--model", help="the folder of a saved encoder; default: word hashing")
-    parser.add_argument("--dims", type=int, default=DIMS, help="the width of a new or hashed vector")
+    parser.add_argument("--dims", type=int, default=DIMS, help="the width for hashing and for fit")
     parser.add_argument("--null", action="append", default=[], help="a cell that means no value")
     parser.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
     parser.add_argument("--decimal-mark", help="accepted in amounts besides the point")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantlake.functions.vectors import SIMILARITY_PLACES
+from grantlake.operators.columns import union_all
 from grantlake.operators.joins import lookup
 from grantlake.operators.matrices import to_matrix, to_vectors, unit_rows
 from grantlake.operators.neighbours import BLOCK_QUERIES, Matching, few_vectors, nearest_in_tiles
@@ -64,9 +65,8 @@ def with_nearest_cells(vectors: DataFrame, centres: DataFrame, count: int) -> Da
         queries = vectors.selectExpr("item_id AS query_id", "embedding", f"{count} AS k")
         items = centres.selectExpr("cell_id AS item_id", "centre AS embedding")
         found = nearest_in_tiles(items, queries, Matching(count, compare=_closeness))
-        routes = found.groupBy("query_id").agg(
-            F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"], -F.max("similarity")
-        )
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id")))["item_id"]
+        routes = found.groupBy("query_id").agg(in_order, -F.max("similarity"))
         return vectors.join(routes.toDF("item_id", "cells", "gap"), "item_id")
     shared = vectors.sparkSession.sparkContext.broadcast(few.sort_by("cell_id"))
 
@@ -75,8 +75,8 @@ def with_nearest_cells(vectors: DataFrame, centres: DataFrame, count: int) -> Da
         compare, cells, gaps = _closeness(shared.value["centre"]), [], []
         for start in range(0, len(embeddings), BLOCK_QUERIES):
             squares = -compare(embeddings.slice(start, BLOCK_QUERIES)).round(SIMILARITY_PLACES)
-            ranked = squares.argmin(1, keepdims=True) if count == 1 else squares.argsort(stable=True)
-            cells.append(shared.value["cell_id"].to_numpy()[ranked[:, :count]])
+            order = squares.argmin(1, keepdims=True) if count == 1 else squares.argsort(stable=True)
+            cells.append(shared.value["cell_id"].to_numpy()[order[:, :count]])
             gaps.append(squares.min(axis=1))
         columns = [to_vectors(np.concatenate(cells)), np.concatenate(gaps)]
         return pa.StructArray.from_arrays(columns, ["cells", "gap"])
@@ -108,14 +108,15 @@ def _seeds(vectors: DataFrame, cells: int) -> DataFrame:
     def direction(embeddings: pa.Array) -> pa.Array:
         return to_vectors(unit_rows(to_matrix(embeddings)))
 
-    per_round, seeds = -(-cells // SEEDING_ROUNDS), None
+    per_round, seeds = -(-cells // SEEDING_ROUNDS), []
+    gaps = vectors.withColumn("gap", F.lit(1))
     for first in range(0, cells, per_round):
-        gaps = with_nearest_cells(vectors, seeds, 1) if first else vectors.withColumn("gap", F.lit(1))
+        gaps = with_nearest_cells(vectors, union_all(seeds), 1) if seeds else gaps
         turn = -F.log(stable_draw(f"seeds {first}", "item_id")) / (F.col("gap") + 1e-12)
         drawn = gaps.orderBy(turn, "item_id").limit(min(per_round, cells - first))
         number = (row_in_partition() + first).cast("int").alias("cell_id")
-        new = materialize(drawn.select(number, direction("embedding").alias("centre")))
-        seeds = seeds.union(new) if first else new
+        seeds.append(materialize(drawn.select(number, direction("embedding").alias("centre"))))
+    return union_all(seeds)
     return seeds
 
 
@@ -159,7 +160,7 @@ def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _closeness(centres: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """A function from vectors to minus the squared distance of their directions from each centre."""
+    """A function from vectors to minus the squared distances of their directions to the centres."""
     points = _snap(to_matrix(centres))
     squares = (points**2).sum(axis=1)
 

@@ -56,7 +56,8 @@ def all_neighbours(vectors: DataFrame, k: int) -> DataFrame:
 
     found = _near_lists(distinct.select("item_id", "embedding"), count, k + 1)
     firsts = distinct.where(F.col("copy") == 1).selectExpr("item_id AS query_id", "vector")
-    lists = found.join(firsts, "query_id").selectExpr("vector", "item_id AS neighbour_id", "similarity")
+    lists = found.join(firsts, "query_id")
+    lists = lists.selectExpr("vector", "item_id AS neighbour_id", "similarity")
     offered = lookup(copies.select("item_id", "vector"), materialize(lists), "vector")
     others = offered.where(F.col("item_id") != F.col("neighbour_id"))
     best = top_k(others, ["item_id"], [F.desc("similarity"), "neighbour_id"], k)
@@ -71,14 +72,14 @@ def stable_sample(rows: DataFrame, count: int, size: int = CALIBRATION_SAMPLE) -
 
 
 def refine_lists(lists: DataFrame, items: DataFrame, count: int, length: int) -> DataFrame:
-    """One round in which those that an item lists, and the nearest that list it, meet each other."""
+    """One round in which those that an item lists, and the nearest that list it, are compared."""
     listed_by = top_k(lists.drop("rank"), ["item_id"], [F.desc("similarity"), "query_id"], length)
     circles = lists.select("query_id", "item_id").union(listed_by.select("item_id", "query_id"))
     block = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(count / LISTS_PER_BLOCK))).alias("block")
     floors = lists.where(F.col("rank") == length).selectExpr("query_id AS item_id", "similarity")
-    members = lookup(
-        circles.select(block, "item_id").distinct(), items.join(floors, "item_id", "left"), "item_id"
-    ).withColumns({"query_id": F.col("item_id"), "k": F.lit(length)})
+    seats = circles.select(block, "item_id").distinct()
+    members = lookup(seats, items.join(floors, "item_id", "left"), "item_id")
+    members = members.withColumns({"query_id": F.col("item_id"), "k": F.lit(length)})
     matching = Matching(length, may_repeat=True)
 
     def introduce(rows: pa.Table) -> pa.Table:
@@ -97,7 +98,7 @@ def _near_lists(items: DataFrame, count: int, k: int) -> DataFrame:
 
     def missed(lists: DataFrame) -> float:
         checked = lists.where(F.col("rank").between(2, k)).join(truth, "query_id")
-        return checked.agg(F.avg((F.col("similarity") < F.col("floor")).cast("int"))).first()[0] or 0
+        return checked.selectExpr("avg(int(similarity < floor))").first()[0] or 0
 
     length = max(k, LIST_LENGTH)
     lists = materialize(_from_cells(items, count, sample, length))

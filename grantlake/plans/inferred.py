@@ -31,7 +31,7 @@ class InferredTables:
         self.cells = PartitionedTable(spark, f"{silver}/inferred_cells", "folder_id", CELL_SCHEMA)
 
     def load(self, files: DataFrame) -> None:
-        """Replace the table of each row of ``folder_id``, ``name`` and ``content`` that has records."""
+        """Load rows of ``folder_id``, ``name`` and ``content``. An empty file changes nothing."""
         table_name = F.left("name", F.length("name") - len(".csv")).alias("table_name")
         records = scan_files(files.select("folder_id", table_name, "content"))
         readings = materialize(
@@ -40,12 +40,14 @@ class InferredTables:
             .withColumns({"position": F.col("position") + 1, **_readings(F.col("column_name"))})
             .drop("header", "cells", "names")
         )
-        filled = F.count("string_value")
-        fitting = (F.when(F.count(f"{it}_value") >= F.greatest(filled, F.lit(1)), it) for it in DATA_TYPES)
+        values = {kind: f"{kind}_value" for kind in DATA_TYPES}
+        needed = F.greatest(F.count("string_value"), F.lit(1))
+        fitting = (F.when(F.count(name) == needed, kind) for kind, name in values.items())
+        data_type = F.coalesce(*fitting, F.lit("string")).alias("data_type")
         column = [*TABLE_KEY, "position"]
-        types = readings.groupBy(column).agg(F.coalesce(*fitting, F.lit("string")).alias("data_type"))
-        typed = lookup(readings, materialize(types), column).withColumns(
-            {f"{it}_value": F.when(F.col("data_type") == it, F.col(f"{it}_value")) for it in DATA_TYPES}
+        types = materialize(readings.groupBy(column).agg(data_type))
+        typed = lookup(readings, types, column).withColumns(
+            {name: F.when(F.col("data_type") == kind, F.col(name)) for kind, name in values.items()}
         )
         tables = materialize(readings.select(TABLE_KEY).distinct())
         neighbours = self.cells.read().join(tables, "folder_id", "left_semi")

@@ -1,4 +1,4 @@
-"""A silver layer and a gold star for each data provider, built from the files in its landing folder.
+"""A silver layer and a gold star for each data provider, from the files in its landing folder.
 
 All providers share each Parquet table, which has a partition per ``folder_id``. A refresh rewrites
 only the partitions that depend on the files that changed. Absent columns count as null. A
@@ -58,7 +58,7 @@ class ProviderStars:
         }
 
     def refresh(self, files: DataFrame) -> None:
-        """Rebuild what depends on these `usable_files`, given as folder, ``name`` and ``content``."""
+        """Rebuild what depends on these `usable_files`, one for each folder and ``name``."""
         files = materialize(files)
         changed = [row.name for row in files.select("name").distinct().collect()]
 
@@ -91,8 +91,8 @@ class ProviderStars:
         rows = [folders.selectExpr("folder_id", "'' AS figure", "0D AS amount")]
         for figure, name in counted.items():
             amount = F.col("ec_contribution") if name == "fact_funding" else F.lit(0.0)
-            marked = self.tables[name].read().withColumns({"figure": F.lit(figure), "amount": amount})
-            rows.append(marked.select(rows[0].columns))
+            marks = F.lit(figure).alias("figure"), amount.alias("amount")
+            rows.append(self.tables[name].read().select("folder_id", *marks))
         counts = [F.count_if(F.col("figure") == figure).alias(figure) for figure in counted]
         funding = F.sum("amount").alias("funding")
         return union_all(rows).groupBy("folder_id").agg(*counts[:4], funding, *counts[4:])
@@ -130,9 +130,9 @@ def _fact_funding(links: DataFrame, organizations: DataFrame, projects: DataFram
 
 
 def _dim_time(projects: DataFrame) -> DataFrame:
-    date = F.col("date")
-    moments = projects.select("folder_id", F.explode(F.array("start_date", "end_date")).alias("date"))
-    return moments.dropna().distinct().withColumns({"date_key": date_key(date), **calendar_parts(date)})
+    both = F.explode(F.array("start_date", "end_date")).alias("date")
+    attributes = {"date_key": date_key(F.col("date")), **calendar_parts(F.col("date"))}
+    return projects.select("folder_id", both).dropna().distinct().withColumns(attributes)
 
 
 def _dim_country(organizations: DataFrame) -> DataFrame:
@@ -145,7 +145,9 @@ def _dim_status(projects: DataFrame) -> DataFrame:
     return first_occurrences(named, "record_no").withColumn("status_id", _by_first_appearance())
 
 
-_CODED = ProviderTable(f"project_id string, {_CODES}", partial(_per_folder, conform.conform_code_files))
+_CODED = ProviderTable(
+    f"project_id string, {_CODES}", partial(_per_folder, conform.conform_code_files)
+)
 _CODE_DIMENSION = ProviderTable(_CODES, lambda coded: coded.drop("project_id").distinct())
 _CODE_BRIDGE = ProviderTable(
     "project_id string, code_id bigint", lambda coded, _: coded.drop("code", "label").distinct()
@@ -160,7 +162,9 @@ PROVIDER_TABLES = {
     ),
     "organizations_project": ProviderTable(
         f"record_no int, project_id string, organisation_id string, {_AMOUNTS}",
-        partial(_distinct_participations, ["project_id", "organisation_id", *PARTICIPATION_AMOUNTS]),
+        partial(
+            _distinct_participations, ["project_id", "organisation_id", *PARTICIPATION_AMOUNTS]
+        ),
     ),
     "topics": _CODED,
     "legalBasis": _CODED,

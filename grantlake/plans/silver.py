@@ -102,11 +102,12 @@ def clean_participation_records(records: DataFrame) -> DataFrame:
 
 
 def adopted(delivered: DataFrame) -> DataFrame:
-    """A silver table that another tool wrote, with the lake's names, trimmed ids and typed amounts."""
+    """A silver table from another tool, with the lake's names, trimmed ids and typed amounts."""
     named = delivered.toDF(*lake_names(delivered.columns))
     texts = {name for name, kind in named.dtypes if kind == "string"}
     amounts = dict.fromkeys(texts.intersection(PROJECT_AMOUNTS + PARTICIPATION_AMOUNTS), to_amount)
-    return convert_present(named, {"project_id": trim_space, "organisation_id": trim_space, **amounts})
+    ids = dict.fromkeys(("project_id", "organisation_id"), trim_space)
+    return convert_present(named, ids | amounts)
 
 
 def project(records: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_graph_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the documents' neighbour graph, and answer the filtered cosine searches by walking it."""
+    """Build the documents' neighbour graph, and walk it to answer the filtered cosine searches."""
     extracts = Extracts(spark, data_dir)
     index = GraphIndex(spark, extracts.lake.search)
     index.build(_with_vectors(extracts, _documents(extracts)), "project_id")
@@ -85,7 +85,7 @@ def vector_graph_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the projects with cells, upsert their updates, and search the cells as they then are."""
+    """Index the projects with cells, upsert their updates, and search the updated cells."""
     extracts = Extracts(spark, data_dir)
     collection = SearchCollection(spark, extracts.lake.search)
     collection.index(_documents(extracts))

@@ -33,7 +33,7 @@ class Corpus:
     cells: CellIndex | None = None
 
     def nearest(self, requests: DataFrame) -> DataFrame:
-        """The vector hits: from the index of ``cells`` if there is one for the metric, else exact."""
+        """The vector hits: from any index of ``cells``, which serves cosine, or else exact."""
         if self.cells and self.metric == "cosine":
             return self.cells.search(requests)
         return vector_search(self.vectors, requests, self.metric, self.dims)

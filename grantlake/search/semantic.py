@@ -1,8 +1,8 @@
 """A text encoder learnt from the documents themselves, by latent semantic analysis.
 
 Every word is hashed to a row of the model, so none is left out and the model's size is fixed. The
-main directions of the TF-IDF matrix are found by randomised subspace iteration (Halko et al., 2011),
-with one pass of Spark over all texts for each iteration.
+main directions of the TF-IDF matrix are found by randomised subspace iteration (Halko et al.,
+2011), with one pass of Spark over all texts for each iteration.
 """
 
 import hashlib
@@ -47,7 +47,7 @@ class SemanticModel:
         return self.vectors.shape[1]
 
     def embed(self, text: Column) -> Column:
-        """A unit vector per text, or zeros if no training text had a word with any of its hashes."""
+        """A unit vector per text, or zeros if none of its words' hashes occurred in training."""
 
         @F.arrow_udf("array<float>")
         def embedding(hashes: pa.Array) -> pa.Array:
@@ -61,7 +61,7 @@ class SemanticModel:
         return embedding(word_hashes(text, len(self.rarity)))
 
     def blocks(self, hashes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some texts at a time: the model rows they use, and their unit TF-IDF vectors there."""
+        """For some texts at a time: the model rows they use, and their unit TF-IDF vectors."""
         for start in range(0, len(hashes), BLOCK_TEXTS):
             texts = hashes.slice(start, BLOCK_TEXTS)
             used, places = np.unique(texts.flatten().to_numpy(), return_inverse=True)
@@ -78,7 +78,8 @@ def fit_model(texts: DataFrame, dims: int = DIMS, rows: int = MODEL_ROWS) -> Sem
     used = hashed.select(F.explode(F.array_distinct("hashes")).alias("row"))
     holders, rarity = used.groupBy("row").count().toArrow(), np.zeros(rows)
     rarity[holders["row"].to_numpy()] = np.log1p(count / holders["count"].to_numpy())
-    model = SemanticModel(rarity, np.random.default_rng(0).standard_normal((rows, dims), np.float32))
+    start = np.random.default_rng(0).standard_normal((rows, dims), np.float32)
+    model = SemanticModel(rarity, start)
     if not rarity.any():
         return model
     for _ in range(PASSES):
@@ -100,7 +101,8 @@ def load_model(table: Table) -> SemanticModel:
     if not table.exists():
         raise FileNotFoundError(f"there is no saved model in {table.path}")
     stored = table.read().toArrow().sort_by("row")
-    return SemanticModel(stored["rarity"].to_numpy(), to_matrix(stored["vector"]).astype(np.float32))
+    vectors = to_matrix(stored["vector"]).astype(np.float32)
+    return SemanticModel(stored["rarity"].to_numpy(), vectors)
 
 
 def _covariance_product(model: SemanticModel, hashed: DataFrame) -> np.ndarray:

@@ -62,7 +62,8 @@ class CellIndex:
         Members are the usable vectors as ``item_id``, ``embedding``, any facets, ``cell_id`` and
         ``distance``.
         """
-        items, count = materialize_counted(spread(as_items(vectors, key, dims=self.dims), "item_id"))
+        usable = as_items(vectors, key, dims=self.dims)
+        items, count = materialize_counted(spread(usable, "item_id"))
         if count:
             cells = fit_cells(items, count, math.ceil(math.sqrt(count)))
             anchors, centres = cells.anchors, cells.centres
@@ -93,7 +94,7 @@ class CellIndex:
         self._count_facets(share=1.0 if depth is None else (depth + 1) / count)
 
     def upsert(self, documents: DataFrame) -> None:
-        """Put new and changed documents into the existing cells; an unusable vector leaves its cell."""
+        """Put new and changed documents into the existing cells; one without a vector leaves."""
         placed = with_cell(as_items(documents, "project_id", dims=self.dims), self.centres.read())
         unusable = documents.where(~is_usable(F.col("embedding"), dims=self.dims))
         gone = unusable.selectExpr("project_id AS item_id")

@@ -49,7 +49,10 @@ def read_records(spark: SparkSession, path: str) -> Records | None:
     filled = [split for split in summaries if split.first_line is not None]
     if not filled:
         return None
-    placed = lines.join(inline_rows(spark, _chain(summaries), SPLIT_SCHEMA).hint("broadcast"), "split")
+    # Five numbers for each split are less than Spark's own list of the splits.
+    splits = F.broadcast(inline_rows(spark, _chain(summaries), SPLIT_SCHEMA))
+    unknown = F.raise_error(f"{path} or the size of its splits changed while it was read")
+    placed = lines.join(splits, "split", "left").withColumn("base", F.coalesce("base", unknown))
     spans_lines = any(split.opens for split in summaries)
     if spans_lines:
         records = _joined_lines(placed)
@@ -103,7 +106,8 @@ def _chain(summaries: list[Row]) -> Iterator[tuple]:
 def _joined_lines(placed: DataFrame) -> DataFrame:
     may_open = F.col("row") != F.col("last_quote")
     flags = [(F.col(name) & may_open).alias(name) for name in ("opens", "stays_open")]
-    labelled = placed.select("split", "base", "carried", "row", "header_no", "line", *flags).mapInArrow(
+    lines = placed.select("split", "base", "carried", "row", "header_no", "line", *flags)
+    labelled = lines.mapInArrow(
         _label, f"header_no bigint, line string, {LINE_NO} bigint, place bigint, is_whole boolean"
     )
     parts = labelled.where(~F.col("is_whole")).groupBy(LINE_NO, "header_no")
@@ -120,7 +124,8 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if quoted := piece["row"].filter(piece["has_quote"]):
                 last_quote = quoted[-1].as_py()
             if first_row is None and (texts := piece.filter(piece["has_text"])[:1].to_pylist()):
-                first_row, first_line = texts[0]["row"], "" if texts[0]["opens"] else texts[0]["line"]
+                first_row = texts[0]["row"]
+                first_line = "" if texts[0]["opens"] else texts[0]["line"]
         found = {
             "open_from": [open_from],
             "opens": [opens],
@@ -128,7 +133,8 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "first_row": pa.array([first_row], pa.int64()),
             "first_line": pa.array([first_line], pa.string()),
         }
-        yield pa.record_batch({name: piece[name][:1] for name in ("file", "start", "split")} | found)
+        split = {name: piece[name][:1] for name in ("file", "start", "split")}
+        yield pa.record_batch(split | found)
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,11 @@ def track_project_files(
 
 
 def uploads_to_gold(
-    uploads: DataFrame, landing: str, stars: ProviderStars, checkpoint: str, every: str | None = None
+    uploads: DataFrame,
+    landing: str,
+    stars: ProviderStars,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Land the accepted uploads, and keep each provider's star current with its landed files.
 

@@ -37,7 +37,8 @@ def directions(folder, sql):
 
 def hashed(frame, texts):
     """The default encoder's vector for each value of a dict of texts."""
-    vectors = frame("text string", *zip(texts.values())).select(HASHING_ENCODER.embed(F.col("text")))
+    given = frame("text string", *zip(texts.values()))
+    vectors = given.select(HASHING_ENCODER.embed(F.col("text")))
     return {key: vector for key, (vector,) in zip(texts, vectors.collect())}
 
 

@@ -135,7 +135,7 @@ def test_a_large_file_with_line_breaks_reads_the_same_in_parts(
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.integers())
-def test_both_readers_give_the_same_cells_for_any_text(spark, frame, setting, tmp_path_factory, seed):
+def test_both_readers_give_the_same_cells(spark, frame, setting, tmp_path_factory, seed):
     fragments = ["a", "é", ";", ",", '"', '""', "\r", "\n", "\r\n"]
     body = "".join(random.Random(seed).choices(fragments, [9, 2, 4, 1, 2, 1, 1, 2, 2], k=4000))
     content = '"a' + "\r\n" * 400 + '\n";b;c\n1;2;DE\r\n' + body + "\n"

@@ -77,7 +77,8 @@ def test_the_listing_reaches_every_depth_and_hides_nothing(spark, uploads, tmp_p
 
 
 def test_any_file_becomes_a_typed_table_that_an_empty_file_leaves_alone(spark, frame, tmp_path):
-    tables, schema = InferredTables(spark, str(tmp_path)), "folder_id long, name string, content string"
+    tables = InferredTables(spark, str(tmp_path))
+    schema = "folder_id bigint, name string, content string"
     content = f"n;N;a.b;flag;text\n 007;1;{2**63};TRUE; x\n-1;2.5;1;false;1\n;;;;\n"
     tables.load(frame(schema, (1, "any.csv", content), (1, "other.csv", "a\nold\n")))
     tables.load(frame(schema, (1, "any.csv", "n\n"), (1, "other.csv", "b\n2\n")))

@@ -73,7 +73,7 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast, ma
 
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, setting, skewed):
     narrow = spark.range(100).toDF("key")
-    wide = materialize(narrow.withColumn("texts", F.array(F.sha2(F.col("key").cast("string"), 512))))
+    wide = materialize(narrow.selectExpr("key", "array(sha2(string(key), 512)) AS texts"))
     with setting("spark.sql.autoBroadcastJoinThreshold", "10k"):
         assert fits_broadcast(narrow) and not fits_broadcast(wide)
         assert "_salt" not in physical_plan(lookup(skewed, narrow, "key"))

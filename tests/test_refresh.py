@@ -77,7 +77,8 @@ def test_silver_keeps_the_first_record_of_each_project(built):
         ("5", "Short", None, None),
     ]
     assert {"junk", "unnamed_1"}.isdisjoint(built["project"].columns)
-    report = {name: counts for name, _, *counts in rows(silver_report(built, refresh_silver(built)))}
+    loads = rows(silver_report(built, refresh_silver(built)))
+    report = {name: counts for name, _, *counts in loads}
     assert (report["project"], report["legalBasis"], report["webLink"]) == ([5, 4], [5, 5], [0, 0])
 
 

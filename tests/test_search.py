@@ -121,7 +121,8 @@ def test_a_failed_encoder_leaves_the_collection_and_a_second_run_completes(
     collection.index(documents(CORPUS))
     too_narrow = Encoder("narrow", lambda texts: [[1.0]] * len(texts))
     with pytest.raises(Exception, match="not 384 wide"):
-        SearchCollection(spark, str(tmp_path), too_narrow).index(documents({1: "Tidal power"}), True)
+        failing = SearchCollection(spark, str(tmp_path), too_narrow)
+        failing.index(documents({1: "Tidal power"}), switch_encoder=True)
     assert collection.search(requests("offshore")).where("rank = 1").first().highlights
     assert dict(rows(collection.documents.read(), "project_id", "title")) == CORPUS
     collection.index(documents({1: "Tidal power"}))
