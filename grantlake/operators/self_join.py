@@ -83,7 +83,8 @@ def refine_lists(lists: DataFrame, items: DataFrame, count: int, length: int) ->
     matching = Matching(length, may_repeat=True)
 
     def introduce(rows: pa.Table) -> pa.Table:
-        return best_matches(rows, rows, matching, np.array(rows["similarity"].fill_null(-np.inf)))
+        to_beat = rows["similarity"].fill_null(-np.inf).to_numpy().copy()
+        return best_matches(rows, rows, matching, to_beat)
 
     known = lists.select("query_id", F.lit(length).alias("k"), "item_id", "similarity")
     met = spread(members, "block").groupBy("block").applyInArrow(introduce, known.schema)
