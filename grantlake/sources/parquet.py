@@ -1,16 +1,33 @@
 """Plain Parquet tables that any tool can read or deliver, replaced whole or by partition."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from grantlake.sources.filesystem import exists, resolve
+from grantlake.sources.filesystem import exists, last_name, resolve
 from grantlake.sources.inline import inline_rows, no_table
 from grantlake.sources.scratch import materialize, write_counted
 
+# The footer entry in which Spark records the schema of the files that it writes.
+SCHEMA_ENTRY = "org.apache.spark.sql.parquet.row.metadata"
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``spark.read.parquet``, but without a job to learn the schema if Spark wrote it."""
+    reader, parquet = spark.read, spark._jvm.org.apache.parquet.hadoop
+    if part := last_name(spark, path, ".snappy.parquet"):
+        filesystem, location = resolve(spark, f"{path}/{part}")
+        file = parquet.util.HadoopInputFile.fromPath(location, filesystem.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as footer:
+            if schema := footer.getFileMetaData().getKeyValueMetaData().get(SCHEMA_ENTRY):
+                reader = reader.schema(StructType.fromJson(json.loads(schema)))
+    return reader.parquet(path)
+
 
 class ParquetTable:
     """A folder that holds exactly a table's current rows. A table has one writer at a time."""
@@ -25,7 +42,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows, valid until the table is replaced; no columns and no rows if it is missing."""
-        return self.spark.read.parquet(self.path) if self.exists() else no_table(self.spark)
+        return read_parquet(self.spark, self.path) if self.exists() else no_table(self.spark)
 
     def replace_unless_empty(self, rows: DataFrame, source: DataFrame | None = None) -> int | None:
         """Replace all rows and count them, but return None and change nothing for an empty source.
