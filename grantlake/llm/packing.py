@@ -120,8 +120,7 @@ def pack(
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, own in groupby(filter(len, batches), lambda batch: batch["pool"][0].as_py()):
-            encoder = TextEncoder(definition.value, by_word)
-            pieces = _pieces(_encoded(own, encoder, by_word), end_id, window)
+            pieces = _pieces(_encoded(own, definition.value, by_word), end_id, window)
             placed = _place(pieces, window, first_sequence=pool << 32)
             yield from map(_to_batch, portions(placed, lambda row: _weight(row[0]), OUTPUT_TOKENS))
 
@@ -150,9 +149,10 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
 
 
 def _encoded(
-    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, by_word: bool
+    batches: Iterator[pa.RecordBatch], definition: str, by_word: bool
 ) -> Iterator[tuple[int | None, list[np.ndarray]]]:
     """Each row's id and the token ids of the parts of its text."""
+    encoder = TextEncoder(definition, by_word)
     rows = (row for it in batches for row in zip(it["doc_id"].to_pylist(), as_bytes(it["text"])))
     parts = (
         ((number, doc_id), part)
@@ -166,6 +166,7 @@ def _encoded(
     )
     for (_, doc_id), own in groupby(encoded, lambda part: part[0]):
         yield doc_id, [ids for _, ids in own]
+    encoder.forget()
 
 
 def _pieces(

@@ -28,7 +28,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._divider = self._ids(DIVIDER)
-        self._forget()
+        self.forget()
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each UTF-8 text."""
@@ -40,9 +40,15 @@ class TextEncoder:
         ends = encoded.offsets.to_numpy()[words.offsets.to_numpy()]
         return np.split(encoded.flatten().to_numpy(), ends[1:-1])
 
+    def forget(self) -> None:
+        """Drop the remembered words, and free their memory, as a worker outlives its task."""
+        self._words = pa.array([], pa.string())
+        self._encoded = pa.array([], pa.list_(pa.uint32()))
+        pa.default_memory_pool().release_unused()
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
@@ -62,7 +68,3 @@ class TextEncoder:
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._encoded = pa.array([], pa.list_(pa.uint32()))
