@@ -51,6 +51,13 @@ def typo_tolerant_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return typos.typo_tolerant_search(_corpus(extracts).keywords, _requests(extracts))
 
 
+def misspelt_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `typo_tolerant_search`, for the keyword searches that were typed in haste."""
+    extracts = Extracts(spark, data_dir)
+    typed = extracts.read("misspelt_requests").withColumn("vector_only", F.lit(False))
+    return typos.typo_tolerant_search(_corpus(extracts).keywords, valid_requests(typed))
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's exact nearest projects by cosine, within its filters."""
     extracts = Extracts(spark, data_dir)

@@ -257,6 +257,14 @@ def test_programmes_are_predicted_for_held_out_projects(spark, data_dir):
     assert np.mean([row.predicted == row.actual for row in found if row.actual]) >= 0.8
 
 
+def test_misspelt_requests_find_documents_with_the_words_understood(spark, data_dir):
+    hits = retrieval.misspelt_search(spark, data_dir).collect()
+    words = dict(fetch(data_dir, "SELECT project_id, $tokens(search_text) FROM search_documents"))
+    assert all(set(hit[-1]) <= set(words[hit.project_id]) for hit in hits)
+    [(asked,)] = fetch(data_dir, "SELECT count(*) FROM misspelt_requests")
+    assert len({hit.request_id for hit in hits}) > asked / 2
+
+
 def test_collection_search_fuses_the_keyword_hits_with_its_own_vectors(spark, data_dir):
     hits = retrieval.collection_search(spark, data_dir).collect()
     found = {(row.request_id, row.project_id): row for row in hits}
