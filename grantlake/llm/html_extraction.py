@@ -102,7 +102,7 @@ class ContentModel:
 
 
 def marked_text(html: Column | str) -> Column:
-    """Labels that cost nothing: the text that a page's author put in article or main elements."""
+    """Labels that cost nothing: the text that a page's author marked as its article."""
 
     def read(data: bytes) -> str:
         tokens = [token for token in tokenize(data.decode(errors="replace")) if token.main]
@@ -124,7 +124,7 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _kinds(tokens: list[Token], use_markup: bool) -> Iterator[Kind]:
-    marked = use_markup and any(it.main and it.words and not it.furniture for it in tokens)
+    marked = use_markup and any(token.main for token in tokens)
     for token in tokens:
         zone = ("inside" if token.main else "outside") if marked else "unmarked"
         name = token.tag.lstrip("/") or token.block

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 # HTML's phrasing elements, which do not end a block of text, and its elements without an end tag.
 INLINE = frozenset(
@@ -25,7 +26,9 @@ FURNITURE_WORDS = frozenset(
     "replies reply share sidebar social sponsor sponsored subscribe topbar widget".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
-WHOLE_PAGE_TAGS = frozenset(["html", "body", "main"])
+
+# On these, such a word describes the whole page or the subject of a heading.
+NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 
 # Scripts without spaces count as one word for so many characters.
 CHARS_PER_WORD = 12
@@ -48,7 +51,7 @@ class Token:
     """A ``tag`` such as "p" or "/p", or else a ``text`` with its ``words``.
 
     ``block`` is the nearest enclosing element that is not inline. ``furniture`` marks all that lies
-    inside an element of page furniture, and ``main`` all that lies in an article or main element.
+    inside an element of page furniture, and ``main`` the element that is marked as the article.
     """
 
     tag: str = ""
@@ -60,41 +63,54 @@ class Token:
     furniture: bool = False
 
 
+class Element(NamedTuple):
+    """An open element, with the position of the first token inside it."""
+
+    name: str
+    block: str
+    start: int
+    is_suspect: bool
+
+
 def tokenize(html: str) -> list[Token]:
     """The tokens of any page, however broken, without comments, scripts and styles."""
     tokens: list[Token] = []
-    stack: list[tuple[str, str, int | None]] = [("", "body", None)]
+    stack = [Element("", "body", 0, False)]
     is_open: Counter[str] = Counter()
     suspects: list[range] = []
+    articles: list[range] = []
 
     def close(name: str) -> None:
         while is_open[name]:
-            closed, _, start = stack.pop()
-            is_open[closed] -= 1
-            if start is not None:
-                suspects.append(range(start, len(tokens)))
-            if closed == name:
+            closed = stack.pop()
+            is_open[closed.name] -= 1
+            if closed.is_suspect:
+                suspects.append(range(closed.start, len(tokens)))
+            if closed.name in MAIN_TAGS:
+                articles.append(range(closed.start - 1, len(tokens)))
+            if closed.name == name:
                 return
 
     for name, is_end, content in _scan(html):
-        main = name in MAIN_TAGS or is_open["article"] + is_open["main"] > 0
+        block = stack[-1].block
         if not name:
             words = len(content.split())
             words = words and max(words, len(content.strip()) // CHARS_PER_WORD)
-            tokens.append(Token("", content, words, stack[-1][1], is_open["a"] > 0, main))
+            tokens.append(Token("", content, words, block, is_open["a"] > 0))
             continue
         if is_end or name == "a":
             close(name)
-        elif name not in INLINE and (stack[-1][1] == "p" or stack[-1][1] == name == "li"):
-            close(stack[-1][1])
-        tokens.append(Token("/" * is_end + name, main=main))
+        elif name not in INLINE and (block == "p" or block == name == "li"):
+            close(block)
+        tokens.append(Token("/" * is_end + name))
         if not (is_end or name in VOID or name == "svg" and content.endswith("/")):
-            start = len(tokens) if _is_furniture(name, content) else None
-            stack.append((name, stack[-1][1] if name in INLINE else name, start))
+            block = stack[-1].block if name in INLINE else name
+            stack.append(Element(name, block, len(tokens), _is_furniture(name, content)))
             is_open[name] += 1
     while len(stack) > 1:
-        close(stack[-1][0])
+        close(stack[-1].name)
     _mark_furniture(tokens, suspects)
+    _mark_main(tokens, articles)
     return tokens
 
 
@@ -129,7 +145,7 @@ def _decode(text: str) -> str:
 
 
 def _is_furniture(name: str, attributes: str) -> bool:
-    if name in FURNITURE_TAGS or name in WHOLE_PAGE_TAGS or not attributes:
+    if name in FURNITURE_TAGS or name in NEVER_FURNITURE or not attributes:
         return name in FURNITURE_TAGS
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
@@ -139,13 +155,32 @@ def _is_furniture(name: str, attributes: str) -> bool:
 
 def _mark_furniture(tokens: list[Token], suspects: list[range]) -> None:
     """Mark the suspects, but not a wrapper with the headline, paragraphs and most of the words."""
-    words = [0, *accumulate(token.words for token in tokens)]
-    headlines = [0, *accumulate(token.tag in ("h1", "main") for token in tokens)]
-    paragraphs = [0, *accumulate(token.tag == "p" for token in tokens)]
-    marked_to = 0
+    words = _range_sums(token.words for token in tokens)
+    headlines = _range_sums(token.tag in ("h1", "main") for token in tokens)
+    paragraphs = _range_sums(token.tag == "p" for token in tokens)
+    total, marked_to = words(range(len(tokens))), 0
     for span in sorted(suspects, key=lambda span: span.start):
-        held, *signs = (it[span.stop] - it[span.start] for it in (words, headlines, paragraphs))
-        if span.start >= marked_to and not (all(signs) and 2 * held > words[-1]):
+        is_wrapper = headlines(span) and paragraphs(span) and 2 * words(span) > total
+        if span.start >= marked_to and not is_wrapper:
             marked_to = span.stop
             for at in span:
                 tokens[at].furniture = True
+
+
+def _mark_main(tokens: list[Token], articles: list[range]) -> None:
+    """Mark the likeliest article or main element. A teaser holds too few of the page's words."""
+    words = _range_sums(token.words * (not token.furniture) for token in tokens)
+    headlines = _range_sums(token.tag == "h1" for token in tokens)
+    total = max(words(range(len(tokens))), 1)
+
+    def likelihood(span: range) -> tuple:
+        return headlines(span) > 0, tokens[span.start].tag == "article", words(span)
+
+    large = (span for span in articles if words(span) >= total / (10 if headlines(span) else 3))
+    for at in max(large, key=likelihood, default=()):
+        tokens[at].main = True
+
+
+def _range_sums(values: Iterable[int]) -> Callable[[range], int]:
+    sums = [0, *accumulate(values)]
+    return lambda span: sums[span.stop] - sums[span.start]

@@ -16,13 +16,15 @@ from tests.support import physical_plan, rows
 PAGES = "page_id bigint, html string, label string"
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 35)
 LINKS = "".join(f'<li><a href="/{at}">{prose(at, 2)}</a></li>' for at in range(8))
-STORY = f"<h1>The headline</h1><p>{FIRST}<p>{SECOND}</p>"
+STORY = f"<h1 id=social-life>The headline</h1><p>{FIRST}<p>{SECOND}</p>"
 
 LAYOUTS = [
     f"<header><nav>{LINKS}</nav></header><main>{STORY}</main><aside><p>{NOISE}</aside>",
     f"<div><p>{NOISE}</p></div><article>{STORY}</article><div><p>{NOISE}</p></div>",
     f"<div id=cookieBar>{NOISE}</div><div>{STORY}</div><ol class='comment-list'><li><p>{NOISE * 9}",
     f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div><ul>{LINKS}</ul>© us</div>",
+    f"<main><div><p>{NOISE}</div><article>{STORY}</article><article><p>{NOISE}</article></main>",
+    f"<div>{STORY}</div><div><ul>{LINKS}</ul><article><a href=/next>Read on</a></article></div>",
     f"<table><tr><td><ul>{LINKS}</ul></td><td>{STORY}</td></tr></table>",
     f"<body class='has-sidebar'><form><div class='with-sidebar'>{STORY}</div></form>",
     f"<article>{STORY}<section id=comments><article><p>{NOISE}</article></section></article>",
