@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.matrices import unit_rows
 from grantlake.queries import indexing, reports, retrieval
-from grantlake.queries.statements import complete
+from grantlake.queries.statements import complete, statement
+from grantlake.search.collection import SearchCollection
 from grantlake.search.encoders import HASHING_ENCODER
 from grantlake.search.graph import DEGREE
+from grantlake.search.keywords import keyword_search
+from grantlake.search.requests import valid_requests
 from tests.support import assert_same_result, connect
 
 
@@ -126,6 +129,10 @@ def test_the_collection_holds_every_document_with_its_vector(spark, frame, folde
     assert_same_result(stored.drop("embedding"), folder, sql)
     texts = dict(fetch(folder, "SELECT id, search_text FROM search_documents"))
     assert {row.id: row.embedding for row in stored.collect()} == hashed(frame, texts)
+    collection = SearchCollection(spark, stored.inputFiles()[0].partition("/project_search/")[0])
+    requests = valid_requests(spark.read.parquet(f"{folder}/search_requests.parquet"))
+    hits = keyword_search(collection.keywords.load(), requests)
+    assert_same_result(hits, folder, statement("keyword_search"))
 
 
 def test_embedding_only_the_changes_equals_embedding_everything(spark, frame, folder):
