@@ -4,16 +4,28 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from grantlake.session import size_setting
+
 # A very long text is worked on in pieces of about this size, all of which are used.
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
 
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size for Arrow batches, of which the JVM and Python hold copies.
+
+    The setting stays, because a DataFrame is computed later. No result depends on it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, str(min(size_setting(spark, name), BATCH_BYTES)))
+
+
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """Each text as UTF-8, null as empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
@@ -25,6 +37,7 @@ def per_text(function: Callable[[bytes], object], result: pa.DataType) -> Callab
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array([function(data) for data in as_bytes(texts)], result)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result))
 
 

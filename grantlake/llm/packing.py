@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from grantlake.llm.batches import as_bytes, cut_at_spaces, portions
+from grantlake.llm.batches import as_bytes, cut_at_spaces, portions, use_small_batches
 from grantlake.llm.tokenizing import TextEncoder
 
 POOL_BYTES = 48 << 20
@@ -43,7 +43,7 @@ PIECE_SCHEMA = pa.schema(
 
 
 class Piece(NamedTuple):
-    """Consecutive ids of one document."""
+    """Consecutive ids of one document, in the smallest type that holds them."""
 
     doc_id: int | None
     start: int
@@ -114,6 +114,7 @@ def pack(
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
+    use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
@@ -175,8 +176,9 @@ def _pieces(
     end = np.array([end_id], np.uint32)
     for doc_id, parts in encoded:
         ids = np.concatenate([*parts, end])
+        ids = ids.astype(np.min_scalar_type(ids.max()))
         for start in range(0, len(ids), window):
-            yield Piece(doc_id, start, len(ids), ids[start : start + window].astype("<u4"))
+            yield Piece(doc_id, start, len(ids), ids[start : start + window])
 
 
 def _place(
@@ -196,7 +198,7 @@ def _weight(piece: Piece) -> int:
 
 def _to_batch(placed: list[tuple[Piece, int, int]]) -> pa.RecordBatch:
     rows = (
-        (doc_id, start, len(ids), doc_tokens, sequence, offset, ids.tobytes())
+        (doc_id, start, len(ids), doc_tokens, sequence, offset, ids.astype("<u4").tobytes())
         for (doc_id, start, doc_tokens, ids), sequence, offset in placed
     )
     return pa.record_batch([list(column) for column in zip(*rows)], PIECE_SCHEMA)
