@@ -3,8 +3,7 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,28 +48,32 @@ class ParquetTable:
 
         ``source`` is what ``rows`` were derived from, by default the rows themselves. The rows are
         written in full before the old table is touched, so a failure to produce them leaves it.
+        If copying them over the old table fails, their draft stays and the error names it.
         """
-        with self._draft() as draft:
+        parent = posixpath.dirname(self.path.rstrip("/"))
+        draft = posixpath.join(parent, f"draft-{uuid.uuid4().hex}")
+        filesystem, location = resolve(self.spark, draft)
+        is_only_copy = False
+        try:
             count = write_counted(rows, draft)
             if count == 0 and (source is None or source.isEmpty()):
                 return None
-            filesystem, target = resolve(self.spark, self.path)
-            if filesystem.exists(target):
-                written = self.spark.read.schema(rows.schema).parquet(draft)
-                written.write.parquet(self.path, mode="overwrite")
-            elif not filesystem.rename(resolve(self.spark, draft)[1], target):
+            if self.exists():
+                is_only_copy = True
+                self._overwrite_from(draft, rows.schema)
+                is_only_copy = False
+            elif not filesystem.rename(location, resolve(self.spark, self.path)[1]):
                 raise OSError(f"{self.path} could not be created")
             return count
+        finally:
+            if not is_only_copy:
+                filesystem.delete(location, True)
 
-    @contextmanager
-    def _draft(self) -> Iterator[str]:
-        """A new folder beside the table, which is removed again."""
-        draft = posixpath.join(posixpath.dirname(self.path), f"draft-{uuid.uuid4().hex}")
+    def _overwrite_from(self, draft: str, schema: StructType) -> None:
         try:
-            yield draft
-        finally:
-            filesystem, location = resolve(self.spark, draft)
-            filesystem.delete(location, True)
+            self.spark.read.schema(schema).parquet(draft).write.parquet(self.path, mode="overwrite")
+        except Exception as error:
+            raise OSError(f"{self.path} may be incomplete; its new rows are in {draft}") from error
 
 
 class PartitionedTable:

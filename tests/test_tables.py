@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grantlake.operators.concurrency import run_each
@@ -65,6 +66,30 @@ def test_a_plain_table_holds_only_its_current_rows_and_survives_a_failure(spark,
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
+def test_a_failure_while_overwriting_keeps_the_complete_draft(spark, frame, tmp_path, monkeypatch):
+    table, write = ParquetTable(spark, str(tmp_path / "table")), DataFrameWriter.parquet
+    table.replace_unless_empty(frame(SCHEMA, (1, 1)))
+
+    def write_drafts_only(writer, path, **options):
+        if path == table.path:
+            raise RuntimeError("an outage made up for the test")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_drafts_only)
+    with pytest.raises(OSError) as failure:
+        table.replace_unless_empty(frame(SCHEMA, (2, 2)))
+    (draft,) = map(str, tmp_path.glob("draft-*"))
+    assert draft in str(failure.value)
+    assert rows(spark.read.parquet(draft)) == [(2, 2)]
+
+
+def test_a_plain_table_can_be_named_with_a_final_slash(spark, frame, tmp_path):
+    frame(SCHEMA, (1, 1)).write.parquet(f"{tmp_path}/table")
+    table = ParquetTable(spark, f"{tmp_path}/table/")
+    assert table.replace_unless_empty(frame(SCHEMA, (2, 2))) == 1
+    assert rows(table.read()) == [(2, 2)]
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, frame, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), "key", "value int")
     assert rows(table.read()) == []
