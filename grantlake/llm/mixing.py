@@ -30,7 +30,7 @@ WORD_BUCKETS = 1 << 16
 MAX_DOMAINS = 64
 SMOOTHING = 0.1
 
-# `source_tokens` names this many sources; all others are mixed together under the name None.
+# `source_weights` names this many sources; all others are mixed together under the name None.
 NAMED_SOURCES = 1000
 POSTERIOR_DIGITS = 6
 
@@ -104,13 +104,17 @@ class Memberships:
         totals = self.rows.agg(*self._by_domain(F.col("n_tokens"))).first()
         return {domain: total or 0.0 for domain, total in zip(self.domains, totals)}
 
-    def source_tokens(self) -> dict[str | None, float]:
-        """The tokens of each of the largest sources, and under None those of all other rows."""
-        sources = self.rows.dropna(subset="source").groupBy("source")
-        sizes = sources.agg(F.sum("n_tokens").alias("n"))
-        named = dict(sizes.orderBy(F.desc("n"), "source").take(NAMED_SOURCES))
-        total = self.rows.agg(F.sum("n_tokens")).first()[0] or 0
-        return {**named, None: total - sum(named.values())}
+    def source_weights(self, exponent: float, named: int = NAMED_SOURCES) -> Weights:
+        """The tokens to the power ``exponent`` of each of the ``named`` largest sources.
+
+        None has the sum of the weights of all others, of which the null source is one. A named
+        source therefore has the same share of the mix however many are named.
+        """
+        sources = self.rows.where(F.col("n_tokens") > 0).groupBy("source")
+        weights = sources.agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
+        largest = dict(weights.dropna().orderBy(F.desc("weight"), "source").take(named))
+        others = weights.where(_place_among(list(largest)) == 0)
+        return {**largest, None: others.agg(F.sum("weight")).first()[0] or 0.0}
 
     def fit_rates(
         self,
@@ -128,8 +132,7 @@ class Memberships:
         that no rates can meet are approached as closely as possible, with a warning.
         """
         sources = [name for name in source_weights or {} if name is not None]
-        slot = F.coalesce(F.array_position(_literal(sources, "string"), F.col("source")), F.lit(0))
-        rows = self.rows.withColumn("slot", slot.cast("int") + len(self.domains))
+        rows = self.rows.withColumn("slot", _place_among(sources) + len(self.domains))
         profiles = materialize(rows.groupBy("slot", "posterior").agg(F.sum("n_tokens").alias("n")))
         supply = self._expected_tokens(profiles, F.lit(1.0), len(sources))
         shares = _shares(domain_weights, self.domains)
@@ -207,6 +210,12 @@ def _word_buckets(texts: DataFrame, *columns: str) -> DataFrame:
     return words.select(*columns, bucket.alias("bucket"))
 
 
+def _place_among(sources: list[str]) -> Column:
+    """The place of a row's ``source`` in the list, from 1, or 0 if it is null or not listed."""
+    place = F.array_position(_literal(sources, "string"), F.col("source"))
+    return F.coalesce(place.cast("int"), F.lit(0))
+
+
 def _shares(weights: Weights, names: list[str | None]) -> list[float]:
     if any(weight < 0 or name not in names for name, weight in weights.items()):
         raise ValueError(f"weights must not be negative, and must be for {names}")

@@ -155,7 +155,7 @@ def mixing_rates(documents: DataFrame, data_dir: str, size: float, max_rate: flo
     members = classifier.memberships(documents)
     return members.fit_rates(
         flattened(members.domain_tokens(), MIX_EXPONENT),
-        flattened(members.source_tokens(), MIX_EXPONENT),
+        members.source_weights(MIX_EXPONENT),
         size,
         max_rate,
     )

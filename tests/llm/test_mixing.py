@@ -56,6 +56,14 @@ def test_targets_out_of_reach_are_approached_with_a_warning(frame, caplog):
         members.fit_rates({"z": 1})
 
 
+def test_a_named_source_has_the_same_weight_however_many_are_named(frame):
+    sizes = [("a", 60), ("a", 40), ("b", 16), ("c", 9), (None, 4), ("wordless", 0)]
+    given = frame(MEMBERS, *((at, source, n, [1.0]) for at, (source, n) in enumerate(sizes)))
+    members = Memberships(["x"], given)
+    assert members.source_weights(0.5) == {"a": 10, "b": 4, "c": 3, None: 2}
+    assert members.source_weights(0.5, named=1) == {"a": 10, None: 9}
+
+
 def test_the_query_flattens_true_languages_and_sources(spark, data_dir, table):
     mix = queries.source_mix(spark, data_dir).join(table("documents").drop("source"), "doc_id")
     for column in ("lang", "source"):
