@@ -117,7 +117,6 @@ def _seeds(vectors: DataFrame, cells: int) -> DataFrame:
         number = (row_in_partition() + first).cast("int").alias("cell_id")
         seeds.append(materialize(drawn.select(number, direction("embedding").alias("centre"))))
     return union_all(seeds)
-    return seeds
 
 
 def _lloyd_pass(
