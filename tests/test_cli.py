@@ -34,11 +34,11 @@ def test_a_saved_model_replaces_word_hashing_only_on_request(run, tmp_path):
     model = ("--model", str(tmp_path / "model"))
     run("refresh", "project.csv")
     assert run(*model, "--dims", "8", "fit")[0]["dims"] == 8
-    with pytest.raises(ValueError, match="encoder word-hashes, not semantic"):
+    with pytest.raises(ValueError, match="encoder word-hash-sums, not semantic"):
         run(*model, "index")
     assert run(*model, "index", "--switch-encoder")[0]["rows"] == 4
     assert run(*model, "search", "ocean", "-k", "1", "--vector-only")[0]["id"] == "1"
-    with pytest.raises(ValueError, match="not word-hashes"):
+    with pytest.raises(ValueError, match="not word-hash-sums"):
         run("search", "ocean")
 
 

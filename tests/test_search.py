@@ -52,7 +52,7 @@ def requests(frame):
 
 
 def test_word_hashing_runs_without_python(frame):
-    texts = frame("text string", ["wind farm"], ["FARM, wind wind!"], ["?!"], [None]).coalesce(1)
+    texts = frame("text string", ["wind farm"], ["FARM, wind!"], ["?!"], [None]).coalesce(1)
     embedded = texts.select(HASHING_ENCODER.embed(F.col("text")))
     assert "Python" not in physical_plan(embedded)
     plain, shouted, wordless, missing = (np.array(vector) for (vector,) in embedded.collect())
@@ -61,6 +61,25 @@ def test_word_hashing_runs_without_python(frame):
     assert not wordless.any() and not missing.any()
 
 
+def hashed(frame, *texts):
+    given = frame("at int, text string", *enumerate(texts))
+    return np.array([it for _, it in rows(given, "at", HASHING_ENCODER.embed(F.col("text")))])
+
+
+def test_long_texts_without_a_shared_word_are_unrelated(frame):
+    left, right = hashed(frame, *(" ".join(f"{side}{at}" for at in range(4000)) for side in "ab"))
+    assert abs(left @ right) < 0.15
+
+
+def test_every_word_and_every_repeat_adds_to_a_vector(frame):
+    counts = {f"w{at}": 1 + at % 3 for at in range(1000)}
+    whole, *alone = hashed(frame, "".join(f"{word} " * n for word, n in counts.items()), *counts)
+    expected = (1 + np.log(list(counts.values()))) @ alone
+    assert whole == pytest.approx(expected / np.linalg.norm(expected), abs=1e-6)
+    opposed = np.argwhere(np.inner(alone, alone) == -1)[0]
+    assert not hashed(frame, " ".join(f"w{at}" for at in opposed)).any()
+
+
 def test_an_encoder_gets_bounded_batches(spark):
     batch_size = Encoder("batch size", lambda texts: [[len(texts)]] * len(texts), dims=1)
     sizes = spark.range(0, 300, 1, 1).select(batch_size.embed(F.col("id").cast("string"))[0])
@@ -105,7 +124,7 @@ def test_a_collection_refuses_an_encoder_that_does_not_fit(spark, tmp_path, docu
     other = SearchCollection(spark, str(tmp_path), Encoder("other", list, dims=3))
     with pytest.raises(ValueError, match="dims 384, not 3"):
         other.index(documents(CORPUS))
-    with pytest.raises(ValueError, match="encoder word-hashes, not other"):
+    with pytest.raises(ValueError, match="encoder word-hash-sums, not other"):
         other.search(requests("wind"))
 
 
