@@ -17,12 +17,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grantlake.llm.key_filter import split_by_key
 from grantlake.llm.labelled import labelled_texts
+from grantlake.operators.joins import lookup
 from grantlake.operators.partitioning import stable_draw
+from grantlake.sources.inline import inline_rows
 from grantlake.sources.scratch import materialize
 
 # The broadcast model has at most one row for each word bucket and one column for each domain.
@@ -30,8 +32,6 @@ WORD_BUCKETS = 1 << 16
 MAX_DOMAINS = 64
 SMOOTHING = 0.1
 
-# `source_weights` names this many sources; all others are mixed together under the name None.
-NAMED_SOURCES = 1000
 POSTERIOR_DIGITS = 6
 
 type Weights = Mapping[str | None, float]
@@ -101,25 +101,18 @@ class Memberships:
 
     def domain_tokens(self) -> dict[str, float]:
         """The expected tokens of each domain before mixing."""
-        totals = self.rows.agg(*self._by_domain(F.col("n_tokens"))).first()
+        totals = self.rows.agg(*_by_domain(F.col("n_tokens"), len(self.domains))).first()
         return {domain: total or 0.0 for domain, total in zip(self.domains, totals)}
 
-    def source_weights(self, exponent: float, named: int = NAMED_SOURCES) -> Weights:
-        """The tokens to the power ``exponent`` of each of the ``named`` largest sources.
-
-        None has the sum of the weights of all others, of which the null source is one. A named
-        source therefore has the same share of the mix however many are named.
-        """
+    def source_weights(self, exponent: float) -> DataFrame:
+        """Each ``source``, null too, with its tokens to the power ``exponent`` as ``weight``."""
         sources = self.rows.where(F.col("n_tokens") > 0).groupBy("source")
-        weights = sources.agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
-        largest = dict(weights.dropna().orderBy(F.desc("weight"), "source").take(named))
-        others = weights.where(_place_among(list(largest)) == 0)
-        return {**largest, None: others.agg(F.sum("weight")).first()[0] or 0.0}
+        return sources.agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
 
     def fit_rates(
         self,
         domain_weights: Weights,
-        source_weights: Weights | None = None,
+        source_weights: DataFrame | Weights | None = None,
         size: float = 1.0,
         max_rate: float = 4.0,
         tolerance: float = 1e-3,
@@ -127,64 +120,126 @@ class Memberships:
         """Add each document's ``rate``, from 0 to ``max_rate``, and its ``copies``.
 
         The mix is to have ``size`` times the tokens of the input. Weights are relative, and a
-        missing one is 0; the source None stands for all that are not named. Each step sums the
-        expected tokens in Spark, until none moves by more than ``tolerance`` of its input. Targets
-        that no rates can meet are approached as closely as possible, with a warning.
+        missing one is 0. Those of the sources are a table like that of `source_weights`, or a
+        mapping in which None stands for all that it does not name. Each step sums the expected
+        tokens in Spark, until none moves by more than ``tolerance`` of its input. Targets that no
+        rates can meet are approached as closely as possible, with a warning.
         """
-        sources = [name for name in source_weights or {} if name is not None]
-        rows = self.rows.withColumn("slot", _place_among(sources) + len(self.domains))
-        profiles = materialize(rows.groupBy("slot", "posterior").agg(F.sum("n_tokens").alias("n")))
-        supply = self._expected_tokens(profiles, F.lit(1.0), len(sources))
-        shares = _shares(domain_weights, self.domains)
-        shares += _shares(source_weights or {None: 1}, [None, *sources])
-        targets = [share * size * sum(supply[: len(self.domains)]) for share in shares]
-
-        # Errors are relative to the supply. The curvature is then at most 1 for the domains and 1
-        # for the sources, so steps of two thirds converge.
-        start, steps, moved = min(size, max_rate), [], math.inf
-        reached = [start * tokens for tokens in supply]
-        while moved > tolerance:
-            steps.append([2 / 3 * error for error in _relative(reached, targets, supply)])
-            rate, before = self._rate(start, steps, max_rate), reached
-            reached = self._expected_tokens(profiles, rate, len(sources))
-            moved = max(map(abs, _relative(reached, before, supply)))
-        missed = sum(abs(got - wanted) for got, wanted in zip(reached, targets))
-        if missed > 10 * tolerance * sum(targets):
-            log.warning("The mix misses its targets by %.1f%%", 100 * missed / sum(targets))
+        slot, weights = self._slots(source_weights)
+        rows = self.rows.withColumn("slot", slot)
+        targets = _Targets.of(rows, _shares(domain_weights, self.domains), weights)
+        fit = targets.approach(size, max_rate, tolerance)
+        if fit.missed > 10 * tolerance:
+            log.warning("The mix misses its targets by %.1f%%", 100 * fit.missed)
 
         posterior = F.map_from_arrays(_literal(self.domains, "string"), "posterior")
         extra = stable_draw("mixing", "doc_id") < F.col("rate") % 1
         return (
-            rows.withColumn("rate", rate)
+            fit.with_rate(rows, spread_by="doc_id")
+            .select(*self.rows.columns, "rate")
             .withColumns({"posterior": posterior, "copies": F.floor("rate") + extra.cast("int")})
-            .drop("slot")
         )
 
-    def _rate(self, start: float, steps: list[list[float]], max_rate: float) -> Column:
-        """A document's rate after these steps, each projected back onto the allowed range."""
+    def _slots(self, weights: DataFrame | Weights | None) -> tuple[Column, DataFrame]:
+        """The key of a row's source target, which is never null, and each such slot's weight."""
+        own = slot = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+        if not isinstance(weights, DataFrame):
+            given = weights or {None: 1}
+            named = _literal([name for name in given if name is not None], "string")
+            slot = F.when(F.array_contains(named, F.col("source")), own).otherwise("")
+            weights = inline_rows(
+                self.rows.sparkSession, given.items(), "source string, weight double"
+            )
+        return slot, weights.groupBy(own.alias("slot")).agg(F.sum("weight").alias("weight"))
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """The gradient steps of the domains, and in ``sources`` the ``steps`` of each slot.
+
+    ``missed`` is the distance from all targets, as a share of their tokens.
+    """
+
+    start: float
+    max_rate: float
+    steps: list[list[float]]
+    sources: DataFrame
+    missed: float = math.inf
+
+    def with_rate(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the ``rate`` after all steps, each projected back onto the allowed range."""
+
+        def gradient(step: Column, of_source: Column) -> Column:
+            domains = range(len(self.steps[0]))
+            return sum(F.col("posterior")[at] * step[at] for at in domains) + of_source
 
         def descend(rate: Column, step: Column) -> Column:
-            by_domain = sum(F.col("posterior")[at] * step[at] for at in range(len(self.domains)))
-            moved = rate - by_domain - step[F.col("slot")]
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+            return F.least(F.greatest(rate - step, F.lit(0.0)), F.lit(float(self.max_rate)))
+
+        steps = F.zip_with(_literal(self.steps, "array<double>"), "steps", gradient)
+        joined = lookup(rows, self.sources.select("slot", "steps"), "slot", spread_by=[spread_by])
+        return joined.withColumn("rate", F.aggregate(steps, F.lit(float(self.start)), descend))
+
 
-        return F.aggregate(_literal(steps, "array<double>"), F.lit(float(start)), descend)
+@dataclass(frozen=True)
+class _Targets:
+    """The supply of tokens and the wanted share of each domain, and in ``sources`` of each slot.
+
+    ``profiles`` has the tokens ``n`` of each slot and posterior. No row of a source is collected.
+    """
 
-    def _expected_tokens(
-        self, profiles: DataFrame, rate: Column, named_sources: int
-    ) -> list[float]:
-        """The tokens at this rate of each domain, the unnamed sources and each named source."""
-        rated = profiles.withColumn("n", F.col("n") * rate)
-        sums = rated.groupBy("slot").agg(F.sum("n"), *self._by_domain(F.col("n")))
-        totals = [0.0] * (len(self.domains) + 1 + named_sources)
-        for slot, of_source, *by_domain in sorted(sums.collect()):
-            totals[slot] = of_source
-            for at, tokens in enumerate(by_domain):
-                totals[at] += tokens
-        return totals
+    supply: list[float]
+    shares: list[float]
+    sources: DataFrame
+    profiles: DataFrame
 
-    def _by_domain(self, tokens: Column) -> list[Column]:
-        return [F.sum(tokens * F.col("posterior")[at]) for at in range(len(self.domains))]
+    @classmethod
+    def of(cls, rows: DataFrame, shares: list[float], weights: DataFrame) -> Self:
+        """The targets for these shares of the domains and these weights of the slots."""
+        least, total = weights.agg(F.min("weight"), F.sum("weight")).first()
+        if (least or 0) < 0:
+            raise ValueError("weights must not be negative")
+        profiles = materialize(rows.groupBy("slot", "posterior").agg(F.sum("n_tokens").alias("n")))
+        share = F.coalesce("weight", F.lit(0.0)) / (total or 1)
+        sources = _slot_tokens(profiles, len(shares)).join(weights, "slot", "full")
+        sources, supply = _store(
+            sources.withColumns({"supply": F.coalesce("tokens", F.lit(0)), "share": share}),
+            *(F.sum(F.col("by_domain")[at]) for at in range(len(shares))),
+        )
+        return cls(supply, shares, sources.select("slot", "supply", "share"), profiles)
+
+    def approach(self, size: float, max_rate: float, tolerance: float) -> _Fit:
+        """Descend until no domain or source moves by more than ``tolerance`` of its supply."""
+        total, domains = size * sum(self.supply), len(self.shares)
+        targets = [share * total for share in self.shares]
+        excess = F.col("tokens") - F.col("share") * total
+
+        def relative(tokens: Column) -> Column:
+            return F.coalesce(F.try_divide(tokens, "supply"), F.lit(0.0))
+
+        start, steps, moved = min(size, max_rate), [], math.inf
+        reached = [start * tokens for tokens in self.supply]
+        sources = self.sources.withColumns(
+            {"tokens": F.col("supply") * start, "steps": _literal([], "double")}
+        )
+        # Errors are relative to the supply. The curvature is then at most 1 for the domains and 1
+        # for the sources, so steps of two thirds converge.
+        while moved > tolerance:
+            steps.append([2 / 3 * error for error in _relative(reached, targets, self.supply)])
+            sources = sources.withColumn("steps", F.array_append("steps", 2 / 3 * relative(excess)))
+            rated = _Fit(start, max_rate, steps, sources).with_rate(self.profiles, "posterior")
+            sums = _slot_tokens(rated.withColumn("n", F.col("n") * F.col("rate")), domains)
+            earlier = sources.selectExpr("slot", "supply", "share", "steps", "tokens AS earlier")
+            before = reached
+            sources, (moved, missed, *reached) = _store(
+                earlier.join(sums, "slot", "left").fillna(0.0, "tokens"),
+                F.max(F.abs(relative(F.col("tokens") - F.col("earlier")))),
+                F.sum(F.abs(excess)),
+                *(F.sum(F.col("by_domain")[at]) for at in range(domains)),
+            )
+            moved = max(moved, *map(abs, _relative(reached, before, self.supply)))
+        missed += sum(abs(got - wanted) for got, wanted in zip(reached, targets))
+        return _Fit(start, max_rate, steps, sources, missed / (total + sum(targets) or 1))
 
 
 def flattened(tokens: Weights, exponent: float) -> dict[str | None, float]:
@@ -210,10 +265,21 @@ def _word_buckets(texts: DataFrame, *columns: str) -> DataFrame:
     return words.select(*columns, bucket.alias("bucket"))
 
 
-def _place_among(sources: list[str]) -> Column:
-    """The place of a row's ``source`` in the list, from 1, or 0 if it is null or not listed."""
-    place = F.array_position(_literal(sources, "string"), F.col("source"))
-    return F.coalesce(place.cast("int"), F.lit(0))
+def _by_domain(tokens: Column, domains: int) -> list[Column]:
+    return [F.sum(tokens * F.col("posterior")[at]) for at in range(domains)]
+
+
+def _slot_tokens(profiles: DataFrame, domains: int) -> DataFrame:
+    by_domain = F.array(*_by_domain(F.col("n"), domains))
+    return profiles.groupBy("slot").agg(F.sum("n").alias("tokens"), by_domain.alias("by_domain"))
+
+
+def _store(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list[float]]:
+    """Materialize ``rows`` and take these aggregates in the same pass; each is 0 without a row."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(it.alias(f"_{at}") for at, it in enumerate(figures))))
+    values = seen.get
+    return stored, [values[f"_{at}"] or 0.0 for at in range(len(figures))]
 
 
 def _shares(weights: Weights, names: list[str | None]) -> list[float]:

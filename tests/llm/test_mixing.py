@@ -56,12 +56,23 @@ def test_targets_out_of_reach_are_approached_with_a_warning(frame, caplog):
         members.fit_rates({"z": 1})
 
 
-def test_a_named_source_has_the_same_weight_however_many_are_named(frame):
+def test_every_source_with_a_word_has_a_weight(frame):
     sizes = [("a", 60), ("a", 40), ("b", 16), ("c", 9), (None, 4), ("wordless", 0)]
     given = frame(MEMBERS, *((at, source, n, [1.0]) for at, (source, n) in enumerate(sizes)))
     members = Memberships(["x"], given)
-    assert members.source_weights(0.5) == {"a": 10, "b": 4, "c": 3, None: 2}
-    assert members.source_weights(0.5, named=1) == {"a": 10, None: 9}
+    assert dict(rows(members.source_weights(0.5))) == {"a": 10, "b": 4, "c": 3, None: 2}
+
+
+@pytest.mark.parametrize("broadcast", ["32m", "-1"])
+def test_each_of_many_sources_meets_its_own_target(frame, setting, broadcast):
+    sizes = {f"site{at}": 100 + 3 * at for at in range(1500)} | {None: 50, "": 70}
+    given = frame(MEMBERS, *((at, *it, [1.0]) for at, it in enumerate(sizes.items())))
+    members = Memberships(["x"], given)
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast):
+        rates = rows(members.fit_rates({"x": 1}, members.source_weights(0.7)), "source", "rate")
+    scale = sum(sizes.values()) / sum(n**0.7 for n in sizes.values())
+    assert len(rates) == len(sizes)
+    assert dict(rates) == pytest.approx({it: scale * n**-0.3 for it, n in sizes.items()}, rel=0.005)
 
 
 def test_the_query_flattens_true_languages_and_sources(spark, data_dir, table):
