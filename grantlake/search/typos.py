@@ -15,10 +15,12 @@ from grantlake.search.keywords import SCORE_PLACES, KeywordIndex, document_count
 from grantlake.search.requests import FILTER_COLUMNS, best_hits, passes_filter, query_terms
 from grantlake.sources.scratch import materialize
 
-# The word lengths from which one and two typos are forgiven, and from which a word is completed.
+# The word lengths from which one and two typos are forgiven.
 ONE_TYPO_LENGTH = 4
 TWO_TYPOS_LENGTH = 7
-PREFIX_LENGTH = 3
+
+# An unfinished word meets its terms on its first letters, up to this many.
+STEM_LENGTH = 3
 
 MAX_TYPOS = 2
 SEGMENTS = MAX_TYPOS + 1
@@ -116,9 +118,9 @@ def _within_reach(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _completions(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    long_enough = words.where(F.length("word") >= PREFIX_LENGTH)
-    stems = long_enough.withColumn("stem", F.left("word", F.lit(PREFIX_LENGTH)))
-    terms = vocabulary.withColumn("stem", F.left("term", F.lit(PREFIX_LENGTH)))
+    stems = words.withColumn("stem", F.left("word", F.lit(STEM_LENGTH)))
+    starts = F.array(*(F.left("term", F.lit(length)) for length in range(1, STEM_LENGTH + 1)))
+    terms = vocabulary.withColumn("stem", F.explode(F.array_distinct(starts)))
     completed = lookup(terms, stems, "stem").where(F.col("term").startswith(F.col("word")))
     return completed.select("word", "is_last", "term", "doc_count", F.lit(1).alias("cost"))
 

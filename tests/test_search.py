@@ -208,6 +208,22 @@ def test_misspelt_and_unfinished_words_are_understood(documents, requests):
     ]
 
 
+def test_a_last_word_of_one_or_two_letters_is_completed(documents, requests):
+    asked = valid_requests(requests("o", "Ph", "wind s", "s wind"))
+    hits = typo_tolerant_search(KeywordIndex.of(documents(CORPUS)), asked)
+    assert rows(hits, "request_id", "project_id", "matched_terms") == [
+        (0, 1, ["offshore"]),
+        (0, 4, ["ocean"]),
+        (1, 2, ["photovoltaic"]),
+        (1, 4, ["photosynthesis"]),
+        (2, 1, ["wind"]),
+        (2, 2, ["solar"]),
+        (2, 3, ["storage", "wind"]),
+        (3, 1, ["wind"]),
+        (3, 3, ["wind"]),
+    ]
+
+
 def test_well_spelt_words_rank_as_in_plain_keyword_search(documents, requests):
     index, asked = KeywordIndex.of(documents(CORPUS)), valid_requests(
         requests("Wind solar", "ocean", "")
