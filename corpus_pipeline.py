@@ -13,9 +13,6 @@ from grantlake.llm.mixing import resample
 from grantlake.llm.simhash import drop_near_copies
 from grantlake.sources.scratch import materialize
 
-# The share of the tokens that the mix keeps. It leaves room to meet the weights without repeats.
-MIX_SIZE = 2 / 3
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and wordless texts."""
@@ -33,8 +30,11 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and languages. No row is repeated, and rows with a null id go."""
-    return resample(docs, queries.mixing_rates(docs, sf_dir, MIX_SIZE, max_rate=1.0))
+    """Thin out large sources and languages, no further than their weights require.
+
+    No row is repeated, and rows with a null id go.
+    """
+    return resample(docs, queries.mixing_rates(docs, sf_dir, size=None, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ SMOOTHING = 0.1
 
 POSTERIOR_DIGITS = 6
 
+# Targets count as met if the share of their tokens that is missed is within this many tolerances.
+MET_WITHIN = 10
+
 type Weights = Mapping[str | None, float]
 
 log = logging.getLogger(__name__)
@@ -113,7 +116,7 @@ class Memberships:
         self,
         domain_weights: Weights,
         source_weights: DataFrame | Weights | None = None,
-        size: float = 1.0,
+        size: float | None = 1.0,
         max_rate: float = 4.0,
         tolerance: float = 1e-3,
     ) -> DataFrame:
@@ -124,12 +127,17 @@ class Memberships:
         mapping in which None stands for all that it does not name. Each step sums the expected
         tokens in Spark, until none moves by more than ``tolerance`` of its input. Targets that no
         rates can meet are approached as closely as possible, with a warning.
+
+        A ``size`` of None is the largest at which rates up to ``max_rate`` meet the targets.
         """
         slot, weights = self._slots(source_weights)
         rows = self.rows.withColumn("slot", slot)
         targets = _Targets.of(rows, _shares(domain_weights, self.domains), weights)
-        fit = targets.approach(size, max_rate, tolerance)
-        if fit.missed > 10 * tolerance:
+        if size is None:
+            fit = targets.largest_mix(max_rate, tolerance)
+        else:
+            fit = targets.approach(size, max_rate, tolerance)
+        if fit.missed > MET_WITHIN * tolerance:
             log.warning("The mix misses its targets by %.1f%%", 100 * fit.missed)
 
         posterior = F.map_from_arrays(_literal(self.domains, "string"), "posterior")
@@ -208,6 +216,63 @@ class _Targets:
         )
         return cls(supply, shares, sources.select("slot", "supply", "share"), profiles)
 
+    def largest_mix(self, max_rate: float, tolerance: float) -> _Fit:
+        """The fit of the largest size that meets the targets as well as any size can.
+
+        Domains and sources that compete for the same documents may allow less than their supplies
+        do. The size is then found by bisection.
+        """
+        allowed = MET_WITHIN * tolerance
+
+        def fit_at(size: float, limit: float = max_rate) -> _Fit:
+            return self.approach(size, limit, tolerance * min(size, 1))
+
+        if (whole := self._unmixed(max_rate)).missed <= allowed:
+            return whole
+        high = max_rate * self._supplied_size(allowed / 2)
+        if (fit := fit_at(high)).missed <= allowed:
+            return fit
+        # What unlimited rates still miss, no size meets. Scaled down, they show a size that works.
+        free = fit_at(high, math.inf)
+        if fit.missed <= free.missed + allowed:
+            return fit
+        rates = free.with_rate(self.profiles.where(F.col("n") > 0), "posterior")
+        low, best = high * min(max_rate / rates.agg(F.max("rate")).first()[0], 1), None
+        while high - low > allowed * high:
+            middle = (low + high) / 2
+            if (fit := fit_at(middle)).missed <= free.missed + allowed:
+                low, best = middle, fit
+            else:
+                high = middle
+        return best or fit_at(low)
+
+    def _unmixed(self, rate: float) -> _Fit:
+        """The fit that gives every document the same rate."""
+        total = sum(self.supply)
+        errors = F.abs(F.col("supply") - F.col("share") * total)
+        missed = self.sources.agg(F.sum(errors)).first()[0] or 0.0
+        missed += sum(abs(n - share * total) for n, share in zip(self.supply, self.shares))
+        sources = self.sources.withColumn("steps", _literal([0.0], "double"))
+        return _Fit(rate, rate, [[0.0] * len(self.shares)], sources, missed / (2 * total or 1))
+
+    def _supplied_size(self, spare: float) -> float:
+        """The largest size at which each domain and each source has the tokens for its target.
+
+        The scarcest, up to a share ``spare`` of the mix, may fall short although kept whole. One
+        stray document would otherwise shrink the entire corpus.
+        """
+        total = sum(self.supply)
+        size = F.try_divide("supply", F.col("share") * total)
+        wanted = self.sources.where((F.col("supply") > 0) & (F.col("share") > 0))
+        # Sizes within 1% of each other are collected as one row, however many sources have them.
+        bands = wanted.groupBy(F.floor(100 * F.log(size))).agg(F.min(size), F.sum("share"))
+        limits = [(n / (it * total), it) for n, it in zip(self.supply, self.shares) if n and it]
+        limits += [(limit, share) for _, limit, share in bands.collect()]
+        for limit, share in sorted(limits):
+            if (spare := spare - share) < 0:
+                return min(limit, 1.0)
+        return 1.0
+
     def approach(self, size: float, max_rate: float, tolerance: float) -> _Fit:
         """Descend until no domain or source moves by more than ``tolerance`` of its supply."""
         total, domains = size * sum(self.supply), len(self.shares)

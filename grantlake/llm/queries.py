@@ -144,11 +144,13 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(documents, _training_labels(spark, data_dir, "quality"))
 
 
-def mixing_rates(documents: DataFrame, data_dir: str, size: float, max_rate: float) -> DataFrame:
+def mixing_rates(
+    documents: DataFrame, data_dir: str, size: float | None, max_rate: float
+) -> DataFrame:
     """Rates that give each source and each language a weight of its tokens to the power 0.7.
 
     A document's languages are predicted from its text, by a classifier that learns from the
-    ``lang`` of a sample of the folder's documents.
+    ``lang`` of a sample of the folder's documents. A ``size`` of None is the largest possible.
     """
     labelled = read_table(documents.sparkSession, data_dir, "documents")
     classifier = DomainClassifier.fit(labelled, labelled.selectExpr("doc_id", "lang AS label"))

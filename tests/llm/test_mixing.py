@@ -75,6 +75,25 @@ def test_each_of_many_sources_meets_its_own_target(frame, setting, broadcast):
     assert dict(rates) == pytest.approx({it: scale * n**-0.3 for it, n in sizes.items()}, rel=0.005)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"), [((50, 50), [1, 1]), ((400, 100), [0.5, 1]), ((10**9, 1), [1, 1])]
+)
+def test_the_largest_mix_drops_only_what_the_weights_require(frame, sizes, expected):
+    given = frame(MEMBERS, *((at, str(at), n, [1.0]) for at, n in enumerate(sizes)))
+    members = Memberships(["x"], given)
+    rates = members.fit_rates({"x": 1}, members.source_weights(0.5), size=None, max_rate=1)
+    assert [rate for _, rate in rows(rates, "doc_id", "rate")] == pytest.approx(expected, abs=0.002)
+
+
+def test_the_largest_mix_allows_for_targets_that_compete(frame):
+    given = frame(MEMBERS, (1, "a", 100, [1, 0]), (2, "b", 100, [0, 1]), (3, "a", 50, [0, 1]))
+    rates = Memberships(["x", "y"], given).fit_rates(
+        {"x": 35, "y": 65}, {"a": 65, "b": 35}, size=None, max_rate=1, tolerance=0.003
+    )
+    first, second, third = (n * rate for _, n, rate in rows(rates, "doc_id", "n_tokens", "rate"))
+    assert third == 50 and 50 / 0.3 <= first + second + third < 0.9 * 150 / 0.65
+
+
 def test_the_query_flattens_true_languages_and_sources(spark, data_dir, table):
     mix = queries.source_mix(spark, data_dir).join(table("documents").drop("source"), "doc_id")
     for column in ("lang", "source"):

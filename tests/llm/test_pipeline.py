@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
+from grantlake.llm.queries import MIX_EXPONENT
 from grantlake.sources.scratch import materialize
 from tests.llm.test_simhash import plain_groups
 from tests.support import rows
@@ -8,6 +11,20 @@ from tests.support import rows
 STAGES = dict(corpus_pipeline.STAGES)
 
 
+def size_without_repeats(docs, column):
+    tokens = Counter()
+    for name, text in rows(docs, column, "text"):
+        tokens[name] += len(text.split())
+    shares = [n / tokens.total() for n in tokens.values()]
+    return min(shares) ** (1 - MIX_EXPONENT) * sum(share**MIX_EXPONENT for share in shares)
+
+
+def test_one_source_in_one_language_is_kept_whole(spark, data_dir, table):
+    docs = table("documents").where("lang = 'en'").selectExpr("doc_id", "text", "'a' AS source")
+    kept = rows(STAGES["mixing"](spark, docs, data_dir), "doc_id")
+    assert kept and kept == rows(docs, "doc_id")
+
+
 def test_each_stage_decides_on_what_the_one_before_kept(spark, data_dir, table, monkeypatch):
     results = []
 
@@ -26,7 +43,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, data_dir, table,
     assert set(unlike) == {root for *_, root in plain_groups(distinct.items(), radius=2)}
     assert mixed.items() < unlike.items() and len(mixed) == results[3].count()
     before, after = (sum(len(text.split()) for text in it.values()) for it in (unlike, mixed))
-    assert after / before == pytest.approx(corpus_pipeline.MIX_SIZE, abs=0.06)
+    possible = min(size_without_repeats(results[2], column) for column in ("lang", "source"))
+    assert after / before == pytest.approx(possible, abs=0.06)
     assert {doc_id for (doc_id,) in rows(pieces, "doc_id")} == set(mixed)
 
 
