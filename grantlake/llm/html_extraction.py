@@ -34,12 +34,15 @@ GUESS_WEIGHT = 5
 # No single tag outweighs more than about three words of prose.
 LEAST_TAG_SHARE = 0.04
 
+# What the region gains at each end by stopping where the marked article does: about a paragraph.
+MARKUP_BONUS = 40
+
 
 class Kind(NamedTuple):
     """What a token's weight depends on.
 
-    ``zone`` is "inside" or "outside" the page's article markup, "unmarked" on a page that has
-    none, or "furniture". ``name`` is a tag's own, and for a word "link" or that of its block.
+    ``zone`` is "inside" the page's article markup, "furniture", or else "unmarked". ``name`` is a
+    tag's own, and for a word "link" or that of its block.
     """
 
     zone: str
@@ -93,9 +96,20 @@ class ContentModel:
     def main_text(self, html: str) -> str:
         """The blocks of the best region, with references decoded, joined by an empty line."""
         tokens = tokenize(html)
-        region = best_region(map(self._score, tokens, _kinds(tokens, use_markup=True)))
+        region = best_region(self._scores(tokens))
         return BLOCK_BREAK.join(text for _, text in blocks(tokens[region]))
 
+    def _scores(self, tokens: list[Token]) -> list[float]:
+        """Each token's score. Text beyond the marked article counts as on a page without markup."""
+        scores = list(map(self._score, tokens, _kinds(tokens, use_markup=True)))
+        marked = [at for at, token in enumerate(tokens) if token.main]
+        if core := marked[best_region(scores[at] for at in marked)]:
+            for inside, outside in ((core[0], marked[0] - 1), (core[-1], marked[-1] + 1)):
+                scores[inside] += MARKUP_BONUS
+                if 0 <= outside < len(scores):
+                    scores[outside] -= MARKUP_BONUS
+        return scores
+
     def _score(self, token: Token, kind: Kind) -> float:
         share = self.shares.get(kind) or kind.guess()
         return _weight(token) * (share if kind.is_word else math.log(max(share, LEAST_TAG_SHARE)))
@@ -124,9 +138,9 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _kinds(tokens: list[Token], use_markup: bool) -> Iterator[Kind]:
-    marked = use_markup and any(token.main for token in tokens)
     for token in tokens:
-        zone = ("inside" if token.main else "outside") if marked else "unmarked"
+        marked = use_markup and token.main
+        zone = "inside" if marked else "unmarked"
         name = token.tag.lstrip("/") or token.block
         if name in MAIN_TAGS and token.tag and marked:
             name = "article"
@@ -152,6 +166,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [span for span, text in blocks(tokens) if text in wanted]
             for use_markup in (True, False) if found else ():
                 for at, (token, kind) in enumerate(zip(tokens, _kinds(tokens, use_markup))):
+                    if use_markup and not token.main:
+                        continue
                     total[kind] += _weight(token)
                     if found[0].start <= at < found[-1].stop and not token.furniture:
                         main[kind] += _weight(token)

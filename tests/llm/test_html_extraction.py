@@ -78,6 +78,21 @@ def test_other_layouts_lose_their_furniture(model, page):
         assert weights.main_text(page) == f"The headline\n\n{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{}</h1><p>{}</p></article><article><p>{}</p><p>{}</p></article>",
+        "<article><h1>{}</h1><p>{}</p></article><div><p>{}</p><p>{}</p></div>",
+        "<div><p>{}</p><p>{}</p><p>{}</p></div><article><p>{}</p></article>",
+    ],
+)
+def test_a_story_that_spans_two_elements_is_kept_whole(model, layout):
+    story = ["The headline", SECOND, prose(4, 90), prose(5, 110)]
+    page = f"<div><ul>{LINKS}</ul></div>{layout.format(*story)}<footer>{NOISE}</footer>"
+    for weights in (model, ContentModel()):
+        assert weights.main_text(page) == "\n\n".join(story)
+
+
 def test_text_is_decoded_and_spaced(model):
     page = (
         "<title>no</title><article><!-- <p>no --><script>a='</p>'</script><style>p{}</style>"
