@@ -15,6 +15,7 @@ PIECE_BYTES = 1 << 20
 BATCH_BYTES = 2 << 20
 
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
+_LINE_END = re.compile(rb"[\n\r]")
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -43,10 +44,19 @@ def per_text(function: Callable[[bytes], object], result: pa.DataType) -> Callab
 
 def cut_at_spaces(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
     """Consecutive pieces of about ``size`` bytes that split no word."""
+    return _cut_after(_SPACE, data, size)
+
+
+def cut_at_lines(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """Consecutive pieces of about ``size`` bytes that split no line."""
+    return _cut_after(_LINE_END, data, size)
+
+
+def _cut_after(separator: re.Pattern[bytes], data: bytes, size: int) -> Iterator[bytes]:
     start = 0
     while start < len(data):
-        space = _SPACE.search(data, start + size)
-        end = space.end() if space else len(data)
+        found = separator.search(data, start + size)
+        end = found.end() if found else len(data)
         yield data[start:end]
         start = end
 

@@ -8,6 +8,7 @@ Scoring is a map over the texts, without a shuffle.
 
 import math
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched
 from operator import eq
@@ -17,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from grantlake.llm.batches import as_bytes, cut_at_spaces, per_text
+from grantlake.llm.batches import as_bytes, cut_at_lines, cut_at_spaces, per_text
 from grantlake.llm.labelled import labelled_texts
 from grantlake.operators.matrices import sum_over_batches, to_matrix
 from grantlake.sources.scratch import materialize_counted
@@ -49,15 +51,13 @@ def statistics(data: bytes) -> np.ndarray:
 
     These are the logarithms of the number of words and of their mean length, the entropy of the
     bytes, and the roots of some shares: words seen before, words that repeat the one before, lines
-    seen before, and each of ``BYTE_CLASSES``. Repeats are counted within each mebibyte.
+    seen before, and each of ``BYTE_CLASSES``.
     """
-    counts, tallies = np.zeros(256), np.zeros(5)
+    counts = np.zeros(256)
     for piece in cut_at_spaces(data):
-        words, lines = piece.split(), list(filter(None, piece.splitlines()))
         counts += np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
-        echoes = sum(map(eq, words, words[1:]))
-        tallies += len(words), len(set(words)), echoes, len(lines), len(set(lines))
-    words, new_words, echoes, lines, new_lines = tallies
+    words, new_words, echoes = _tally(piece.split() for piece in cut_at_spaces(data))
+    lines, new_lines, _ = _tally(list(filter(None, it.splitlines())) for it in cut_at_lines(data))
     if not words:
         return np.zeros(STATISTICS)
     shares = counts / len(data)
@@ -149,6 +149,26 @@ def isotonic(positives: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(bins), good / total) for good, total, bins in pools])
 
 
+def _tally(pieces: Iterable[list[bytes]]) -> tuple[int, int, int]:
+    """Over all pieces: the items, the distinct ones, and those that equal the one before.
+
+    Of earlier pieces only 64-bit hashes are kept, so a text of one piece needs none.
+    """
+    total, echoes, last, seen, hashes = 0, 0, None, set(), []
+    for items in filter(None, pieces):
+        if seen:
+            hashes.append(_hashes(seen))
+        total += len(items)
+        echoes += (items[0] == last) + sum(map(eq, items, items[1:]))
+        last, seen = items[-1], set(items)
+    distinct = np.unique(np.concatenate([*hashes, _hashes(seen)])) if hashes else seen
+    return total, len(distinct), echoes
+
+
+def _hashes(items: set[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
+
+
 def _normal_equations(sample: DataFrame, features: FourierFeatures) -> np.ndarray:
     """For each fold, the features' products with each other and, last, with the label."""
     size = len(features.phases) + 1

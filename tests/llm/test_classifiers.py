@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm import queries
 from grantlake.llm.labelled import labelled_texts
-from grantlake.llm.quality import FourierFeatures, QualityModel, isotonic
+from grantlake.llm.quality import FourierFeatures, QualityModel, isotonic, statistics
 from grantlake.llm.toxicity import ToxicityModel
 from tests.llm.corpus import odd_rows, prose
 from tests.support import physical_plan, rows
@@ -94,3 +94,10 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_isotonic_regression_pools_what_is_out_of_order():
     shares = isotonic(np.array([0, 2, 1, 0, 3]), np.array([2, 2, 2, 2, 3]))
     assert shares.tolist() == [0, 0.5, 0.5, 0.5, 1]
+
+
+def test_repeats_are_counted_over_the_whole_of_a_long_text():
+    block = b"".join(b"a%06d b%06d c%06d\n" % (at, at, at) for at in range(45_000))
+    assert statistics(block * 10)[3:6] ** 2 == pytest.approx([0.9, 0, 0.9], abs=1e-12)
+    echoed = statistics(b"word " * 500_000)[3:6] ** 2
+    assert echoed == pytest.approx([1 - 1 / 500_000, 1 - 1 / 500_000, 0], abs=1e-12)
