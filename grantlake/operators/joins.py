@@ -59,10 +59,12 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
     joined = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    # Spark's estimate ignores that ``explode`` multiplies rows, so it might broadcast very many.
+    seem_few = how == "inner" and fits_broadcast(rows)
     for side in sides:
         alike = side.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
         repeated = with_salt(alike, F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = joined.join(repeated, [*keys, "_salt"], how)
+        joined = joined.join(repeated.hint("merge") if seem_few else repeated, [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 

@@ -111,3 +111,12 @@ def test_the_running_maximum_carries_across_slices_of_one_group(frame, many_part
         for key, values in sorted(groups.items())
         for at, before in enumerate([None, *accumulate(values[:-1], max)])
     ]
+
+
+def test_rows_exploded_from_a_small_table_are_not_broadcast(spark, setting):
+    exploded = spark.range(10).selectExpr("explode(sequence(id * 2000, id * 2000 + 1999)) AS key")
+    side = spark.range(200_000).selectExpr("id AS key", "-id AS value")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "10k"):
+        joined = lookup(exploded, side, "key")
+        assert rows(joined) == [(key, -key) for key in range(20_000)]
+    assert "SortMergeJoin" in physical_plan(joined).split("== Initial Plan ==")[0]
