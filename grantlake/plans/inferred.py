@@ -11,7 +11,8 @@ from grantlake.functions.coercion import to_amount
 from grantlake.operators.columns import with_columns_once
 from grantlake.operators.csv_files import cell_named, scan_files, usable_names
 from grantlake.operators.joins import lookup
-from grantlake.sources.parquet import PartitionedTable
+from grantlake.sources.inline import inline_rows
+from grantlake.sources.parquet import BucketedTable
 from grantlake.sources.scratch import materialize
 
 # A column gets the first of these types that all its values fit.
@@ -28,7 +29,7 @@ class InferredTables:
     """The typed tables of all landing folders, stored below a silver folder."""
 
     def __init__(self, spark: SparkSession, silver: str):
-        self.cells = PartitionedTable(spark, f"{silver}/inferred_cells", "folder_id", CELL_SCHEMA)
+        self.cells = BucketedTable(spark, f"{silver}/inferred_cells", "folder_id", CELL_SCHEMA)
 
     def load(self, files: DataFrame) -> None:
         """Load rows of ``folder_id``, ``name`` and ``content``. An empty file changes nothing."""
@@ -50,14 +51,12 @@ class InferredTables:
             {name: F.when(F.col("data_type") == kind, F.col(name)) for kind, name in values.items()}
         )
         tables = materialize(readings.select(TABLE_KEY).distinct())
-        neighbours = self.cells.read().join(tables, "folder_id", "left_semi")
-        untouched = neighbours.join(tables, TABLE_KEY, "left_anti")
-        self.cells.replace_partitions(typed.unionByName(untouched), tables)
+        self.cells.replace_keys(typed, tables)
 
     def table(self, folder_id: int, table_name: str) -> DataFrame:
         """One table with its own typed columns, in file order."""
-        is_own = (F.col("folder_id") == folder_id) & (F.col("table_name") == table_name)
-        cells = self.cells.read().where(is_own)
+        folder = inline_rows(self.cells.spark, [(folder_id,)], "folder_id bigint")
+        cells = self.cells.read(folder).where(F.col("table_name") == table_name)
         columns = sorted(cells.select("position", "column_name", "data_type").distinct().collect())
         if not columns:
             raise LookupError(f"folder {folder_id} has no table {table_name}")

@@ -1,7 +1,7 @@
 """A silver layer and a gold star for each data provider, from the files in its landing folder.
 
-All providers share each Parquet table, which has a partition per ``folder_id``. A refresh rewrites
-only the partitions that depend on the files that changed. Absent columns count as null. A
+All providers share each Parquet table, which is bucketed by ``folder_id``. A refresh replaces
+only the rows that depend on the files that changed. Absent columns count as null. A
 provider's table comes from one upload, so no window here is larger than one.
 """
 
@@ -21,7 +21,7 @@ from grantlake.operators.ranking import first_occurrences
 from grantlake.plans import conform
 from grantlake.plans.lineage import INPUTS, downstream, layer_of
 from grantlake.plans.silver import ORGANIZATION_ATTRIBUTES, PARTICIPATION_AMOUNTS
-from grantlake.sources.parquet import PartitionedTable
+from grantlake.sources.parquet import BucketedTable
 from grantlake.sources.scratch import materialize
 
 STAR_FILES = ("project.csv", "organization.csv", *conform.CODE_FILES)
@@ -53,7 +53,7 @@ class ProviderStars:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tables = {
-            name: PartitionedTable(spark, f"{root}/{layer_of(name)}/{name}", "folder_id", it.schema)
+            name: BucketedTable(spark, f"{root}/{layer_of(name)}/{name}", "folder_id", it.schema)
             for name, it in PROVIDER_TABLES.items()
         }
 
@@ -66,12 +66,12 @@ class ProviderStars:
             causes = [file for file in changed if name in downstream([file])]
             folders = files.where(F.col("name").isin(causes)).select("folder_id")
             inputs = [
-                self.tables[source].read().join(folders, "folder_id", "left_semi")
+                self.tables[source].read(folders)
                 if source in self.tables
                 else files.where(F.col("name") == source)
                 for source in INPUTS[name]
             ]
-            self.tables[name].replace_partitions(PROVIDER_TABLES[name].build(*inputs), folders)
+            self.tables[name].replace_keys(PROVIDER_TABLES[name].build(*inputs), folders)
 
         waiting = [name for name in downstream(changed) if name in self.tables]
         while ready := [name for name in waiting if set(INPUTS[name]).isdisjoint(waiting)]:

@@ -1,4 +1,4 @@
-"""Plain Parquet tables that any tool can read or deliver, replaced whole or by partition."""
+"""Plain Parquet tables that any tool can read or deliver, replaced whole or in part."""
 
 import json
 import posixpath
@@ -6,15 +6,19 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantlake.sources.filesystem import exists, last_name, resolve
+from grantlake.sources.filesystem import exists, last_name, list_folder, publish_text, resolve
 from grantlake.sources.inline import inline_rows, no_table
 from grantlake.sources.scratch import materialize, write_counted
 
 # The footer entry in which Spark records the schema of the files that it writes.
 SCHEMA_ENTRY = "org.apache.spark.sql.parquet.row.metadata"
 
+# The number of folders that the keys of a `BucketedTable` share. Stored tables depend on it.
+BUCKETS = 32
+
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Like ``spark.read.parquet``, but without a job to learn the schema if Spark wrote it."""
@@ -94,12 +98,73 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the partitions of ``keys`` by their ``rows``, also where there are none."""
-        rows, emptied = rows.select(self.empty.columns), []
+        rows = rows.select(self.empty.columns)
+        self.copy_partitions(materialize(rows) if exists(self.spark, self.path) else rows, keys)
+
+    def copy_partitions(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Like `replace_partitions`, for rows that are already stored elsewhere."""
+        emptied = []
         if exists(self.spark, self.path):
-            rows = materialize(rows)
             held = self.read().join(keys, self.key, "left_semi").select(self.key).distinct()
             emptied = held.subtract(rows.select(self.key).distinct()).collect()
         writer = rows.hint("rebalance", self.key).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.key)
         for (value,) in emptied:
             self.empty.drop(self.key).write.parquet(f"{self.path}/{self.key}={value}", "overwrite")
+
+
+class BucketedTable:
+    """A Parquet table whose rows are replaced by the integer column ``key``. It has one writer.
+
+    Keys share `BUCKETS` folders by hash, because with a folder for each of thousands of small keys
+    nearly all time goes into creating, listing and renaming files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
+        self.spark = spark
+        self.key = key
+        self._buckets = PartitionedTable(spark, path, "bucket", f"{key} bigint, {schema}")
+        parent, name = posixpath.split(path.rstrip("/"))
+        self._drafts = posixpath.join(parent, "_drafts", name)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows, or those of ``keys``, valid until the table is changed."""
+        rows = self._buckets.read()
+        if keys is not None:
+            rows = self._sharing_buckets(keys).join(keys, self.key, "left_semi")
+        return rows.drop("bucket")
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace the stored rows that equal a row of ``keys`` in its columns by ``rows``.
+
+        Only the buckets of these keys are rewritten. They also hold other keys, so their new
+        content is drafted in full first, and the next change completes one that stopped midway.
+        """
+        rows = self._with_bucket(rows).select(self._buckets.empty.columns)
+        if not exists(self.spark, self._buckets.path):
+            self._buckets.replace_partitions(rows, self._with_bucket(keys))
+            return
+        for entry in list_folder(self.spark, self._drafts):
+            self._apply(f"{self._drafts}/{entry.name}", self._buckets.empty)
+        others = self._sharing_buckets(keys).join(keys, keys.columns, "left_anti")
+        draft = f"{self._drafts}/{uuid.uuid4().hex}"
+        others.unionByName(rows).write.parquet(draft)
+        publish_text(self.spark, draft, "_READY", "")
+        self._apply(draft, self._with_bucket(keys))
+        filesystem, location = resolve(self.spark, draft)
+        filesystem.delete(location, True)
+
+    def _apply(self, draft: str, buckets: DataFrame) -> None:
+        """Copy a complete draft over the table, unless that has been done."""
+        if exists(self.spark, f"{draft}/_READY") and not exists(self.spark, f"{draft}/_APPLIED"):
+            rows = self.spark.read.schema(self._buckets.empty.schema).parquet(draft)
+            self._buckets.copy_partitions(rows, buckets)
+            publish_text(self.spark, draft, "_APPLIED", "")
+
+    def _sharing_buckets(self, keys: DataFrame) -> DataFrame:
+        touched = self._with_bucket(keys).agg(F.collect_set("bucket")).first()[0]
+        return self._buckets.read().where(F.col("bucket").isin(touched))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        key = F.col(self.key).cast("bigint")
+        return rows.withColumns({self.key: key, "bucket": F.pmod(F.xxhash64(key), F.lit(BUCKETS))})

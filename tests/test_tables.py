@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from grantlake.operators.concurrency import run_each
-from grantlake.sources.parquet import ParquetTable, PartitionedTable
+from grantlake.sources.parquet import BUCKETS, BucketedTable, ParquetTable, PartitionedTable
 from grantlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from grantlake.sources.tables import MAX_FOLDERS, Table
 from tests.support import rows
@@ -100,6 +100,38 @@ def test_only_the_named_partitions_are_replaced_or_emptied(spark, frame, tmp_pat
     assert set((tmp_path / "table/key=1").iterdir()) == untouched
 
 
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), "key", "value int")
+    many = spark.range(300).selectExpr("id AS key", "0 AS value")
+    table.replace_keys(many, many.select("key"))
+    return table
+
+
+def test_many_keys_share_few_files_and_only_changed_buckets_are_written(bucketed, frame, tmp_path):
+    files = set(tmp_path.rglob("*.parquet"))
+    assert len(files) == BUCKETS
+    bucketed.replace_keys(frame(SCHEMA, (1, 9)), frame("key int", [0], [1]))
+    assert rows(bucketed.read()) == [(1, 9), *((key, 0) for key in range(2, 300))]
+    assert rows(bucketed.read(frame("key int", [0], [1], [2]))) == [(1, 9), (2, 0)]
+    assert len(files ^ set(tmp_path.rglob("*.parquet"))) == 4
+
+
+def test_a_stop_while_a_bucket_is_replaced_loses_no_other_key(bucketed, frame, tmp_path):
+    def stop_halfway(table, drafted, _):
+        bucket = f"{table.path}/bucket={drafted.first().bucket}"
+        table.empty.drop("bucket").write.parquet(bucket, "overwrite")
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(PartitionedTable, "copy_partitions", stop_halfway)
+        bucketed.replace_keys(frame(SCHEMA, (0, 1)), frame("key int", [0]))
+    for key in (0, 1):
+        bucketed.replace_keys(frame(SCHEMA, (key, 2)), frame("key int", [key]))
+    stored = bucketed.spark.read.parquet(str(tmp_path / "table"))
+    assert rows(stored, "key", "value") == [(0, 2), (1, 2), *((key, 0) for key in range(2, 300))]
+
+
 def test_only_an_empty_source_keeps_the_old_rows(spark, frame, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "a table"))
     some, none = frame(SCHEMA, (1, 1)), frame(SCHEMA)
