@@ -123,17 +123,47 @@ def _lloyd_pass(
     vectors: DataFrame, centres: DataFrame, previous: DataFrame | None
 ) -> tuple[DataFrame, int]:
     """The means of the cells around ``centres``, and how many vectors left a ``previous`` cell."""
-    placed = with_cell(vectors, centres)
-    if previous is None:
-        placed = placed.withColumn("before", F.col("cell_id"))
-    else:
-        placed = with_cell(placed, previous, "before")
-    sums = placed.mapInArrow(_partial_sums, SUMS_SCHEMA).groupBy("cell_id")
+    sums = _cell_sums(vectors, centres, previous).groupBy("cell_id")
     changes = Observation()
     means = sums.applyInArrow(_mean, SUMS_SCHEMA).observe(changes, F.sum("moved").alias("moved"))
     return materialize(means.select("cell_id", "centre")), changes.get["moved"]
 
 
+def _cell_sums(vectors: DataFrame, centres: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Parts of the sum of each cell.
+
+    Every Python step of a task is a process with its own copy of the batch, so with few centres
+    a single step assigns and adds up the vectors, a block at a time.
+    """
+    named = {"cell_id": centres} if previous is None else {"cell_id": centres, "before": previous}
+    few = [few_vectors(it.select("cell_id", "centre")) for it in named.values()]
+    if any(it is None for it in few):
+        for name, anchors in named.items():
+            vectors = with_cell(vectors, anchors, name)
+        placed = vectors.withColumn("before", F.col("cell_id")) if previous is None else vectors
+        return placed.mapInArrow(_partial_sums, SUMS_SCHEMA)
+    shared = vectors.sparkSession.sparkContext.broadcast([it.sort_by("cell_id") for it in few])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = [it["cell_id"].to_numpy() for it in shared.value]
+        finders = [_nearest_centre(it["centre"]) for it in shared.value]
+        totals = np.zeros_like(to_matrix(shared.value[0]["centre"]))
+        sizes, moved = np.zeros((2, len(totals)), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_QUERIES):
+                directions = unit_rows(to_matrix(batch["embedding"].slice(start, BLOCK_QUERIES)))
+                snapped = _snap(directions)
+                places = [find(snapped) for find in finders]
+                for place, direction in zip(places[0].tolist(), directions):
+                    totals[place] += direction
+                np.add.at(sizes, places[0], 1)
+                np.add.at(moved, places[0], ids[0][places[0]] != ids[-1][places[-1]])
+        sums = {"cell_id": ids[0], "centre": to_vectors(totals), "size": sizes, "moved": moved}
+        yield pa.record_batch(sums).filter(pa.array(sizes > 0))
+
+    return vectors.select("embedding").mapInArrow(add_up, SUMS_SCHEMA)
+
+
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         batch = batch.sort_by("cell_id")
@@ -170,5 +200,17 @@ def _closeness(centres: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     return compare
 
 
+def _nearest_centre(centres: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from snapped directions to the place of the first centre nearest to each."""
+    points = _snap(to_matrix(centres))
+    squares = (points**2).sum(axis=1)
+
+    def exactly(directions: np.ndarray) -> np.ndarray:
+        gaps = squares + (directions**2).sum(axis=1, keepdims=True) - 2 * (directions @ points.T)
+        return gaps.round(SIMILARITY_PLACES).argmin(axis=1)
+
+    return exactly
+
+
 def _snap(matrix: np.ndarray) -> np.ndarray:
     return np.rint(matrix / GRID) * GRID

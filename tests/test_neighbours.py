@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grantlake.operators import kmeans
 from grantlake.operators.kmeans import fit_cells, with_nearest_cells
 from grantlake.operators.matrices import unit_rows
 from grantlake.operators.neighbours import METRICS, Matching, nearest, nearest_in_cells
@@ -97,6 +98,27 @@ def test_centres_that_are_too_many_to_broadcast_give_the_same_cells(frame, setti
         assert rows(joined) == broadcast
 
 
+def test_a_pass_over_the_vectors_takes_them_to_python_once(items, monkeypatch):
+    plans = []
+
+    def recorded(stage):
+        plans.append(physical_plan(stage))
+        return materialize(stage)
+
+    monkeypatch.setattr(kmeans, "materialize", recorded)
+    fit_cells(items, len(POINTS), 2, tolerance=1)
+    assert plans[-1].count("MapInArrow") == 1 and "ArrowEvalPython" not in plans[-1]
+
+
+def test_centres_that_are_too_many_to_broadcast_end_at_the_same_means(setting, items):
+    def means():
+        return [mean for _, mean in rows(fit_cells(items, len(POINTS), 2, tolerance=1).centres)]
+
+    broadcast = means()
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert np.allclose(means(), broadcast, rtol=0, atol=1e-12)
+
+
 def shapeless():
     return np.random.default_rng(0).standard_normal((600, 32))
 
