@@ -1,15 +1,23 @@
 """Neighbour joins against a full matrix of similarities."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators import kmeans
 from grantlake.operators.kmeans import fit_cells, with_nearest_cells
-from grantlake.operators.matrices import unit_rows
-from grantlake.operators.neighbours import METRICS, Matching, nearest, nearest_in_cells
+from grantlake.operators.matrices import to_vectors, unit_rows
+from grantlake.operators.neighbours import (
+    METRICS,
+    Matching,
+    best_matches,
+    nearest,
+    nearest_in_cells,
+)
 from grantlake.operators.self_join import all_neighbours, refine_lists
 from grantlake.search.encoders import HASHING_ENCODER
 from grantlake.search.graph import GraphIndex
@@ -75,6 +83,25 @@ def test_cells_are_searched_completely_across_their_tiles(items, queries):
     assert rows(found) == brute_force("cosine", lambda query, item: item % 3 == query % 2)
 
 
+def matches_and_peak_mb(targets, points, matching):
+    wanted = {"query_id": np.arange(len(targets)), "k": np.full(len(targets), matching.max_k)}
+    asked = pa.table({**wanted, "embedding": to_vectors(targets)})
+    offered = pa.table({"item_id": np.arange(len(points))[::-1], "embedding": to_vectors(points)})
+    tracemalloc.start()
+    try:
+        found = best_matches(asked, offered, matching, np.full(len(asked), -np.inf))
+        return found["item_id"].to_pylist(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_tile_is_matched_in_little_memory_with_ties_by_id():
+    distinct = np.random.default_rng(0).standard_normal((1024, 384), np.float32)
+    found, peak = matches_and_peak_mb(distinct[:256], np.tile(distinct, (8, 1)), Matching(5))
+    assert found == [1023 - at + 1024 * copy for at in range(256) for copy in range(5)]
+    assert peak < 30
+
+
 def test_an_unknown_metric_is_refused():
     with pytest.raises(ValueError, match="manhattan"):
         Matching(1, "manhattan")
