@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.vectors import SIMILARITY_PLACES
 from grantlake.operators.joins import lookup
 from grantlake.operators.matrices import to_matrix, unit_rows
-from grantlake.operators.partitioning import spread
+from grantlake.operators.partitioning import ROWS_PER_TASK, spread
 from grantlake.operators.ranking import top_k
 from grantlake.session import size_setting
 from grantlake.sources.scratch import materialize
@@ -33,6 +33,9 @@ BLOCK_ITEMS = 2048
 # Each vector counts as this many bytes against the session's limit for broadcasts.
 VECTOR_BYTES = 4096
 
+# A task sorts about this many vectors into their groups.
+VECTORS_PER_TASK = 65_536
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -92,16 +95,20 @@ def nearest_in_cells(
     """The best items for each query among those whose ``cell_id`` is in the query's ``cells``.
 
     A cell with many items or many queries is cut into tiles, so no task holds more than about
-    ``tile_rows`` of either. Items in cells that no query names are not shuffled.
+    ``tile_rows`` of either. Items in cells that no query names are not shuffled. The number of
+    tasks follows the numbers of vectors and of matches, so a task's share does not grow with them.
     """
     probes = queries.withColumn("cell_id", F.explode("cells")).drop("cells")
 
     def tile_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = materialize(
-        tile_counts(items, "item_tiles").join(tile_counts(probes, "query_tiles"), "cell_id")
-    )
+        tiles = F.ceil(F.count("*") / tile_rows).alias(f"{name}_tiles")
+        return rows.groupBy("cell_id").agg(F.count("*").alias(f"{name}_rows"), tiles)
+
+    sizes = materialize(tile_counts(items, "item").join(tile_counts(probes, "query"), "cell_id"))
+    grid = sizes.drop("item_rows", "query_rows")
+    sent = sizes.selectExpr("sum(item_rows * query_tiles)", "sum(query_rows * item_tiles)").first()
+    items_sent, queries_sent = (count or 0 for count in sent)
+    tasks = (items_sent + queries_sent) / VECTORS_PER_TASK
     tile = ["cell_id", "item_tile", "query_tile"]
 
     def tiled(rows: DataFrame, own: str, other: str):
@@ -112,13 +119,14 @@ def nearest_in_cells(
             .drop("item_tiles", "query_tiles")
         )
         # Naming the columns anew keeps the two sides apart when they come from one table.
-        return spread(placed.toDF(*placed.columns), *tile).groupBy(*tile)
+        return spread(placed.toDF(*placed.columns), *tile, tasks=tasks).groupBy(*tile)
 
     def match(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return best_matches(tile_queries, tile_items, matching, np.full(len(tile_queries), -np.inf))
 
     tiles = tiled(probes, "query", "item").cogroup(tiled(items, "item", "query"))
-    return ranked(tiles.applyInArrow(match, _match_schema(items, queries)), matching)
+    matches = tiles.applyInArrow(match, _match_schema(items, queries))
+    return ranked(matches, matching, queries_sent * matching.max_k)
 
 
 def _each_below(count: Column) -> Column:
@@ -130,11 +138,13 @@ def _match_schema(items: DataFrame, queries: DataFrame) -> str:
     return f"query_id {query_type}, k int, item_id {item_type}, similarity double"
 
 
-def ranked(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Each query's ``k`` best among the results of `best_matches`."""
+def ranked(matches: DataFrame, matching: Matching, expected: int = 0) -> DataFrame:
+    """Each query's ``k`` best among the results of `best_matches`, about ``expected`` in all."""
+    if matching.may_repeat or expected > ROWS_PER_TASK:
+        matches = spread(matches, "query_id", tasks=expected / ROWS_PER_TASK)
     if matching.may_repeat:
         best = F.max("similarity").alias("similarity")
-        matches = matches.repartition("query_id").groupBy("query_id", "k", "item_id").agg(best)
+        matches = matches.groupBy("query_id", "k", "item_id").agg(best)
     best = top_k(matches, ["query_id"], [F.desc("similarity"), "item_id"], matching.max_k)
     return best.where(F.col("rank") <= F.col("k")).select(
         "query_id", "rank", "item_id", "similarity"

@@ -1,11 +1,16 @@
 """Placing rows in partitions and drawing from them, in ways that a repeated task reproduces."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 ROW_BITS = 33
 
+# How many narrow rows a task sorts or groups in a few hundred MB.
+ROWS_PER_TASK = 500_000
+
 
 def row_in_partition() -> Column:
     """A row's place in its partition, from 0."""
@@ -17,13 +22,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash ``rows`` over all shuffle partitions.
+def spread(rows: DataFrame, *key: str, tasks: float = 0) -> DataFrame:
+    """Hash ``rows`` over all shuffle partitions, or over ``tasks`` partitions if those are more.
 
     Adaptive execution merges partitions by their bytes, which would leave a step that expands or
     computes a lot per row with too few tasks. It does not touch a stated number of partitions.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), math.ceil(tasks)), *key)
 
 
 def stable_draw(purpose: str, *columns: str) -> Column:

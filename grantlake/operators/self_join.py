@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from grantlake.operators.joins import lookup
 from grantlake.operators.kmeans import fit_cells, with_nearest_cells
 from grantlake.operators.neighbours import (
+    VECTORS_PER_TASK,
     Matching,
     best_matches,
     nearest,
@@ -87,8 +88,9 @@ def refine_lists(lists: DataFrame, items: DataFrame, count: int, length: int) ->
         return best_matches(rows, rows, matching, to_beat)
 
     known = lists.select("query_id", F.lit(length).alias("k"), "item_id", "similarity")
-    met = spread(members, "block").groupBy("block").applyInArrow(introduce, known.schema)
-    return ranked(known.union(met), matching)
+    seated = 2 * count * length
+    blocks = spread(members, "block", tasks=seated / VECTORS_PER_TASK).groupBy("block")
+    return ranked(known.union(blocks.applyInArrow(introduce, known.schema)), matching, 4 * seated)
 
 
 def _near_lists(items: DataFrame, count: int, k: int) -> DataFrame:

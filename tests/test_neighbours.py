@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grantlake.operators import kmeans
+from grantlake.operators import kmeans, neighbours
 from grantlake.operators.kmeans import fit_cells, with_nearest_cells
 from grantlake.operators.matrices import to_vectors, unit_rows
 from grantlake.operators.neighbours import (
@@ -83,6 +83,15 @@ def test_cells_are_searched_completely_across_their_tiles(items, queries):
     assert rows(found) == brute_force("cosine", lambda query, item: item % 3 == query % 2)
 
 
+@pytest.mark.parametrize("may_repeat", [False, True])
+def test_many_matches_are_ranked_by_as_many_tasks(items, queries, monkeypatch, may_repeat):
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 100)
+    one_cell = items.withColumn("cell_id", F.lit(0)), queries.withColumn("cells", F.lit([0]))
+    found = nearest_in_cells(*one_cell, Matching(7, may_repeat=may_repeat))
+    assert found.rdd.getNumPartitions() == 7 * len(TARGETS) / 100
+    assert rows(found) == brute_force("cosine")
+
+
 def matches_and_peak_mb(targets, points, matching):
     wanted = {"query_id": np.arange(len(targets)), "k": np.full(len(targets), matching.max_k)}
     asked = pa.table({**wanted, "embedding": to_vectors(targets)})
