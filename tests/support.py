@@ -31,13 +31,19 @@ def physical_plan(frame: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
     """The rows that all stages write to shuffles while a result is built and computed."""
+    stages = stages_of(spark, lambda: build().write.format("noop").mode("append").save())
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def stages_of(spark: SparkSession, run: Callable[[], object]) -> list:
+    """Spark's figures for each stage of the jobs that ``run`` starts."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
-    build().write.format("noop").mode("append").save()
+    run()
     context.listenerBus().waitUntilEmpty()
     tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
     stages = {stage for job in range(first, jobs) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(it).shuffleWriteRecords() for it in stages)
+    return [context.statusStore().lastStageAttempt(it) for it in stages]
 
 
 def assert_same_result(frame: DataFrame, data_dir: str, sql: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.search import classifier
 from grantlake.search.collection import SearchCollection
-from grantlake.search.documents import with_search_text
+from grantlake.search.documents import stored_documents, with_search_text
 from grantlake.search.encoders import HASHING_ENCODER, Encoder
 from grantlake.search.keywords import (
     MAX_PUSHED_TERMS,
@@ -20,8 +20,9 @@ from grantlake.search.keywords import (
 from grantlake.search.requests import REQUEST_SCHEMA, valid_requests
 from grantlake.search.semantic import fit_model, load_model, save_model
 from grantlake.search.typos import typo_tolerant_search, word_readings
+from grantlake.sources.scratch import materialize
 from grantlake.sources.tables import Table
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, stages_of
 
 CORPUS = {
     1: "Offshore wind turbines",
@@ -296,3 +297,21 @@ def test_the_classifier_falls_back_on_the_commonest_label(documents):
         *((key, "energy") for key in (2, 3, 4)),
     ]
     assert rows(classifier.predict(model.limit(0), unseen), "predicted") == [(None,)] * 4
+
+
+def test_indexing_stored_projects_again_shuffles_no_texts(spark, setting, tmp_path):
+    noise = "array_join(transform(sequence(1, 60), at -> sha2(concat(id, ':', at), 256)), '')"
+    projects = spark.range(1000).selectExpr(
+        "id AS line_no", "string(id) AS project_id", f"{noise} AS abstract", "'' AS title"
+    )
+    retitled = materialize(projects.withColumn("title", F.expr("if(line_no = 7, 'new', '')")))
+    stored, reports = SearchCollection(spark, str(tmp_path)), []
+
+    def index(table):
+        reports.append(stored.index(stored_documents({"dim_project": table, "project": table})))
+
+    index(projects)
+    with setting("spark.sql.autoBroadcastJoinThreshold", "10k"):
+        stages = stages_of(spark, lambda: index(retitled))
+    assert [(it.indexed, it.written) for it in reports] == [(1000, 1000), (1000, 1)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1000 * 60 * 64 / 4
