@@ -212,7 +212,9 @@ def _top_of_rows(
     if most <= scores.shape[1]:
         np.maximum(floors, np.partition(scores, -most)[:, -most], out=floors)
     # Scores just below the floor may still tie with it once they are rounded.
-    rows, columns = np.nonzero(scores >= floors[:, None] - 2 * 10.0**-SIMILARITY_PLACES)
+    # A finite bound keeps out the pairs that a filter refused, even while a query has no floor.
+    bounds = np.maximum(floors - 2 * 10.0**-SIMILARITY_PLACES, np.finfo(np.float64).min)
+    rows, columns = np.nonzero(scores >= bounds[:, None])
     values = scores[rows, columns].round(SIMILARITY_PLACES) + 0.0
     return _best_of(rows, columns, values, wanted)
 

@@ -111,6 +111,16 @@ def test_a_full_tile_is_matched_in_little_memory_with_ties_by_id():
     assert peak < 30
 
 
+def test_pairs_that_a_narrow_filter_refuses_take_no_memory():
+    def first_three(asked, offered):
+        return np.tile(offered["item_id"].to_numpy() < 3, (len(asked), 1))
+
+    narrow = Matching(5, admits=first_three)
+    found, peak = matches_and_peak_mb(np.ones((256, 4)), np.ones((2048, 4)), narrow)
+    assert found == [0, 1, 2] * 256
+    assert peak < 12
+
+
 def test_an_unknown_metric_is_refused():
     with pytest.raises(ValueError, match="manhattan"):
         Matching(1, "manhattan")
