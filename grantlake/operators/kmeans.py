@@ -72,12 +72,11 @@ def with_nearest_cells(vectors: DataFrame, centres: DataFrame, count: int) -> Da
 
     @F.arrow_udf("cells array<int>, gap double")
     def route(embeddings: pa.Array) -> pa.Array:
-        compare, cells, gaps = _closeness(shared.value["centre"]), [], []
+        choose, cells, gaps = _nearest_centres(shared.value["centre"], count), [], []
         for start in range(0, len(embeddings), BLOCK_QUERIES):
-            squares = -compare(embeddings.slice(start, BLOCK_QUERIES)).round(SIMILARITY_PLACES)
-            order = squares.argmin(1, keepdims=True) if count == 1 else squares.argsort(stable=True)
-            cells.append(shared.value["cell_id"].to_numpy()[order[:, :count]])
-            gaps.append(squares.min(axis=1))
+            places, gap = choose(embeddings.slice(start, BLOCK_QUERIES))
+            cells.append(shared.value["cell_id"].to_numpy()[places])
+            gaps.append(gap)
         columns = [to_vectors(np.concatenate(cells)), np.concatenate(gaps)]
         return pa.StructArray.from_arrays(columns, ["cells", "gap"])
 
@@ -200,16 +199,50 @@ def _closeness(centres: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     return compare
 
 
+def _nearest_centres(
+    centres: pa.Array, count: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from vectors to the places of their nearest centres and the gap to the first."""
+    points, find, compare = _snap(to_matrix(centres)), _nearest_centre(centres), _closeness(centres)
+
+    def one(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        directions = _snap(unit_rows(to_matrix(embeddings)))
+        places = find(directions)
+        gaps = ((directions - points[places]) ** 2).sum(axis=1)
+        return places[:, None], gaps.round(SIMILARITY_PLACES)
+
+    def several(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        gaps = -compare(embeddings).round(SIMILARITY_PLACES)
+        return gaps.argsort(stable=True)[:, :count], gaps.min(axis=1)
+
+    return one if count == 1 else several
+
+
 def _nearest_centre(centres: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from snapped directions to the place of the first centre nearest to each."""
+    """A function from snapped directions to the place of the first centre nearest to each.
+
+    Single precision decides wherever the best centre leads by more than its error can be.
+    """
     points = _snap(to_matrix(centres))
     squares = (points**2).sum(axis=1)
+    rough_points, halves = points.T.astype(np.float32), (squares / 2).astype(np.float32)
+    error = (points.shape[1] + 4) * np.finfo(np.float32).eps * max(1, squares.max())
 
     def exactly(directions: np.ndarray) -> np.ndarray:
         gaps = squares + (directions**2).sum(axis=1, keepdims=True) - 2 * (directions @ points.T)
         return gaps.round(SIMILARITY_PLACES).argmin(axis=1)
 
-    return exactly
+    def find(directions: np.ndarray) -> np.ndarray:
+        scores = directions.astype(np.float32) @ rough_points
+        scores -= halves
+        rows, places = np.arange(len(scores)), scores.argmax(axis=1)
+        best = scores[rows, places]
+        scores[rows, places] = -np.inf
+        if (unsure := best - scores.max(axis=1) <= error + 10.0**-SIMILARITY_PLACES).any():
+            places[unsure] = exactly(directions[unsure])
+        return places
+
+    return find
 
 
 def _snap(matrix: np.ndarray) -> np.ndarray:

@@ -165,6 +165,16 @@ def test_centres_that_are_too_many_to_broadcast_end_at_the_same_means(setting, i
         assert np.allclose(means(), broadcast, rtol=0, atol=1e-12)
 
 
+def test_centres_too_close_for_single_precision_are_told_apart():
+    dice = np.random.default_rng(0)
+    centres = unit_rows(np.repeat(dice.standard_normal((50, 384)), 4, axis=0))
+    centres = to_vectors(centres + 3e-7 * dice.standard_normal(centres.shape))
+    points = dice.standard_normal((2000, 384))
+    exact = -kmeans._closeness(centres)(to_vectors(points)).round(6)
+    places, gaps = kmeans._nearest_centres(centres, 1)(to_vectors(points))
+    assert (places[:, 0] == exact.argmin(axis=1)).all() and (gaps == exact.min(axis=1)).all()
+
+
 def shapeless():
     return np.random.default_rng(0).standard_normal((600, 32))
 
