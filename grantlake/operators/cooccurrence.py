@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from grantlake.operators.columns import union_all
 from grantlake.operators.joins import lookup
 from grantlake.operators.neighbours import Matching, nearest_in_cells
-from grantlake.operators.partitioning import spread
+from grantlake.operators.partitioning import ROWS_PER_TASK, shuffle_partitions, spread
 from grantlake.operators.ranking import top_k
 from grantlake.sources.scratch import materialize
 
@@ -25,6 +25,9 @@ from grantlake.sources.scratch import materialize
 SMALL_GROUP = 128
 GROUPS_AT_ONCE = 1024
 
+# Groups are dealt to each task in about this many lots, which evens out the tasks' shares.
+LOTS_PER_TASK = 16
+
 
 def top_partners(memberships: DataFrame, k: int, small_group: int = SMALL_GROUP) -> DataFrame:
     """For distinct rows of ``group`` and ``member``: ``member``, ``rank``, ``partner``, ``shared``.
@@ -40,36 +43,48 @@ def _closest(memberships: DataFrame, keep: int, limit: int) -> DataFrame:
     """The ``keep`` members that share most groups with each member, itself included."""
     sizes = memberships.groupBy("group").count()
     large_groups = sizes.where(F.col("count") > limit).select("group")
-    if large_groups.isEmpty():
-        shared = _pair_counts(memberships)
+    candidates = F.col("count") * F.when(F.col("count") > limit, keep).otherwise(F.col("count"))
+    largest, total = (it or 0 for it in sizes.agg(F.max("count"), F.sum(candidates)).first())
+    tasks = max(shuffle_partitions(memberships.sparkSession), -(-total // ROWS_PER_TASK))
+    if largest <= limit:
+        shared = _pair_counts(memberships, tasks)
     else:
         large_groups = materialize(large_groups)
         large = materialize(lookup(memberships, large_groups, "group", "left_semi"))
-        pairs = materialize(_pair_counts(lookup(memberships, large_groups, "group", "left_anti")))
+        small = lookup(memberships, large_groups, "group", "left_anti")
+        pairs = materialize(_pair_counts(small, tasks).drop("piece"))
         profiles = materialize(_profiles(large))
         counted = pairs.unionByName(_large_groups_shared(pairs, large, profiles))
         listed = _closest_in_large_groups(large, profiles, keep, limit)
-        shared = (
-            union_all(
-                [counted.withColumn("listed", F.lit(0)), listed.withColumn("shared", F.lit(0))]
-            )
-            .groupBy("member", "partner")
-            .agg(F.greatest(F.sum("shared"), F.max("listed")).alias("shared"))
-        )
-    return top_k(shared, ["member"], _best_first(), keep).drop("rank")
-
-
-def _pair_counts(memberships: DataFrame) -> DataFrame:
-    """The groups shared by every pair, for groups of bounded size."""
-    return (
-        spread(memberships, "group")
-        .groupBy("group")
+        both = [counted.withColumn("listed", F.lit(0)), listed.withColumn("shared", F.lit(0))]
+        shared = _per_pair(union_all(both), F.greatest(F.sum("shared"), F.max("listed")), tasks)
+    best = top_k(shared, ["member", "piece"], _best_first(), keep).drop("piece", "rank")
+    return top_k(spread(best, "member", tasks=tasks), ["member"], _best_first(), keep).drop("rank")
+
+
+def _pair_counts(memberships: DataFrame, tasks: int) -> DataFrame:
+    """The groups shared by every pair, for groups of bounded size.
+
+    Pairs are counted within each lot first, so even a very frequent one shuffles few rows.
+    """
+    lot = F.pmod(F.xxhash64("group"), F.lit(LOTS_PER_TASK * tasks))
+    counted = (
+        spread(memberships.withColumn("lot", lot), "lot", tasks=tasks)
+        .groupBy("lot", "group")
         .agg(F.collect_list("member").alias("partners"))
-        .select(F.explode("partners").alias("member"), "partners")
-        .select("member", F.explode("partners").alias("partner"))
-        .groupBy("member", "partner")
-        .agg(F.count("*").alias("shared"))
+        .select("lot", F.explode("partners").alias("member"), "partners")
+        .select("lot", "member", F.explode("partners").alias("partner"))
+        .groupBy("lot", "member", "partner")
+        .count()
     )
+    return _per_pair(counted, F.sum("count"), tasks)
+
+
+def _per_pair(pairs: DataFrame, shared: Column, tasks: int) -> DataFrame:
+    """Aggregate each pair. A member's partners are dealt out in pieces, as they may be many."""
+    piece = F.pmod(F.xxhash64("partner"), F.lit(shuffle_partitions(pairs.sparkSession)))
+    dealt = spread(pairs.withColumn("piece", piece), "member", "piece", tasks=tasks)
+    return dealt.groupBy("member", "piece", "partner").agg(shared.alias("shared"))
 
 
 def _profiles(large: DataFrame) -> DataFrame:

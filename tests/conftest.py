@@ -15,6 +15,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Counting shuffled rows needs the stages that Spark would forget in a long session.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from grantlake.operators import cooccurrence
 from grantlake.operators.centrality import membership_rank
 from grantlake.operators.components import connected_components
 from grantlake.operators.cooccurrence import top_partners
@@ -79,6 +80,15 @@ def test_twice_the_members_of_overlapping_giants_shuffle_twice_the_rows(spark):
     assert cost(2000) / cost(1000) == pytest.approx(2, abs=0.2)
 
 
+@pytest.mark.parametrize("members", [100, 200])
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch, members):
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_TASK", 100)
+    tens = spark.range(members).selectExpr("id div 10 AS group", "id AS member")
+    partners = top_partners(tens, 1)
+    assert partners.rdd.getNumPartitions() == members / 10
+    assert rows(partners) == [(it, 1, it - it % 10 + (it % 10 == 0), 1) for it in range(members)]
+
+
 def test_ranks_equal_a_plain_power_iteration(frame):
     groups = random_groups(0, [60, *[1, 2, 5] * 15])
     degree = Counter(member for members in groups for member in members)
