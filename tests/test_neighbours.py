@@ -111,6 +111,13 @@ def test_a_full_tile_is_matched_in_little_memory_with_ties_by_id():
     assert peak < 30
 
 
+def test_memory_for_matching_does_not_follow_the_size_of_a_batch():
+    points = np.random.default_rng(0).standard_normal((20_000, 384), np.float32)
+    _, smaller = matches_and_peak_mb(points[:256], points[:5000], Matching(5))
+    _, larger = matches_and_peak_mb(points[:256], points, Matching(5))
+    assert larger < 1.1 * smaller
+
+
 def test_pairs_that_a_narrow_filter_refuses_take_no_memory():
     def first_three(asked, offered):
         return np.tile(offered["item_id"].to_numpy() < 3, (len(asked), 1))
